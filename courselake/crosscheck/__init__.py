@@ -1,0 +1,57 @@
+"""A second, independent statement of each job's result, in DuckDB SQL.
+
+A job ``package.module.name`` may have a file ``package/sql/name.sql``. It says what the job returns
+in the plainest way, with no regard for scale, and the tests compare the two. The files expect the
+input tables as views under their own names and share the definitions in ``crosscheck/sql``.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable
+from functools import cache
+from importlib.resources import files
+
+from courselake.schemas import RAW_TABLES, STAMP
+
+
+def expected_sql(job: Callable) -> str | None:
+    """One self-contained statement for what a job returns, or None if SQL cannot state it."""
+    source = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
+    return self_contained(source.read_text(encoding="utf-8")) if source.is_file() else None
+
+
+def self_contained(query: str) -> str:
+    """A query with the shared views it uses put in front of it, and the shared macros written out."""
+    used: list[str] = []
+    for name, body in reversed(_views().items()):
+        if re.search(rf"\b{name}\b", "\n".join([query, *used])):
+            used.insert(0, f"{name} AS ({body}\n)")
+    statement = "WITH " + ",\n".join(used) + f"\nSELECT * FROM (\n{query})" if used else query
+    for name, parameter, body in reversed(_macros()):
+        statement = re.sub(rf"\b{name}\(([^()]*)\)", _filling(body, parameter), statement)
+    return statement
+
+
+def _filling(body: str, parameter: str) -> Callable[[re.Match], str]:
+    return lambda call: "(" + f"({call[1]})".join(re.split(rf"\b{parameter}\b", body)) + ")"
+
+
+@cache
+def _views() -> dict[str, str]:
+    views = {}
+    for table in RAW_TABLES:
+        order = ", ".join([f"{STAMP} DESC", *[f"{column} NULLS FIRST" for column in table.columns]])
+        for prefix, key in (("current", table.key), ("snapshot", (*table.key, STAMP))):
+            first = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) = 1"
+            views[f"{prefix}_{table.name}"] = f"SELECT * FROM {table.name} QUALIFY {first}"
+    return views | dict(re.findall(r"CREATE VIEW (\w+) AS(.*?);\n", _shared("views"), re.DOTALL))
+
+
+@cache
+def _macros() -> list[tuple[str, str, str]]:
+    return re.findall(r"CREATE MACRO (\w+)\((\w+)\) AS(.*?);\n", _shared("macros"), re.DOTALL)
+
+
+def _shared(name: str) -> str:
+    return (files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")

@@ -1,0 +1,238 @@
+-- Besides these, every log has current_<log> (a row per key) and snapshot_<log> (a row per key and stamp).
+
+CREATE VIEW typed_course_row AS
+    SELECT *, course_reference_number AS ref, training_partner_uen AS uen,
+           as_number(course_fees) AS fee, as_number(quality_rating_out_of_5) AS rating,
+           as_integer(quality_count_respondents) AS respondents, as_date(course_created_date) AS created_on
+    FROM current_courses;
+
+CREATE VIEW typed_detail_row AS
+    SELECT *, course_reference_number AS ref,
+           as_number(training_duration_hours) AS hours, as_integer(count_attendees) AS attendees
+    FROM current_course_details;
+
+CREATE VIEW typed_run_row AS
+    SELECT *, course_reference_number AS ref, as_integer(course_intake_size) AS seats,
+           as_date(course_run_start_date) AS starts_on, as_date(course_run_end_date) AS ends_on,
+           as_date(registration_start_date) AS opens_on, as_date(registration_end_date) AS closes_on,
+           struct_pack(address_block, address_street, address_floor, address_unit,
+                       address_building, address_postal_code, address_room) AS address,
+           md5(address_block || address_street || address_floor || address_unit
+               || address_building || address_postal_code || address_room) AS address_room_uuid
+    FROM current_course_runs;
+
+CREATE VIEW a_course AS
+    SELECT * FROM typed_course_row WHERE ref <> '';
+
+CREATE VIEW a_run AS
+    SELECT * FROM typed_run_row WHERE course_run_id <> '';
+
+CREATE VIEW area_of AS
+    SELECT DISTINCT ON (ref) course_reference_number AS ref, area_of_training_id, area_of_training_text
+    FROM training_areas
+    ORDER BY _accessed_at DESC, area_of_training_id NULLS FIRST, area_of_training_text NULLS FIRST;
+
+CREATE VIEW mode_of AS
+    SELECT DISTINCT ON (ref) course_reference_number AS ref, mode_of_training_description
+    FROM mode_of_trainings
+    ORDER BY _accessed_at DESC, mode_of_training_description NULLS FIRST;
+
+CREATE VIEW serves_role AS
+    SELECT DISTINCT course_reference_number AS ref, job_role FROM job_roles WHERE ref <> '' AND job_role <> '';
+
+CREATE VIEW person_row AS
+    SELECT * FROM trainers WHERE trainer_uuid <> '' AND trainer_name IS DISTINCT FROM 'To Be Advised';
+
+CREATE VIEW teaches_run AS
+    SELECT DISTINCT trainer_uuid, course_run_id FROM person_row WHERE course_run_id <> '';
+
+CREATE VIEW teaches_course AS
+    SELECT DISTINCT trainer_uuid, course_reference_number AS ref FROM person_row WHERE ref <> '';
+
+CREATE VIEW on_staff AS
+    SELECT DISTINCT trainer_uuid, uen FROM teaches_course JOIN a_course USING (ref) WHERE uen <> '';
+
+CREATE VIEW trainer_link AS
+    SELECT DISTINCT t.trainer_uuid, t.course_reference_number, a.area_of_training_id, a.area_of_training_text,
+           c.training_partner_uen, c.training_partner_name
+    FROM current_trainers t
+    LEFT JOIN area_of a ON a.ref = t.course_reference_number
+    LEFT JOIN current_courses c ON c.course_reference_number = t.course_reference_number
+                               AND c.training_partner_uen || c.training_partner_name IS NOT NULL
+    WHERE t.trainer_uuid <> '';
+
+CREATE VIEW position_of AS
+    SELECT DISTINCT ON (postal_code) postal_code, latitutde AS latitude, longitude
+    FROM addresses
+    WHERE postal_code <> '' AND abs(latitutde) <= 90 AND abs(longitude) <= 180
+    ORDER BY latitutde, longitude;
+
+CREATE VIEW distance_between AS
+    SELECT a.postal_code AS origin, b.postal_code AS destination,
+           2 * 6371000 * asin(least(1, sqrt(
+               sin(radians(b.latitude - a.latitude) / 2) ** 2
+               + cos(radians(a.latitude)) * cos(radians(b.latitude))
+                 * sin(radians(b.longitude - a.longitude) / 2) ** 2))) AS metres
+    FROM position_of a, position_of b;
+
+CREATE VIEW a_response AS
+    SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS payload
+    FROM (SELECT DISTINCT 'listing' AS endpoint, page_offset::VARCHAR AS request_key, * FROM listing_pages
+          UNION ALL BY NAME
+          SELECT DISTINCT 'detail' AS endpoint, * FROM detail_responses);
+
+CREATE VIEW judged_response AS
+    SELECT *,
+           CASE WHEN status IS NULL THEN 'no_response'
+                WHEN status <> 200 THEN 'bad_status'
+                WHEN payload IS NULL
+                  OR list_bool_or([len(names) > list_unique(names) FOR names IN
+                                   list_append(json_keys(payload, '$..*'), json_keys(payload))]) THEN 'invalid_json'
+                WHEN endpoint = 'listing' AND json_type(payload, '$.grouped.GroupID.groups') IS DISTINCT FROM 'ARRAY'
+                  OR endpoint = 'detail' AND json_type(payload, '$.data') IS NULL THEN 'missing_payload' END AS reason
+    FROM a_response;
+
+CREATE VIEW judged_page AS
+    SELECT *, CASE WHEN reason IS NULL THEN payload -> '$.grouped.GroupID.groups[*]' END AS result_groups
+    FROM judged_response WHERE endpoint = 'listing';
+
+CREATE VIEW listed_group AS
+    SELECT *, result_group -> '$.doclist.docs[0]' AS doc,
+           raw_text(result_group -> '$.doclist.docs[0].Course_Ref_No') AS course_reference_number
+    FROM (SELECT response_id, _accessed_at, unnest(result_groups) AS result_group,
+                 (generate_subscripts(result_groups, 1) - 1)::INT AS group_index
+          FROM judged_page);
+
+CREATE VIEW parsed_courses AS
+    SELECT response_id, group_index, raw_text(result_group -> '$.groupValue') AS course_uuid, course_reference_number,
+           raw_text(doc -> '$.Course_Created_Date') AS course_created_date,
+           raw_text(doc -> '$.Course_Start_Date_Nearest') AS course_nearest_start_date,
+           raw_text(doc -> '$.Course_Funding') AS course_funding_method,
+           raw_text(doc -> '$.Course_Quality_NumberOfRespondents') AS quality_count_respondents,
+           raw_text(doc -> '$.Course_Quality_Stars_Rating') AS quality_rating_out_of_5,
+           raw_text(doc -> '$.Course_Title') AS course_title,
+           raw_text(doc -> '$.Len_of_Course_Duration_facet') AS course_duration,
+           raw_text(doc -> '$.Tol_Cost_of_Trn_Per_Trainee') AS course_fees,
+           raw_text(doc -> '$.Organisation_Name') AS training_partner_name,
+           raw_text(doc -> '$.UEN') AS training_partner_uen,
+           raw_text(doc -> '$.EXT_Course_Ref_No') AS training_partner_course_reference,
+           _accessed_at
+    FROM listed_group;
+
+CREATE VIEW parsed_training_areas AS
+    SELECT response_id, group_index, i::INT AS area_index, course_reference_number,
+           raw_text(ids[i + 1]) AS area_of_training_id, raw_text(texts[i + 1]) AS area_of_training_text, _accessed_at
+    FROM (SELECT *, unnest(range(least(len(ids), len(texts)))) AS i
+          FROM (SELECT *, doc -> '$.Area_of_Training[*]' AS ids, doc -> '$.Area_of_Training_text[*]' AS texts
+                FROM listed_group));
+
+CREATE VIEW parsed_course_languages AS
+    SELECT response_id, group_index, (i - 1)::INT AS language_index, course_reference_number,
+           stripped(spoken) AS language_of_instruction, _accessed_at
+    FROM (SELECT *, raw_text(item) AS spoken
+          FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS i
+                FROM (SELECT *, doc -> '$.Medium_of_Instruction_text[*]' AS items FROM listed_group)));
+
+CREATE VIEW parsed_initiative_tags AS
+    SELECT response_id, group_index, tag_source, (i - 1)::INT AS tag_index, course_reference_number,
+           raw_text(item) AS initiatives_tag, _accessed_at
+    FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS i
+          FROM (SELECT *, 'featured' AS tag_source, doc -> '$.Tags_text_FeaturedInitiatives[*]' AS items
+                FROM listed_group
+                UNION ALL
+                SELECT *, 'programme', doc -> '$.Tags_text_SFInitiatives[*]' FROM listed_group));
+
+CREATE VIEW course_document AS
+    SELECT response_id, request_key, _accessed_at, payload -> '$.data' AS doc,
+           raw_text(payload -> '$.data.courseReferenceNumber') AS course_reference_number
+    FROM judged_response WHERE endpoint = 'detail' AND reason IS NULL;
+
+CREATE VIEW parsed_course_details AS
+    SELECT response_id, request_key, course_reference_number,
+           raw_text(doc -> '$.courseTitle') AS course_title,
+           raw_text(doc -> '$.courseObjective') AS course_objective,
+           raw_text(doc -> '$.courseContent') AS course_content,
+           raw_text(doc -> '$.entryRequirement') AS entry_requirement,
+           raw_text(doc -> '$.numberOfTrainingDay') AS training_days,
+           raw_text(doc -> '$.totalTrainingDurationHour') AS training_duration_hours,
+           raw_text(doc -> '$.courseAttendeeCount') AS count_attendees,
+           raw_text(doc -> '$.qualificationAttained.qualificationAttainedCode') AS qualification_attained_id,
+           raw_text(doc -> '$.qualificationAttained.description') AS qualification_attained_name,
+           _accessed_at
+    FROM course_document;
+
+CREATE VIEW parsed_mode_of_trainings AS
+    SELECT response_id, (i - 1)::INT AS mode_index, course_reference_number,
+           raw_text(item -> '$.description') AS mode_of_training_description, _accessed_at
+    FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS i
+          FROM (SELECT *, doc -> '$.modeOfTrainings[*]' AS items FROM course_document));
+
+CREATE VIEW document_roles AS
+    SELECT response_id, course_reference_number,
+           CASE WHEN json_type(doc, '$.relevantJobRoles') = 'VARCHAR'
+                THEN [stripped(piece) FOR piece IN string_split(doc ->> '$.relevantJobRoles', ',')
+                      IF stripped(piece) <> ''] END AS roles,
+           _accessed_at
+    FROM course_document;
+
+CREATE VIEW parsed_job_roles AS
+    SELECT response_id, (generate_subscripts(roles, 1) - 1)::INT AS role_index, course_reference_number,
+           unnest(roles) AS job_role, _accessed_at
+    FROM document_roles;
+
+CREATE VIEW run_object AS
+    SELECT response_id, (i - 1)::INT AS run_index, course_reference_number,
+           raw_text(item -> '$.courseRunId') AS course_run_id, item AS doc, _accessed_at
+    FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS i
+          FROM (SELECT * EXCLUDE (doc), doc -> '$.courseRuns[*]' AS items FROM course_document))
+    WHERE json_type(item) = 'OBJECT';
+
+CREATE VIEW parsed_course_runs AS
+    SELECT response_id, run_index, course_reference_number, course_run_id,
+           raw_text(doc -> '$.courseStartDate') AS course_run_start_date,
+           raw_text(doc -> '$.courseEndDate') AS course_run_end_date,
+           raw_text(doc -> '$.registrationOpeningDate') AS registration_start_date,
+           raw_text(doc -> '$.registrationClosingDate') AS registration_end_date,
+           raw_text(doc -> '$.modeOfTraining') AS course_run_training_mode,
+           raw_text(doc -> '$.intakeSize') AS course_intake_size,
+           raw_text(doc -> '$.block') AS address_block,
+           raw_text(doc -> '$.street') AS address_street,
+           raw_text(doc -> '$.floor') AS address_floor,
+           raw_text(doc -> '$.unit') AS address_unit,
+           raw_text(doc -> '$.building') AS address_building,
+           raw_text(doc -> '$.postalCode') AS address_postal_code,
+           raw_text(doc -> '$.room') AS address_room,
+           _accessed_at
+    FROM run_object;
+
+CREATE VIEW link_object AS
+    SELECT response_id, run_index, (i - 1)::INT AS link_index, course_reference_number, course_run_id,
+           item -> '$.trainer' AS doc, _accessed_at
+    FROM (SELECT *, unnest(items) AS item, generate_subscripts(items, 1) AS i
+          FROM (SELECT * EXCLUDE (doc), doc -> '$.linkCourseRunTrainer[*]' AS items FROM run_object))
+    WHERE json_type(item) = 'OBJECT';
+
+CREATE VIEW parsed_trainers AS
+    SELECT response_id, run_index, link_index, course_reference_number, course_run_id,
+           raw_text(doc -> '$.trainerId') AS trainer_id,
+           raw_text(doc -> '$.idNumber') AS trainer_id_number,
+           raw_text(doc -> '$.idTypeCode') AS trainer_id_type_code,
+           raw_text(doc -> '$.uuid') AS trainer_uuid,
+           raw_text(doc -> '$.name') AS trainer_name,
+           raw_text(doc -> '$.email') AS trainer_email,
+           raw_text(doc -> '$.domainAreaOfPractice') AS trainer_practice_area,
+           raw_text(doc -> '$.qualificationLevel') AS trainer_qualification_level,
+           raw_text(doc -> '$.experience') AS trainer_experience,
+           _accessed_at
+    FROM link_object;
+
+CREATE VIEW loaded_page AS
+    SELECT response_id, max(_accessed_at) OVER crawl AS crawled_at
+    FROM judged_page
+    WINDOW crawl AS (PARTITION BY crawl_id)
+    QUALIFY bool_and(coalesce(len(result_groups), 0) > 0) OVER (crawl ORDER BY page_offset);
+
+CREATE VIEW merged_run AS
+    SELECT DISTINCT ON (course_run_id) *
+    FROM (SELECT * FROM course_runs UNION ALL SELECT * EXCLUDE (response_id, run_index) FROM parsed_course_runs)
+    ORDER BY _accessed_at DESC, COLUMNS(*) NULLS FIRST;
