@@ -56,6 +56,12 @@ def snapshots(log: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame
     return kept.select(*table.key, *columns, STAMP)
 
 
+def newest_per_period(log: DataFrame, table: Table, columns: Sequence[str], period: Column) -> DataFrame:
+    """Like ``snapshots``, but only each record's last one in every ``period``, a function of the stamp."""
+    dated = _deciding_columns(log, table, columns).withColumn("period", period)
+    return newest_per_key(dated, [*table.key, "period"]).select(*table.key, "period", *columns, STAMP)
+
+
 def _deciding_columns(log: DataFrame, table: Table, wanted: Sequence[str]) -> DataFrame:
     """Drop the tie-breakers right of the last wanted column: they cannot change a wanted value."""
     values = table.value_columns

@@ -38,6 +38,7 @@ RATING = "quality_rating_out_of_5"
 RESPONDENTS = "quality_count_respondents"
 HOURS = "training_duration_hours"
 ATTENDEES = "count_attendees"
+DESCRIPTION = (TITLE, "course_objective", "course_content")
 
 RUN_START = "course_run_start_date"
 RUN_END = "course_run_end_date"
@@ -135,9 +136,7 @@ COURSE_DETAILS = _log(
     "course_details",
     [
         REF,
-        TITLE,
-        "course_objective",
-        "course_content",
+        *DESCRIPTION,
         "entry_requirement",
         "training_days",
         HOURS,
