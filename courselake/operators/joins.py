@@ -46,6 +46,9 @@ def skew_join(
     ``how`` is inner, left, semi or anti. Apart from the keys, the sides must not share column names.
     """
     keys = [on] if isinstance(on, str) else list(on)
+    left_types, right_types = dict(rows.dtypes), dict(other.dtypes)
+    if any(left_types[key] != right_types[key] for key in keys):
+        raise TypeError(f"Equal values of different types hash differently; cast {keys} to the same types")
     key_hash = F.xxhash64(*keys)
     renamed = {key: f"_other_{key}" for key in (*keys, "_key_hash")}
     left = rows.withColumn("_key_hash", key_hash)

@@ -32,6 +32,9 @@ from courselake.schemas import (
 from courselake.sources.files import Location
 from courselake.sources.warehouse import Change, MissingTableError, Warehouse
 
+# A stream works off a backlog in batches of at most this many files.
+FILES_PER_BATCH = 10_000
+
 
 class Catalogue:
     """The input tables in ``data_dir``: a folder of ``<table>.parquet`` entries, or a warehouse.
@@ -59,13 +62,11 @@ class Catalogue:
             return self._warehouse.read(table.full_name)
         return self.spark.read.schema(table.schema).parquet(self._plain_path(table))
 
-    def stream(self, table: Table, files_per_batch: int | None = None) -> DataFrame:
+    def stream(self, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table's files as they arrive, with its declared schema."""
-        reader = self.spark.readStream.schema(table.schema)
+        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
         # The file source would otherwise skip a file that is a week older than the newest it has seen.
         reader = reader.option("maxFileAge", "36500d").option("recursiveFileLookup", True)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
         if table.full_name in self._published:
             return reader.parquet(f"{self._warehouse.folder(table.full_name)}/*")
         # A glob may name one file or a folder, whereas a plain stream path has to be a folder.
