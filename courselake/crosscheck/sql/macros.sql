@@ -23,6 +23,11 @@ CREATE MACRO raw_text(member) AS
          WHEN json_type(member) = 'DOUBLE' THEN regexp_replace(member ->> '$', '\.0$', '')
          ELSE member ->> '$' END;
 
+CREATE MACRO type_name(member) AS
+    CASE WHEN json_type(member) = 'VARCHAR' THEN 'string'
+         WHEN json_type(member) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
+         ELSE lower(json_type(member)) END;
+
 CREATE MACRO encoded_birth_year(id) AS
     CASE WHEN length(id) = 9 AND regexp_matches(id, '^[SsTt][0-9]{2}') THEN
         CASE WHEN id[1] IN ('T', 't') THEN 2000 + try_cast(id[2:3] AS INT)

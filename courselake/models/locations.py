@@ -28,12 +28,17 @@ def usage_by_venue(runs: DataFrame) -> DataFrame:
     )
 
 
+def with_lookup_rows(venues: DataFrame, addresses: DataFrame) -> DataFrame:
+    """Each venue once per lookup row of its postal code, or once with NULLs if there is none."""
+    return skew_join(venues, addresses.withColumnRenamed("postal_code", POSTAL_CODE), POSTAL_CODE, "left")
+
+
 def geocoded(venues: DataFrame, addresses: DataFrame) -> DataFrame:
-    """One row per venue and lookup row of its postal code, whose block and road take precedence.
+    """The venues with their coordinates. The lookup's block and road take precedence over their own.
 
     The venue key comes from the venue's own fields, so that it matches the run table's.
     """
-    return skew_join(venues, addresses.withColumnRenamed("postal_code", POSTAL_CODE), POSTAL_CODE, "left").select(
+    return with_lookup_rows(venues, addresses).select(
         venue_key(),
         POSTAL_CODE,
         F.coalesce("block_number", "address_block").alias("address_block"),

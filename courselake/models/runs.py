@@ -71,35 +71,36 @@ def with_rosters(runs: DataFrame, trainers: DataFrame) -> DataFrame:
 
 
 def run_table(runs: DataFrame, providers: DataFrame, areas: DataFrame, trainers: DataFrame) -> DataFrame:
-    """One row per current run row, by reference descending and then run id."""
-    return (
-        with_course_context(with_rosters(typed_runs(runs), trainers), providers, areas)
-        .select(
-            RUN,
-            REF,
-            AREA,
-            AREA_TEXT,
-            *RUN_DATES,
-            RUN_MODE,
-            INTAKE,
-            "address_room_uuid",
-            UEN,
-            PROVIDER_NAME,
-            "trainer_uuids",
-            "count_trainers_with_info",
-            *registration_gaps(),
-        )
-        .orderBy(F.desc(REF), RUN)
+    """One row per current run row, blank run ids included."""
+    return with_course_context(with_rosters(typed_runs(runs), trainers), providers, areas).select(
+        RUN,
+        REF,
+        AREA,
+        AREA_TEXT,
+        *RUN_DATES,
+        RUN_MODE,
+        INTAKE,
+        "address_room_uuid",
+        UEN,
+        PROVIDER_NAME,
+        "trainer_uuids",
+        "count_trainers_with_info",
+        *registration_gaps(),
     )
 
 
+def in_published_order(runs: DataFrame) -> DataFrame:
+    return runs.orderBy(F.desc(REF), RUN)
+
+
 def build(catalogue: Catalogue) -> DataFrame:
-    return run_table(
+    runs = run_table(
         catalogue.current(COURSE_RUNS),
         catalogue.current(COURSES, REF, UEN, PROVIDER_NAME),
         catalogue.areas(AREA_TEXT),
         catalogue.read(TRAINERS),
     )
+    return in_published_order(runs)
 
 
 def model_course_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

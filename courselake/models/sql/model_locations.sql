@@ -1,6 +1,4 @@
 SELECT address_room_uuid, address.address_postal_code, ifnull(block_number, address.address_block) AS address_block,
        ifnull(road_name, address.address_street) AS address_street, address.address_building, address.address_floor,
        address.address_unit, address.address_room, latitutde AS latitude, longitude, count_courses, count_course_runs
-FROM (SELECT address_room_uuid, address, count(DISTINCT ref) AS count_courses, count(course_run_id) AS count_course_runs
-      FROM typed_run_row WHERE address_room_uuid IS NOT NULL GROUP BY 1, 2)
-LEFT JOIN addresses ON postal_code = address.address_postal_code
+FROM used_venue LEFT JOIN addresses ON postal_code = address.address_postal_code

@@ -1,36 +1,7 @@
-WITH newest AS (
-    SELECT DISTINCT ON (trainer_uuid) * FROM current_trainers WHERE trainer_uuid <> ''
-    ORDER BY _accessed_at DESC, COLUMNS(*) NULLS FIRST
-), stated AS (
-    SELECT trainer_uuid, list_sort(list(DISTINCT ifnull(trainer_email, ''))) AS emails,
-           list_sort(list(DISTINCT ifnull(trainer_practice_area, ''))) AS practice_areas,
-           list_sort(list(DISTINCT ifnull(trainer_experience, ''))) AS experiences,
-           list_unique(list(course_run_id))::BIGINT AS count_course_runs
-    FROM current_trainers GROUP BY 1
-), partnered AS (
-    SELECT trainer_uuid,
-           list({training_partner_uen: uen, training_partner_name: name} ORDER BY uen NULLS FIRST, name) AS training_partners,
-           count(DISTINCT uen) AS count_training_partners
-    FROM (SELECT DISTINCT trainer_uuid, training_partner_uen AS uen, training_partner_name AS name FROM trainer_link)
-    GROUP BY 1
-), specialised AS (
-    SELECT trainer_uuid, first([id, label] ORDER BY n DESC, id NULLS LAST, label NULLS FIRST) AS main_area,
-           count(DISTINCT id) AS count_areas_of_training,
-           list({area_of_training_id: id, area_of_training_text: label, count_by_area_of_training: n}
-                ORDER BY id NULLS FIRST, label NULLS FIRST) AS areas_of_training
-    FROM (SELECT trainer_uuid, area_of_training_id AS id, area_of_training_text AS label,
-                 count(course_reference_number) AS n
-          FROM trainer_link GROUP BY 1, 2, 3)
-    GROUP BY 1
-), taught AS (
-    SELECT trainer_uuid, list_sort(list_distinct(list(course_reference_number))) AS refs FROM trainer_link GROUP BY 1
-)
 SELECT trainer_uuid, trainer_id_number, trainer_id_type_code, trainer_name, emails, training_partners,
        count_training_partners, practice_areas, experiences, main_area[1] AS primary_area_of_training_id,
        main_area[2] AS primary_area_of_training_text, count_areas_of_training, areas_of_training,
-       len(refs) AS count_courses, count_course_runs, refs AS course_reference_numbers,
-       encoded_birth_year(trainer_id_number)::VARCHAR AS year_of_birth,
-       ifnull((2025 - encoded_birth_year(trainer_id_number))::VARCHAR,
-              if(born_before_1968(trainer_id_number), '58 or older', 'Unknown')) AS age
-FROM newest JOIN stated USING (trainer_uuid) JOIN partnered USING (trainer_uuid)
-            JOIN specialised USING (trainer_uuid) JOIN taught USING (trainer_uuid)
+       count_courses, count_course_runs, list_sort(list_distinct(refs)) AS course_reference_numbers,
+       year_of_birth::VARCHAR AS year_of_birth, age
+FROM trainer_identity NATURAL JOIN trainer_stated NATURAL JOIN trainer_partnered NATURAL JOIN trainer_specialised
+NATURAL JOIN (SELECT trainer_uuid, list(course_reference_number) AS refs FROM trainer_link GROUP BY 1)

@@ -44,16 +44,17 @@ def complete_partners(catalogue: Catalogue) -> DataFrame:
     return catalogue.current(COURSES, REF, UEN, PROVIDER_NAME).dropna(subset=[UEN, PROVIDER_NAME])
 
 
-def newest_identity() -> Column:
-    """An aggregate: a struct with the ``IDENTITY`` of the group's newest row, NULLs included."""
-    return F.min(newest_first(REF, RUN, "trainer_id", *IDENTITY))
+def newest_identity() -> list[Column]:
+    """Aggregates that give the ``IDENTITY`` on a trainer's newest row, NULLs included."""
+    newest = F.min(newest_first(REF, RUN, "trainer_id", *IDENTITY))
+    return [newest[column].alias(column) for column in IDENTITY]
 
 
 def profiles(rows: DataFrame) -> DataFrame:
     """Per trainer: the newest identity, everything they have stated, and their number of runs."""
     stated = {"emails": "trainer_email", "practice_areas": "trainer_practice_area", "experiences": "trainer_experience"}
     described = rows.groupBy(TRAINER).agg(
-        *[newest_identity()[column].alias(column) for column in IDENTITY],
+        *newest_identity(),
         *[sorted_set(null_to_empty(column)).alias(name) for name, column in stated.items()],
     )
     # In the same aggregation, a distinct count would shuffle the three sets once per trainer and run.

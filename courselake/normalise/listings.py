@@ -5,6 +5,8 @@ A page holds result groups, and only the first document of a group describes its
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -99,12 +101,12 @@ def flatten_languages(pages: DataFrame) -> DataFrame:
     )
 
 
-def flatten_tags(pages: DataFrame) -> DataFrame:
-    """One row per element of either tag list, unchanged, with the list it came from."""
-    groups = result_groups(pages, **dict.fromkeys(TAG_MEMBERS.values(), array_shape()))
+def flatten_tags(pages: DataFrame, sources: Sequence[str] = tuple(TAG_MEMBERS)) -> DataFrame:
+    """One row per element of the tag lists, unchanged, with the list it came from."""
+    groups = result_groups(pages, **{TAG_MEMBERS[source]: array_shape() for source in sources})
     lists = [
-        F.struct(F.lit(source).alias("tag_source"), F.col(f"course.{member}").alias("tags"))
-        for source, member in TAG_MEMBERS.items()
+        F.struct(F.lit(source).alias("tag_source"), F.col("course")[TAG_MEMBERS[source]].alias("tags"))
+        for source in sources
     ]
     listed = groups.select(*_GROUP, REF, STAMP, F.inline(F.array(*lists)))
     return unnest(listed, "tags", "tag_index", "tag").select(

@@ -30,9 +30,7 @@ _PAGE = ["crawl_id", "page_offset"]
 
 def land(answers: DataFrame, warehouse: Warehouse, table: Table, fetched_at: datetime | None = None) -> DataFrame:
     """Append answers to a landing table under unused response ids, and read them back."""
-    first_id = 0
-    if warehouse.exists(table.full_name):
-        first_id = (warehouse.read(table.full_name).agg(F.max("response_id")).first()[0] or 0) + 1
+    first_id = warehouse.next_id(table.full_name, "response_id")
     responses = answers.withColumns(
         {"response_id": F.monotonically_increasing_id() + first_id, STAMP: load_stamp(fetched_at)}
     )

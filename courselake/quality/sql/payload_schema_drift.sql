@@ -4,10 +4,8 @@ WITH objects AS (
     UNION ALL SELECT 'run', doc, _accessed_at FROM run_object
     UNION ALL SELECT 'trainer', doc, _accessed_at FROM link_object
 )
-SELECT object_kind, member_name,
-       CASE WHEN kind = 'VARCHAR' THEN 'string' WHEN kind IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN 'number'
-            ELSE lower(kind) END AS json_type,
-       count(*) AS count_occurrences, min(_accessed_at) AS first_seen_at, max(_accessed_at) AS last_seen_at
-FROM (SELECT object_kind, _accessed_at, unnest(json_keys(doc)) AS member_name, unnest(json_type(doc, '$.*')) AS kind
+SELECT object_kind, member_name, type_name(item) AS json_type, count(*) AS count_occurrences,
+       min(_accessed_at) AS first_seen_at, max(_accessed_at) AS last_seen_at
+FROM (SELECT object_kind, _accessed_at, unnest(json_keys(doc)) AS member_name, unnest(doc -> '$.*') AS item
       FROM objects WHERE json_type(doc) = 'OBJECT')
 GROUP BY 1, 2, 3
