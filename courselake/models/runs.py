@@ -55,13 +55,17 @@ def rosters(trainers: DataFrame) -> DataFrame:
     """Each run's distinct trainer UUIDs and their number.
 
     A NULL UUID is listed as "" but not counted, while a UUID of "" is both. Run and UUID are part
-    of the log's key, so old rows add nothing and the log need not be compacted first.
+    of the log's key, so it need not be compacted first. Repeats are dropped across the cluster, so
+    the task that builds a list receives no more than goes into it.
     """
-    listed = sorted_set(null_to_empty(TRAINER))
-    has_empty = F.max(F.col(TRAINER).eqNullSafe("").cast("long"))
-    return trainers.groupBy(RUN).agg(
-        listed.alias("trainer_uuids"),
-        (F.size(F.array_remove(listed, "")) + has_empty).alias("count_trainers_with_info"),
+    return (
+        trainers.select(RUN, TRAINER)
+        .distinct()
+        .groupBy(RUN)
+        .agg(
+            sorted_set(null_to_empty(TRAINER)).alias("trainer_uuids"),
+            F.count(TRAINER).alias("count_trainers_with_info"),
+        )
     )
 
 

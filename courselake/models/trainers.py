@@ -32,6 +32,7 @@ from courselake.sources.warehouse import Warehouse
 TABLE = "model.trainers"
 
 IDENTITY = (ID_NUMBER, "trainer_id_type_code", TRAINER_NAME)
+STATED = {"emails": "trainer_email", "practice_areas": "trainer_practice_area", "experiences": "trainer_experience"}
 
 
 def identified_rows(catalogue: Catalogue, *columns: str) -> DataFrame:
@@ -44,21 +45,26 @@ def complete_partners(catalogue: Catalogue) -> DataFrame:
     return catalogue.current(COURSES, REF, UEN, PROVIDER_NAME).dropna(subset=[UEN, PROVIDER_NAME])
 
 
-def newest_identity() -> list[Column]:
-    """Aggregates that give the ``IDENTITY`` on a trainer's newest row, NULLs included."""
-    newest = F.min(newest_first(REF, RUN, "trainer_id", *IDENTITY))
-    return [newest[column].alias(column) for column in IDENTITY]
-
-
 def profiles(rows: DataFrame) -> DataFrame:
-    """Per trainer: the newest identity, everything they have stated, and their number of runs."""
-    stated = {"emails": "trainer_email", "practice_areas": "trainer_practice_area", "experiences": "trainer_experience"}
-    described = rows.groupBy(TRAINER).agg(
-        *newest_identity(),
-        *[sorted_set(null_to_empty(column)).alias(name) for name, column in stated.items()],
+    """Per trainer: the identity on their newest row, NULLs included, and everything they have stated.
+
+    Repeated statements are merged across the cluster first, so the task that builds a trainer's
+    lists receives their distinct statements and not their rows.
+    """
+    return (
+        rows.groupBy(TRAINER, *STATED.values())
+        .agg(F.min(newest_first(REF, RUN, "trainer_id", *IDENTITY)).alias("newest"))
+        .groupBy(TRAINER)
+        .agg(
+            *[F.min("newest")[column].alias(column) for column in IDENTITY],
+            *[sorted_set(null_to_empty(column)).alias(name) for name, column in STATED.items()],
+        )
     )
-    # In the same aggregation, a distinct count would shuffle the three sets once per trainer and run.
-    return described.join(rows.groupBy(TRAINER).agg(F.count_distinct(RUN).alias("count_course_runs")), TRAINER)
+
+
+def run_counts(log: DataFrame) -> DataFrame:
+    """Each UUID's number of runs. Both are part of the log's key, so it need not be compacted first."""
+    return log.where(has_text(TRAINER)).groupBy(TRAINER).agg(F.count_distinct(RUN).alias("count_course_runs"))
 
 
 def bridge(rows: DataFrame, partners: DataFrame, areas: DataFrame) -> DataFrame:
@@ -81,13 +87,15 @@ def portfolios(links: DataFrame) -> DataFrame:
     def count_known(array: str, field: str) -> Column:
         return F.size(F.array_distinct(F.array_compact(F.col(array)[field]))).cast("long")
 
+    # ``array_distinct`` is quadratic on structs; in a sorted array, repeats are next to each other.
+    partners = F.filter("training_partners", lambda one, index: ~one.eqNullSafe(F.get("training_partners", index - 1)))
     courses = F.col("count_by_area_of_training")
     precedence = F.struct((-courses).alias("fewer"), F.col(AREA).isNull().alias("unknown"), AREA, AREA_TEXT)
     return (
         area_portfolios(links)
         .groupBy(TRAINER)
         .agg(
-            F.sort_array(F.array_distinct(F.flatten(F.collect_list("partners")))).alias("training_partners"),
+            F.sort_array(F.flatten(F.collect_list("partners"))).alias("training_partners"),
             F.min(precedence)[AREA].alias("primary_area_of_training_id"),
             F.min(precedence)[AREA_TEXT].alias("primary_area_of_training_text"),
             F.sort_array(F.collect_list(F.struct(AREA, AREA_TEXT, courses))).alias("areas_of_training"),
@@ -96,6 +104,7 @@ def portfolios(links: DataFrame) -> DataFrame:
         )
         .withColumns(
             {
+                "training_partners": partners,
                 "count_training_partners": count_known("training_partners", UEN),
                 "count_areas_of_training": count_known("areas_of_training", AREA),
             }
@@ -103,11 +112,11 @@ def portfolios(links: DataFrame) -> DataFrame:
     )
 
 
-def trainer_table(rows: DataFrame, partners: DataFrame, areas: DataFrame, as_of: date) -> DataFrame:
-    """One row per trainer, those with the most areas first."""
+def trainer_table(described: DataFrame, runs: DataFrame, taught: DataFrame, as_of: date) -> DataFrame:
+    """Combine profiles, run counts and portfolios into one row per trainer, those with the most areas first."""
     return (
-        profiles(rows)
-        .join(portfolios(bridge(rows, partners, areas)), TRAINER)
+        described.join(runs, TRAINER)
+        .join(taught, TRAINER)
         .select(
             TRAINER,
             *IDENTITY,
@@ -131,7 +140,9 @@ def trainer_table(rows: DataFrame, partners: DataFrame, areas: DataFrame, as_of:
 
 
 def build(catalogue: Catalogue, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    return trainer_table(identified_rows(catalogue), complete_partners(catalogue), catalogue.areas(AREA_TEXT), as_of)
+    rows = identified_rows(catalogue)
+    links = bridge(rows, complete_partners(catalogue), catalogue.areas(AREA_TEXT))
+    return trainer_table(profiles(rows), run_counts(catalogue.read(TRAINERS)), portfolios(links), as_of)
 
 
 def model_trainers(

@@ -12,15 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.normalise.details import detail_tables
-from courselake.normalise.listings import listing_tables
-from courselake.normalise.responses import (
-    is_accepted,
-    parse_documents,
-    parse_pages,
-    parsed_once,
-    rejects,
-    without_copies,
-)
+from courselake.normalise.listings import landed_pages, listing_tables
+from courselake.normalise.responses import is_accepted, parse_documents, parsed_once, rejects, without_copies
 from courselake.operators.joins import skew_join, union_all
 from courselake.plans.compaction import compact_tables
 from courselake.plans.rejects import REJECTS_TABLE, unrecorded
@@ -34,7 +27,6 @@ from courselake.schemas import (
     DETAIL_TABLES,
     INITIATIVE_TAGS,
     JOB_ROLES,
-    LISTING_PAGES,
     LISTING_TABLES,
     MODE_OF_TRAININGS,
     PAGE_SIZE,
@@ -71,9 +63,10 @@ def loadable_pages(pages: DataFrame, start_row: int | None = None) -> DataFrame:
     return skew_join(pages.where(in_range).drop(STAMP), stored(crawls), "crawl_id", condition=before_stop)
 
 
-def load_listings(pages: DataFrame, warehouse: Warehouse, start_row: int | None = None) -> None:
+def load_listings(source: Catalogue, warehouse: Warehouse, start_row: int | None = None) -> None:
     """Load landed pages into the four listing tables and compact those."""
-    with parsed_once(parse_pages(without_copies(pages))) as parsed:
+    source.seed(warehouse, LISTING_TABLES)
+    with parsed_once(landed_pages(source)) as parsed:
         _append(warehouse, listing_tables(loadable_pages(parsed, start_row)), rejects(parsed))
     compact_tables(warehouse, LISTING_TABLES)
 
@@ -88,15 +81,16 @@ def answers_to(responses: DataFrame, worklist: DataFrame) -> DataFrame:
     )
 
 
-def load_details(responses: DataFrame, warehouse: Warehouse, resume_key: str | None = None) -> None:
-    """Load the documents of the warehouse's courses into the five detail tables and compact those.
+def load_details(source: Catalogue, warehouse: Warehouse, resume_key: str | None = None) -> None:
+    """Load the landed documents of the warehouse's courses into the five detail tables and compact those.
 
     Compaction also runs after a failed load, for the sake of rows that earlier ones left behind.
     """
+    source.seed(warehouse, (COURSES, *DETAIL_TABLES))
     known = Catalogue(warehouse.spark, warehouse.root)
     known.require_rows(COURSES)
-    known.seed(warehouse, DETAIL_TABLES)
     try:
+        responses = source.read(DETAIL_RESPONSES)
         worklist = course_keys(known.read(COURSES), resume_key).withColumn("wanted", F.lit(True))
         flagged = without_copies(responses).join(answers_to(responses, worklist), "response_id", "left")
         with parsed_once(parse_documents(flagged)) as parsed:
@@ -116,9 +110,8 @@ def ingest_listings(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, start_row: int | None = None
 ) -> DataFrame:
     """Load the landed listing pages; return the courses with their numbers of areas, languages and tags."""
-    catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
-    catalogue.seed(warehouse, LISTING_TABLES)
-    load_listings(catalogue.read(LISTING_PAGES), warehouse, start_row)
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_listings(Catalogue(spark, data_dir), warehouse, start_row)
     return _summary(warehouse, COURSES, LISTING_CHILDREN)
 
 
@@ -126,9 +119,8 @@ def ingest_details(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, resume_key: str | None = None
 ) -> DataFrame:
     """Load the landed documents of known courses; return the details with their numbers of child rows."""
-    catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
-    catalogue.seed(warehouse, (COURSES, *DETAIL_TABLES))
-    load_details(catalogue.read(DETAIL_RESPONSES), warehouse, resume_key)
+    warehouse = Warehouse(spark, warehouse_dir)
+    load_details(Catalogue(spark, data_dir), warehouse, resume_key)
     return _summary(warehouse, COURSE_DETAILS, DETAIL_CHILDREN)
 
 

@@ -13,7 +13,7 @@ from courselake.models import courses, locations, providers, runs, trainers
 from courselake.operators.joins import union_all
 from courselake.parallel import map_concurrently
 from courselake.plans.ingest import load_details, load_listings
-from courselake.schemas import ADDRESSES, DETAIL_RESPONSES, LANDING_TABLES, LISTING_PAGES, RAW_TABLES, STAMP, Table
+from courselake.schemas import ADDRESSES, LANDING_TABLES, RAW_TABLES, STAMP, Table
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.warehouse import Warehouse
 
@@ -110,8 +110,8 @@ def refresh_catalogue(
     source.share(warehouse, ADDRESSES)
     published = []
     if stage != "model":
-        load_listings(source.read(LISTING_PAGES), warehouse, start_row)
-        load_details(source.read(DETAIL_RESPONSES), warehouse, resume_key)
+        load_listings(source, warehouse, start_row)
+        load_details(source, warehouse, resume_key)
         published += [table.full_name for table in RAW_TABLES]
     if stage != "extract":
         published += publish_models(warehouse, as_of)

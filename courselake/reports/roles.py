@@ -6,14 +6,14 @@ import math
 from datetime import date
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.functions.dates import DEFAULT_AS_OF
 from courselake.functions.measures import count_distinct_text, sorted_set
 from courselake.functions.text import has_text
-from courselake.operators.joins import shuffle_partitions, skew_join
+from courselake.operators.itemsets import frequent_itemsets
+from courselake.operators.joins import skew_join
 from courselake.operators.latest import top_per_key
 from courselake.operators.pairs import both_ways, shared_group_counts
 from courselake.operators.ranking import exact_quantiles
@@ -78,21 +78,15 @@ def related_job_roles(spark: SparkSession, data_dir: str, *, count: int = 5) ->
 
 
 def role_bundles(roles: DataFrame, min_courses: int, min_share: float) -> DataFrame:
-    """Every set of two or more roles that enough courses serve together, by parallel FP-growth."""
-    baskets = checkpoint(roles.groupBy(REF).agg(F.collect_list(ROLE).alias("items")).select("items"))
-    total = max(baskets.count(), 1)
+    """Every set of two or more roles that both enough courses and a large enough share of them serve."""
+    roles = checkpoint(roles)
+    total = roles.select(REF).distinct().count()
     needed = max(min_courses, math.ceil(Fraction(str(min_share)) * total))
-    # FP-growth takes a share and rounds it up to a count; the half keeps float error out of that.
-    miner = FPGrowth(minSupport=min((needed - 0.5) / total, 1.0), numPartitions=shuffle_partitions(roles.sparkSession))
-    return (
-        miner.fit(baskets)
-        .freqItemsets.where((F.size("items") >= 2) & (F.col("freq") >= needed))
-        .select(
-            F.sort_array("items").alias("job_roles"),
-            F.size("items").alias("bundle_size"),
-            F.col("freq").alias("count_courses"),
-            (F.col("freq") / total).alias("course_share"),
-        )
+    return frequent_itemsets(roles, REF, ROLE, needed).select(
+        F.col("items").alias("job_roles"),
+        F.size("items").alias("bundle_size"),
+        F.col("count").alias("count_courses"),
+        (F.col("count") / total).alias("course_share"),
     )
 
 

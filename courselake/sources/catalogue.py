@@ -29,7 +29,7 @@ from courselake.schemas import (
     TRAINING_AREAS,
     Table,
 )
-from courselake.sources.files import Location
+from courselake.sources.files import Location, literal
 from courselake.sources.warehouse import Change, MissingTableError, Warehouse
 
 # A stream works off a backlog in batches of at most this many files.
@@ -60,7 +60,9 @@ class Catalogue:
         """All rows of a table, old and repeated ones included, with its declared schema."""
         if table.full_name in self._published:
             return self._warehouse.read(table.full_name)
-        return self.spark.read.schema(table.schema).parquet(self._plain_path(table))
+        if not self.exists(table):
+            raise MissingTableError(f"{table.name} is missing in {self.root}")
+        return self.spark.read.schema(table.schema).parquet(literal(self._plain_path(table)))
 
     def stream(self, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table's files as they arrive, with its declared schema."""
@@ -68,9 +70,11 @@ class Catalogue:
         # The file source would otherwise skip a file that is a week older than the newest it has seen.
         reader = reader.option("maxFileAge", "36500d").option("recursiveFileLookup", True)
         if table.full_name in self._published:
-            return reader.parquet(f"{self._warehouse.folder(table.full_name)}/*")
+            return reader.parquet(f"{literal(self._warehouse.folder(table.full_name))}/*")
+        if not self.exists(table):
+            raise MissingTableError(f"{table.name} is missing in {self.root}")
         # A glob may name one file or a folder, whereas a plain stream path has to be a folder.
-        return reader.parquet(f"{self.root}/{{{table.name}}}.parquet")
+        return reader.parquet(f"{literal(self.root)}/{{{table.name}}}.parquet")
 
     def seed(self, warehouse: Warehouse, tables: Iterable[Table]) -> None:
         """Start the tables that ``warehouse`` lacks from this catalogue's files, without copying them.

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def literal(path: str) -> str:
+    """A path for Spark's readers, which would otherwise take characters such as [ and * for a glob."""
+    return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
+
+
 class Location:
     """A file or folder, addressed as Spark's readers and writers would address it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark.sparkContext._jvm
-        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._name = path
+        self._path_class = getattr(spark.sparkContext._jvm, "org.apache.hadoop.fs.Path")
         self._path = self._path_class(path)
         self._files = self._path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
@@ -27,9 +33,9 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def count_matches(self) -> int:
-        """How many files the path matches as a glob."""
-        return len(self._files.globStatus(self._path) or ())
+    def count_files(self, pattern: str) -> int:
+        """How many files in the folder match a glob."""
+        return len(self._files.globStatus(self._path_class(f"{literal(self._name)}/{pattern}")) or ())
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

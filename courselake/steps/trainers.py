@@ -12,14 +12,15 @@ from courselake.functions.identity import age_label, birth_year
 from courselake.models.trainers import (
     IDENTITY,
     area_portfolios,
+    build,
     identified_rows,
-    newest_identity,
     portfolios,
     profiles,
+    run_counts,
     trainer_course_bridge,
 )
 from courselake.operators.joins import skew_join
-from courselake.schemas import AREA, AREA_TEXT, ID_NUMBER, REF, RUN, TRAINER, TRAINER_NAME
+from courselake.schemas import AREA, AREA_TEXT, ID_NUMBER, REF, RUN, TRAINER, TRAINER_NAME, TRAINERS
 from courselake.sources.catalogue import Catalogue
 
 
@@ -47,12 +48,13 @@ def trainer_ages(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS
 
 
 def _identities(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(TRAINER).agg(*newest_identity())
+    return profiles(rows).select(TRAINER, *IDENTITY)
 
 
 def trainer_statements(spark: SparkSession, data_dir: str) -> DataFrame:
     """All the mailboxes, practice areas and experiences that each trainer has stated, and their runs."""
-    return profiles(identified_trainer_rows(spark, data_dir)).drop(*IDENTITY)
+    catalogue = Catalogue(spark, data_dir)
+    return profiles(identified_rows(catalogue)).drop(*IDENTITY).join(run_counts(catalogue.read(TRAINERS)), TRAINER)
 
 
 def trainer_area_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +83,5 @@ def trainer_partner_lists(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trainer_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trainer's name with their numbers of runs, courses, areas and partners."""
-    summary = portfolios(trainer_course_bridge(spark, data_dir))
     counts = ("count_course_runs", "count_courses", "count_areas_of_training", "count_training_partners")
-    return profiles(identified_trainer_rows(spark, data_dir)).join(summary, TRAINER).select(TRAINER, TRAINER_NAME, *counts)
+    return build(Catalogue(spark, data_dir)).select(TRAINER, TRAINER_NAME, *counts)

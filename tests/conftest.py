@@ -62,3 +62,9 @@ def configure(spark):
             spark.conf.unset(name)
         else:
             spark.conf.set(name, value)
+
+
+@pytest.fixture
+def many_partitions(configure):
+    """Plan as for large data: nothing is broadcast, and small partitions are not merged into one."""
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})

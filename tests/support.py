@@ -2,18 +2,23 @@
 
 from __future__ import annotations
 
+import io
+import itertools
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from courselake.schemas import ADDRESSES, INPUT_TABLES, STAMP, Table
+from courselake.sources.warehouse import Warehouse
 
 EPOCH = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
@@ -23,6 +28,11 @@ def at(days: float = 0, seconds: float = 0) -> datetime:
     return EPOCH + timedelta(days=days, seconds=seconds)
 
 
+def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
+    schema = to_arrow_schema(StructType.fromDDL(ddl))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
+
+
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of an input table. Columns left out are NULL, except for a default stamp."""
     arrow = pa.Table.from_pylist([{STAMP: EPOCH, **row} for row in rows], to_arrow_schema(table.schema))
@@ -65,6 +75,30 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     return in_order(tuple(row[name] for name in names) for row in table.to_pylist())
 
 
+def table_contents(warehouse: Warehouse, *namespaces: str) -> dict[str, list[str]]:
+    """The rows of every table in some namespaces, as text so that NaN equals NaN."""
+    tables = [table for table in warehouse.table_names() if table.partition(".")[0] in namespaces]
+    return {table: [repr(row) for row in rows_of(warehouse.read(table))] for table in tables}
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def fail_on_call(monkeypatch, owner: object, name: str, nth: int = 1, when: Callable | None = None) -> None:
+    """Make one call of a function fail: the ``nth`` of those whose arguments satisfy ``when``."""
+    original, calls = getattr(owner, name), itertools.count(1)
+
+    def sometimes_failing(*args, **kwargs):
+        if (when is None or when(*args, **kwargs)) and next(calls) == nth:
+            raise OSError(f"{name} was made to fail")
+        return original(*args, **kwargs)
+
+    monkeypatch.setattr(owner, name, sometimes_failing)
+
+
 def in_order(rows: Iterable[tuple]) -> list[tuple]:
     """Rows sorted by their exact values, NULL first, and only then by their floats."""
 
