@@ -13,6 +13,13 @@ from pyspark.sql import functions as F
 # Enough fraction digits to write any double without an exponent.
 _PLAIN_DECIMAL = "0." + "#" * 340
 
+# Only a number that was written with an exponent is held as a double. Others keep their digits.
+_RAW_TEXT = """
+    CASE WHEN {leaf} IS NULL THEN ''
+         WHEN schema_of_variant({leaf}) = 'DOUBLE' THEN format_number(CAST({leaf} AS DOUBLE), '{plain_decimal}')
+         ELSE CAST({leaf} AS STRING) END
+"""
+
 
 def object_shape(*leaves: str, **nested: str) -> str:
     """The type of a JSON object with the given leaf members and nested shapes."""
@@ -45,19 +52,14 @@ def unseal(sealed: Column, path: str, shape: str) -> Column:
     return F.try_variant_get(sealed, f"$[0].{path}", shape)
 
 
-def json_text(value: Column) -> Column:
-    """A leaf as raw text: "" if absent, NULL if null, a number in plain decimals, else text or JSON."""
-    has_exponent = F.schema_of_variant(value) == "DOUBLE"
-    return (
-        F.when(value.isNull(), "")
-        .when(has_exponent, F.call_function("format_number", value.cast("double"), F.lit(_PLAIN_DECIMAL)))
-        .otherwise(value.cast("string"))
-    )
+def json_text(leaf: str) -> Column:
+    """A named leaf as raw text: "" if absent, NULL if null, a number in plain decimals, else text or JSON."""
+    return F.expr(_RAW_TEXT.format(leaf=leaf, plain_decimal=_PLAIN_DECIMAL))
 
 
 def text_columns(record: str, members: dict[str, str]) -> list[Column]:
     """One raw text column for each ``column: member`` pair, read from the struct named ``record``."""
-    return [json_text(F.col(f"{record}.{member}")).alias(column) for column, member in members.items()]
+    return [json_text(f"{record}.{member}").alias(column) for column, member in members.items()]
 
 
 def is_json_string(value: Column) -> Column:

@@ -15,8 +15,7 @@ from courselake.schemas import ATTENDEES, FEE, HOURS, INTAKE, RATING, RESPONDENT
 
 _NUMBER = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 _INTEGER = r"\A *[+-]?\d+(\.0)? *\z"
-_COMPACT_DATE = r"\A *(?!0000)\d{8} *\z"
-_ISO_DATE = r"\A *(?!0000)\d{4}-\d\d-\d\d([T ]|\z)"
+_DATE = r"\A *(?!0000)\d{4}(?:\d{4} *\z|-\d\d-\d\d(?:[T ]|\z))"
 
 
 def read_number(text: Column) -> Column:
@@ -32,12 +31,9 @@ def read_integer(text: Column) -> Column:
 
 def read_date(text: Column) -> Column:
     """A real day as yyyyMMdd or yyyy-MM-dd. A time and zone after the latter are ignored."""
-    trimmed = F.trim(text)
-    return (
-        F.when(text.rlike(_ISO_DATE), F.substring(trimmed, 1, 10))
-        .when(text.rlike(_COMPACT_DATE), F.regexp_replace(trimmed, "(....)(..)(..)", "$1-$2-$3"))
-        .try_cast("date")
-    )
+    digits = F.replace(F.trim(text), F.lit("-"))
+    day = F.concat_ws("-", digits.substr(1, 4), digits.substr(5, 2), digits.substr(7, 2))
+    return F.when(text.rlike(_DATE), day.try_cast("date"))
 
 
 # The raw columns that hold something other than text, each with its reader.

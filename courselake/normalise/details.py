@@ -120,9 +120,8 @@ def flatten_trainers(documents: DataFrame, origin: Sequence[str] = _RESPONSE) ->
     """One row per link from a run to a trainer. A link without a trainer gives empty strings."""
     links = array_shape(object_shape(trainer=object_shape(*TRAINER_MEMBERS.values())))
     runs = _runs(documents, origin, object_shape(RUN_MEMBERS[RUN], linkCourseRunTrainer=links))
-    staffed = runs.withColumns(
-        {RUN: json_text(F.col("run")[RUN_MEMBERS[RUN]]), "links": F.col("run.linkCourseRunTrainer")}
-    ).drop("run")
+    run_id = json_text(f"run.{RUN_MEMBERS[RUN]}")
+    staffed = runs.withColumns({RUN: run_id, "links": F.col("run.linkCourseRunTrainer")}).drop("run")
     return (
         unnest(staffed, "links", "link_index", "link")
         .where(F.col("link").isNotNull())
@@ -145,10 +144,9 @@ def detail_tables(documents: DataFrame, origin: Sequence[str] = ()) -> dict[Tabl
 
 
 def _part(documents: DataFrame, origin: Sequence[str], path: str, shape: str) -> DataFrame:
-    reference = json_text(payload(f"{DATA_PATH}.{REF_MEMBER}", "variant"))
-    return documents.where(is_accepted()).select(
-        *origin, reference.alias(REF), payload(path, shape).alias("part"), STAMP
-    )
+    reference = payload(f"{DATA_PATH}.{REF_MEMBER}", "variant").alias(REF)
+    parts = documents.where(is_accepted()).select(*origin, reference, payload(path, shape).alias("part"), STAMP)
+    return parts.withColumn(REF, json_text(REF))
 
 
 def _runs(documents: DataFrame, origin: Sequence[str], shape: str) -> DataFrame:

@@ -56,14 +56,9 @@ def result_groups(pages: DataFrame, *leaves: str, **nested: str) -> DataFrame:
     documents = array_shape(object_shape(REF_MEMBER, *leaves, **nested))
     groups = payload(GROUPS_PATH, array_shape(object_shape("groupValue", doclist=object_shape(docs=documents))))
     listed = pages.where(is_accepted()).select("response_id", STAMP, groups.alias("groups"))
-    course = F.get("group.doclist.docs", 0)
-    return unnest(listed, "groups", "group_index", "group").select(
-        *_GROUP,
-        json_text(F.col("group.groupValue")).alias("course_uuid"),
-        json_text(course[REF_MEMBER]).alias(REF),
-        course.alias("course"),
-        STAMP,
-    )
+    listed = unnest(listed, "groups", "group_index", "result").withColumn("course", F.get("result.doclist.docs", 0))
+    uuid, reference = json_text("result.groupValue"), json_text(f"course.{REF_MEMBER}")
+    return listed.select(*_GROUP, uuid.alias("course_uuid"), reference.alias(REF), "course", STAMP)
 
 
 def flatten_courses(pages: DataFrame) -> DataFrame:
@@ -97,7 +92,7 @@ def flatten_languages(pages: DataFrame) -> DataFrame:
     groups = result_groups(pages, **{LANGUAGES_MEMBER: array_shape()})
     listed = groups.select(*_GROUP, REF, STAMP, f"course.{LANGUAGES_MEMBER}")
     return unnest(listed, LANGUAGES_MEMBER, "language_index", "language").select(
-        *_GROUP, "language_index", REF, strip(json_text(F.col("language"))).alias(LANGUAGE), STAMP
+        *_GROUP, "language_index", REF, strip(json_text("language")).alias(LANGUAGE), STAMP
     )
 
 
@@ -110,7 +105,7 @@ def flatten_tags(pages: DataFrame, sources: Sequence[str] = tuple(TAG_MEMBERS))
     ]
     listed = groups.select(*_GROUP, REF, STAMP, F.inline(F.array(*lists)))
     return unnest(listed, "tags", "tag_index", "tag").select(
-        *_GROUP, "tag_source", "tag_index", REF, json_text(F.col("tag")).alias(TAG), STAMP
+        *_GROUP, "tag_source", "tag_index", REF, json_text("tag").alias(TAG), STAMP
     )
 
 

@@ -129,7 +129,8 @@ def _neighbours_with_crowds(links: DataFrame, crowds: DataFrame) -> DataFrame:
     Nodes in exactly the same crowds form a circle. Whole circles meet or do not, so crowds are
     counted between circles. A link counts in addition only if its ends meet in no crowd.
     """
-    circle = F.sha2(F.to_json(F.sort_array(F.collect_list("team"))), 256)
+    # A 192-bit fingerprint of the node's crowds, which needs neither their order nor a list of them.
+    circle = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "team")) for seed in range(3)])
     circles = stored(crowds.groupBy("node").agg(circle.alias("circle")))
     sizes = circles.groupBy(F.col("circle").alias("met")).agg(F.count("*").alias("size"))
     attended = skew_join(crowds, circles, "node").select("team", "circle").distinct()

@@ -14,13 +14,14 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
+def spread(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame:
     """Hash rows over a fixed number of tasks, for rows that are small but expand into much work.
 
     Adaptive execution sizes partitions by their bytes and would merge these into a few tasks. The
     number is twice the usual one, because Spark skips a repartition that the rows already satisfy.
     """
-    return rows.repartition(2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    tasks = 2 * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartition(min(tasks, at_most or tasks), *keys)
 
 
 def skew_join(

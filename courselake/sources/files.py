@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -35,7 +36,11 @@ class Location:
 
     def count_files(self, pattern: str) -> int:
         """How many files in the folder match a glob."""
-        return len(self._files.globStatus(self._path_class(f"{literal(self._name)}/{pattern}")) or ())
+        return len(self._matches(pattern))
+
+    def find(self, pattern: str) -> list[str]:
+        """The paths in the folder that match a glob."""
+        return [status.getPath().toString() for status in self._matches(pattern)]
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -54,3 +59,6 @@ class Location:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.uri())
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self._path_class(f"{literal(self._name)}/{pattern}")) or ()

@@ -80,11 +80,9 @@ def test_json_values_become_raw_text(spark):
         '{"a": {}}': ('{"a":{}}', "object"),
         None: ("", None),
     }
-
-    def both(text):
-        return F.array(json_text(F.parse_json(text)), json_type(F.parse_json(text)))
-
-    assert apply(spark, both, expected) == {text: list(result) for text, result in expected.items()}
+    leaves = frame(spark, "json string", [(text,) for text in expected]).withColumn("leaf", F.parse_json("json"))
+    read = leaves.select("json", json_text("leaf").alias("text"), json_type(F.col("leaf")).alias("type"))
+    assert {row[0]: row[1:] for row in rows_of(read)} == expected
 
 
 def test_identity_numbers_give_birth_year_age_and_band(spark):

@@ -42,6 +42,14 @@ def test_a_failed_write_leaves_every_table_as_it_was(spark, warehouse):
     assert rows_of(warehouse.read("raw.a")) == rows_of(warehouse.read("raw.b")) == [(0,)]
 
 
+def test_old_versions_are_listed_as_unused_but_stay(spark, warehouse):
+    warehouse.append("raw.t", spark.range(1))
+    old = warehouse.segments("raw.t")
+    assert warehouse.unused_segments() == []
+    warehouse.replace("raw.t", spark.range(2))
+    assert tuple(warehouse.unused_segments()) == old and Location(spark, old[0]).exists()
+
+
 def test_staged_rows_and_marks_appear_together(spark, warehouse):
     change = warehouse.stage("raw.t", spark.range(1))
     reader = Warehouse(spark, warehouse.root)
