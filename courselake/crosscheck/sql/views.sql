@@ -8,7 +8,8 @@ CREATE VIEW log_sizes AS
         ('initiative_tags', (SELECT count(*) FROM initiative_tags), (SELECT count(*) FROM current_initiative_tags)),
         ('course_details', (SELECT count(*) FROM course_details), (SELECT count(*) FROM current_course_details)),
         ('job_roles', (SELECT count(*) FROM job_roles), (SELECT count(*) FROM current_job_roles)),
-        ('mode_of_trainings', (SELECT count(*) FROM mode_of_trainings), (SELECT count(*) FROM current_mode_of_trainings)),
+        ('mode_of_trainings', (SELECT count(*) FROM mode_of_trainings),
+               (SELECT count(*) FROM current_mode_of_trainings)),
         ('course_runs', (SELECT count(*) FROM course_runs), (SELECT count(*) FROM current_course_runs)),
         ('trainers', (SELECT count(*) FROM trainers), (SELECT count(*) FROM current_trainers))
     ) AS counts (table_name, rows_before, rows_after);

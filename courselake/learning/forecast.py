@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.functions.dates import month_number
@@ -53,12 +53,13 @@ def forecast_runs(counts: DataFrame, months: int) -> DataFrame:
     earliest = min(totals, default=-1)
     growth = _yearly_growth(totals, earliest)
 
-    def runs_at(month):
+    def runs_at(month: Column) -> Column:
         return F.zeroifnull(F.try_element_at("by_step", month))
 
     season_gap = F.least(F.pmod(step - past, F.lit(YEAR)), F.pmod(past - step, F.lit(YEAR)))
     # The floor lets other seasons stand in while the history is too short to cover this one.
     weight = F.greatest(SEASON_REACH - season_gap, F.lit(1e-6))
+    relative_size = F.pow(growth, (past - step) / YEAR)
     return (
         counts.groupBy(AREA)
         .agg(F.min(step).alias("first"), F.map_from_entries(F.collect_list(F.struct(step, "runs"))).alias("by_step"))
@@ -66,7 +67,7 @@ def forecast_runs(counts: DataFrame, months: int) -> DataFrame:
         .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
         .withColumn("past", F.explode(F.sequence(F.lit(earliest), F.lit(-1))))
         .groupBy(AREA, step, runs_at(step).alias("actual_runs"), runs_at(step - YEAR).alias("runs_year_before"))
-        .agg((F.sum(weight * runs_at(past)) / F.sum(weight * F.pow(growth, (past - step) / YEAR))).alias("forecast_runs"))
+        .agg((F.sum(weight * runs_at(past)) / F.sum(weight * relative_size)).alias("forecast_runs"))
     )
 
 

@@ -17,13 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.functions.text import has_text, null_to_empty
-from courselake.learning.evaluation import (
-    is_held_out,
-    load_pipeline,
-    report_quality,
-    root_mean_square,
-    save_pipeline,
-)
+from courselake.learning.evaluation import is_held_out, load_pipeline, report_quality, root_mean_square, save_pipeline
 from courselake.operators.joins import skew_join
 from courselake.schemas import AREA, FEE, FUNDING, HOURS, RATING, REF, RESPONDENTS, UEN
 from courselake.sources.catalogue import Catalogue

@@ -32,10 +32,9 @@ _ACTIVITY = 1_000_000
 def nominations(pairs: DataFrame, count: int) -> DataFrame:
     """Each course's nominees with their ``votes``, and their ``popularity`` if it got them nominated."""
     pool, size = F.col("pool"), F.col("size")
-    pools = [F.min_by(F.xxhash64(TRAINER), F.xxhash64(F.lit(seed), TRAINER)) for seed in range(HASH_FUNCTIONS)]
-    rosters = checkpoint(
-        pairs.groupBy(REF).agg(F.count("*").alias("size"), F.array_distinct(F.array(F.lit(_EVERYONE), *pools)).alias("pools"))
-    )
+    drawn = [F.min_by(F.xxhash64(TRAINER), F.xxhash64(F.lit(seed), TRAINER)) for seed in range(HASH_FUNCTIONS)]
+    pools = F.array_distinct(F.array(F.lit(_EVERYONE), *drawn))
+    rosters = checkpoint(pairs.groupBy(REF).agg(F.count("*").alias("size"), pools.alias("pools")))
     activity = (
         skew_join(pairs, rosters, REF)
         .withColumn("pool", F.explode("pools"))

@@ -7,17 +7,7 @@ from pyspark.sql import functions as F
 
 from courselake.functions.measures import weighted_mean
 from courselake.functions.readers import with_types
-from courselake.schemas import (
-    ATTENDEES,
-    COURSE_DETAILS,
-    COURSES,
-    FEE,
-    PROVIDER_NAME,
-    RATING,
-    REF,
-    RESPONDENTS,
-    UEN,
-)
+from courselake.schemas import ATTENDEES, COURSE_DETAILS, COURSES, FEE, PROVIDER_NAME, RATING, REF, RESPONDENTS, UEN
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.warehouse import Warehouse
 

@@ -92,7 +92,8 @@ def _matches_by_prefix(sets: DataFrame, offers: DataFrame, widest: int) -> DataF
     probes = prefixes.withColumn("wide", F.explode(F.array_distinct(F.array(F.lit(True), size <= widest))))
     filed = prefixes.withColumn("wide", size > widest).withColumnsRenamed({"asker": "token_set", "size": "other_size"})
     sizes_fit = 2 * F.least(size, other_size) >= F.greatest(size, other_size)
-    candidates = skew_join(probes, filed, ["token", "wide"], condition=sizes_fit).select("asker", "token_set").distinct()
+    candidates = skew_join(probes, filed, ["token", "wide"], condition=sizes_fit)
+    candidates = candidates.select("asker", "token_set").distinct()
     scored = _scored(skew_join(skew_join(candidates, sets, "asker"), offers, "token_set"))
     return scored.where(F.col("overlap") >= 0.5)
 

@@ -8,6 +8,7 @@ cube's points says which cubes can matter; only their points are then measured e
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
@@ -132,15 +133,16 @@ def _bounding_box() -> list[Column]:
     return [bound(axis).alias(f"{name}_{axis}") for axis in _AXES for name, bound in (("low", F.min), ("high", F.max))]
 
 
-def _length(x: Column, y: Column, z: Column) -> Column:
-    return F.sqrt(x * x + y * y + z * z)
-
-
 def _nearest_corner() -> Column:
     """The least possible distance from a row's point to a point in the row's box."""
-    return _length(*[F.greatest(F.col(f"low_{a}") - F.col(a), F.col(a) - F.col(f"high_{a}"), F.lit(0.0)) for a in _AXES])
+    return _box_distance(lambda point, low, high: F.greatest(low - point, point - high, F.lit(0.0)))
 
 
 def _farthest_corner() -> Column:
     """The greatest possible distance from a row's point to a point in the row's box."""
-    return _length(*[F.greatest(F.col(a) - F.col(f"low_{a}"), F.col(f"high_{a}") - F.col(a)) for a in _AXES])
+    return _box_distance(lambda point, low, high: F.greatest(point - low, high - point))
+
+
+def _box_distance(gap: Callable[[Column, Column, Column], Column]) -> Column:
+    x, y, z = (gap(F.col(axis), F.col(f"low_{axis}"), F.col(f"high_{axis}")) for axis in _AXES)
+    return F.sqrt(x * x + y * y + z * z)

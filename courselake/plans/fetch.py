@@ -55,8 +55,8 @@ def crawl_listings(
     """
     if page_size < 1 or first_wave < 1:
         raise ValueError("page_size and first_wave must be at least 1")
-    first_page = F.col("start_row") - F.pmod("start_row", F.lit(page_size))
-    open_crawls = checkpoint(starts.select(F.col("crawl_id").cast("long"), first_page.cast("long").alias("next_offset")))
+    first_page = F.col("start_row").cast("long") - F.pmod("start_row", F.lit(page_size))
+    open_crawls = checkpoint(starts.select(F.col("crawl_id").cast("long"), first_page.alias("next_offset")))
     is_stop = F.col("outcome") != "loaded"
     waves, wave = [], first_wave
     while not waves or not open_crawls.isEmpty():

@@ -24,4 +24,5 @@ SELECT *,
        (SELECT count(*) FROM role_keys WHERE ref = course_reference_number) AS count_job_roles,
        (SELECT count(*) FROM run_keys WHERE ref = course_reference_number) AS count_runs,
        (SELECT count(*) FROM trainer_keys WHERE ref = course_reference_number) AS count_trainer_rows
-FROM (SELECT DISTINCT ON (course_reference_number) * FROM all_details ORDER BY _accessed_at DESC, COLUMNS(*) NULLS FIRST)
+FROM (SELECT DISTINCT ON (course_reference_number) *
+      FROM all_details ORDER BY _accessed_at DESC, COLUMNS(*) NULLS FIRST)

@@ -19,4 +19,5 @@ SELECT *,
        (SELECT count(*) FROM area_keys WHERE ref = course_reference_number) AS count_areas,
        (SELECT count(*) FROM language_keys WHERE ref = course_reference_number) AS count_languages,
        (SELECT count(*) FROM tag_keys WHERE ref = course_reference_number) AS count_tags
-FROM (SELECT DISTINCT ON (course_reference_number) * FROM all_courses ORDER BY _accessed_at DESC, COLUMNS(*) NULLS FIRST)
+FROM (SELECT DISTINCT ON (course_reference_number) *
+      FROM all_courses ORDER BY _accessed_at DESC, COLUMNS(*) NULLS FIRST)

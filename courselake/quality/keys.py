@@ -68,7 +68,8 @@ def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     links = [(COURSES, REF, [table for table in RAW_TABLES if table is not COURSES]), (COURSE_RUNS, RUN, [TRAINERS])]
     audits = []
     for parent, key, children in links:
-        audit = audit_links({child.name: catalogue.current(child, key) for child in children}, catalogue.read(parent), key)
+        keys = {child.name: catalogue.current(child, key) for child in children}
+        audit = audit_links(keys, catalogue.read(parent), key)
         audits.append(audit.select("child_table", F.lit(parent.name).alias("parent_table"), *audit.columns[1:]))
     return union_all(audits)
 

@@ -86,8 +86,13 @@ def course_map_grid(spark: SparkSession, data_dir: str, *, cells_per_degree: int
 def nearest_venues(usage: DataFrame, positions: DataFrame, areas: DataFrame) -> DataFrame:
     """For each postal code on the map and each area: its nearest venue, and its runs within 2 km."""
     places = _places(positions)
-    taught = skew_join(usage, areas.where(has_text(AREA)), REF).groupBy("postal_code", AREA).agg(F.sum("runs").alias("weight"))
-    venues = checkpoint(skew_join(taught, places, "postal_code").withColumnsRenamed({"postal_code": "site", AREA: "kind"}))
+    venues = checkpoint(
+        skew_join(usage, areas.where(has_text(AREA)), REF)
+        .groupBy("postal_code", AREA)
+        .agg(F.sum("runs").alias("weight"))
+        .transform(skew_join, places, "postal_code")
+        .withColumnsRenamed({"postal_code": "site", AREA: "kind"})
+    )
     # The result has a row for every area at every postal code, and these are exactly those rows.
     searches = (
         places.withColumnRenamed("postal_code", "origin")
@@ -115,7 +120,8 @@ def districts(usage: DataFrame, positions: DataFrame, walk_m: float) -> DataFram
         F.count("*").alias("district_venues"),
         F.sum("count_course_runs").alias("district_runs"),
     )
-    courses = skew_join(usage, venues, "postal_code").groupBy("cluster").agg(count_distinct_text(REF).alias("district_courses"))
+    taught = skew_join(usage, venues, "postal_code")
+    courses = taught.groupBy("cluster").agg(count_distinct_text(REF).alias("district_courses"))
     return skew_join(venues, totals.join(courses, "cluster"), "cluster").drop("position", "cluster")
 
 

@@ -40,7 +40,7 @@ _MERGE_GROUPS = 256
 
 def reach_sketches(teaching: DataFrame, runs: DataFrame, areas: DataFrame) -> DataFrame:
     """A HyperLogLog ``sketch`` of the trainers of each area and quarter. Repeated rows do not change one."""
-    quarters = runs.select(RUN, REF, F.trunc(RUN_START, "quarter").alias("quarter_start")).dropna(subset="quarter_start")
+    quarters = runs.dropna(subset=RUN_START).select(RUN, REF, F.trunc(RUN_START, "quarter").alias("quarter_start"))
     return (
         skew_join(teaching, skew_join(quarters, areas, REF, "left"), RUN)
         .groupBy(AREA, "quarter_start")

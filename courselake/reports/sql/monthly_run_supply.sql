@@ -6,7 +6,8 @@ WITH monthly AS (
     GROUP BY 1, 2
 )
 SELECT m.*,
-       sum(if(date_diff('month', o.month_start, m.month_start) = 12, o.count_course_runs, 0))::BIGINT AS runs_year_before,
+       sum(if(date_diff('month', o.month_start, m.month_start) = 12, o.count_course_runs, 0))::BIGINT
+           AS runs_year_before,
        m.count_course_runs / nullif(runs_year_before, 0) - 1 AS growth_rate,
        sum(if(date_diff('month', o.month_start, m.month_start) IN (0, 1, 2), o.count_course_runs, 0))::BIGINT
            AS runs_last_3_months

@@ -6,5 +6,6 @@ WITH daily AS (
 )
 SELECT address.*, * EXCLUDE (address)
 FROM (SELECT address, sum(starting)::BIGINT AS count_course_runs, max(n) AS peak_load,
-             first(day ORDER BY n DESC, day) AS peak_date, count(*) AS days_used, count(*) FILTER (n >= 2) AS days_shared
+             first(day ORDER BY n DESC, day) AS peak_date, count(*) AS days_used,
+             count(*) FILTER (n >= 2) AS days_shared
       FROM daily GROUP BY 1)

@@ -1,5 +1,6 @@
 WITH worked AS (
-    SELECT trainer_uuid, starts_on, date_trunc('quarter', min(starts_on) OVER (PARTITION BY trainer_uuid))::DATE AS cohort_start
+    SELECT trainer_uuid, starts_on,
+           date_trunc('quarter', min(starts_on) OVER (PARTITION BY trainer_uuid))::DATE AS cohort_start
     FROM teaches_run JOIN a_run USING (course_run_id) WHERE starts_on IS NOT NULL
 )
 SELECT cohort_start, date_diff('quarter', cohort_start, starts_on)::INT AS quarters_since,

@@ -6,6 +6,7 @@ WITH RECURSIVE clues AS (
 ), reach (trainer_uuid, other) AS (
     SELECT trainer_uuid, trainer_uuid FROM person_row
     UNION
-    SELECT reach.trainer_uuid, b.trainer_uuid FROM reach JOIN clues a ON a.trainer_uuid = other JOIN clues b USING (clue)
+    SELECT reach.trainer_uuid, b.trainer_uuid
+    FROM reach JOIN clues a ON a.trainer_uuid = other JOIN clues b USING (clue)
 )
 SELECT trainer_uuid, min(other) AS person_uuid, count(DISTINCT other) AS count_uuids FROM reach GROUP BY 1

@@ -36,6 +36,7 @@ def supply_by_month(runs: DataFrame, courses: DataFrame, areas: DataFrame) -> Da
         .where(F.col("month_start").isNotNull())
     )
     months = Window.partitionBy(AREA).orderBy(month_number("month_start"))
+    runs_in = F.sum("count_course_runs")
     return (
         with_course_context(per_course, courses, areas)
         .groupBy(AREA, "month_start")
@@ -44,9 +45,9 @@ def supply_by_month(runs: DataFrame, courses: DataFrame, areas: DataFrame) -> Da
             F.try_sum("seats").alias("count_seats"),
             count_distinct_text(UEN).alias("count_providers"),
         )
-        .withColumn("runs_year_before", F.coalesce(F.sum("count_course_runs").over(months.rangeBetween(-12, -12)), F.lit(0)))
+        .withColumn("runs_year_before", F.coalesce(runs_in.over(months.rangeBetween(-12, -12)), F.lit(0)))
         .withColumn("growth_rate", F.try_divide("count_course_runs", "runs_year_before") - 1)
-        .withColumn("runs_last_3_months", F.sum("count_course_runs").over(months.rangeBetween(-2, 0)))
+        .withColumn("runs_last_3_months", runs_in.over(months.rangeBetween(-2, 0)))
     )
 
 
@@ -78,9 +79,10 @@ def open_registration_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
 def next_runs(runs: DataFrame, courses: DataFrame, positions: DataFrame, as_of: date) -> DataFrame:
     """Each course's earliest run that has not started and is open for registration on ``as_of``."""
     today = F.lit(as_of)
-    bookable = runs.where(today.between(F.col(REGISTRATION_START), F.col(REGISTRATION_END)) & (F.col(RUN_START) >= today))
+    is_open = today.between(F.col(REGISTRATION_START), F.col(REGISTRATION_END))
     earliest = (
-        bookable.groupBy(REF)
+        runs.where(is_open & (F.col(RUN_START) >= today))
+        .groupBy(REF)
         .agg(
             F.count("*").alias("count_bookable_runs"),
             F.min(F.struct(RUN_START, RUN, REGISTRATION_END, RUN_MODE, POSTAL_CODE)).alias("run"),

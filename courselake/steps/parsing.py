@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from courselake.functions.payloads import json_type, object_shape, text_columns
 from courselake.normalise.details import flatten_runs, landed_documents, role_lists
-from courselake.normalise.listings import (
-    COURSE_MEMBERS,
-    area_pairs,
-    flatten_tags,
-    landed_pages,
-    result_groups,
-)
+from courselake.normalise.listings import COURSE_MEMBERS, area_pairs, flatten_tags, landed_pages, result_groups
 from courselake.normalise.responses import DATA_PATH, is_accepted, payload
 from courselake.operators.joins import union_all
 from courselake.schemas import COURSE_RUNS, RATING, REF, RESPONDENTS, STAMP
@@ -74,7 +68,9 @@ def rating_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shapes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The JSON type of each nested part of a document, which explains why some give no rows."""
     data = payload(DATA_PATH, object_shape(*_GUARDED_MEMBERS.values()))
-    documents = landed_documents(Catalogue(spark, data_dir)).where(is_accepted()).select("response_id", data.alias("data"))
+    documents = landed_documents(Catalogue(spark, data_dir)).where(is_accepted()).select(
+        "response_id", data.alias("data")
+    )
     return documents.select(
         "response_id", *[json_type(F.col("data")[member]).alias(name) for name, member in _GUARDED_MEMBERS.items()]
     )

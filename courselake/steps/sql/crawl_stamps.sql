@@ -1 +1,2 @@
-SELECT response_id, crawl_id, page_offset, crawled_at AS _accessed_at FROM judged_page JOIN loaded_page USING (response_id)
+SELECT response_id, crawl_id, page_offset, crawled_at AS _accessed_at
+FROM judged_page JOIN loaded_page USING (response_id)

@@ -127,7 +127,8 @@ def stream_retry_sessions(
 def course_events(pages: DataFrame, documents: DataFrame) -> DataFrame:
     """A row for every time a course was ``listed`` or its details were ``fetched``."""
     listed = result_groups(pages).select(REF, STAMP, F.lit(True).alias("listed"))
-    fetched = documents.where(is_accepted()).select(F.col("request_key").alias(REF), STAMP, F.lit(True).alias("fetched"))
+    accepted = documents.where(is_accepted())
+    fetched = accepted.select(F.col("request_key").alias(REF), STAMP, F.lit(True).alias("fetched"))
     return union_all([listed, fetched]).where(has_text(REF))
 
 

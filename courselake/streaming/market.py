@@ -125,4 +125,5 @@ def stream_new_runs(
     )
     runs = flatten_runs(parse_documents(catalogue.stream(DETAIL_RESPONSES, files_per_batch)))
     runs = runs.where(has_text(RUN)).select(*COURSE_RUNS.columns)
-    return LiveTable("new_runs", [RUN], first_sightings, announce).follow(runs, Warehouse(spark, warehouse_dir), interval)
+    new_runs = LiveTable("new_runs", [RUN], first_sightings, announce)
+    return new_runs.follow(runs, Warehouse(spark, warehouse_dir), interval)

@@ -1,6 +1,7 @@
 WITH paced AS (
     SELECT request_key, _accessed_at, reason,
-           epoch_us(_accessed_at) - lag(epoch_us(_accessed_at)) OVER (PARTITION BY request_key ORDER BY _accessed_at) AS pause
+           epoch_us(_accessed_at) - lag(epoch_us(_accessed_at)) OVER (PARTITION BY request_key ORDER BY _accessed_at)
+               AS pause
     FROM judged_response WHERE endpoint = 'detail' AND request_key <> ''
 )
 SELECT request_key, min(_accessed_at) AS session_start, max(_accessed_at) AS session_end,

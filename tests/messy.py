@@ -71,7 +71,7 @@ class _Generator:
             "course_title": self.one_of("Intro", "Intro", "intro "),
             "course_duration": self.one_of("1-2 days", "3-5 days"),
             "course_fees": self.number(self.pick([9, 9, 9, 9, 90000])),
-            "training_partner_name": self.one_of(f"École {provider}", f" ÉCOLE  {provider}", "Old Name"),
+            "training_partner_name": self.one_of(f"École {provider}", f" ÉCOLE \u00a0{provider}", "Old Name"),
             "training_partner_uen": self.blankable(f"U{provider}"),
             "training_partner_course_reference": self.one_of("X"),
         }
@@ -127,7 +127,7 @@ class _Generator:
         return {REF: self.reference(), AREA: self.one_of("10", "10", "9", "2"), AREA_TEXT: self.one_of("Data", "Care")}
 
     def language(self) -> dict:
-        return {REF: self.reference(), LANGUAGE: self.one_of("English", "\tEnglish ", "Malay", " ")}
+        return {REF: self.reference(), LANGUAGE: self.one_of("English", "\tEnglish\u00a0", "Malay", " ")}
 
     def tag(self) -> dict:
         return {REF: self.reference(), "tag_source": self.pick(["featured", "programme"]), TAG: self.one_of("A", "B ")}
@@ -201,7 +201,7 @@ class _Generator:
             row,
             {REF: details.REF_MEMBER, **details.COURSE_MEMBERS},
             qualificationAttained=self.json_record(row, details.QUALIFICATION_MEMBERS),
-            relevantJobRoles=",".join(self.json_array(lambda: self.pick([*ROLES, " Clerk　", "", " "]), 4)),
+            relevantJobRoles=",".join(self.json_array(lambda: self.pick([*ROLES, " Clerk\u3000", "", " "]), 4)),
             modeOfTrainings=self.json_array(lambda: self.json_record(self.mode(), details.MODE_MEMBERS), 2),
             courseRuns=self.json_array(run, 3),
         )

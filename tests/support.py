@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import io
 import itertools
 import math
 from collections.abc import Callable, Iterable, Mapping
-from contextlib import redirect_stdout
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -82,9 +80,7 @@ def table_contents(warehouse: Warehouse, *namespaces: str) -> dict[str, list[str
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain()
-    return printed.getvalue()
+    return rows._jdf.queryExecution().executedPlan().toString()
 
 
 def fail_on_call(monkeypatch, owner: object, name: str, nth: int = 1, when: Callable | None = None) -> None:

@@ -17,8 +17,12 @@ def test_every_job_is_a_documented_command(capsys):
 
 
 def test_keyword_arguments_become_typed_options():
-    options = build_parser().parse_args(["refresh_catalogue", "in", "--check-only", "--start-row", "50", "--as-of", "2030-01-02"])
-    assert (options.data_dir, options.check_only, options.start_row, options.as_of) == ("in", True, 50, date(2030, 1, 2))
+    options = build_parser().parse_args(
+        ["refresh_catalogue", "in", "--check-only", "--start-row", "50", "--as-of", "2030-01-02"]
+    )
+    assert (options.data_dir, options.check_only, options.start_row, options.as_of) == (
+        "in", True, 50, date(2030, 1, 2)
+    )
     assert (options.stage, options.warehouse_dir) == ("all", None)
 
 

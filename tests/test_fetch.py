@@ -28,7 +28,9 @@ def test_crawls_of_different_lengths_each_stop_at_their_first_bad_page(spark, wa
 
     warehouse = Warehouse(spark, warehouse_dir)
     starts = frame(spark, "crawl_id int, start_row int", [(1, 25), (2, 0)])
-    result = crawl_listings(starts, live_transport(send, attempts=1, concurrency=2), warehouse, page_size=10, first_wave=2)
+    result = crawl_listings(
+        starts, live_transport(send, attempts=1, concurrency=2), warehouse, page_size=10, first_wave=2
+    )
     assert rows_of(result) == [
         (1, 20, "loaded", 1),
         (1, 30, "loaded", 1),
@@ -37,7 +39,9 @@ def test_crawls_of_different_lengths_each_stop_at_their_first_bad_page(spark, wa
         (2, 90, "empty", 0),
     ]
     landed = warehouse.read(LISTING_PAGES.full_name)
-    assert len(set(rows_of(landed, "response_id"))) == len(set(rows_of(landed, "crawl_id", "page_offset"))) == landed.count()
+    assert len(set(rows_of(landed, "response_id"))) == len(
+        set(rows_of(landed, "crawl_id", "page_offset"))
+    ) == landed.count()
 
 
 def test_a_replayed_crawl_takes_the_newest_answer_and_stops_at_a_gap(spark, tmp_path):
@@ -55,7 +59,9 @@ def test_each_key_is_fetched_once_and_a_failure_affects_no_other(spark, tmp_path
         if request_key == "broken":
             raise TimeoutError("no answer")
         is_first_try = len(list(calls.glob(f"{request_key}.*"))) == 1
-        return {"gone": (404, None), "busy": (429, "later") if is_first_try else (200, body)}.get(request_key, (200, body))
+        return {"gone": (404, None), "busy": (429, "later") if is_first_try else (200, body)}.get(
+            request_key, (200, body)
+        )
 
     keys = ["fine", "fine", "gone", "busy", "broken", None]
     data_dir = write_catalogue(tmp_path / "in", courses=[{REF: key} for key in keys])

@@ -55,7 +55,7 @@ def test_readers_accept_one_strict_form(spark, configure, ansi, reader, readable
 
 def test_strip_removes_exactly_the_white_space_that_python_does(spark):
     spaces = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
-    texts = [f"{mark}a{mark}b{mark * 2}" for mark in [*spaces, "​", "﻿", "\x00"]] + ["", " "]
+    texts = [f"{mark}a{mark}b{mark * 2}" for mark in [*spaces, "\u200b", "\ufeff", "\x00"]] + ["", " "]
     assert apply(spark, strip, texts) == {text: text.strip() for text in texts}
 
 
@@ -94,7 +94,9 @@ def test_identity_numbers_give_birth_year_age_and_band(spark):
         "t01XXXXXX": ["2001", "24", "under 30"],
         "T30XXXXXX": ["2030", "-5", "unknown"],
         **dict.fromkeys(["S67XXXXXX", "S50"], [None, "58 or older", "50 and over"]),
-        **dict.fromkeys(["s50XXXXXX", "S80", "F80XXXXXX", "TXXXXXXXX", "S-1XXXXXX", "", None], [None, "Unknown", "unknown"]),
+        **dict.fromkeys(
+            ["s50XXXXXX", "S80", "F80XXXXXX", "TXXXXXXXX", "S-1XXXXXX", "", None], [None, "Unknown", "unknown"]
+        ),
     }
 
     def facts(number):
@@ -106,7 +108,9 @@ def test_identity_numbers_give_birth_year_age_and_band(spark):
 def test_days_and_months_are_utc_in_any_session_zone(spark, configure):
     configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
     last_moment, before_epoch = at(31, -0.5), at(-20089, -0.5)
-    days = apply(spark, lambda stamp: F.array(utc_date(stamp), utc_month(stamp)), [last_moment, before_epoch], "timestamp")
+    days = apply(
+        spark, lambda stamp: F.array(utc_date(stamp), utc_month(stamp)), [last_moment, before_epoch], "timestamp"
+    )
     assert days[last_moment] == [date(2025, 1, 31), date(2025, 1, 1)]
     assert days[before_epoch] == [date(1969, 12, 31), date(1969, 12, 1)]
 

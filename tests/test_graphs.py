@@ -31,7 +31,9 @@ def grouped(labelled, member: str, label: str) -> set[frozenset]:
 
 
 def memberships(spark, teams):
-    return frame(spark, "team int, member int", [(team, member) for team, members in enumerate(teams) for member in members])
+    return frame(
+        spark, "team int, member int", [(team, member) for team, members in enumerate(teams) for member in members]
+    )
 
 
 def metres(first, second) -> float:
@@ -68,17 +70,22 @@ def test_hops_take_the_shortest_way_and_the_smallest_neighbour(spark, monkeypatc
 @pytest.mark.parametrize("largest_team", [1, 4, 100])
 def test_pooling_crowds_gives_the_same_pagerank_as_their_edges(spark, largest_team):
     generator = random.Random(2)
-    teams = [range(30), range(20, 45), [70], [71, 72], *[generator.sample(range(60), generator.randint(2, 6)) for _ in range(40)]]
+    teams = [range(30), range(20, 45), [70], [71, 72]]
+    teams += [generator.sample(range(60), generator.randint(2, 6)) for _ in range(40)]
     weights = defaultdict(Counter)
     for first, second in (pair for members in teams for pair in permutations(members, 2)):
         weights[first][second] += 1
     scores = dict.fromkeys(weights, 1 / len(weights))
     for _ in range(3):
         scores = {
-            node: 0.15 / len(weights) + 0.85 * sum(scores[o] * shared / weights[o].total() for o, shared in others.items())
+            node: 0.15 / len(weights) + 0.85 * sum(
+                scores[o] * shared / weights[o].total() for o, shared in others.items()
+            )
             for node, others in weights.items()
         }
-    ranked = team_pagerank(memberships(spark, teams), "team", "member", iterations=3, damping=0.85, largest_team=largest_team)
+    ranked = team_pagerank(
+        memberships(spark, teams), "team", "member", iterations=3, damping=0.85, largest_team=largest_team
+    )
     assert_same_rows(rows_of(ranked), [(node, len(weights[node]), score) for node, score in scores.items()])
 
 
@@ -98,7 +105,9 @@ def test_nearest_sites_match_measuring_every_pair(spark, fan_out):
 
     expected = []
     for origin, kind, place in searches:
-        found = [(math.floor(metres(place, there) + 0.5), site, weight) for site, its, there, weight in sites if its == kind]
+        found = [
+            (math.floor(metres(place, there) + 0.5), site, weight) for site, its, there, weight in sites if its == kind
+        ]
         if found:
             distance, site, _ = min(found)
             expected.append((origin, kind, site, distance, sum(weight for away, _, weight in found if away <= 2000)))

@@ -25,12 +25,16 @@ def test_a_crawl_loads_up_to_its_first_bad_page_under_its_last_stamp(spark, tmp_
     ]
     result = ingest_listings(spark, write_catalogue(tmp_path / "in", listing_pages=pages), warehouse_dir)
     assert rows_of(result, REF, STAMP) == [("A", at(4)), ("B", at(4))]
-    assert rows_of(Warehouse(spark, warehouse_dir).read(REJECTS_TABLE), "request_key", "reason") == [("96", "bad_status")]
+    assert rows_of(Warehouse(spark, warehouse_dir).read(REJECTS_TABLE), "request_key", "reason") == [
+        ("96", "bad_status")
+    ]
 
 
 def test_a_start_row_skips_earlier_pages_and_their_failures(spark, tmp_path):
     pages = [page(group("A"), offset=0), page(offset=24, status=503), page(group("B"), offset=48)]
-    assert rows_of(ingest_listings(spark, write_catalogue(tmp_path, listing_pages=pages), start_row=50), REF) == [("B",)]
+    assert rows_of(
+        ingest_listings(spark, write_catalogue(tmp_path, listing_pages=pages), start_row=50), REF
+    ) == [("B",)]
 
 
 def test_a_late_old_crawl_replaces_nothing_and_loading_twice_changes_nothing(spark, tmp_path, warehouse_dir):
@@ -66,7 +70,9 @@ def test_details_load_for_known_keys_under_the_reference_they_state(spark, tmp_p
         course_details=[{REF: "C3", TITLE: "New"}],
     )
     for _ in range(2):
-        assert rows_of(ingest_details(spark, data_dir, warehouse_dir), REF, TITLE) == [("", ""), ("C3", "New"), ("other", "")]
+        assert rows_of(ingest_details(spark, data_dir, warehouse_dir), REF, TITLE) == [
+            ("", ""), ("C3", "New"), ("other", "")
+        ]
         assert rows_of(Warehouse(spark, warehouse_dir).read(REJECTS_TABLE), "request_key", "body") == [("C3", "<html>")]
     assert rows_of(ingest_details(spark, data_dir, resume_key="C2"), REF) == [("",), ("C3",)]
 

@@ -81,7 +81,9 @@ def test_regressions_beat_the_mean_without_seeing_held_out_values(
 
     predictions = dict(rows_of(result, REF, target.predicted))
     saved = CourseRegression.load(target, Warehouse(spark, warehouse_dir))
-    assert dict(rows_of(saved.predict(course_inputs(Catalogue(spark, sample_dir))), REF, target.predicted)) == predictions
+    assert dict(
+        rows_of(saved.predict(course_inputs(Catalogue(spark, sample_dir))), REF, target.predicted)
+    ) == predictions
 
     tables = {table.name: input_rows(sample_dir, table) for table in (COURSES, COURSE_DETAILS, TRAINING_AREAS)}
     for row in tables["courses"]:
@@ -109,7 +111,8 @@ def test_models_predict_from_a_single_example_and_nothing_from_none(spark, tmp_p
 
 
 def test_the_forecast_beats_repeating_last_year(spark, sample_dir, warehouse_dir):
-    monthly = """SELECT area_of_training_id, date_trunc('month', starts_on)::DATE, count(*) FROM a_run JOIN area_of USING (ref)
+    monthly = """SELECT area_of_training_id, date_trunc('month', starts_on)::DATE, count(*)
+                 FROM a_run JOIN area_of USING (ref)
                  WHERE area_of_training_id <> '' AND starts_on IS NOT NULL GROUP BY 1, 2"""
     counts = Counter({row[:2]: row[2] for row in rows_of(run_sql(sample_dir, self_contained(monthly)))})
     rows = rows_of(run_supply_forecast(spark, sample_dir, warehouse_dir))
@@ -141,15 +144,22 @@ def test_substitutes_find_far_more_held_out_pairs_than_the_busiest_trainers(spar
     assert {course: len(set(trainers)) for course, trainers in suggested.items()} == dict.fromkeys(courses, 5)
 
     by_activity = sorted(activity, key=lambda trainer: (-activity[trainer], trainer))
-    busiest = {course: [trainer for trainer in by_activity if (trainer, course) not in training][:5] for course in courses}
-    findable = [(trainer, course) for trainer, course in set(pairs) - training if trainer in activity and course in courses]
-    found, baseline = (fmean(trainer in lists[course] for trainer, course in findable) for lists in (suggested, busiest))
+    busiest = {
+        course: [trainer for trainer in by_activity if (trainer, course) not in training][:5] for course in courses
+    }
+    findable = [
+        (trainer, course) for trainer, course in set(pairs) - training if trainer in activity and course in courses
+    ]
+    found, baseline = (
+        fmean(trainer in lists[course] for trainer, course in findable) for lists in (suggested, busiest)
+    )
     assert found >= baseline + 0.1
     assert reported_quality(spark, warehouse_dir) == pytest.approx([found, baseline])
 
 
 def test_a_course_gets_fewer_substitutes_only_if_no_more_trainers_exist(spark, tmp_path):
-    people = [name for name in (f"t-{index}" for index in range(40)) if not held_out(name, "mass") and not held_out(name, "own")]
+    names = [f"t-{index}" for index in range(40)]
+    people = [name for name in names if not held_out(name, "mass") and not held_out(name, "own")]
     pairs = [(person, "mass") for person in people[2:]] + [(person, "own") for person in people[:2]]
     data_dir = write_catalogue(tmp_path, trainers=[{TRAINER: person, REF: course} for person, course in pairs])
     assert Counter(rows_of(substitute_trainer_suggestions(spark, data_dir), REF)) == {("mass",): 2, ("own",): 5}

@@ -17,7 +17,6 @@ from courselake.schemas import (
     LANGUAGE,
     MODE,
     POSTAL_CODE,
-    PROVIDER_NAME,
     RATING,
     REF,
     RESPONDENTS,
@@ -65,7 +64,9 @@ def test_an_unlisted_reference_gives_one_stray_row_per_source(spark, tmp_path):
 
 def test_respondents_of_unrated_courses_weigh_on_the_rating(spark, tmp_path):
     figures = [("U1", "10", "4"), ("U1", "30", "5"), ("U1", "10", None), ("U2", "0", "0")]
-    rows = [{REF: f"C{i}", UEN: uen, RESPONDENTS: count, RATING: rating} for i, (uen, count, rating) in enumerate(figures)]
+    rows = [
+        {REF: f"C{i}", UEN: uen, RESPONDENTS: count, RATING: rating} for i, (uen, count, rating) in enumerate(figures)
+    ]
     result = providers.model_providers(spark, write_catalogue(tmp_path, courses=rows))
     assert rows_of(result, UEN, "average_rating_out_of_5", "count_attendees") == [("U1", 3.8, None), ("U2", None, None)]
 
@@ -85,11 +86,15 @@ def test_a_roster_lists_null_as_empty_but_does_not_count_it(spark, tmp_path):
 
 
 def test_venues_can_share_a_key_and_repeat_with_the_lookup(spark, tmp_path):
-    addresses = [["1", "Road", "1", "23", "Hub", "01", "A"], ["1", "Road", "12", "3", "Hub", "01", "A"], [""] * 7, [None] * 7]
+    addresses = [
+        ["1", "Road", "1", "23", "Hub", "01", "A"], ["1", "Road", "12", "3", "Hub", "01", "A"], [""] * 7, [None] * 7
+    ]
     data_dir = write_catalogue(
         tmp_path,
         course_runs=[{RUN: f"R{i}", **dict(zip(ADDRESS, address))} for i, address in enumerate(addresses)],
-        addresses=[{"postal_code": "01", "road_name": "ROAD", "latitutde": 1.0}, {"postal_code": "01", "latitutde": 2.0}],
+        addresses=[
+            {"postal_code": "01", "road_name": "ROAD", "latitutde": 1.0}, {"postal_code": "01", "latitutde": 2.0}
+        ],
     )
     shared, blank = hashlib.md5(b"1Road123Hub01A").hexdigest(), hashlib.md5(b"").hexdigest()
     result = locations.model_locations(spark, data_dir)
@@ -104,7 +109,9 @@ def test_venues_can_share_a_key_and_repeat_with_the_lookup(spark, tmp_path):
 
 @pytest.mark.parametrize("spelling", ["latitude", "latitutde"])
 def test_the_lookup_may_spell_latitude_either_way(spark, tmp_path, spelling):
-    pq.write_table(pa.table({"postal_code": ["01"], spelling: [1.5], "longitude": [2.5]}), tmp_path / "addresses.parquet")
+    pq.write_table(
+        pa.table({"postal_code": ["01"], spelling: [1.5], "longitude": [2.5]}), tmp_path / "addresses.parquet"
+    )
     assert rows_of(Catalogue(spark, str(tmp_path)).addresses(), "latitude", "longitude") == [(1.5, 2.5)]
 
 
@@ -119,7 +126,9 @@ def test_a_profile_takes_the_newest_identity_and_the_best_known_area(spark, tmp_
     unknown, tied = trainers.model_trainers(spark, data_dir, as_of=date(2030, 1, 1)).orderBy(TRAINER).collect()
     assert (tied.primary_area_of_training_id, tied.trainer_name, tied.age) == ("1", None, "50")
     assert (unknown.primary_area_of_training_id, unknown.count_areas_of_training) == (None, 1)
-    assert [(area[AREA], area[AREA_TEXT], area[2]) for area in unknown.areas_of_training] == [(None, None, 3), ("1", None, 2)]
+    assert [(area[AREA], area[AREA_TEXT], area[2]) for area in unknown.areas_of_training] == [
+        (None, None, 3), ("1", None, 2)
+    ]
     assert (unknown.training_partners, unknown.count_training_partners) == ([(None, None)], 0)
 
 

@@ -63,7 +63,9 @@ def test_listed_arrays_are_paired_stripped_or_kept_as_each_requires(spark):
     mistyped = group("C2", Area_of_Training=["1"], Area_of_Training_text=None, Medium_of_Instruction_text="English")
     parsed = pages(spark, page(full, mistyped))
     assert rows_of(listings.flatten_areas(parsed), AREA, AREA_TEXT) == [("1", "a"), ("2", None)]
-    assert rows_of(listings.flatten_languages(parsed), "language_index", LANGUAGE) == [(0, "English"), (1, ""), (2, None)]
+    assert rows_of(listings.flatten_languages(parsed), "language_index", LANGUAGE) == [
+        (0, "English"), (1, ""), (2, None)
+    ]
     assert rows_of(listings.flatten_tags(parsed), "tag_source", "tag_index", TAG) == [
         ("featured", 0, " Digital"),
         ("programme", 0, " Digital"),
@@ -78,7 +80,9 @@ def test_absent_null_and_present_members_stay_apart(spark):
 
 def test_each_level_of_a_document_has_its_own_tolerance(spark):
     run = {"courseRunId": 1, "linkCourseRunTrainer": [None, {"trainer": None}, {"trainer": {"uuid": "t"}}]}
-    members = {"modeOfTrainings": [None, 7, {"description": None}], "courseRuns": [7, run], "qualificationAttained": "x"}
+    members = {
+        "modeOfTrainings": [None, 7, {"description": None}], "courseRuns": [7, run], "qualificationAttained": "x"
+    }
     parsed = documents(spark, document("C1", members), document("C2", body='{"data": null}'))
     assert rows_of(details.flatten_modes(parsed), "mode_index", MODE) == [(0, ""), (1, ""), (2, None)]
     assert rows_of(details.flatten_runs(parsed), "run_index", RUN) == [(1, "1")]

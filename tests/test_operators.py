@@ -51,10 +51,14 @@ def test_null_keys_match_only_on_request(spark):
 
 def test_the_star_join_equals_a_chain_of_full_joins(spark):
     keys = {"hub": ["a", "b", None], "one": ["a", "x", None], "two": ["b", "x", None, ""]}
-    sources = {name: frame(spark, "key string, value string", [(key, f"{name} {key}") for key in keys[name]]) for name in keys}
+    sources = {
+        name: frame(spark, "key string, value string", [(key, f"{name} {key}") for key in keys[name]]) for name in keys
+    }
     chained = sources["hub"].toDF("hub_key", "hub")
     for name in ("one", "two"):
-        chained = chained.join(sources[name].toDF(f"{name}_key", name), F.col("hub_key") == F.col(f"{name}_key"), "full")
+        chained = chained.join(
+            sources[name].toDF(f"{name}_key", name), F.col("hub_key") == F.col(f"{name}_key"), "full"
+        )
     joined = star_outer_join("hub", sources, "key").select(*[F.col(f"{name}.value").alias(name) for name in keys])
     assert rows_of(joined) == rows_of(chained, *keys)
 
@@ -67,13 +71,15 @@ def test_rows_are_numbered_without_gaps(spark, count):
 
 def test_quantiles_are_exact_for_hot_groups_and_hot_values(spark):
     generator = random.Random(1)
-    groups = {"hot": [generator.choice([5.0, generator.gauss(0, 9)]) for _ in range(999)], None: [1.0, 2.0], "one": [3.0]}
+    groups = {
+        "hot": [generator.choice([5.0, generator.gauss(0, 9)]) for _ in range(999)], None: [1.0, 2.0], "one": [3.0]
+    }
     pairs = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("void", None)]
     rows = frame(spark, "name string, value double, id int", [(*pair, index) for index, pair in enumerate(pairs)])
     fractions = {"low": 0.0, "third": 1 / 3, "median": 0.5, "high": 1.0}
     assert_same_rows(
         rows_of(exact_quantiles(rows, ["name"], "value", fractions, row_id="id")),
-        [(name, len(values), *np.quantile(values, list(fractions.values())).tolist()) for name, values in groups.items()],
+        [(name, len(values), *np.quantile(values, [*fractions.values()]).tolist()) for name, values in groups.items()],
     )
 
 
@@ -94,7 +100,9 @@ def test_neighbours_and_running_measures_cross_hour_boundaries(spark):
         for i in range(len(series))
     ]
     assert rows_of(with_previous(timeline, ["key"], ["value"])) == in_order((*row, p) for row, p in zip(rows, previous))
-    measured = with_running(timeline, ["key"], before={"sum": (F.sum, F.col("value"))}, after={"max": (F.max, F.col("value"))})
+    measured = with_running(
+        timeline, ["key"], before={"sum": (F.sum, F.col("value"))}, after={"max": (F.max, F.col("value"))}
+    )
     assert rows_of(measured) == in_order((*row, *more) for row, more in zip(rows, running))
 
 
@@ -104,7 +112,9 @@ def test_sweeps_agree_with_listing_every_day_and_every_pair(spark):
     ranges = [(generator.choice("aab"), start, start + timedelta(generator.randrange(4))) for start in starts]
     rows = frame(spark, "key string, start date, end date", ranges)
 
-    loads = Counter((key, start + timedelta(day)) for key, start, end in ranges for day in range((end - start).days + 1))
+    loads = Counter(
+        (key, start + timedelta(day)) for key, start, end in ranges for day in range((end - start).days + 1)
+    )
     stretches = load_stretches(rows, ["key"], "start", "end").collect()
     assert {(s.key, s.day + timedelta(day)): s.load for s in stretches for day in range(s.days) if s.load} == loads
 
@@ -116,16 +126,22 @@ def test_sweeps_agree_with_listing_every_day_and_every_pair(spark):
 def test_shared_groups_are_counted_the_same_in_any_tiling(spark, tile_size):
     generator = random.Random(4)
     groups = [range(40), [1, 2, 3], [1, 2, 3], [9], *[generator.sample(range(45), 5) for _ in range(30)]]
-    rows = frame(spark, "team int, member int", [(team, member) for team, members in enumerate(groups) for member in members])
+    rows = frame(
+        spark, "team int, member int", [(team, member) for team, members in enumerate(groups) for member in members]
+    )
     expected = Counter(pair for members in groups for pair in combinations(sorted(members), 2))
-    assert rows_of(shared_group_counts(rows, "team", "member", tile_size)) == sorted((*k, n) for k, n in expected.items())
+    assert rows_of(shared_group_counts(rows, "team", "member", tile_size)) == sorted(
+        (*k, n) for k, n in expected.items()
+    )
 
 
 def test_frequent_sets_are_found_despite_a_huge_basket(spark):
     generator = random.Random(5)
     small = [sorted(generator.sample(range(8), generator.randint(1, 6))) for _ in range(25)]
     baskets = [*small, range(600), *[[item] for item in range(600) for _ in range(3)]]
-    rows = frame(spark, "basket int, item int", [(basket, item) for basket, items in enumerate(baskets) for item in items])
+    rows = frame(
+        spark, "basket int, item int", [(basket, item) for basket, items in enumerate(baskets) for item in items]
+    )
     counts = Counter(subset for items in small for size in range(2, 7) for subset in combinations(items, size))
     expected = [(list(subset), count + 1) for subset, count in counts.items() if count + 1 >= 4]
     assert max(len(subset) for subset, _ in expected) >= 4

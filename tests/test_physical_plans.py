@@ -68,5 +68,7 @@ def test_a_hot_key_is_split_where_a_plain_join_would_gather_it(spark, configure,
 
 
 def test_small_rows_stay_spread_out_after_an_aggregation(spark):
-    tasks = spread(spark.range(1000).groupBy((F.col("id") % 500).alias("key")).count(), "key").select(F.spark_partition_id())
+    tasks = spread(spark.range(1000).groupBy((F.col("id") % 500).alias("key")).count(), "key").select(
+        F.spark_partition_id()
+    )
     assert tasks.distinct().count() == 16

@@ -20,14 +20,16 @@ TRUE_REACH = """
 SELECT ['area_quarter', 'area', 'quarter', 'all'][1 + grouping(area_of_training_id, began)], area_of_training_id, began,
        count(DISTINCT trainer_uuid)
 FROM teaches_run
-JOIN (SELECT *, date_trunc('quarter', starts_on)::DATE AS began FROM a_run WHERE began IS NOT NULL) USING (course_run_id)
+JOIN (SELECT *, date_trunc('quarter', starts_on)::DATE AS began FROM a_run WHERE began IS NOT NULL)
+    USING (course_run_id)
 LEFT JOIN area_of USING (ref)
 GROUP BY CUBE (area_of_training_id, began)
 """
 
 TRUE_ALTERNATIVES = """
 WITH offered AS (
-    SELECT ref, uen, job_role, count(*) OVER (PARTITION BY ref) AS n FROM serves_role JOIN a_course USING (ref) WHERE uen <> ''
+    SELECT ref, uen, job_role, count(*) OVER (PARTITION BY ref) AS n
+    FROM serves_role JOIN a_course USING (ref) WHERE uen <> ''
 )
 SELECT a.ref AS course, b.ref AS alternative, count(*) / (a.n + b.n - count(*)) AS overlap
 FROM offered a JOIN offered b ON a.job_role = b.job_role AND a.uen <> b.uen
@@ -74,7 +76,9 @@ def test_dominant_values_of_the_trainer_log(spark, data_dir):
 
 def test_dominant_values_hold_with_far_more_values_than_a_sketch_tracks(spark):
     total, slot = 1_000_000, F.col("id") % 1000
-    value = F.when(slot < 333, None).when(slot < 338, "").when(slot < 341, "minor").otherwise(F.col("id").cast("string"))
+    value = F.when(slot < 333, None).when(slot < 338, "").when(slot < 341, "minor").otherwise(
+        F.col("id").cast("string")
+    )
     reported = rows_of(dominant_values(spark.range(0, total, 1, 6).select(value.alias("v")), ["v"]))
     assert_dominant(reported, Counter({("v", None): 333_000, ("v", ""): 5_000, ("v", "minor"): 3_000}), total)
 
@@ -89,7 +93,9 @@ def test_alternatives_are_true_and_none_is_missed(spark, data_dir):
 
 def test_search_reads_a_long_text_to_its_end(spark, tmp_path):
     details = [{REF: "long", "course_content": "filler " * 100_000 + "<b>NEEDLE</b>"}, {REF: "void"}]
-    found = course_keyword_search(spark, write_catalogue(tmp_path, course_details=details), queries=["Needle, needle", "?"])
+    found = course_keyword_search(
+        spark, write_catalogue(tmp_path, course_details=details), queries=["Needle, needle", "?"]
+    )
     assert rows_of(found, "query_text", "search_rank", REF) == [("Needle, needle", 1, "long")]
 
 

@@ -76,7 +76,9 @@ def test_order_batches_and_crashes_do_not_change_the_result(spark, tmp_path, war
 def test_a_late_fee_corrects_the_feed_and_only_the_difference_is_written(spark, tmp_path, warehouse_dir):
     def feed(*readings):
         add_file(tmp_path / "in", COURSES, [{REF: ref, STAMP: at(day), FEE: fee} for ref, day, fee in readings])
-        return rows_of(stream_fee_changes(spark, str(tmp_path / "in"), warehouse_dir), REF, "changed_at", "change_ratio")
+        return rows_of(
+            stream_fee_changes(spark, str(tmp_path / "in"), warehouse_dir), REF, "changed_at", "change_ratio"
+        )
 
     untouched = ("B", at(2), None)
     assert feed(("A", 1, "100"), ("A", 3, "150"), ("B", 1, "0"), ("B", 2, "5")) == [("A", at(3), 0.5), untouched]
@@ -88,8 +90,11 @@ def test_a_late_fee_corrects_the_feed_and_only_the_difference_is_written(spark,
 @pytest.mark.usefixtures("no_folding")
 def test_a_provider_that_loses_its_last_course_disappears(spark, tmp_path, warehouse_dir):
     def scorecard(*snapshots):
-        add_file(tmp_path / "in", COURSES, [{REF: ref, STAMP: at(day), UEN: uen, FEE: fee} for ref, day, uen, fee in snapshots])
-        return rows_of(stream_provider_scorecard(spark, str(tmp_path / "in"), warehouse_dir), UEN, "average_course_fees_sgd")
+        rows = [{REF: ref, STAMP: at(day), UEN: uen, FEE: fee} for ref, day, uen, fee in snapshots]
+        add_file(tmp_path / "in", COURSES, rows)
+        return rows_of(
+            stream_provider_scorecard(spark, str(tmp_path / "in"), warehouse_dir), UEN, "average_course_fees_sgd"
+        )
 
     assert scorecard(("A", 1, None, "1e30"), ("B", 1, "U2", "0.1")) == [(None, 1e30), ("U2", 0.1)]
     assert scorecard(("A", 2, "U2", "1e30")) == [("U2", 5e29)]

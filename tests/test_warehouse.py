@@ -22,7 +22,9 @@ def warehouse(spark, warehouse_dir):
 
 def failing(spark):
     """Rows whose write fails after some tasks have finished."""
-    return spark.range(0, 8, 1, 4).select(F.when(F.col("id") == 7, F.raise_error("lost")).otherwise(F.col("id")).alias("id"))
+    return spark.range(0, 8, 1, 4).select(
+        F.when(F.col("id") == 7, F.raise_error("lost")).otherwise(F.col("id")).alias("id")
+    )
 
 
 def test_a_table_can_be_replaced_by_rows_derived_from_itself(spark, warehouse):
