@@ -9,8 +9,8 @@ import sys
 from collections.abc import Sequence
 from datetime import date, datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courselake.jobs import Job, all_jobs
 from courselake.plans.compaction import CompactionError
@@ -33,6 +33,20 @@ _OPTION_TYPES = {
     "Sequence[str]": {"nargs": "+"},
 }
 
+_OPTION_HELP = {
+    "data_dir": "a folder of <table>.parquet entries, or a warehouse",
+    "warehouse_dir": "the warehouse to publish to; without one, a throwaway folder is used",
+    "as_of": "the day on which ages and upcoming runs are judged",
+    "stage": "extract, model or all",
+    "start_row": "start with the listing page that holds this row",
+    "resume_key": "start with this course reference",
+    "first_wave": "pages to request at first; each later wave is twice as large",
+    "concurrency": "requests in flight at once",
+    "headers": 'request headers, each as "Name: value"',
+    "interval": 'keep running and look for new files this often, such as "1 minute"',
+    "count": "rows to keep for each area, role, course or query",
+}
+
 
 def crawl_listing_endpoint(
     spark: SparkSession,
@@ -41,13 +55,14 @@ def crawl_listing_endpoint(
     *,
     start_row: int = 0,
     page_size: int = PAGE_SIZE,
+    first_wave: int = 32,
     concurrency: int = 8,
     headers: Sequence[str] = (),
 ) -> DataFrame:
     """Land a new crawl of a live listing endpoint. The URL has {page_offset} and may have {page_size}."""
     warehouse = Warehouse(spark, warehouse_dir)
     crawl_id = warehouse.next_id(LISTING_PAGES.full_name, "crawl_id")
-    start = spark.range(1).select(F.lit(crawl_id).alias("crawl_id"), F.lit(start_row).alias("start_row"))
+    start = spark.createDataFrame([(crawl_id, start_row, first_wave)], "crawl_id long, start_row long, first_wave long")
     return crawl_listings(start, _http(url, headers, concurrency), warehouse, page_size=page_size)
 
 
@@ -94,11 +109,12 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
         kind = _OPTION_TYPES.get(parameter.annotation.removesuffix(" | None"))
         if kind is None:
             continue
+        purpose = _OPTION_HELP.get(name, "")
         if parameter.default is inspect.Parameter.empty:
-            command.add_argument(name, **kind)
+            command.add_argument(name, help=purpose, **kind)
         else:
-            option = f"--{name.replace('_', '-')}"
-            command.add_argument(option, default=parameter.default, help="(default: %(default)s)", **kind)
+            shown = f"{purpose} (default: %(default)s)" if parameter.default else purpose
+            command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help=shown, **kind)
 
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
@@ -109,7 +125,7 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     logging.getLogger("courselake").setLevel(logging.INFO)
     try:
         result = job(spark or build_session(), **options)
-    except (CompactionError, InputCheckError, MissingTableError) as error:
+    except (AnalysisException, CompactionError, InputCheckError, MissingTableError, ValueError) as error:
         print(f"courselake: {error}", file=sys.stderr)
         return 1
     if output:

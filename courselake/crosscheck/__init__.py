@@ -2,7 +2,7 @@
 
 A job ``package.module.name`` may have a file ``package/sql/name.sql``. It says what the job returns
 in the plainest way, with no regard for scale, and the tests compare the two. The files expect the
-input tables as views under their own names and share the definitions in ``crosscheck/sql``.
+input tables as views under their own names and may use the shared views and macros listed here.
 """
 
 from __future__ import annotations
@@ -11,18 +11,29 @@ import re
 from collections.abc import Callable
 from functools import cache
 from importlib.resources import files
+from importlib.resources.abc import Traversable
 
 from courselake.schemas import RAW_TABLES, STAMP
 
+# Files of shared definitions, as package and name. A view may use those before it.
+MACROS = ("functions", "value_readers")
+VIEWS = (
+    ("sources", "catalogue_entities"),
+    ("normalise", "parsed_rows"),
+    ("models", "model_parts"),
+    ("plans", "load_effects"),
+)
+
 
 def expected_sql(job: Callable) -> str | None:
     """One self-contained statement for what a job returns, or None if SQL cannot state it."""
-    source = files(job.__module__.rpartition(".")[0]) / "sql" / f"{job.__name__}.sql"
-    return self_contained(source.read_text(encoding="utf-8")) if source.is_file() else None
+    package = job.__module__.split(".")[1]
+    return load_sql(package, job.__name__) if _file(package, job.__name__).is_file() else None
 
 
-def self_contained(query: str) -> str:
-    """A query with the shared views it uses put in front of it, and the shared macros written out."""
+def load_sql(package: str, query_name: str) -> str:
+    """A file's query with the shared views it uses put in front of it, and the shared macros written out."""
+    query = _text(package, query_name)
     used: list[str] = []
     for name, body in reversed(_views().items()):
         if re.search(rf"\b{name}\b", "\n".join([query, *used])):
@@ -45,13 +56,19 @@ def _views() -> dict[str, str]:
         for prefix, key in (("current", table.key), ("snapshot", (*table.key, STAMP))):
             first = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order}) = 1"
             views[f"{prefix}_{table.name}"] = f"SELECT * FROM {table.name} QUALIFY {first}"
-    return views | dict(re.findall(r"CREATE VIEW (\w+) AS(.*?);\n", _shared("views"), re.DOTALL))
+    for source in VIEWS:
+        views.update(re.findall(r"CREATE VIEW (\w+) AS(.*?);\n", _text(*source), re.DOTALL))
+    return views
 
 
 @cache
 def _macros() -> list[tuple[str, str, str]]:
-    return re.findall(r"CREATE MACRO (\w+)\((\w+)\) AS(.*?);\n", _shared("macros"), re.DOTALL)
+    return re.findall(r"CREATE MACRO (\w+)\((\w+)\) AS(.*?);\n", _text(*MACROS), re.DOTALL)
+
+
+def _file(package: str, name: str) -> Traversable:
+    return files("courselake") / package / "sql" / f"{name}.sql"
 
 
-def _shared(name: str) -> str:
-    return (files(__name__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
+def _text(package: str, name: str) -> str:
+    return _file(package, name).read_text(encoding="utf-8")

@@ -1,135 +1,4 @@
--- Besides these, every log has current_<log> (a row per key) and snapshot_<log> (a row per key and stamp).
-
-CREATE VIEW log_sizes AS
-    SELECT * FROM (VALUES
-        ('courses', (SELECT count(*) FROM courses), (SELECT count(*) FROM current_courses)),
-        ('training_areas', (SELECT count(*) FROM training_areas), (SELECT count(*) FROM current_training_areas)),
-        ('course_languages', (SELECT count(*) FROM course_languages), (SELECT count(*) FROM current_course_languages)),
-        ('initiative_tags', (SELECT count(*) FROM initiative_tags), (SELECT count(*) FROM current_initiative_tags)),
-        ('course_details', (SELECT count(*) FROM course_details), (SELECT count(*) FROM current_course_details)),
-        ('job_roles', (SELECT count(*) FROM job_roles), (SELECT count(*) FROM current_job_roles)),
-        ('mode_of_trainings', (SELECT count(*) FROM mode_of_trainings),
-               (SELECT count(*) FROM current_mode_of_trainings)),
-        ('course_runs', (SELECT count(*) FROM course_runs), (SELECT count(*) FROM current_course_runs)),
-        ('trainers', (SELECT count(*) FROM trainers), (SELECT count(*) FROM current_trainers))
-    ) AS counts (table_name, rows_before, rows_after);
-
-CREATE VIEW typed_course_row AS
-    SELECT *, course_reference_number AS ref, training_partner_uen AS uen,
-           as_number(course_fees) AS fee, as_number(quality_rating_out_of_5) AS rating,
-           as_integer(quality_count_respondents) AS respondents, as_date(course_created_date) AS created_on
-    FROM current_courses;
-
-CREATE VIEW typed_detail_row AS
-    SELECT *, course_reference_number AS ref,
-           as_number(training_duration_hours) AS hours, as_integer(count_attendees) AS attendees
-    FROM current_course_details;
-
-CREATE VIEW typed_run_row AS
-    SELECT *, course_reference_number AS ref, as_integer(course_intake_size) AS seats,
-           as_date(course_run_start_date) AS starts_on, as_date(course_run_end_date) AS ends_on,
-           as_date(registration_start_date) AS opens_on, as_date(registration_end_date) AS closes_on,
-           struct_pack(address_block, address_street, address_floor, address_unit,
-                       address_building, address_postal_code, address_room) AS address,
-           md5(address_block || address_street || address_floor || address_unit
-               || address_building || address_postal_code || address_room) AS address_room_uuid
-    FROM current_course_runs;
-
-CREATE VIEW a_course AS
-    SELECT * FROM typed_course_row WHERE ref <> '';
-
-CREATE VIEW a_run AS
-    SELECT * FROM typed_run_row WHERE course_run_id <> '';
-
-CREATE VIEW used_venue AS
-    SELECT address_room_uuid, address, count(DISTINCT ref) AS count_courses, count(course_run_id) AS count_course_runs
-    FROM typed_run_row WHERE address_room_uuid IS NOT NULL GROUP BY 1, 2;
-
-CREATE VIEW roster_of AS
-    SELECT course_run_id, list_sort(list(DISTINCT ifnull(trainer_uuid, ''))) AS trainer_uuids,
-           list_unique(list(trainer_uuid))::BIGINT AS count_trainers_with_info
-    FROM current_trainers GROUP BY 1;
-
-CREATE VIEW area_of AS
-    SELECT DISTINCT ON (ref) course_reference_number AS ref, area_of_training_id, area_of_training_text
-    FROM training_areas
-    ORDER BY _accessed_at DESC, area_of_training_id NULLS FIRST, area_of_training_text NULLS FIRST;
-
-CREATE VIEW mode_of AS
-    SELECT DISTINCT ON (ref) course_reference_number AS ref, mode_of_training_description
-    FROM mode_of_trainings
-    ORDER BY _accessed_at DESC, mode_of_training_description NULLS FIRST;
-
-CREATE VIEW serves_role AS
-    SELECT DISTINCT course_reference_number AS ref, job_role FROM job_roles WHERE ref <> '' AND job_role <> '';
-
-CREATE VIEW person_row AS
-    SELECT * FROM trainers WHERE trainer_uuid <> '' AND trainer_name IS DISTINCT FROM 'To Be Advised';
-
-CREATE VIEW teaches_run AS
-    SELECT DISTINCT trainer_uuid, course_run_id FROM person_row WHERE course_run_id <> '';
-
-CREATE VIEW teaches_course AS
-    SELECT DISTINCT trainer_uuid, course_reference_number AS ref FROM person_row WHERE ref <> '';
-
-CREATE VIEW on_staff AS
-    SELECT DISTINCT trainer_uuid, uen FROM teaches_course JOIN a_course USING (ref) WHERE uen <> '';
-
-CREATE VIEW trainer_link AS
-    SELECT DISTINCT t.trainer_uuid, t.course_reference_number, a.area_of_training_id, a.area_of_training_text,
-           c.training_partner_uen, c.training_partner_name
-    FROM current_trainers t
-    LEFT JOIN area_of a ON a.ref = t.course_reference_number
-    LEFT JOIN current_courses c ON c.course_reference_number = t.course_reference_number
-                               AND c.training_partner_uen || c.training_partner_name IS NOT NULL
-    WHERE t.trainer_uuid <> '';
-
-CREATE VIEW trainer_identity AS
-    SELECT trainer_uuid, trainer_id_number, trainer_id_type_code, trainer_name,
-           encoded_birth_year(trainer_id_number) AS year_of_birth,
-           ifnull((2025 - year_of_birth)::VARCHAR,
-                  if(born_before_1968(trainer_id_number), '58 or older', 'Unknown')) AS age
-    FROM (SELECT DISTINCT ON (trainer_uuid) * FROM current_trainers WHERE trainer_uuid <> ''
-          ORDER BY _accessed_at DESC, COLUMNS(*) NULLS FIRST);
-
-CREATE VIEW trainer_stated AS
-    SELECT trainer_uuid, list_sort(list(DISTINCT ifnull(trainer_email, ''))) AS emails,
-           list_sort(list(DISTINCT ifnull(trainer_practice_area, ''))) AS practice_areas,
-           list_sort(list(DISTINCT ifnull(trainer_experience, ''))) AS experiences,
-           list_unique(list(course_run_id))::BIGINT AS count_course_runs
-    FROM current_trainers WHERE trainer_uuid <> '' GROUP BY 1;
-
-CREATE VIEW trainer_partnered AS
-    SELECT trainer_uuid,
-           list({training_partner_uen: uen, training_partner_name: name} ORDER BY uen NULLS FIRST, name)
-               AS training_partners,
-           count(DISTINCT uen) AS count_training_partners
-    FROM (SELECT DISTINCT trainer_uuid, training_partner_uen AS uen, training_partner_name AS name FROM trainer_link)
-    GROUP BY 1;
-
-CREATE VIEW trainer_specialised AS
-    SELECT trainer_uuid, first([id, label] ORDER BY n DESC, id NULLS LAST, label NULLS FIRST) AS main_area,
-           count(DISTINCT id) AS count_areas_of_training, sum(n)::BIGINT AS count_courses,
-           list({area_of_training_id: id, area_of_training_text: label, count_by_area_of_training: n}
-                ORDER BY id NULLS FIRST, label NULLS FIRST) AS areas_of_training
-    FROM (SELECT trainer_uuid, area_of_training_id AS id, area_of_training_text AS label,
-                 count(course_reference_number) AS n
-          FROM trainer_link GROUP BY 1, 2, 3)
-    GROUP BY 1;
-
-CREATE VIEW position_of AS
-    SELECT DISTINCT ON (postal_code) postal_code, latitutde AS latitude, longitude
-    FROM addresses
-    WHERE postal_code <> '' AND abs(latitutde) <= 90 AND abs(longitude) <= 180
-    ORDER BY latitutde, longitude;
-
-CREATE VIEW distance_between AS
-    SELECT a.postal_code AS origin, b.postal_code AS destination,
-           2 * 6371000 * asin(least(1, sqrt(
-               sin(radians(b.latitude - a.latitude) / 2) ** 2
-               + cos(radians(a.latitude)) * cos(radians(b.latitude))
-                 * sin(radians(b.longitude - a.longitude) / 2) ** 2))) AS metres
-    FROM position_of a, position_of b;
+-- The landed responses, judged and flattened level by level.
 
 CREATE VIEW a_response AS
     SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS payload
@@ -281,14 +150,3 @@ CREATE VIEW parsed_trainers AS
            raw_text(doc -> '$.experience') AS trainer_experience,
            _accessed_at
     FROM link_object;
-
-CREATE VIEW loaded_page AS
-    SELECT response_id, max(_accessed_at) OVER crawl AS crawled_at
-    FROM judged_page
-    WINDOW crawl AS (PARTITION BY crawl_id)
-    QUALIFY bool_and(coalesce(len(result_groups), 0) > 0) OVER (crawl ORDER BY page_offset);
-
-CREATE VIEW merged_run AS
-    SELECT DISTINCT ON (course_run_id) *
-    FROM (SELECT * FROM course_runs UNION ALL SELECT * EXCLUDE (response_id, run_index) FROM parsed_course_runs)
-    ORDER BY _accessed_at DESC, COLUMNS(*) NULLS FIRST;

@@ -21,8 +21,7 @@ from courselake.sources.scratch import checkpoint
 from courselake.sources.transports import Transport, replay_transport
 from courselake.sources.warehouse import Warehouse
 
-# Pages asked of one endpoint at a time. Waves double from the first size up to the largest.
-FIRST_WAVE = 32
+# The most pages that one wave asks of an endpoint.
 LARGEST_WAVE = 1 << 20
 
 _PAGE = ["crawl_id", "page_offset"]
@@ -40,37 +39,39 @@ def land(answers: DataFrame, warehouse: Warehouse, table: Table, fetched_at: dat
 
 
 def crawl_listings(
-    starts: DataFrame,
-    transport: Transport,
-    warehouse: Warehouse,
-    *,
-    page_size: int = PAGE_SIZE,
-    first_wave: int = FIRST_WAVE,
+    starts: DataFrame, transport: Transport, warehouse: Warehouse, *, page_size: int = PAGE_SIZE
 ) -> DataFrame:
     """Page through each ``crawl_id`` from its ``start_row`` to its first empty, failed or unanswered page.
 
-    An endpoint does not say how long it is, so pages are fetched in parallel waves that double in
-    size. A crawl of n pages takes about log n waves and fetches at most about n pages too many;
-    those are landed but not reported. Returns each page's ``outcome`` up to and including the stop.
+    An endpoint does not say how long it is, so pages are fetched in parallel waves: the crawl's
+    ``first_wave`` of pages, and then twice as many each time. A crawl of n pages takes about log n
+    waves, and the pages fetched past its end are landed but not reported. Returns each page's
+    ``outcome`` up to and including the stop.
     """
-    if page_size < 1 or first_wave < 1:
-        raise ValueError("page_size and first_wave must be at least 1")
+    if page_size < 1:
+        raise ValueError("page_size must be at least 1")
     first_page = F.col("start_row").cast("long") - F.pmod("start_row", F.lit(page_size))
-    open_crawls = checkpoint(starts.select(F.col("crawl_id").cast("long"), first_page.alias("next_offset")))
+    open_crawls = checkpoint(
+        starts.select(F.col("crawl_id").cast("long"), first_page.alias("next"), F.col("first_wave").alias("wave"))
+    )
+    wave = F.least(F.greatest("wave", F.lit(1)), F.lit(LARGEST_WAVE)).cast("long")
+    offsets = F.sequence("next", F.col("next") + (wave - 1) * page_size, F.lit(page_size))
     is_stop = F.col("outcome") != "loaded"
-    waves, wave = [], first_wave
+    waves: list[DataFrame] = []
     while not waves or not open_crawls.isEmpty():
-        offsets = F.sequence("next_offset", F.col("next_offset") + (wave - 1) * page_size, F.lit(page_size))
         requests = open_crawls.select("crawl_id", F.explode(offsets).alias("page_offset"))
         landed = land(transport(requests.withColumn("page_size", F.lit(page_size))), warehouse, LISTING_PAGES)
         waves.append(checkpoint(_page_outcomes(requests, landed)))
         open_crawls = (
             waves[-1]
             .groupBy("crawl_id")
-            .agg((F.max("page_offset") + page_size).alias("next_offset"), F.bool_or(is_stop).alias("stopped"))
+            .agg(
+                (F.max("page_offset") + page_size).alias("next"),
+                (2 * F.count("*")).alias("wave"),
+                F.bool_or(is_stop).alias("stopped"),
+            )
             .where(~F.col("stopped"))
         )
-        wave = min(2 * wave, LARGEST_WAVE)
     pages = union_all(waves)
     stops = pages.where(is_stop).groupBy("crawl_id").agg(F.min("page_offset").alias("stop"))
     return skew_join(pages, stops, "crawl_id", "semi", condition=F.col("page_offset") <= F.col("stop"))
@@ -94,11 +95,11 @@ def fetch_listing_pages(
     """Repeat every recorded crawl, land its pages and tell where it stopped.
 
     A crawl starts where it did before unless ``start_row`` is given, and is answered from its
-    recorded pages unless a ``transport`` is.
+    recorded pages unless a ``transport`` is. Its first wave is as long as it was before.
     """
     recorded = Catalogue(spark, data_dir).read(LISTING_PAGES)
     start = F.min("page_offset") if start_row is None else F.lit(start_row)
-    starts = recorded.groupBy("crawl_id").agg(start.alias("start_row"))
+    starts = recorded.groupBy("crawl_id").agg(start.alias("start_row"), (F.count("*") + 1).alias("first_wave"))
     transport = transport or replay_transport(recorded)
     return crawl_listings(starts, transport, Warehouse(spark, warehouse_dir), page_size=page_size)
 

@@ -65,13 +65,17 @@ def audit_links(children: Mapping[str, DataFrame], parent: DataFrame, key: str)
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the blank and dangling keys between the raw tables, which become stray rows in the models."""
     catalogue = Catalogue(spark, data_dir)
-    links = [(COURSES, REF, [table for table in RAW_TABLES if table is not COURSES]), (COURSE_RUNS, RUN, [TRAINERS])]
-    audits = []
-    for parent, key, children in links:
-        keys = {child.name: catalogue.current(child, key) for child in children}
-        audit = audit_links(keys, catalogue.read(parent), key)
-        audits.append(audit.select("child_table", F.lit(parent.name).alias("parent_table"), *audit.columns[1:]))
-    return union_all(audits)
+    # Both of the trainer log's links start from the same frame, so Spark compacts the log once.
+    trainers = {TRAINERS.name: catalogue.current(TRAINERS, REF, RUN)}
+    others = {table.name: catalogue.current(table, REF) for table in RAW_TABLES if table not in (COURSES, TRAINERS)}
+    audits = {
+        COURSES.name: audit_links({**others, **trainers}, catalogue.read(COURSES), REF),
+        COURSE_RUNS.name: audit_links(trainers, catalogue.read(COURSE_RUNS), RUN),
+    }
+    return union_all(
+        audit.select("child_table", F.lit(parent).alias("parent_table"), *audit.columns[1:])
+        for parent, audit in audits.items()
+    )
 
 
 def lingering_values(children: Mapping[Table, DataFrame], parent: DataFrame) -> DataFrame:

@@ -29,7 +29,8 @@ def net(signed: DataFrame) -> DataFrame:
 def read_settled(warehouse: Warehouse, table: str) -> DataFrame:
     """Any warehouse table; a live one without the rows that it has withdrawn."""
     rows = warehouse.read(table)
-    return (net(rows) if SIGN in rows.columns else rows).drop(SIGN)
+    is_settled = SIGN not in rows.columns or warehouse.is_compact(table)
+    return (rows if is_settled else net(rows)).drop(SIGN)
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -71,7 +72,8 @@ class LiveTable:
             # Read back, the batch has a known size and is planned with adaptive execution.
             arrived = warehouse.read_staged(entry)
             if not warehouse.exists(self.journal):
-                return [entry, warehouse.stage(self.table, self.derive(arrived).withColumn(SIGN, F.lit(1)))]
+                first_rows = self.derive(arrived).withColumn(SIGN, F.lit(1))
+                return [entry, warehouse.stage(self.table, first_rows, compact=True)]
             keys, summary = self.affected(warehouse.read(self.journal).unionByName(arrived), arrived)
             added = self.derive(summary).withColumn(SIGN, F.lit(1))
             withdrawn = having_keys(warehouse.read(self.table), keys).withColumn(SIGN, -F.col(SIGN))

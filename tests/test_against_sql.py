@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from courselake.crosscheck import expected_sql
@@ -10,15 +12,37 @@ from tests.support import assert_matches_sql
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
+CASES = [("messy", name) for name in STATED]
+CASES += [("sample", name) for name in STATED if ".steps." not in JOBS[name].__module__]
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_job_matches_its_sql_on_messy_rows(spark, messy_dir, configure, name):
+@pytest.fixture(scope="module")
+def comparisons(request, spark, messy_dir, sample_dir):
+    """The selected cases, started a few at a time: on small inputs a job mostly waits for planning."""
+    folders = {"messy": messy_dir, "sample": sample_dir}
+    session = spark.newSession()
     # A zone far from UTC shows up any day or month that was taken from the session.
-    configure({"spark.sql.session.timeZone": "Pacific/Chatham"})
-    assert_matches_sql(JOBS[name](spark, messy_dir), messy_dir, expected_sql(JOBS[name]))
+    session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
+
+    def compare(data: str, name: str) -> None:
+        assert_matches_sql(JOBS[name](session, folders[data]), folders[data], expected_sql(JOBS[name]))
+
+    selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_job_matches_its_sql(comparisons, case):
+    comparisons[case].result()
 
 
-@pytest.mark.parametrize("name", [name for name in STATED if ".steps." not in JOBS[name].__module__])
-def test_job_matches_its_sql_on_the_sample(spark, sample_dir, name):
-    assert_matches_sql(JOBS[name](spark, sample_dir), sample_dir, expected_sql(JOBS[name]))
+@pytest.mark.parametrize(
+    "wrong",
+    ["SELECT 1::BIGINT AS id", "SELECT 0 AS id", "SELECT 0::BIGINT AS other", "SELECT 0::BIGINT AS id FROM range(2)"],
+)
+def test_the_comparison_notices_other_values_types_names_and_repeats(spark, empty_dir, wrong):
+    assert_matches_sql(spark.range(1), empty_dir, "SELECT 0::BIGINT AS id")
+    with pytest.raises(AssertionError):
+        assert_matches_sql(spark.range(1), empty_dir, wrong)

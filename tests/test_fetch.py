@@ -27,10 +27,8 @@ def test_crawls_of_different_lengths_each_stop_at_their_first_bad_page(spark, wa
         return 200, full if page_offset < 9 * page_size else empty
 
     warehouse = Warehouse(spark, warehouse_dir)
-    starts = frame(spark, "crawl_id int, start_row int", [(1, 25), (2, 0)])
-    result = crawl_listings(
-        starts, live_transport(send, attempts=1, concurrency=2), warehouse, page_size=10, first_wave=2
-    )
+    starts = frame(spark, "crawl_id int, start_row int, first_wave int", [(1, 25, 2), (2, 0, 2)])
+    result = crawl_listings(starts, live_transport(send, attempts=1, concurrency=2), warehouse, page_size=10)
     assert rows_of(result) == [
         (1, 20, "loaded", 1),
         (1, 30, "loaded", 1),

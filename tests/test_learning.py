@@ -9,7 +9,7 @@ from statistics import fmean
 import pytest
 from pyspark.sql import functions as F
 
-from courselake.crosscheck import self_contained
+from courselake.crosscheck import load_sql
 from courselake.learning.areas import AreaClassifier, classify_areas, course_area_classifier
 from courselake.learning.evaluation import QUALITY_TABLE, is_held_out
 from courselake.learning.forecast import forecast_runs, run_supply_forecast
@@ -111,10 +111,8 @@ def test_models_predict_from_a_single_example_and_nothing_from_none(spark, tmp_p
 
 
 def test_the_forecast_beats_repeating_last_year(spark, sample_dir, warehouse_dir):
-    monthly = """SELECT area_of_training_id, date_trunc('month', starts_on)::DATE, count(*)
-                 FROM a_run JOIN area_of USING (ref)
-                 WHERE area_of_training_id <> '' AND starts_on IS NOT NULL GROUP BY 1, 2"""
-    counts = Counter({row[:2]: row[2] for row in rows_of(run_sql(sample_dir, self_contained(monthly)))})
+    monthly = run_sql(sample_dir, load_sql("learning", "monthly_area_runs"))
+    counts = Counter({(area, month): runs for area, month, runs in rows_of(monthly)})
     rows = rows_of(run_supply_forecast(spark, sample_dir, warehouse_dir))
     assert len(rows) == 6 * len({area for area, month in counts if month.year < 2025})
     assert all(actual == counts[area, month] and 0 <= forecast < math.inf for area, month, actual, forecast in rows)

@@ -8,7 +8,7 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from courselake.crosscheck import self_contained
+from courselake.crosscheck import load_sql
 from courselake.reports.roles import alternative_courses
 from courselake.reports.search import course_keyword_search
 from courselake.reports.sketches import WATCHED_COLUMNS, approx_dominant_values, approx_trainer_reach, dominant_values
@@ -16,27 +16,6 @@ from courselake.reports.supply import next_bookable_run
 from courselake.schemas import REF, REGISTRATION_END, REGISTRATION_START, RUN, RUN_START, TRAINER, TRAINERS
 from tests.support import input_rows, rows_of, run_sql, write_catalogue
 
-TRUE_REACH = """
-SELECT ['area_quarter', 'area', 'quarter', 'all'][1 + grouping(area_of_training_id, began)], area_of_training_id, began,
-       count(DISTINCT trainer_uuid)
-FROM teaches_run
-JOIN (SELECT *, date_trunc('quarter', starts_on)::DATE AS began FROM a_run WHERE began IS NOT NULL)
-    USING (course_run_id)
-LEFT JOIN area_of USING (ref)
-GROUP BY CUBE (area_of_training_id, began)
-"""
-
-TRUE_ALTERNATIVES = """
-WITH offered AS (
-    SELECT ref, uen, job_role, count(*) OVER (PARTITION BY ref) AS n
-    FROM serves_role JOIN a_course USING (ref) WHERE uen <> ''
-)
-SELECT a.ref AS course, b.ref AS alternative, count(*) / (a.n + b.n - count(*)) AS overlap
-FROM offered a JOIN offered b ON a.job_role = b.job_role AND a.uen <> b.uen
-GROUP BY a.ref, b.ref, a.n, b.n
-HAVING overlap >= 0.5
-"""
-
 
 @pytest.fixture(params=["messy_dir", "sample_dir"])
 def data_dir(request) -> str:
@@ -52,7 +31,7 @@ def assert_dominant(reported: list[tuple], counts: Counter, total: int) -> None:
 
 
 def test_trainer_reach_is_within_five_percent_at_every_level(spark, data_dir):
-    exact = {row[:3]: row[3] for row in rows_of(run_sql(data_dir, self_contained(TRUE_REACH)))}
+    exact = {row[:3]: row[3] for row in rows_of(run_sql(data_dir, load_sql("reports", "exact_trainer_reach")))}
     estimates = {row[:3]: row[3] for row in rows_of(approx_trainer_reach(spark, data_dir))}
     assert estimates == pytest.approx(exact, rel=0.05, abs=2)
 
@@ -84,7 +63,7 @@ def test_dominant_values_hold_with_far_more_values_than_a_sketch_tracks(spark):
 
 
 def test_alternatives_are_true_and_none_is_missed(spark, data_dir):
-    true = set(rows_of(run_sql(data_dir, self_contained(TRUE_ALTERNATIVES))))
+    true = set(rows_of(run_sql(data_dir, load_sql("reports", "all_alternative_courses"))))
     offered = rows_of(alternative_courses(spark, data_dir))
     assert len(offered) == len(set(offered)) and set(offered) <= true
     available = Counter(course for course, _, _ in true)
