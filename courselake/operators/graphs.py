@@ -62,7 +62,7 @@ def hops_from(origins: DataFrame, memberships: DataFrame, group: str, member: st
     shared = memberships.groupBy(group).count().where(F.col("count") > 1)
     links = stored(skew_join(memberships, shared, group, "semi"))
     no_via = F.lit(None).cast(origins.schema[member].dataType)
-    levels = [checkpoint(origins.select(member, F.lit(0).alias("hops"), no_via.alias("via")))]
+    levels = [stored(origins.select(member, F.lit(0).alias("hops"), no_via.alias("via")))]
     hops = 0
     while not levels[-1].isEmpty():
         hops += 1
@@ -71,7 +71,7 @@ def hops_from(origins: DataFrame, memberships: DataFrame, group: str, member: st
         reached = skew_join(links, entered, group).groupBy(member).agg(F.min("via").alias("via"))
         # A neighbour of the last level that is not new lies in that level or the one before.
         fresh = reached.join(union_all(levels[-2:]), member, "anti")
-        levels.append(checkpoint(fresh.select(member, F.lit(hops).alias("hops"), "via")))
+        levels.append(stored(fresh.select(member, F.lit(hops).alias("hops"), "via")))
         if len(levels) > _LEVELS_PER_UNION:
             levels = [stored(union_all(levels[:-2])), *levels[-2:]]
     return union_all(levels)

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.operators.joins import skew_join, union_all
-from courselake.sources.scratch import checkpoint, stored
+from courselake.sources.scratch import stored
 
 
 def frequent_itemsets(memberships: DataFrame, basket: str, item: str, min_count: int) -> DataFrame:
@@ -21,7 +21,7 @@ def frequent_itemsets(memberships: DataFrame, basket: str, item: str, min_count:
     Equal tails are merged into a weight. Rare items go first, so that no basket, however large,
     is gathered beyond the number of frequent items.
     """
-    common = memberships.groupBy(item).count().where(F.col("count") >= min_count)
+    common = stored(memberships.groupBy(item).count().where(F.col("count") >= min_count))
     baskets = (
         skew_join(memberships, common, item, "semi")
         .groupBy(basket)
@@ -30,7 +30,7 @@ def frequent_itemsets(memberships: DataFrame, basket: str, item: str, min_count:
     )
     projected, levels = _project(baskets), []
     while not levels or not projected.isEmpty():
-        grown = checkpoint(
+        grown = stored(
             projected.select("prefix", "weight", F.explode("tail").alias("item"))
             .groupBy("prefix", "item")
             .agg(F.sum("weight").alias("count"))

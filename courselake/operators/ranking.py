@@ -8,7 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselake.sources.scratch import checkpoint
+from courselake.sources.scratch import checkpoint, stored
 
 # ``monotonically_increasing_id`` counts a partition's rows in its lowest 33 bits.
 _IDS_PER_PARTITION = 1 << 33
@@ -28,7 +28,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> Da
     )
     sizes = dict(ranged.groupBy("_range").count().collect())
     offsets = accumulate((sizes.get(index, 0) for index in range(max(sizes, default=0))), initial=0)
-    offset = F.get(F.lit(list(offsets)).cast("array<long>"), F.col("_range"))
+    offset = F.get(F.split(F.lit(",".join(map(str, offsets))), ",").cast("array<long>"), F.col("_range"))
     return ranged.withColumn(name, F.col(name) + offset).drop("_range")
 
 
@@ -64,7 +64,7 @@ def exact_quantiles(
 
     wanted = [side for name, fraction in quantiles.items() for side in neighbours(name, fraction)]
     return (
-        extents.select(*groups, "count_values", F.inline(F.array(*wanted)))
+        stored(extents.select(*groups, "count_values", F.inline(F.array(*wanted))))
         .join(numbered.select("_position", value), "_position")
         .groupBy(*groups, "count_values")
         .agg(*[interpolated(name) for name in quantiles])

@@ -30,10 +30,7 @@ class CompactionError(RuntimeError):
 
 def compact_table(warehouse: Warehouse, table: Table) -> DataFrame:
     """Replace a log by its current rows, unless it is compact already, and read it back."""
-    rows = warehouse.read(table.full_name)
-    if warehouse.is_compact(table.full_name):
-        return rows
-    return warehouse.replace(table.full_name, current_rows(rows, table), compact=True)
+    return warehouse.compact(table.full_name, lambda rows: current_rows(rows, table))
 
 
 def compact_tables(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
@@ -61,12 +58,10 @@ def compact_tables(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
         )
 
     entries = F.array(*map_concurrently(warehouse.spark, compact, tables))
-    report = warehouse.spark.tvf.inline(entries).withColumn("compacted_at", load_stamp())
-    change = warehouse.stage(AUDIT_TABLE, report)
-    warehouse.commit([change])
+    report = warehouse.append(AUDIT_TABLE, warehouse.spark.tvf.inline(entries).withColumn("compacted_at", load_stamp()))
     if failures:
         raise CompactionError(failures) from next(iter(failures.values()))
-    return warehouse.read_staged(change).select("table_name", "rows_before", "rows_after")
+    return report.select("table_name", "rows_before", "rows_after")
 
 
 def compact_raw_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

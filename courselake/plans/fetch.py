@@ -33,9 +33,7 @@ def land(answers: DataFrame, warehouse: Warehouse, table: Table, fetched_at: dat
     responses = answers.withColumns(
         {"response_id": F.monotonically_increasing_id() + first_id, STAMP: load_stamp(fetched_at)}
     )
-    change = warehouse.stage(table.full_name, responses.to(table.schema))
-    warehouse.commit([change])
-    return warehouse.read_staged(change)
+    return warehouse.append(table.full_name, responses.to(table.schema))
 
 
 def crawl_listings(

@@ -13,7 +13,7 @@ from courselake.plans.compaction import compact_table
 from courselake.schemas import ADDRESS, COURSE_RUNS, RUN, STAMP, Table
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.scratch import stored
-from courselake.sources.warehouse import Change, Warehouse
+from courselake.sources.warehouse import Change, Contents, Warehouse
 
 MERGE_REPORT = "audit.course_run_merge"
 VENUE_USAGE = "mart.venue_usage"
@@ -62,12 +62,13 @@ def upsert_course_runs(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """Merge the landed runs into the compacted run table and show what happened to each run."""
     catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
     catalogue.seed(warehouse, [COURSE_RUNS])
-    target = compact_table(warehouse, COURSE_RUNS)
-    superseded = warehouse.segments(COURSE_RUNS.full_name)
-    report = warehouse.stage(MERGE_REPORT, merge_newest(target, landed_runs(catalogue), COURSE_RUNS), replace=True)
+    compact_table(warehouse, COURSE_RUNS)
+    target = Catalogue(spark, warehouse.root)
+    outcome = merge_newest(target.current(COURSE_RUNS), landed_runs(catalogue), COURSE_RUNS)
+    report = warehouse.stage(MERGE_REPORT, outcome, replace=True)
     # The table is the report without its last column, so both read the same files.
-    merged = Change(COURSE_RUNS.full_name, COURSE_RUNS.schema, report.added, superseded, compact=True)
-    warehouse.commit([merged, report])
+    merged = Contents(COURSE_RUNS.schema, report.added.segments, compact=True)
+    warehouse.commit([Change(COURSE_RUNS.full_name, merged, target.contents(COURSE_RUNS).segments), report])
     return warehouse.read(MERGE_REPORT)
 
 

@@ -15,6 +15,7 @@ from courselake.parallel import map_concurrently
 from courselake.plans.ingest import load_details, load_listings
 from courselake.schemas import ADDRESSES, LANDING_TABLES, RAW_TABLES, STAMP, Table
 from courselake.sources.catalogue import Catalogue
+from courselake.sources.files import literal
 from courselake.sources.warehouse import Warehouse
 
 STAGES = ("extract", "model", "all")
@@ -46,7 +47,7 @@ def check_inputs(source: Catalogue, published: Catalogue, stage: str) -> dict[st
         if not table.key:
             return f"{table.name} has no key"
         # A declared schema reads a missing column as NULL, and compaction would then merge all rows.
-        paths = homes[table].paths(table)
+        paths = [literal(segment) for segment in homes[table].contents(table).segments]
         lacking = {*table.key, STAMP} - set(source.spark.read.parquet(*paths).columns) if paths else None
         return f"{table.name} lacks {', '.join(sorted(lacking))}" if lacking else None
 

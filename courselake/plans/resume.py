@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +15,7 @@ from courselake.plans.worklists import BATCH_SIZE, course_keys, in_batches
 from courselake.schemas import COURSE_DETAILS, COURSES, DETAIL_RESPONSES
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.scratch import stored
-from courselake.sources.warehouse import Warehouse
+from courselake.sources.warehouse import Change, Contents, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -88,7 +87,10 @@ def _commit_batches(keys: DataFrame, responses: DataFrame, warehouse: Warehouse,
     written = {name: warehouse.read_staged(staged[table.full_name]) for name, table in _COUNTED.items()}
     entries = warehouse.stage(ledger, with_row_counts(batches, written, "batch_id"))
     # The files carry a batch id so that the ledger counts what was really written; the tables do not.
-    appended = [replace(staged[table.full_name], schema=table.schema) for table in _COUNTED.values()]
+    appended = [
+        Change(table.full_name, Contents(table.schema, staged[table.full_name].added.segments))
+        for table in _COUNTED.values()
+    ]
     warehouse.commit([*appended, staged[REJECTS_TABLE], entries])
 
 

@@ -30,7 +30,7 @@ from courselake.schemas import (
     Table,
 )
 from courselake.sources.files import Location, literal
-from courselake.sources.warehouse import Change, MissingTableError, Warehouse
+from courselake.sources.warehouse import Change, Contents, MissingTableError, Warehouse
 
 # A stream works off a backlog in batches of at most this many files.
 FILES_PER_BATCH = 10_000
@@ -39,40 +39,40 @@ FILES_PER_BATCH = 10_000
 class Catalogue:
     """The input tables in ``data_dir``: a folder of ``<table>.parquet`` entries, or a warehouse.
 
-    Methods that take column names read no more of a log than those columns need.
+    A warehouse is read as it was when the catalogue was opened. Methods that take column names
+    read no more of a log than those columns need.
     """
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self.spark = spark
         self._warehouse = Warehouse(spark, data_dir)
-        self._published = set(self._warehouse.table_names())
+        self._published = self._warehouse.tables()
         self.root = self._warehouse.root
 
     def exists(self, table: Table) -> bool:
         return table.full_name in self._published or Location(self.spark, self._plain_path(table)).exists()
 
+    def contents(self, table: Table) -> Contents:
+        if not self.exists(table):
+            raise MissingTableError(f"{table.name} is missing in {self.root}")
+        return self._published.get(table.full_name) or Contents(table.schema, (self._plain_path(table),))
+
     def require_rows(self, table: Table) -> None:
         """Raise unless the table exists and has a row."""
-        if not self.exists(table) or self.read(table).isEmpty():
-            raise MissingTableError(f"{table.name} is missing or empty in {self.root}")
+        if self.read(table).isEmpty():
+            raise MissingTableError(f"{table.name} is empty in {self.root}")
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table, old and repeated ones included, with its declared schema."""
-        if table.full_name in self._published:
-            return self._warehouse.read(table.full_name)
-        if not self.exists(table):
-            raise MissingTableError(f"{table.name} is missing in {self.root}")
-        return self.spark.read.schema(table.schema).parquet(literal(self._plain_path(table)))
+        return self.contents(table).read(self.spark)
 
     def stream(self, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
         """The table's files as they arrive, with its declared schema."""
-        reader = self.spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch)
+        reader = self.spark.readStream.schema(self.contents(table).schema).option("maxFilesPerTrigger", files_per_batch)
         # The file source would otherwise skip a file that is a week older than the newest it has seen.
         reader = reader.option("maxFileAge", "36500d").option("recursiveFileLookup", True)
         if table.full_name in self._published:
             return reader.parquet(f"{literal(self._warehouse.folder(table.full_name))}/*")
-        if not self.exists(table):
-            raise MissingTableError(f"{table.name} is missing in {self.root}")
         # A glob may name one file or a folder, whereas a plain stream path has to be a folder.
         return reader.parquet(f"{literal(self.root)}/{{{table.name}}}.parquet")
 
@@ -81,9 +81,9 @@ class Catalogue:
 
         A table that the catalogue lacks as well starts empty.
         """
-        present = set(warehouse.table_names())
+        present = warehouse.tables()
         changes = [
-            Change(table.full_name, table.schema, self.paths(table), compact=self._is_compact(table))
+            Change(table.full_name, self.contents(table) if self.exists(table) else Contents(table.schema))
             for table in tables
             if table.full_name not in present
         ]
@@ -92,22 +92,15 @@ class Catalogue:
 
     def share(self, warehouse: Warehouse, table: Table) -> None:
         """Point ``warehouse`` at this catalogue's files for a table that is maintained elsewhere."""
-        paths, previous = self.paths(table), warehouse.segments(table.full_name)
-        if paths and paths != previous:
-            warehouse.commit([Change(table.full_name, table.schema, paths, previous)])
-
-    def paths(self, table: Table) -> tuple[str, ...]:
-        """The files or folders that hold the table; none if it does not exist."""
-        if table.full_name in self._published:
-            return self._warehouse.segments(table.full_name)
-        return (self._plain_path(table),) if self.exists(table) else ()
+        previous = warehouse.tables().get(table.full_name, Contents(table.schema))
+        if self.exists(table) and self.contents(table) != previous:
+            warehouse.commit([Change(table.full_name, self.contents(table), previous.segments)])
 
     def current(self, table: Table, *columns: str) -> DataFrame:
         """The newest row per key as raw text, blank keys included; all columns unless some are named."""
-        columns = columns or table.columns
-        if self._is_compact(table):
-            return self.read(table).select(*columns)
-        return current_rows(self.read(table), table, columns)
+        contents, columns = self.contents(table), columns or table.columns
+        rows = contents.read(self.spark)
+        return rows.select(*columns) if contents.compact else current_rows(rows, table, columns)
 
     def courses(self, *columns: str) -> DataFrame:
         """One typed row per course: its non-blank reference and the named listing columns."""
@@ -160,6 +153,3 @@ class Catalogue:
 
     def _plain_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
-
-    def _is_compact(self, table: Table) -> bool:
-        return table.full_name in self._published and self._warehouse.is_compact(table.full_name)

@@ -28,9 +28,9 @@ def net(signed: DataFrame) -> DataFrame:
 
 def read_settled(warehouse: Warehouse, table: str) -> DataFrame:
     """Any warehouse table; a live one without the rows that it has withdrawn."""
-    rows = warehouse.read(table)
-    is_settled = SIGN not in rows.columns or warehouse.is_compact(table)
-    return (rows if is_settled else net(rows)).drop(SIGN)
+    contents = warehouse.contents(table)
+    rows = contents.read(warehouse.spark)
+    return (rows if contents.compact or SIGN not in rows.columns else net(rows)).drop(SIGN)
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

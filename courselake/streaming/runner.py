@@ -65,9 +65,9 @@ def fold_if_due(warehouse: Warehouse, table: str, reducer: Reducer) -> None:
     Rewriting after every batch would cost the size of the table each time. Waiting until the
     appended rows are a fixed share of it keeps the cost in proportion to what arrives.
     """
-    sizes = [Location(warehouse.spark, segment).size() for segment in warehouse.segments(table)]
+    sizes = [Location(warehouse.spark, segment).size() for segment in warehouse.contents(table).segments]
     if len(sizes) > 1 and (sum(sizes[1:]) >= FOLD_SHARE * sizes[0] or len(sizes) > FOLD_SEGMENTS):
-        warehouse.replace(table, reducer(warehouse.read(table)), compact=True)
+        warehouse.compact(table, reducer)
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:

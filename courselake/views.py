@@ -8,7 +8,7 @@ from courselake.streaming.live import read_settled
 
 def register_views(warehouse: Warehouse) -> list[str]:
     """Make each table ``namespace.table`` the temporary view ``namespace_table``, as it is now."""
-    views = {table.replace(".", "_"): table for table in warehouse.table_names()}
+    views = {table.replace(".", "_"): table for table in warehouse.tables()}
     for view, table in views.items():
         read_settled(warehouse, table).createOrReplaceTempView(view)
     return list(views)

@@ -75,7 +75,7 @@ def rows_of(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
 
 def table_contents(warehouse: Warehouse, *namespaces: str) -> dict[str, list[str]]:
     """The rows of every table in some namespaces, as text so that NaN equals NaN."""
-    tables = [table for table in warehouse.table_names() if table.partition(".")[0] in namespaces]
+    tables = [table for table in warehouse.tables() if table.partition(".")[0] in namespaces]
     return {table: [repr(row) for row in rows_of(warehouse.read(table))] for table in tables}
 
 

@@ -46,7 +46,7 @@ def test_a_failed_write_leaves_every_table_as_it_was(spark, warehouse):
 
 def test_old_versions_are_listed_as_unused_but_stay(spark, warehouse):
     warehouse.append("raw.t", spark.range(1))
-    old = warehouse.segments("raw.t")
+    old = warehouse.contents("raw.t").segments
     assert warehouse.unused_segments() == []
     warehouse.replace("raw.t", spark.range(2))
     assert tuple(warehouse.unused_segments()) == old and Location(spark, old[0]).exists()
@@ -60,13 +60,23 @@ def test_staged_rows_and_marks_appear_together(spark, warehouse):
     assert reader.read("raw.t").count() == 1 and reader.mark("progress") == 7
 
 
+def test_rows_appended_during_a_compaction_survive_it(spark, warehouse):
+    def reduce_slowly(rows):
+        warehouse.append("raw.t", spark.range(2, 3))
+        return rows.distinct()
+
+    warehouse.append("raw.t", spark.range(1).union(spark.range(1)))
+    assert rows_of(warehouse.compact("raw.t", reduce_slowly)) == [(0,), (2,)]
+    assert not warehouse.contents("raw.t").compact
+
+
 def test_rows_appended_during_a_replacement_survive_it(spark, warehouse):
     warehouse.append("raw.t", spark.range(1))
     replacement = warehouse.stage("raw.t", spark.range(1, 2), replace=True, compact=True)
     warehouse.append("raw.t", spark.range(2, 3))
     warehouse.commit([replacement])
     assert rows_of(warehouse.read("raw.t")) == [(1,), (2,)]
-    assert not warehouse.is_compact("raw.t")
+    assert not warehouse.contents("raw.t").compact
 
 
 def test_of_two_replacements_of_one_version_only_the_first_commits(spark, warehouse):
