@@ -21,17 +21,6 @@ def venue_key() -> Column:
     return F.md5(F.concat(*ADDRESS)).alias("address_room_uuid")
 
 
-def distance_m(first: Column, second: Column) -> Column:
-    """Great-circle metres between two structs of ``latitude`` and ``longitude`` in degrees."""
-
-    def haversine(axis: str) -> Column:
-        return F.pow(F.sin(F.radians(second[axis] - first[axis]) / 2), 2)
-
-    narrowing = F.cos(F.radians(first["latitude"])) * F.cos(F.radians(second["latitude"]))
-    half_chord = F.sqrt(haversine("latitude") + narrowing * haversine("longitude"))
-    return 2 * EARTH_RADIUS_M * F.asin(F.least(half_chord, F.lit(1.0)))
-
-
 def cartesian(position: Column) -> dict[str, Column]:
     """A position's x, y and z in metres from the earth's centre: axes without poles or a date line."""
     latitude, longitude = F.radians(position["latitude"]), F.radians(position["longitude"])
@@ -42,6 +31,11 @@ def cartesian(position: Column) -> dict[str, Column]:
     }
 
 
-def chord_m(arc_m: float) -> float:
-    """The straight-line length between two points that are ``arc_m`` apart along the surface."""
-    return 2 * EARTH_RADIUS_M * math.sin(min(arc_m / EARTH_RADIUS_M, math.pi) / 2)
+def chord_m(arc: float) -> float:
+    """The straight-line length between two points that are ``arc`` metres apart along the surface."""
+    return 2 * EARTH_RADIUS_M * math.sin(min(arc / EARTH_RADIUS_M, math.pi) / 2)
+
+
+def arc_m(chord: Column) -> Column:
+    """The great-circle distance between two points that are ``chord`` metres apart in a straight line."""
+    return 2 * EARTH_RADIUS_M * F.asin(F.least(chord / (2 * EARTH_RADIUS_M), F.lit(1.0)))

@@ -86,7 +86,10 @@ def run_supply_forecast(
     first_month: date = DEFAULT_FIRST_MONTH,
     months: int = 6,
 ) -> DataFrame:
-    """Forecast each area's monthly runs, and measure that against repeating the year before."""
+    """Forecast each area's monthly runs, and measure that against repeating the year before.
+
+    One row per area and month from ``first_month`` on, with the true count beside the forecast.
+    """
     if months < 1:
         raise ValueError("months must be at least 1")
     catalogue = Catalogue(spark, data_dir)

@@ -144,13 +144,21 @@ def estimate(target: Target, courses: DataFrame, warehouse: Warehouse) -> DataFr
 
 
 def course_fee_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """The fee to expect for each course from its length, area, funding and provider, priced or not."""
+    """The fee to expect for each course from its length, area, funding and provider, priced or not.
+
+    One row per course. The model is saved for ``CourseRegression.load``, and the error of its logarithm
+    goes to the quality table.
+    """
     courses = course_inputs(Catalogue(spark, data_dir)).withColumn(COURSE_FEE.known, F.when(F.col(FEE) > 0, F.col(FEE)))
     return estimate(COURSE_FEE, courses, Warehouse(spark, warehouse_dir))
 
 
 def course_rating_model(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """A likely rating for each course from its provider's record and its own features, rated or not."""
+    """A likely rating for each course from its provider's record and its own features, rated or not.
+
+    One row per course. A rating counts as known only if somebody responded. The model is saved like the
+    fee model.
+    """
     is_rated = F.col(RATING).between(1, 5) & (F.col(RESPONDENTS) > 0)
     courses = course_inputs(Catalogue(spark, data_dir)).withColumn(RATING, F.when(is_rated, F.col(RATING)))
     return estimate(COURSE_RATING, courses, Warehouse(spark, warehouse_dir))

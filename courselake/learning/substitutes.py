@@ -89,5 +89,9 @@ def suggest_substitutes(teaching: DataFrame, warehouse: Warehouse, count: int) -
 def substitute_trainer_suggestions(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, count: int = 5
 ) -> DataFrame:
-    """Suggest stand-in trainers for each course, best first."""
+    """Suggest stand-in trainers for each course, best first.
+
+    ``count`` rows per course, fewer only if there are no more trainers. None of them is known to the
+    model as teaching it.
+    """
     return suggest_substitutes(Catalogue(spark, data_dir).teaching(REF), Warehouse(spark, warehouse_dir), count)

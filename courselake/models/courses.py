@@ -111,5 +111,9 @@ def build(catalogue: Catalogue) -> DataFrame:
 
 
 def model_courses(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the wide course table and read it back."""
+    """Publish the wide course table and read it back.
+
+    One row per listed reference, blank ones included, plus the stray rows described at
+    ``wide_courses``.
+    """
     return Warehouse(spark, warehouse_dir).replace(TABLE, build(Catalogue(spark, data_dir)))

@@ -60,5 +60,9 @@ def build(catalogue: Catalogue) -> DataFrame:
 
 
 def model_locations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the venue table and read it back."""
+    """Publish the venue table and read it back.
+
+    One row per exact address and lookup row of its postal code, or one without coordinates if there is
+    none.
+    """
     return Warehouse(spark, warehouse_dir).replace(TABLE, build(Catalogue(spark, data_dir)))

@@ -55,5 +55,9 @@ def build(catalogue: Catalogue) -> DataFrame:
 
 
 def model_providers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the provider scorecard and read it back."""
+    """Publish the provider scorecard and read it back.
+
+    One row per registration number and name. The rating is weighted by respondents, and the respondents
+    of unrated courses count in the divisor.
+    """
     return Warehouse(spark, warehouse_dir).replace(TABLE, build(Catalogue(spark, data_dir)))

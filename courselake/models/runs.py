@@ -108,5 +108,8 @@ def build(catalogue: Catalogue) -> DataFrame:
 
 
 def model_course_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the run table and read it back."""
+    """Publish the run table and read it back.
+
+    One row per run id. Unreadable dates are NULL; the training mode and intake size stay text.
+    """
     return Warehouse(spark, warehouse_dir).replace(TABLE, build(Catalogue(spark, data_dir)))

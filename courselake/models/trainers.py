@@ -148,11 +148,19 @@ def build(catalogue: Catalogue, as_of: date = DEFAULT_AS_OF) -> DataFrame:
 def model_trainers(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Publish the trainer profiles, with ages as of a given day, and read them back."""
+    """Publish the trainer profiles, with ages as of a given day, and read them back.
+
+    One row per non-blank UUID, the placeholder trainer included. All lists are sorted and free of
+    repeats.
+    """
     return Warehouse(spark, warehouse_dir).replace(TABLE, build(Catalogue(spark, data_dir), as_of))
 
 
 def trainer_course_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every trainer's courses, each with its area and provider."""
+    """Every trainer's courses, each with its area and provider.
+
+    One row per non-blank UUID and reference. A provider whose number or name is NULL is left out
+    altogether.
+    """
     catalogue = Catalogue(spark, data_dir)
     return bridge(identified_rows(catalogue, TRAINER, REF), complete_partners(catalogue), catalogue.areas(AREA_TEXT))

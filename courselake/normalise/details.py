@@ -160,25 +160,40 @@ def landed_documents(catalogue: Catalogue) -> DataFrame:
 
 
 def detail_courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A raw details row for each landed course document."""
+    """A raw details row for each landed course document.
+
+    Exactly one row per accepted response, with the requested key beside the reference that it states.
+    """
     return flatten_details(landed_documents(Catalogue(spark, data_dir)), ("response_id", "request_key"))
 
 
 def detail_modes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training modes in the landed course documents."""
+    """The training modes in the landed course documents.
+
+    One row per array element, with its position.
+    """
     return flatten_modes(landed_documents(Catalogue(spark, data_dir)))
 
 
 def detail_job_roles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The job roles in the landed course documents."""
+    """The job roles in the landed course documents.
+
+    One row per non-empty piece of the comma-separated list, numbered among those pieces.
+    """
     return flatten_roles(landed_documents(Catalogue(spark, data_dir)))
 
 
 def detail_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled runs in the landed course documents."""
+    """The scheduled runs in the landed course documents.
+
+    One row per run and response, so a run that two documents mention appears twice.
+    """
     return flatten_runs(landed_documents(Catalogue(spark, data_dir)))
 
 
 def detail_trainers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The trainers of every run in the landed course documents."""
+    """The trainers of every run in the landed course documents.
+
+    One row per response, run and trainer link, with the keys of the course and the run.
+    """
     return flatten_trainers(landed_documents(Catalogue(spark, data_dir)))

@@ -126,20 +126,33 @@ def landed_pages(catalogue: Catalogue) -> DataFrame:
 
 
 def listing_courses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A raw course row for each result group on the landed pages."""
+    """A raw course row for each result group on the landed pages.
+
+    A row is identified by its response and ``group_index``. Nothing is trimmed, typed or merged, so a
+    course that was listed twice appears twice.
+    """
     return flatten_courses(landed_pages(Catalogue(spark, data_dir)))
 
 
 def listing_areas(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training areas of each course on the landed pages."""
+    """The training areas of each course on the landed pages.
+
+    One row per pair of an id and a name; where the two arrays differ in length, the surplus is dropped.
+    """
     return flatten_areas(landed_pages(Catalogue(spark, data_dir)))
 
 
 def listing_languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The languages of instruction of each course on the landed pages."""
+    """The languages of instruction of each course on the landed pages.
+
+    One row per array element. A lone string where the array belongs gives none.
+    """
     return flatten_languages(landed_pages(Catalogue(spark, data_dir)))
 
 
 def listing_tags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The featured and programme tags of each course on the landed pages."""
+    """The featured and programme tags of each course on the landed pages.
+
+    One row per element of either list, so a tag that is in both appears twice.
+    """
     return flatten_tags(landed_pages(Catalogue(spark, data_dir)))

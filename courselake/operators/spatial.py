@@ -14,7 +14,7 @@ from itertools import product
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from courselake.functions.geo import cartesian, chord_m, distance_m
+from courselake.functions.geo import arc_m, cartesian, chord_m
 from courselake.operators.graphs import connected_components
 from courselake.operators.joins import skew_join, spread
 from courselake.sources.scratch import stored
@@ -38,16 +38,15 @@ def chained_clusters(points: DataFrame, metres: float) -> DataFrame:
     """
     reach = chord_m(metres)
     placed = stored(_in_space(points).withColumn("cube", _cube(0.999 * reach / math.sqrt(3))))
-    spots = placed.select("cube", "position", *_AXES).distinct()
+    spots = placed.select("cube", *_AXES).distinct()
     boxes = spots.groupBy(F.col("cube").alias("other_cube")).agg(*_bounding_box())
 
     steps = F.array(*[F.array(*map(F.lit, step)) for step in product(range(-2, 3), repeat=3) if step > (0, 0, 0)])
     shifted = [(F.col("other_cube")[axis] + F.col("step")[index]).alias(axis) for index, axis in enumerate(_AXES)]
     nearby = boxes.withColumn("step", F.explode(steps)).withColumn("cube", F.struct(*shifted))
     probes = skew_join(spots, nearby, "cube", condition=_nearest_corner() <= reach + _SLACK_M)
-    others = spots.select(F.col("cube").alias("other_cube"), F.col("position").alias("other_position"))
-    is_close = distance_m(F.col("position"), F.col("other_position")) <= metres
-    touching = skew_join(probes, others, "other_cube", "semi", condition=is_close)
+    others = spots.select(F.col("cube").alias("other_cube"), *_as_other_point())
+    touching = skew_join(probes, others, "other_cube", "semi", condition=_to_other_point() <= reach)
 
     labels = connected_components(touching.select(F.col("cube").alias("first"), F.col("other_cube").alias("second")))
     labelled = skew_join(placed, labels.withColumnRenamed("node", "cube"), "cube", "left")
@@ -67,43 +66,19 @@ def nearest_sites(searches: DataFrame, sites: DataFrame, radius_m: int, fan_out:
     """
     spots = sites.groupBy("kind", "position").agg(F.min("site").alias("site"), F.sum("weight").alias("weight"))
     spots = stored(_in_space(spots))
-    grids = stored(
-        spots.withColumn("side", F.explode(F.lit(_SIDES)))
-        .groupBy("kind", "side", _cube(F.col("side")).alias("cube"))
-        .agg(F.count("*").alias("sites"), F.sum("weight").alias("weight"), *_bounding_box())
-    )
 
-    state = spread(_in_space(searches), "origin", "kind").withColumns({"counted": F.lit(False), "total": F.lit(0)})
-    carried, keys, outer_side = state.columns, ["kind"], None
-    search = Window.partitionBy("origin", "kind")
-    radius = chord_m(radius_m)
-    for side in _useful_sides(grids, fan_out):
-        cubes = grids.where(F.col("side") == side)
-        if outer_side:
-            cubes = cubes.withColumn("outer", _cube(outer_side, "low_"))
-        is_inside = ~F.col("counted") & (F.col("far") <= radius)
-        may_be_nearest = F.col("near") <= F.col("bound") + _SLACK_M
-        may_be_nearby = ~F.col("counted") & (F.col("near") <= radius + _SLACK_M)
-        state = (
-            skew_join(state, cubes, keys)
-            .withColumns({"near": _nearest_corner(), "far": _farthest_corner()})
-            .withColumns(
-                {
-                    "bound": F.min("far").over(search),
-                    "total": F.col("total") + F.sum(F.when(is_inside, F.col("weight")).otherwise(0)).over(search),
-                    "counted": F.col("counted") | is_inside,
-                }
-            )
-            .where(may_be_nearest | may_be_nearby)
-            .select(*carried, F.col("cube").alias("outer"))
-        )
+    state = spread(_in_space(searches).drop("position"), "origin", "kind")
+    state = state.withColumns({"counted": F.lit(False), "total": F.lit(0)})
+    keys, outer_side = ["kind"], None
+    for side in _useful_sides(spots, fan_out):
+        state = _prune(skew_join(state, _grid(spots, side, outer_side), keys), chord_m(radius_m))
         keys, outer_side = ["kind", "outer"], side
 
-    leaves = spots.select("kind", _cube(outer_side).alias("outer"), "site", "weight", F.col("position").alias("place"))
+    leaves = spots.select("kind", _cube(outer_side).alias("outer"), "site", "weight", *_as_other_point())
     is_nearby = ~F.col("counted") & (F.col("distance_m") <= radius_m)
     return (
         skew_join(state, leaves, keys)
-        .withColumn("distance_m", F.floor(distance_m(F.col("position"), F.col("place")) + 0.5))
+        .withColumn("distance_m", F.floor(arc_m(_to_other_point()) + 0.5))
         .groupBy("origin", "kind")
         .agg(
             F.min(F.struct("distance_m", "site")).alias("nearest"),
@@ -113,9 +88,48 @@ def nearest_sites(searches: DataFrame, sites: DataFrame, radius_m: int, fan_out:
     )
 
 
-def _useful_sides(grids: DataFrame, fan_out: int) -> list[float]:
-    per_kind = grids.groupBy("side", "kind").agg(F.count("*").alias("cubes"), F.max("sites").alias("sites"))
-    fill = per_kind.groupBy("side").agg(F.max("cubes").alias("cubes"), F.max("sites").alias("sites")).collect()
+def _prune(candidates: DataFrame, radius: float) -> DataFrame:
+    """Keep the cubes that a search still has to open, and add those wholly in its radius to its ``total``.
+
+    The nearest site is no further away than the one known site of any cube.
+    """
+    search = Window.partitionBy("origin", "kind")
+    is_inside = ~F.col("counted") & (F.col("far") <= radius)
+    may_be_nearest = F.col("near") <= F.col("bound") + _SLACK_M
+    may_be_nearby = ~F.col("counted") & (F.col("near") <= radius + _SLACK_M)
+    return (
+        candidates.withColumns({"near": _nearest_corner(), "far": _farthest_corner()})
+        .withColumns(
+            {
+                "bound": F.min(_to_other_point()).over(search),
+                "total": F.col("total") + F.sum(F.when(is_inside, F.col("weight")).otherwise(0)).over(search),
+                "counted": F.col("counted") | is_inside,
+            }
+        )
+        .where(may_be_nearest | may_be_nearby)
+        .select("origin", "kind", *_AXES, "counted", "total", F.col("cube").alias("outer"))
+    )
+
+
+def _grid(spots: DataFrame, side: float, outer_side: float | None) -> DataFrame:
+    """Per kind and cube: its weight, its bounding box, one of its sites, and the ``outer`` cube it lies in."""
+    some_site = [F.min_by(axis, F.xxhash64("site")).alias(f"other_{axis}") for axis in _AXES]
+    cubes = spots.groupBy("kind", _cube(side).alias("cube"), _cube(outer_side or side).alias("outer"))
+    return stored(cubes.agg(F.sum("weight").alias("weight"), *_bounding_box(), *some_site))
+
+
+def _useful_sides(spots: DataFrame, fan_out: int) -> list[float]:
+    """The grids to descend through, chosen from two counts per grid."""
+    fill = (
+        spots.withColumn("side", F.explode(F.lit(_SIDES)))
+        .groupBy("side", "kind", _cube(F.col("side")))
+        .agg(F.count("*").alias("sites"))
+        .groupBy("side", "kind")
+        .agg(F.count("*").alias("cubes"), F.max("sites").alias("sites"))
+        .groupBy("side")
+        .agg(F.max("cubes").alias("cubes"), F.max("sites").alias("sites"))
+        .collect()
+    )
     first = min((grid.side for grid in fill if grid.cubes <= fan_out), default=_SIDES[0])
     last = max((grid.side for grid in fill if grid.sites <= fan_out), default=_SIDES[-1])
     return [side for side in _SIDES if min(first, last) <= side <= first] if fill else [first]
@@ -125,8 +139,8 @@ def _in_space(points: DataFrame) -> DataFrame:
     return points.withColumns(cartesian(F.col("position")))
 
 
-def _cube(side: Column | float, prefix: str = "") -> Column:
-    return F.struct(*[F.floor(F.col(prefix + axis) / side).alias(axis) for axis in _AXES])
+def _cube(side: Column | float) -> Column:
+    return F.struct(*[F.floor(F.col(axis) / side).alias(axis) for axis in _AXES])
 
 
 def _bounding_box() -> list[Column]:
@@ -144,5 +158,16 @@ def _farthest_corner() -> Column:
 
 
 def _box_distance(gap: Callable[[Column, Column, Column], Column]) -> Column:
-    x, y, z = (gap(F.col(axis), F.col(f"low_{axis}"), F.col(f"high_{axis}")) for axis in _AXES)
+    return _length(*[gap(F.col(axis), F.col(f"low_{axis}"), F.col(f"high_{axis}")) for axis in _AXES])
+
+
+def _as_other_point() -> list[Column]:
+    return [F.col(axis).alias(f"other_{axis}") for axis in _AXES]
+
+
+def _to_other_point() -> Column:
+    return _length(*[F.col(axis) - F.col(f"other_{axis}") for axis in _AXES])
+
+
+def _length(x: Column, y: Column, z: Column) -> Column:
     return F.sqrt(x * x + y * y + z * z)

@@ -65,7 +65,10 @@ def compact_tables(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
 
 
 def compact_raw_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Compact all nine logs and report their row counts before and after."""
+    """Compact all nine logs and report their row counts before and after.
+
+    One row per log, even an empty one. The count after is its number of distinct keys.
+    """
     warehouse = Warehouse(spark, warehouse_dir)
     Catalogue(spark, data_dir).seed(warehouse, RAW_TABLES)
     return compact_tables(warehouse, RAW_TABLES)

@@ -59,7 +59,10 @@ def landed_runs(catalogue: Catalogue) -> DataFrame:
 
 
 def upsert_course_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the landed runs into the compacted run table and show what happened to each run."""
+    """Merge the landed runs into the compacted run table and show what happened to each run.
+
+    One row per run id on either side, NULL included. Nothing is deleted, and a late, older row loses.
+    """
     catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
     catalogue.seed(warehouse, [COURSE_RUNS])
     compact_table(warehouse, COURSE_RUNS)
@@ -101,7 +104,11 @@ def apply_recount(usage: DataFrame, recount: DataFrame) -> DataFrame:
 
 
 def incremental_venue_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Bring the stored venue usage up to date with the landed runs; return the venues that changed."""
+    """Bring the stored venue usage up to date with the landed runs; return the venues that changed.
+
+    One row per exact address whose number of courses or runs differs, with both before and after. The
+    first run in a warehouse builds the usage table from the run log.
+    """
     catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
     if not warehouse.exists(VENUE_USAGE):
         runs = warehouse.stage(COUNTED_RUNS, catalogue.current(COURSE_RUNS))

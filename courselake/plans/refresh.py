@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from courselake.plans.ingest import load_details, load_listings
 from courselake.schemas import ADDRESSES, LANDING_TABLES, RAW_TABLES, STAMP, Table
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.files import literal
-from courselake.sources.warehouse import Warehouse
+from courselake.sources.warehouse import Change, Warehouse
 
 STAGES = ("extract", "model", "all")
 
@@ -60,15 +61,14 @@ def check_inputs(source: Catalogue, published: Catalogue, stage: str) -> dict[st
 def publish_models(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> list[str]:
     """Build the five models side by side, switch to all of them at once and return their names."""
     catalogue = Catalogue(warehouse.spark, warehouse.root)
-    models = {
-        courses.TABLE: courses.build(catalogue),
-        runs.TABLE: runs.build(catalogue),
-        providers.TABLE: providers.build(catalogue),
-        locations.TABLE: locations.build(catalogue),
-        trainers.TABLE: trainers.build(catalogue, as_of),
-    }
-    warehouse.commit(warehouse.stage_all(models, replace=True))
-    return list(models)
+    builders = {model.TABLE: model.build for model in (courses, runs, providers, locations)}
+    builders[trainers.TABLE] = partial(trainers.build, as_of=as_of)
+
+    def stage_model(table: str) -> Change:
+        return warehouse.stage(table, builders[table](catalogue), replace=True)
+
+    warehouse.commit(map_concurrently(warehouse.spark, stage_model, builders))
+    return list(builders)
 
 
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -105,7 +105,11 @@ def resume_detail_ingest(
     max_batches: int | None = None,
     ledger: str = DEFAULT_LEDGER,
 ) -> DataFrame:
-    """Load the documents of the courses from ``resume_key`` on, and list the committed batches."""
+    """Load the documents of the courses from ``resume_key`` on, and list the committed batches.
+
+    One row per batch, with its range of keys and the rows it appended to each table. The tables are
+    left uncompacted.
+    """
     catalogue = Catalogue(spark, data_dir)
     return load_in_batches(
         course_keys(catalogue.read(COURSES), resume_key),

@@ -39,6 +39,9 @@ def needing_details(courses: DataFrame, details: DataFrame) -> DataFrame:
 
 
 def detail_refetch_worklist(spark: SparkSession, data_dir: str, *, batch_size: int = BATCH_SIZE) -> DataFrame:
-    """The courses whose details should be fetched again, in fetch order and cut into batches."""
+    """The courses whose details should be fetched again, in fetch order and cut into batches.
+
+    One row per non-blank reference, whose ``reason`` is "missing" or "outdated".
+    """
     catalogue = Catalogue(spark, data_dir)
     return in_batches(needing_details(catalogue.read(COURSES), catalogue.read(COURSE_DETAILS)), REF, batch_size)

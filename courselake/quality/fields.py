@@ -42,7 +42,10 @@ def readability(log: DataFrame) -> DataFrame:
 
 
 def typed_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show per load day how many raw numbers and dates are missing or would silently become NULL."""
+    """Show per load day how many raw numbers and dates are missing or would silently become NULL.
+
+    One row per table, column and UTC day. Every log row counts, old and repeated ones too.
+    """
     catalogue = Catalogue(spark, data_dir)
     return union_all(
         readability(catalogue.read(table)).select(F.lit(table.name).alias("table_name"), "*")
@@ -80,6 +83,9 @@ def _objects(parsed: DataFrame, kinds: dict[str, Column]) -> DataFrame:
 
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inventory the member names and JSON types that the source really sends, to catch new or retyped fields."""
+    """Inventory the member names and JSON types that the source really sends, to catch new or retyped fields.
+
+    One row per kind of object, member name and type, with the first and last time it was seen.
+    """
     catalogue = Catalogue(spark, data_dir)
     return payload_members(landed_pages(catalogue), landed_documents(catalogue))

@@ -63,7 +63,11 @@ def audit_links(children: Mapping[str, DataFrame], parent: DataFrame, key: str)
 
 
 def orphan_key_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the blank and dangling keys between the raw tables, which become stray rows in the models."""
+    """Count the blank and dangling keys between the raw tables, which become stray rows in the models.
+
+    One row per link: from each other log to the courses, and from the trainers to the runs. Only
+    current rows count.
+    """
     catalogue = Catalogue(spark, data_dir)
     # Both of the trainer log's links start from the same frame, so Spark compacts the log once.
     trainers = {TRAINERS.name: catalogue.current(TRAINERS, REF, RUN)}
@@ -94,7 +98,10 @@ def lingering_values(children: Mapping[Table, DataFrame], parent: DataFrame) ->
 
 
 def stale_child_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find the areas, languages, tags, roles and modes that the source dropped but compaction keeps."""
+    """Find the areas, languages, tags, roles and modes that the source dropped but compaction keeps.
+
+    One row per table, reference and value that was last seen before the reference's latest load.
+    """
     catalogue = Catalogue(spark, data_dir)
     return union_all(
         lingering_values({child: catalogue.read(child) for child in children}, catalogue.read(parent))
@@ -128,7 +135,10 @@ def conflicts(log: DataFrame, table: Table) -> DataFrame:
 
 
 def snapshot_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the courses, details and runs for which compaction must choose between equally new rows."""
+    """List the courses, details and runs for which compaction must choose between equally new rows.
+
+    One row per record, with the columns in dispute. Exact repeats and older loads are no conflict.
+    """
     catalogue = Catalogue(spark, data_dir)
     return union_all(conflicts(catalogue.read(table), table) for table in (COURSES, COURSE_DETAILS, COURSE_RUNS))
 
@@ -143,5 +153,8 @@ def colliding_addresses(runs: DataFrame) -> DataFrame:
 
 
 def address_key_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find venue keys that would multiply rows when runs are joined to locations."""
+    """Find venue keys that would multiply rows when runs are joined to locations.
+
+    One row per address involved, with the number of addresses that share its key.
+    """
     return colliding_addresses(Catalogue(spark, data_dir).runs(*ADDRESS))

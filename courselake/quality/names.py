@@ -32,6 +32,10 @@ def name_variants(log: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def provider_name_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Map every spelling and former name of a provider to one canonical name."""
+    """Map every spelling and former name of a provider to one canonical name.
+
+    One row per registration number and name. A name is "canonical", a "spelling" of that in another
+    case or spacing, or an "other_name".
+    """
     catalogue = Catalogue(spark, data_dir)
     return name_variants(catalogue.read(COURSES), catalogue.courses(UEN, PROVIDER_NAME))

@@ -35,7 +35,10 @@ def with_broken_rules(runs: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def run_quarantine(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Split the current runs into a clean table and a quarantine, and list the latter with every reason."""
+    """Split the current runs into a clean table and a quarantine, and list the latter with every reason.
+
+    Both tables keep the raw values, and together they hold every current run row exactly once.
+    """
     catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
     passes = F.size("reasons") == 0
     with persisted(with_broken_rules(catalogue.current(COURSE_RUNS), catalogue.read(COURSES))) as checked:

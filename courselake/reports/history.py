@@ -69,7 +69,11 @@ def course_versions(log: DataFrame) -> DataFrame:
 
 
 def course_change_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Publish the validity periods of each course's title, fee and provider."""
+    """Publish the validity periods of each course's title, fee and provider.
+
+    One row per version. A course's periods neither overlap nor leave gaps, the last has no end, and a
+    return to earlier values is a new version.
+    """
     versions = course_versions(Catalogue(spark, data_dir).read(COURSES))
     return Warehouse(spark, warehouse_dir).replace(HISTORY_TABLE, versions)
 
@@ -94,7 +98,10 @@ def month_end_scorecards(log: DataFrame) -> DataFrame:
 
 
 def provider_month_end_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each provider's course count, mean fee and rating as they were known at every month end."""
+    """Each provider's course count, mean fee and rating as they were known at every month end.
+
+    One row per month with a load and registration number. Later loads never change an earlier month.
+    """
     return month_end_scorecards(Catalogue(spark, data_dir).read(COURSES))
 
 
@@ -113,7 +120,11 @@ def fees_at_opening(runs: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def run_fee_at_registration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fee that was advertised when each run's registration opened, beside today's."""
+    """The fee that was advertised when each run's registration opened, beside today's.
+
+    One row per run with a readable opening date. An unreadable fee stays NULL instead of falling back
+    on an older one.
+    """
     catalogue = Catalogue(spark, data_dir)
     return fees_at_opening(catalogue.runs(REF, REGISTRATION_START), catalogue.read(COURSES))
 
@@ -143,7 +154,11 @@ def compare_listings(landed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def listing_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare the landed listings with the stored catalogue: new, changed, unchanged, stale or unseen."""
+    """Compare the landed listings with the stored catalogue: new, changed, unchanged, stale or unseen.
+
+    One row per non-blank reference. It is "stale" if the landed row is no newer than the stored one,
+    and a "changed" row names the columns that differ.
+    """
     catalogue = Catalogue(spark, data_dir)
     landed = current_rows(flatten_courses(landed_pages(catalogue)), COURSES)
     return compare_listings(landed, catalogue.current(COURSES))
@@ -174,7 +189,11 @@ def monthly_attendance(details_log: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def attendance_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """New attendees per training area and month."""
+    """New attendees per training area and month.
+
+    The source reports a running total that sometimes falls. Rises are added up in the month they were
+    seen, and falls are only counted.
+    """
     catalogue = Catalogue(spark, data_dir)
     return monthly_attendance(catalogue.read(COURSE_DETAILS), catalogue.areas())
 
@@ -199,5 +218,9 @@ def reschedules(log: DataFrame) -> DataFrame:
 
 
 def run_reschedules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs whose start date or venue changed between crawls."""
+    """Runs whose start date or venue changed between crawls.
+
+    One row per run and load that differs from the load before. Another spelling of the same day is no
+    change.
+    """
     return reschedules(Catalogue(spark, data_dir).read(COURSE_RUNS))

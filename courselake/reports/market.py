@@ -59,7 +59,11 @@ def facet_counts(courses: DataFrame, listed: Mapping[str, DataFrame]) -> DataFra
 
 
 def catalogue_facet_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count the courses under every search facet: area, language, tag, mode, duration and funding."""
+    """Count the courses under every search facet: area, language, tag, mode, duration and funding.
+
+    One row per facet and non-blank value. A course counts under every area, language, tag and mode it
+    ever had, so a facet's shares need not add up to 1.
+    """
     catalogue = Catalogue(spark, data_dir)
     listed = {facet: catalogue.read(table).select(REF, column) for facet, (table, column) in TABLE_FACETS.items()}
     return facet_counts(catalogue.courses(UEN, *COLUMN_FACETS.values()), listed)
@@ -77,7 +81,11 @@ def best_rated(courses: DataFrame, areas: DataFrame, count: int, min_respondents
 def top_courses_per_area(
     spark: SparkSession, data_dir: str, *, count: int = 10, min_respondents: int = 10
 ) -> DataFrame:
-    """The best-rated courses of each training area, among those with enough respondents."""
+    """The best-rated courses of each training area, among those with enough respondents.
+
+    Ratings outside 1 to 5 are ignored. Ranks have no ties: more respondents win, then the smaller
+    reference.
+    """
     catalogue = Catalogue(spark, data_dir)
     courses = catalogue.courses(TITLE, PROVIDER_NAME, RATING, RESPONDENTS)
     return best_rated(courses, catalogue.areas(), count, min_respondents)
@@ -113,6 +121,10 @@ def concentration(courses: DataFrame) -> DataFrame:
 
 
 def area_market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How strongly each training area's attendees are concentrated on few providers."""
+    """How strongly each training area's attendees are concentrated on few providers.
+
+    One row per area. ``concentration_index`` is the sum of the providers' squared shares, and 1 for a
+    monopoly.
+    """
     catalogue = Catalogue(spark, data_dir)
     return concentration(catalogue.courses(UEN).join(catalogue.details(ATTENDEES), REF).join(catalogue.areas(), REF))

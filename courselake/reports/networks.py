@@ -37,14 +37,22 @@ def resolve_people(rows: DataFrame) -> DataFrame:
 
 
 def trainer_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Resolve the trainer UUIDs that belong to one person."""
+    """Resolve the trainer UUIDs that belong to one person.
+
+    One row per UUID, linked or not. A person is named by their smallest UUID. Colleagues share
+    mailboxes, so a mailbox alone links nobody.
+    """
     return resolve_people(Catalogue(spark, data_dir).people())
 
 
 def coteaching_influence(
     spark: SparkSession, data_dir: str, *, iterations: int = 20, damping: float = 0.85
 ) -> DataFrame:
-    """Each trainer's colleagues, and their PageRank in the network of people who teach runs together."""
+    """Each trainer's colleagues, and their PageRank in the network of people who teach runs together.
+
+    One row per trainer with a colleague. A link weighs as many runs as the two share, and the scores
+    add up to 1.
+    """
     teaching = Catalogue(spark, data_dir).teaching(RUN)
     ranked = team_pagerank(teaching, RUN, TRAINER, iterations=iterations, damping=damping)
     return ranked.withColumnsRenamed({"neighbours": "count_colleagues", "score": "influence"})
@@ -67,7 +75,10 @@ def staff_overlaps(members: DataFrame) -> DataFrame:
 
 
 def provider_shared_trainers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pairs of providers that draw on the same trainers."""
+    """Pairs of providers that draw on the same trainers.
+
+    One row per pair with a trainer in common, the smaller registration number first.
+    """
     catalogue = Catalogue(spark, data_dir)
     return staff_overlaps(staff(catalogue.teaching(REF), catalogue.courses(UEN)))
 
@@ -82,6 +93,10 @@ def hops_from_largest(teaching: DataFrame, courses: DataFrame) -> DataFrame:
 
 
 def provider_network_hops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which providers are connected to the largest one through shared trainers, and in how many steps."""
+    """Which providers are connected to the largest one through shared trainers, and in how many steps.
+
+    One row per provider. ``hops`` is NULL if there is no connection, and ``via_uen`` is the next
+    provider on a shortest way back.
+    """
     catalogue = Catalogue(spark, data_dir)
     return hops_from_largest(catalogue.teaching(REF), catalogue.courses(UEN))

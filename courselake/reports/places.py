@@ -47,7 +47,10 @@ def unplaced_postal_codes(usage: DataFrame, addresses: DataFrame, positions: Dat
 
 
 def geocode_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The postal codes in use that the address lookup cannot place on the map, with the runs affected."""
+    """The postal codes in use that the address lookup cannot place on the map, with the runs affected.
+
+    One row per code, which is either "not_in_lookup" or there with "no_coordinates".
+    """
     catalogue = Catalogue(spark, data_dir)
     return unplaced_postal_codes(runs_by_postal_code(catalogue), catalogue.addresses(), catalogue.positions())
 
@@ -77,7 +80,11 @@ def map_grid(
 
 
 def course_map_grid(spark: SparkSession, data_dir: str, *, cells_per_degree: int = 100) -> DataFrame:
-    """The distribution of training over the map: runs, courses, providers and the leading area per cell."""
+    """The distribution of training over the map: runs, courses, providers and the leading area per cell.
+
+    One row per cell with a run. A cell is a hundredth of a degree, about a kilometre, unless told
+    otherwise.
+    """
     catalogue = Catalogue(spark, data_dir)
     usage = runs_by_postal_code(catalogue)
     return map_grid(usage, catalogue.positions(), catalogue.courses(UEN), catalogue.areas(), cells_per_degree)
@@ -105,7 +112,11 @@ def nearest_venues(usage: DataFrame, positions: DataFrame, areas: DataFrame) ->
 
 
 def nearest_venue_per_area(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest place that teaches each training area, to reveal poorly served neighbourhoods."""
+    """The nearest place that teaches each training area, to reveal poorly served neighbourhoods.
+
+    One row per postal code on the map and area that is taught somewhere. Distances are great-circle
+    metres.
+    """
     catalogue = Catalogue(spark, data_dir)
     return nearest_venues(runs_by_postal_code(catalogue), catalogue.positions(), catalogue.areas())
 
@@ -126,7 +137,11 @@ def districts(usage: DataFrame, positions: DataFrame, walk_m: float) -> DataFram
 
 
 def venue_districts(spark: SparkSession, data_dir: str, *, walk_m: float = 500.0) -> DataFrame:
-    """Cluster training venues into districts connected by short walks, and total their runs."""
+    """Cluster training venues into districts connected by short walks, and total their runs.
+
+    One row per postal code with a run. A district is named by its smallest code, and a lone venue is a
+    district too.
+    """
     catalogue = Catalogue(spark, data_dir)
     return districts(runs_by_postal_code(catalogue), catalogue.positions(), walk_m)
 

@@ -47,7 +47,11 @@ def fee_quartiles(courses: DataFrame) -> DataFrame:
 
 
 def hourly_fee_benchmarks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quartiles of the fee per training hour by area and funding method, with subtotals."""
+    """Quartiles of the fee per training hour by area and funding method, with subtotals.
+
+    ``grain`` tells a subtotal from a group whose area or funding method is really NULL. Free courses
+    count.
+    """
     return fee_quartiles(hourly_fees(Catalogue(spark, data_dir)))
 
 
@@ -69,5 +73,9 @@ def flag_outliers(courses: DataFrame, threshold: float = Z_THRESHOLD) -> DataFra
 
 
 def fee_outliers(spark: SparkSession, data_dir: str, *, threshold: float = Z_THRESHOLD) -> DataFrame:
-    """Flag the courses whose hourly fee lies far outside the usual range of their training area."""
+    """Flag the courses whose hourly fee lies far outside the usual range of their training area.
+
+    One row per paid course with a known length and area. ``is_outlier`` is NULL in an area that is too
+    small or too uniform to have a usual range.
+    """
     return flag_outliers(hourly_fees(Catalogue(spark, data_dir)), threshold)

@@ -39,7 +39,10 @@ def supply_by_role(roles: DataFrame, courses: DataFrame, runs: DataFrame, as_of:
 
 
 def job_role_supply(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The training on offer for each job role: courses, providers, typical fee and upcoming runs."""
+    """The training on offer for each job role: courses, providers, typical fee and upcoming runs.
+
+    One row per role, compared exactly. A course serves every role that it ever listed.
+    """
     catalogue = Catalogue(spark, data_dir)
     return supply_by_role(catalogue.roles(), catalogue.courses(FEE, UEN), catalogue.runs(REF, RUN_START), as_of)
 
@@ -73,7 +76,10 @@ def strongest_associations(roles: DataFrame, count: int) -> DataFrame:
 
 
 def related_job_roles(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """For each job role, the roles most strongly taught together with it."""
+    """For each job role, the roles most strongly taught together with it.
+
+    Strength is lift: how many times more courses have both roles than chance would give.
+    """
     return strongest_associations(Catalogue(spark, data_dir).roles(), count)
 
 
@@ -93,12 +99,23 @@ def role_bundles(roles: DataFrame, min_courses: int, min_share: float) -> DataFr
 def frequent_role_bundles(
     spark: SparkSession, data_dir: str, *, min_courses: int = 3, min_share: float = 0.001
 ) -> DataFrame:
-    """All sets of job roles, of any size, that many courses serve together."""
+    """All sets of job roles, of any size, that many courses serve together.
+
+    One row per set that at least ``min_courses`` courses, and at least ``min_share`` of those with a
+    role, serve. Its subsets are listed too.
+    """
     return role_bundles(Catalogue(spark, data_dir).roles(), min_courses, min_share)
 
 
 def alternatives(roles: DataFrame, courses: DataFrame, count: int) -> DataFrame:
-    """For each course, up to ``count`` courses of other providers that share at least half of their roles."""
+    """For each course, up to ``count`` courses of other providers that share at least half of their roles.
+
+    A course with over twice the roles of any other can match none, so its roles are never gathered.
+    """
+    roles = checkpoint(roles)
+    widest = roles.groupBy(REF).count().orderBy(F.desc("count")).take(2)
+    if len(widest) == 2 and widest[0]["count"] > 2 * widest[1]["count"]:
+        roles = roles.where(F.col(REF) != widest[0][REF])
     items = (
         roles.groupBy(REF)
         .agg(sorted_set(ROLE).alias("tokens"))
@@ -109,6 +126,10 @@ def alternatives(roles: DataFrame, courses: DataFrame, count: int) -> DataFrame:
 
 
 def alternative_courses(spark: SparkSession, data_dir: str, *, count: int = 5) -> DataFrame:
-    """Courses from other providers that prepare for much the same job roles."""
+    """Courses from other providers that prepare for much the same job roles.
+
+    Up to ``count`` rows per course. ``role_overlap`` is the roles in both over the roles in either, and
+    at least 0.5. The alternatives are true ones but not always the closest.
+    """
     catalogue = Catalogue(spark, data_dir)
     return alternatives(catalogue.roles(), catalogue.courses(UEN), count)

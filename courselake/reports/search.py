@@ -57,5 +57,9 @@ def search(details: DataFrame, queries: Sequence[str], count: int) -> DataFrame:
 def course_keyword_search(
     spark: SparkSession, data_dir: str, *, queries: Sequence[str] = DEFAULT_QUERIES, count: int = 20
 ) -> DataFrame:
-    """Search course titles, objectives and contents for several keyword queries at once."""
+    """Search course titles, objectives and contents for several keyword queries at once.
+
+    Up to ``count`` rows per query. A course needs only one of the query's words; case does not matter,
+    and nothing is stemmed.
+    """
     return search(Catalogue(spark, data_dir).details(*DESCRIPTION), queries, count)

@@ -59,7 +59,11 @@ def reach(sketches: DataFrame) -> DataFrame:
 
 
 def approx_trainer_reach(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Add this catalogue's sketches to the stored ones and estimate distinct trainers by area and quarter."""
+    """Add this catalogue's sketches to the stored ones and estimate distinct trainers by area and quarter.
+
+    ``grain`` names the level of each row. Someone who teaches in several areas or quarters counts once
+    in a total.
+    """
     catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
     teaching = catalogue.people().select(TRAINER, RUN)
     warehouse.append(REACH_TABLE, reach_sketches(teaching, catalogue.runs(REF, RUN_START), catalogue.areas()))
@@ -94,7 +98,10 @@ def gap_percentiles(runs: DataFrame) -> DataFrame:
 
 
 def approx_registration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long registration stays open, and how long before the run it closes, per training mode."""
+    """How long registration stays open, and how long before the run it closes, per training mode.
+
+    One row per mode and measure, in signed days. Each percentile is a value that really occurs.
+    """
     return gap_percentiles(Catalogue(spark, data_dir).runs(RUN_START, REGISTRATION_START, REGISTRATION_END, RUN_MODE))
 
 
@@ -123,5 +130,9 @@ def dominant_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def approx_dominant_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spot mass courses, placeholder trainers and shared mailboxes in the trainer log."""
+    """Spot mass courses, placeholder trainers and shared mailboxes in the trainer log.
+
+    One row per column and value that fills about half a percent of the log or more, with an estimate of
+    its rows.
+    """
     return dominant_values(Catalogue(spark, data_dir).read(TRAINERS), WATCHED_COLUMNS)

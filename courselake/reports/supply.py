@@ -52,7 +52,11 @@ def supply_by_month(runs: DataFrame, courses: DataFrame, areas: DataFrame) -> Da
 
 
 def monthly_run_supply(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Runs, seats and active providers per training area and month, against the year before."""
+    """Runs, seats and active providers per training area and month, against the year before.
+
+    One row per area and month in which a run starts. Runs without an area form a group, and months
+    without runs count as 0 in the comparisons.
+    """
     catalogue = Catalogue(spark, data_dir)
     return supply_by_month(catalogue.runs(REF, RUN_START, INTAKE), catalogue.courses(UEN), catalogue.areas())
 
@@ -71,7 +75,10 @@ def registration_timeline(runs: DataFrame, areas: DataFrame) -> DataFrame:
 
 
 def open_registration_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many runs and seats are open for registration in each training area over time."""
+    """How many runs and seats are open for registration in each training area over time.
+
+    One row per area and day on which something opens or closes. A run is still open on its closing day.
+    """
     catalogue = Catalogue(spark, data_dir)
     return registration_timeline(catalogue.runs(REF, REGISTRATION_START, REGISTRATION_END, INTAKE), catalogue.areas())
 
@@ -101,7 +108,11 @@ def next_runs(runs: DataFrame, courses: DataFrame, positions: DataFrame, as_of:
 
 
 def next_bookable_run(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """For each course, the next run that a learner can still book, with its fee and map position."""
+    """For each course, the next run that a learner can still book, with its fee and map position.
+
+    Courses without such a run do not appear. Of runs that start on the same day, the smallest id as
+    text wins.
+    """
     catalogue = Catalogue(spark, data_dir)
     runs = catalogue.runs(REF, RUN_START, REGISTRATION_START, REGISTRATION_END, RUN_MODE, POSTAL_CODE)
     return next_runs(runs, catalogue.courses(FEE), catalogue.positions(), as_of)

@@ -30,13 +30,19 @@ def age_profile(log: DataFrame, teaching: DataFrame, areas: DataFrame, as_of: da
 
 
 def trainer_age_profile(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """The age of each training area's trainers, without exposing identity numbers."""
+    """The age of each training area's trainers, without exposing identity numbers.
+
+    One row per area and age band. A trainer counts once in every area that they ever taught in.
+    """
     catalogue = Catalogue(spark, data_dir)
     return age_profile(catalogue.read(TRAINERS), catalogue.teaching(REF), catalogue.areas(), as_of)
 
 
 def cohort_retention(teaching: DataFrame, runs: DataFrame) -> DataFrame:
-    """For the trainers who began in each quarter, how many of them work in each later quarter."""
+    """For the trainers who began in each quarter, how many of them work in each later quarter.
+
+    The set gathered per trainer holds calendar quarters, so it is small however many runs they teach.
+    """
     quarters = runs.select(RUN, F.trunc(RUN_START, "quarter").alias("quarter"))
     since = (month_number("quarter") - month_number("cohort_start")) / 3
     return (
@@ -52,6 +58,10 @@ def cohort_retention(teaching: DataFrame, runs: DataFrame) -> DataFrame:
 
 
 def trainer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow trainers from the quarter of their first run to see how many keep teaching."""
+    """Follow trainers from the quarter of their first run to see how many keep teaching.
+
+    One row per starting quarter and later quarter in which a member works. Someone who returns after a
+    gap counts again.
+    """
     catalogue = Catalogue(spark, data_dir)
     return cohort_retention(catalogue.teaching(RUN), catalogue.runs(RUN_START))

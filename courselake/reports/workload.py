@@ -31,7 +31,11 @@ def double_bookings(assigned: DataFrame) -> DataFrame:
 
 
 def trainer_double_bookings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trainer assignments whose dates overlap another run of the same trainer."""
+    """Trainer assignments whose dates overlap another run of the same trainer.
+
+    One row per trainer and run. Sharing a first or last day is enough, and runs with unreadable or
+    reversed dates are ignored.
+    """
     return double_bookings(assignments(Catalogue(spark, data_dir)))
 
 
@@ -64,7 +68,11 @@ def teaching_spells(assigned: DataFrame) -> DataFrame:
 
 
 def trainer_teaching_spells(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each trainer's engaged days, and their longest spell and break."""
+    """Each trainer's engaged days, and their longest spell and break.
+
+    One row per trainer. A run that starts the day after another ends continues the spell; with one
+    spell there is no break.
+    """
     return teaching_spells(assignments(Catalogue(spark, data_dir)))
 
 
@@ -85,7 +93,10 @@ def room_loads(runs: DataFrame) -> DataFrame:
 
 
 def room_peak_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each room's busiest day, and how many days it is used or shared by several runs."""
+    """Each room's busiest day, and how many days it is used or shared by several runs.
+
+    One row per exact address. Online runs have no postal code and so no room.
+    """
     return room_loads(dated_runs(Catalogue(spark, data_dir), *ADDRESS))
 
 

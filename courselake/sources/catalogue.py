@@ -76,19 +76,19 @@ class Catalogue:
         # A glob may name one file or a folder, whereas a plain stream path has to be a folder.
         return reader.parquet(f"{literal(self.root)}/{{{table.name}}}.parquet")
 
-    def seed(self, warehouse: Warehouse, tables: Iterable[Table]) -> None:
-        """Start the tables that ``warehouse`` lacks from this catalogue's files, without copying them.
+    def seed(self, warehouse: Warehouse, tables: Iterable[Table]) -> list[Table]:
+        """Start the tables that ``warehouse`` lacks from this catalogue's files, and return those tables.
 
-        A table that the catalogue lacks as well starts empty.
+        Nothing is copied. A table that the catalogue lacks as well starts empty.
         """
         present = warehouse.tables()
-        changes = [
-            Change(table.full_name, self.contents(table) if self.exists(table) else Contents(table.schema))
-            for table in tables
-            if table.full_name not in present
-        ]
-        if changes:
-            warehouse.commit(changes)
+        lacking = [table for table in tables if table.full_name not in present]
+        if lacking:
+            warehouse.commit(
+                Change(table.full_name, self.contents(table) if self.exists(table) else Contents(table.schema))
+                for table in lacking
+            )
+        return lacking
 
     def share(self, warehouse: Warehouse, table: Table) -> None:
         """Point ``warehouse`` at this catalogue's files for a table that is maintained elsewhere."""

@@ -61,7 +61,10 @@ def stream_fetch_health(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep hourly counts of responses, rejects and throttling for both endpoints."""
+    """Keep hourly counts of responses, rejects and throttling for both endpoints.
+
+    One row per endpoint and UTC hour. A redelivered response counts once, however late it comes.
+    """
     catalogue = Catalogue(spark, data_dir)
     tallies = response_tallies(
         parse_pages(catalogue.stream(LISTING_PAGES, files_per_batch)),
@@ -119,7 +122,11 @@ def stream_retry_sessions(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep the repeated fetches of each course grouped into sessions. A late row can unite two."""
+    """Keep the repeated fetches of each course grouped into sessions. A late row can unite two.
+
+    One row per session, whose ``outcome`` is "clean", "failed" if every attempt was rejected, or
+    "mixed".
+    """
     documents = parse_documents(Catalogue(spark, data_dir).stream(DETAIL_RESPONSES, files_per_batch))
     return RETRY_SESSIONS.follow(attempts(documents), Warehouse(spark, warehouse_dir), interval)
 
@@ -165,7 +172,11 @@ def stream_listing_detail_lag(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep track of how soon each listed course's details are fetched, and which never are."""
+    """Keep track of how soon each listed course's details are fetched, and which never are.
+
+    One row per course and time it was listed, with NULLs until a usable document follows within 72
+    hours.
+    """
     catalogue = Catalogue(spark, data_dir)
     events = course_events(
         parse_pages(catalogue.stream(LISTING_PAGES, files_per_batch)),

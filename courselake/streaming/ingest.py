@@ -1,8 +1,8 @@
 """Merging responses into the raw tables as they land.
 
-A batch appends its own newest row per key to each table, which is compacted when enough has built
-up and at the end of the run. ``Catalogue.current`` gives the merged rows at any moment in between.
-A late row needs no special care: its older stamp loses.
+A batch appends its own newest row per key to each table. ``Catalogue.current`` merges those in as it
+reads, and a table is rewritten only once enough has built up, so a small batch stays cheap however
+large the tables are. A late row needs no special care: its older stamp loses.
 """
 
 from __future__ import annotations
@@ -44,7 +44,6 @@ def merge_responses(
 
     reducers = {table.full_name: partial(current_rows, table=table) for table in tables}
     run_stream(name, responses, warehouse, stage_batch, reducers, interval)
-    map_concurrently(warehouse.spark, partial(compact_table, warehouse), tables)
 
 
 def stream_ingest_listings(
@@ -57,10 +56,11 @@ def stream_ingest_listings(
 ) -> DataFrame:
     """Merge pages into the stored listing tables without waiting for their crawl to end; return the courses."""
     catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
-    catalogue.seed(warehouse, LISTING_TABLES)
+    seeded = catalogue.seed(warehouse, LISTING_TABLES)
+    map_concurrently(spark, partial(compact_table, warehouse), seeded)
     pages = catalogue.stream(LISTING_PAGES, files_per_batch)
     merge_responses("listings", pages, parse_pages, listing_tables, LISTING_TABLES, warehouse, interval)
-    return warehouse.read(COURSES.full_name)
+    return Catalogue(spark, warehouse.root).current(COURSES)
 
 
 def stream_ingest_details(
@@ -77,4 +77,4 @@ def stream_ingest_details(
     warehouse.commit(Change(table.full_name, Contents(table.schema, compact=True)) for table in missing)
     responses = Catalogue(spark, data_dir).stream(DETAIL_RESPONSES, files_per_batch)
     merge_responses("details", responses, parse_documents, detail_tables, DETAIL_TABLES, warehouse, interval)
-    return warehouse.read(TRAINERS.full_name)
+    return Catalogue(spark, warehouse.root).current(TRAINERS)

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.operators.joins import skew_join
+from courselake.sources.scratch import stored
 from courselake.sources.warehouse import Change, Warehouse, empty_frame
 from courselake.streaming.runner import Reducer, run_stream
 
@@ -75,7 +76,7 @@ class LiveTable:
                 first_rows = self.derive(arrived).withColumn(SIGN, F.lit(1))
                 return [entry, warehouse.stage(self.table, first_rows, compact=True)]
             keys, summary = self.affected(warehouse.read(self.journal).unionByName(arrived), arrived)
-            added = self.derive(summary).withColumn(SIGN, F.lit(1))
+            added = self.derive(stored(summary)).withColumn(SIGN, F.lit(1))
             withdrawn = having_keys(warehouse.read(self.table), keys).withColumn(SIGN, -F.col(SIGN))
             return [entry, warehouse.stage(self.table, net(added.unionByName(withdrawn)))]
 

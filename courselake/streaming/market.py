@@ -17,6 +17,7 @@ from courselake.operators.latest import first_per_key, newest_per_key
 from courselake.operators.sequences import with_previous
 from courselake.schemas import COURSE_RUNS, COURSES, DETAIL_RESPONSES, FEE, POSTAL_CODE, REF, RUN, RUN_START, STAMP, UEN
 from courselake.sources.catalogue import FILES_PER_BATCH, Catalogue
+from courselake.sources.scratch import stored
 from courselake.sources.warehouse import Warehouse
 from courselake.streaming.live import LiveTable, having_keys
 
@@ -28,8 +29,8 @@ class _Scorecard(LiveTable):
         Those providers are summed afresh, because subtracting old figures from a running sum of
         floats would let rounding errors pile up.
         """
-        providers = having_keys(journal, arrived.select(REF)).select(*PROVIDER)
-        references = having_keys(journal, providers).select(REF)
+        providers = stored(having_keys(journal, arrived.select(REF)).select(*PROVIDER).distinct())
+        references = stored(having_keys(journal, providers).select(REF))
         return providers, having_keys(self.summarise(having_keys(journal, references)), providers)
 
 
@@ -50,7 +51,10 @@ def stream_provider_scorecard(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep provider totals live as course snapshots arrive, also when a course changes or moves."""
+    """Keep provider totals live as course snapshots arrive, also when a course changes or moves.
+
+    One row per registration number and name that still has a course.
+    """
     snapshots = Catalogue(spark, data_dir).stream(COURSES, files_per_batch).where(has_text(REF))
     return PROVIDER_SCORECARD.follow(snapshots, Warehouse(spark, warehouse_dir), interval)
 
@@ -87,7 +91,10 @@ def stream_fee_changes(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Keep a feed of fee changes. An older snapshot that comes late corrects or withdraws entries."""
+    """Keep a feed of fee changes. An older snapshot that comes late corrects or withdraws entries.
+
+    One row per course and load in which its fee, read as a number, differs from the last readable one.
+    """
     snapshots = Catalogue(spark, data_dir).stream(COURSES, files_per_batch)
     fees = with_types(snapshots.where(has_text(REF)).select(REF, STAMP, FEE)).dropna()
     return FEE_CHANGES.follow(fees, Warehouse(spark, warehouse_dir), interval)
@@ -99,8 +106,13 @@ def first_sightings(runs: DataFrame) -> DataFrame:
 
 
 def announcements(sightings: DataFrame, known: DataFrame, courses: DataFrame, positions: DataFrame) -> DataFrame:
-    """The sighted runs that are not ``known``, each with its provider and map position."""
-    new = with_types(sightings.join(known.select(RUN).distinct(), RUN, "anti"))
+    """The sighted runs that are not ``known``, each with its provider and map position.
+
+    The stored tables are first cut down to the batch's keys, so a small batch does not shuffle them.
+    """
+    known = having_keys(known.select(RUN), sightings.select(RUN)).distinct()
+    courses = having_keys(courses, sightings.select(REF))
+    new = with_types(sightings.join(known, RUN, "anti"))
     placed = skew_join(new, positions.withColumnRenamed("postal_code", POSTAL_CODE), POSTAL_CODE, "left")
     return skew_join(placed, courses, REF, "left").select(
         RUN, F.col(STAMP).alias("first_seen_at"), REF, RUN_START, UEN, "latitude", "longitude"
@@ -115,12 +127,15 @@ def stream_new_runs(
     files_per_batch: int = FILES_PER_BATCH,
     interval: str | None = None,
 ) -> DataFrame:
-    """Announce, once, each landed run that the stored catalogue does not know."""
+    """Announce, once, each landed run that the stored catalogue does not know.
+
+    One row per run id, from its earliest sighting. An earlier one that lands late replaces the row.
+    """
     catalogue = Catalogue(spark, data_dir)
     announce = partial(
         announcements,
         known=catalogue.read(COURSE_RUNS),
-        courses=catalogue.courses(UEN),
+        courses=stored(catalogue.courses(UEN)),
         positions=catalogue.positions(),
     )
     runs = flatten_runs(parse_documents(catalogue.stream(DETAIL_RESPONSES, files_per_batch)))

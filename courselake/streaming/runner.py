@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Mapping
+from functools import lru_cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.parallel import map_concurrently
@@ -14,9 +15,10 @@ from courselake.sources.warehouse import Change, Warehouse
 # Reduces a table's rows to an equivalent, smaller form. Applying it twice changes nothing more.
 Reducer = Callable[[DataFrame], DataFrame]
 
-# A table is folded when its later segments reach this share of its first, or this number.
+# A table is rewritten when its later segments reach this share of its first.
 FOLD_SHARE = 0.25
-FOLD_SEGMENTS = 200
+# Until then, they are merged with each other whenever there are more than this many.
+FOLD_SEGMENTS = 32
 
 
 def run_stream(
@@ -65,9 +67,16 @@ def fold_if_due(warehouse: Warehouse, table: str, reducer: Reducer) -> None:
     Rewriting after every batch would cost the size of the table each time. Waiting until the
     appended rows are a fixed share of it keeps the cost in proportion to what arrives.
     """
-    sizes = [Location(warehouse.spark, segment).size() for segment in warehouse.contents(table).segments]
-    if len(sizes) > 1 and (sum(sizes[1:]) >= FOLD_SHARE * sizes[0] or len(sizes) > FOLD_SEGMENTS):
+    sizes = [_segment_size(warehouse.spark, segment) for segment in warehouse.contents(table).segments]
+    if len(sizes) > 1 and sum(sizes[1:]) >= FOLD_SHARE * sizes[0]:
         warehouse.compact(table, reducer)
+    elif len(sizes) > 1 + FOLD_SEGMENTS:
+        warehouse.compact(table, reducer, skip=1)
+
+
+@lru_cache(maxsize=1024)
+def _segment_size(spark: SparkSession, segment: str) -> int:
+    return Location(spark, segment).size()
 
 
 def first_deliveries(rows: DataFrame) -> DataFrame:

@@ -2,13 +2,21 @@
 
 from __future__ import annotations
 
+from courselake.schemas import RAW_TABLES
+from courselake.sources.catalogue import Catalogue
 from courselake.sources.warehouse import Warehouse
 from courselake.streaming.live import read_settled
 
 
 def register_views(warehouse: Warehouse) -> list[str]:
-    """Make each table ``namespace.table`` the temporary view ``namespace_table``, as it is now."""
+    """Make each table ``namespace.table`` the temporary view ``namespace_table``, and name the views.
+
+    A view shows the table as it is now, without superseded or withdrawn rows.
+    """
+    catalogue = Catalogue(warehouse.spark, warehouse.root)
+    logs = {table.full_name: table for table in RAW_TABLES}
     views = {table.replace(".", "_"): table for table in warehouse.tables()}
     for view, table in views.items():
-        read_settled(warehouse, table).createOrReplaceTempView(view)
+        rows = catalogue.current(logs[table]) if table in logs else read_settled(warehouse, table)
+        rows.createOrReplaceTempView(view)
     return list(views)

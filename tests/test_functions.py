@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from courselake.functions.dates import load_stamp, utc_date, utc_month
-from courselake.functions.geo import EARTH_RADIUS_M, distance_m
+from courselake.functions.geo import EARTH_RADIUS_M, arc_m, cartesian
 from courselake.functions.identity import age_band, age_label, birth_year
 from courselake.functions.payloads import json_text, json_type
 from courselake.functions.readers import read_date, read_integer, read_number
@@ -123,7 +123,10 @@ def test_a_load_has_one_stamp_to_the_second(spark):
 
 def test_distance_wraps_around_the_globe(spark):
     def place(latitude, longitude):
-        return F.struct(F.lit(latitude).alias("latitude"), F.lit(longitude).alias("longitude"))
+        return cartesian(F.struct(F.lit(latitude).alias("latitude"), F.lit(longitude).alias("longitude")))
+
+    def distance_m(first, second):
+        return arc_m(F.sqrt(sum((first[axis] - second[axis]) ** 2 for axis in "xyz")))
 
     degree = math.pi * EARTH_RADIUS_M / 180
     pairs = [((0.0, 179.5), (0.0, -179.5)), ((89.0, 0.0), (89.0, 180.0)), ((10.0, 20.0), (-10.0, -160.0))]

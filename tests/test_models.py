@@ -107,6 +107,12 @@ def test_venues_can_share_a_key_and_repeat_with_the_lookup(spark, tmp_path):
     ]
 
 
+def test_every_venue_key_of_a_run_is_in_the_venue_table(spark, messy_dir):
+    catalogue = Catalogue(spark, messy_dir)
+    used, known = (set(rows_of(model.build(catalogue), "address_room_uuid")) for model in (runs, locations))
+    assert used - {(None,)} == known
+
+
 @pytest.mark.parametrize("spelling", ["latitude", "latitutde"])
 def test_the_lookup_may_spell_latitude_either_way(spark, tmp_path, spelling):
     pq.write_table(

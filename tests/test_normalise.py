@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 from courselake.normalise import details, listings
 from courselake.normalise.responses import parse_documents, parse_pages
 from courselake.schemas import AREA, AREA_TEXT, DETAIL_RESPONSES, LANGUAGE, LISTING_PAGES, MODE, REF, ROLE, RUN, TAG
@@ -98,6 +100,24 @@ def test_job_roles_come_only_from_a_string(spark):
     assert rows_of(details.flatten_roles(parsed), "role_index", ROLE) == [(0, "A"), (1, "B"), (2, "A")]
 
 
+def test_rows_written_as_json_come_back_unchanged(spark):
+    generator = random.Random(1)
+
+    def text() -> str | None:
+        characters = generator.choices('aé数😀"\\/{}[],: \t\n\x00.0E', k=generator.randrange(6))
+        return generator.choice([None, "".join(characters), "".join(characters)])
+
+    def written(row: dict, members: dict[str, str]) -> dict:
+        return {member: row[column] for column, member in members.items() if row[column] != "" or text()}
+
+    rows = [{column: text() for column in (*details.RUN_MEMBERS, *details.TRAINER_MEMBERS)} for _ in range(200)]
+    links = [[{"trainer": written(row, details.TRAINER_MEMBERS)}] for row in rows]
+    runs = [{**written(row, details.RUN_MEMBERS), "linkCourseRunTrainer": link} for row, link in zip(rows, links)]
+    parsed = documents(spark, document("C1", {"courseRuns": runs}))
+    read_back = details.flatten_runs(parsed).join(details.flatten_trainers(parsed).drop(RUN), "run_index")
+    assert read_back.orderBy("run_index").select(*rows[0]).toArrow().to_pylist() == rows
+
+
 def test_a_redelivered_response_counts_once_and_a_long_text_stays_whole(spark, tmp_path):
     content = "All work and no play. " * 50_000
     response = document("C1", {"courseContent": content})

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -12,11 +14,12 @@ from courselake.sources.warehouse import Warehouse
 from courselake.streaming import runner
 from courselake.streaming.crawls import stream_fetch_health, stream_listing_detail_lag, stream_retry_sessions
 from courselake.streaming.ingest import stream_ingest_details, stream_ingest_listings
-from courselake.streaming.live import SIGN
+from courselake.streaming.live import SIGN, net, read_settled
 from courselake.streaming.market import FEE_CHANGES, stream_fee_changes, stream_new_runs, stream_provider_scorecard
+from courselake.views import register_views
 from tests.messy import messy_tables
 from tests.payloads import document
-from tests.support import add_file, assert_matches_sql, at, fail_on_call, rows_of, write_catalogue
+from tests.support import add_file, assert_matches_sql, at, fail_on_call, frame, rows_of, write_catalogue
 
 STREAMS = {
     stream_ingest_listings: [LISTING_PAGES],
@@ -101,6 +104,30 @@ def test_a_provider_that_loses_its_last_course_disappears(spark, tmp_path, wareh
     assert scorecard(("A", 3, "U3", "7"), ("B", 0, "late", "9")) == [("U2", 0.1), ("U3", 7.0)]
 
 
+@pytest.mark.usefixtures("no_folding")
+def test_many_small_segments_are_merged_without_rewriting_the_first(spark, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(runner, "FOLD_SEGMENTS", 2)
+    warehouse, versions = Warehouse(spark, warehouse_dir), []
+    for rows in [[("a", 1), ("b", 1)], [("a", -1), ("c", 1)], [("c", -1)], [("d", 1)]]:
+        warehouse.append("live.t", frame(spark, f"value string, {SIGN} int", rows))
+        runner.fold_if_due(warehouse, "live.t", net)
+        versions.append(warehouse.contents("live.t").segments)
+    assert [len(segments) for segments in versions] == [1, 2, 3, 2] and versions[-1][0] == versions[0][0]
+    assert rows_of(read_settled(warehouse, "live.t")) == [("b",), ("d",)]
+
+
+@pytest.mark.usefixtures("no_folding")
+def test_a_small_batch_is_merged_for_readers_without_rewriting_the_table(spark, tmp_path, warehouse_dir):
+    warehouse, versions = Warehouse(spark, warehouse_dir), []
+    for day, title in [(1, "First"), (2, "Second")]:
+        add_file(tmp_path / "in", DETAIL_RESPONSES, [document("C1", {"courseTitle": title}, day=day)])
+        stream_ingest_details(spark, str(tmp_path / "in"), warehouse_dir)
+        versions.append(warehouse.contents("raw.course_details").segments)
+    assert versions[1][:-1] == versions[0]
+    register_views(warehouse)
+    assert rows_of(spark.table("raw_course_details"), "course_title") == [("Second",)]
+
+
 def test_a_late_attempt_unites_two_sessions(spark, tmp_path, warehouse_dir):
     def sessions(*attempts):
         rows = [{**document("C1", status=status), STAMP: at(seconds=second)} for second, status in attempts]
@@ -111,6 +138,27 @@ def test_a_late_attempt_unites_two_sessions(spark, tmp_path, warehouse_dir):
     assert sessions((600, 503), (1800.5, 200)) == [(at(), "mixed"), (at(seconds=1800.5), "clean")]
 
 
+def test_a_running_stream_picks_up_files_as_they_land(spark, tmp_path, warehouse_dir):
+    def land(day, fee):
+        add_file(tmp_path / "draft", COURSES, [{REF: "A", STAMP: at(day), FEE: fee}])
+        [draft] = (tmp_path / "draft").rglob("part-*")
+        draft.rename(tmp_path / "in" / f"{COURSES.name}.parquet" / f"day-{day}.parquet")
+
+    data_dir = write_catalogue(tmp_path / "in")
+    with ThreadPoolExecutor(max_workers=1) as pool:
+        running = pool.submit(stream_fee_changes, spark, data_dir, warehouse_dir, interval="100 milliseconds")
+        while not spark.streams.active and not running.done():
+            time.sleep(0.05)
+        [query] = spark.streams.active
+        try:
+            for day, fee in [(1, "100"), (2, "110")]:
+                land(day, fee)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert rows_of(running.result(), "old_fee", "new_fee") == [(100.0, 110.0)]
+
+
 def test_a_stream_refuses_a_checkpoint_that_is_behind_its_tables(spark, messy_dir, warehouse_dir):
     Warehouse(spark, warehouse_dir).commit([], {f"stream.{FEE_CHANGES.name}": 5})
     with pytest.raises(Exception, match="behind its tables"):
