@@ -1,6 +1,6 @@
 """Connected components, shortest hops and PageRank as iterated joins.
 
-Every iteration ends on shared storage, so plans stay small and a lost executor costs one step.
+Iterations are cut off on shared storage, so plans stay small and a lost executor costs a few steps.
 """
 
 from __future__ import annotations
@@ -99,22 +99,25 @@ def team_pagerank(
     has_crowds = not crowds.isEmpty()
 
     pairs = shared_group_counts(sized.where(F.col("size") <= largest_team), "team", "node")
+    payments = crowds.withColumn("shared", F.lit(1))
     own_payments = crowds.groupBy("node").agg(F.col("node").alias("target"), (-F.count("*")).alias("shared"))
     strengths = stored(sized.groupBy("node").agg(F.sum(F.col("size") - 1).alias("strength")))
-    edges = skew_join(both_ways(pairs, "node", "target").unionByName(own_payments), strengths, "node")
-    edges = stored(edges.select("node", "target", (F.col("shared") / F.col("strength")).alias("share")))
+    # An edge leads either to a ``target`` node or to the pool of a ``team``.
+    edges = skew_join(union_all([both_ways(pairs, "node", "target"), own_payments, payments]), strengths, "node")
+    edges = stored(edges.select("node", "target", "team", (F.col("shared") / F.col("strength")).alias("share")))
+    recipients = union_all([crowds, strengths.select("node", F.col("node").alias("target"))])
 
     population = max(strengths.count(), 1)
     scores = strengths.select("node", F.lit(1 / population).alias("score"))
     for iteration in range(1, iterations + 1):
-        inflows = skew_join(edges, scores, "node").select("target", (F.col("share") * F.col("score")).alias("inflow"))
+        flows = skew_join(edges, scores, "node").groupBy("target", "team")
+        flows = flows.agg(F.sum(F.col("share") * F.col("score")).alias("inflow"))
         if has_crowds:
-            paid = skew_join(crowds, scores.join(strengths, "node"), "node")
-            pools = paid.groupBy("team").agg(F.sum(F.col("score") / F.col("strength")).alias("inflow"))
-            inflows = inflows.union(skew_join(crowds, pools, "team").select("node", "inflow"))
-        score = (1 - damping) / population + damping * F.sum("inflow")
-        scores = inflows.groupBy(F.col("target").alias("node")).agg(score.alias("score"))
-        if has_crowds or iteration % _ITERATIONS_PER_CHECKPOINT == 0:
+            paid_out = skew_join(recipients, flows, ["target", "team"], nulls_match=True)
+            flows = paid_out.groupBy(F.col("node").alias("target")).agg(F.sum("inflow").alias("inflow"))
+        score = (1 - damping) / population + damping * F.col("inflow")
+        scores = flows.select(F.col("target").alias("node"), score.alias("score"))
+        if iteration % _ITERATIONS_PER_CHECKPOINT == 0:
             scores = checkpoint(scores)
 
     links = edges.where(F.col("node") != F.col("target")).select("node", "target")
@@ -127,17 +130,29 @@ def _neighbours_with_crowds(links: DataFrame, crowds: DataFrame) -> DataFrame:
     """Rows whose ``neighbours`` add up, per node, to its number of distinct neighbours.
 
     Nodes in exactly the same crowds form a circle. Whole circles meet or do not, so crowds are
-    counted between circles. A link counts in addition only if its ends meet in no crowd.
+    counted between circles, and the largest crowd simply by its size. A link counts in addition
+    only if its ends meet in no crowd.
     """
-    # A 192-bit fingerprint of the node's crowds, which needs neither their order nor a list of them.
-    circle = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "team")) for seed in range(3)])
+    largest, largest_size = crowds.groupBy("team").count().orderBy(F.desc("count")).first()
+    in_largest = F.col("team") == largest
+    # 192 bits that stand for the node's crowds, and need neither their order nor a list of them.
+    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "team")) for seed in range(3)])
+    circle = F.struct(fingerprint.alias("crowds"), F.bool_or(in_largest).alias("in_largest"))
     circles = stored(crowds.groupBy("node").agg(circle.alias("circle")))
     sizes = circles.groupBy(F.col("circle").alias("met")).agg(F.count("*").alias("size"))
-    attended = skew_join(crowds, circles, "node").select("team", "circle").distinct()
+
+    attended = skew_join(crowds.where(~in_largest), circles, "node").select("team", "circle").distinct()
     meetings = both_ways(shared_group_counts(attended, "team", "circle").drop("shared"), "circle", "met")
     meetings = stored(meetings.union(sizes.select("met", "met")))
 
-    in_crowds = skew_join(meetings, sizes, "met").groupBy("circle").agg((F.sum("size") - 1).alias("neighbours"))
+    both_in_largest = (F.col("circle.in_largest") & F.col("met.in_largest")).eqNullSafe(True)
+    met_in_largest = F.when(F.col("circle.in_largest"), largest_size).otherwise(0)
+    met_in_others = F.sum(F.when(both_in_largest, 0).otherwise(F.col("size")))
+    in_crowds = skew_join(meetings, sizes, "met").groupBy("circle").agg(met_in_others.alias("others"))
     placed = skew_join(skew_join(links, circles, "node", "left"), circles.toDF("target", "met"), "target", "left")
-    elsewhere = skew_join(placed, meetings, ["circle", "met"], "anti").select("node", F.lit(1).alias("neighbours"))
-    return skew_join(circles, in_crowds, "circle").select("node", "neighbours").union(elsewhere)
+    elsewhere = skew_join(placed.where(~both_in_largest), meetings, ["circle", "met"], "anti")
+    return (
+        skew_join(circles, in_crowds, "circle")
+        .select("node", (met_in_largest + F.col("others") - 1).alias("neighbours"))
+        .union(elsewhere.select("node", F.lit(1)))
+    )

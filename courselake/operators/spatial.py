@@ -62,7 +62,7 @@ def nearest_sites(searches: DataFrame, sites: DataFrame, radius_m: int, fan_out:
 
     A search descends through ever finer grids. On each it drops the cubes that can hold neither
     the nearest site nor an uncounted one within the radius, and it counts a cube that lies wholly
-    within the radius without opening it. Neither a dense cluster nor a remote origin is costly.
+    within the radius without opening it. So a search never visits all sites of a dense cluster.
     """
     spots = sites.groupBy("kind", "position").agg(F.min("site").alias("site"), F.sum("weight").alias("weight"))
     spots = stored(_in_space(spots))

@@ -16,8 +16,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # The raw text compresses so well that a megabyte of shuffle data is already much work for one task.
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
-    # Lists per course, run or trainer are short, so many fit in memory before a sort is needed.
-    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "16384",
     "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Streams wait for late rows without limit, so their state has to live on disk, not on the heap.
