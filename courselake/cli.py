@@ -101,6 +101,7 @@ def build_parser() -> argparse.ArgumentParser:
         _add_parameters(command, job)
         command.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
         command.add_argument("--show", type=int, default=20, help="rows of the result to show (default: 20)")
+        command.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
     return parser
 
 
@@ -121,10 +122,11 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     """Run one job and return the exit status."""
     options = vars(build_parser().parse_args(arguments))
     job, output, show = options.pop("job"), options.pop("output"), options.pop("show")
+    settings = {key: value for key, _, value in (pair.partition("=") for pair in options.pop("conf"))}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("courselake").setLevel(logging.INFO)
     try:
-        result = job(spark or build_session(), **options)
+        result = job(spark or build_session(settings=settings), **options)
     except (AnalysisException, CompactionError, InputCheckError, MissingTableError, ValueError) as error:
         print(f"courselake: {error}", file=sys.stderr)
         return 1

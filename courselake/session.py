@@ -24,7 +24,7 @@ RECOMMENDED_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # Recording the Python call site of every expression triples the time it takes to build a plan.
+    # Recording the Python call site of every expression makes building a plan much slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # A refresh or a stream's batch generates more classes than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
