@@ -13,12 +13,17 @@ from courselake.operators.latest import current_rows
 from courselake.parallel import map_concurrently
 from courselake.schemas import RAW_TABLES, TRAINERS, Table
 from courselake.sources.catalogue import Catalogue
-from courselake.sources.warehouse import Warehouse
+from courselake.sources.warehouse import Contents, Warehouse
 
 log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "audit.compactions"
 
+# A load is small if its key hashes, some 100 MB at most, can be broadcast, and if it leaves enough
+# of the table untouched to pay for a second scan.
+SMALL_LOAD_ROWS = 2_000_000
+SMALL_LOAD_SHARE = 0.1
+
 
 class CompactionError(RuntimeError):
     """Some tables could not be compacted. They are unchanged, and all the others are done."""
@@ -30,7 +35,32 @@ class CompactionError(RuntimeError):
 
 def compact_table(warehouse: Warehouse, table: Table) -> DataFrame:
     """Replace a log by its current rows, unless it is compact already, and read it back."""
-    return warehouse.compact(table.full_name, lambda rows: current_rows(rows, table))
+    spark, contents = warehouse.spark, warehouse.contents(table.full_name)
+    if contents.compact:
+        return contents.read(spark)
+    if contents.compact_base and _has_small_load(spark, contents):
+        reduced = with_small_load(contents.base.read(spark), contents.appended.read(spark), table)
+    else:
+        reduced = current_rows(contents.read(spark), table)
+    warehouse.rewrite(table.full_name, contents, reduced)
+    return warehouse.read(table.full_name)
+
+
+def _has_small_load(spark: SparkSession, contents: Contents) -> bool:
+    appended = contents.appended.read(spark).count()
+    return appended <= SMALL_LOAD_ROWS and appended <= SMALL_LOAD_SHARE * contents.base.read(spark).count()
+
+
+def with_small_load(base: DataFrame, load: DataFrame, table: Table) -> DataFrame:
+    """The current rows of a compact table plus at most ``SMALL_LOAD_ROWS`` new ones.
+
+    The hashes of the new keys are broadcast, and the rows that match none pass through unshuffled.
+    A row that matches by a hash collision is merely compacted when it need not have been.
+    """
+    loaded = F.broadcast(load.select(F.xxhash64(*table.key).alias("_loaded")).distinct())
+    is_touched = F.xxhash64(*table.key) == F.col("_loaded")
+    contested = base.join(loaded, is_touched, "semi").unionByName(load)
+    return base.join(loaded, is_touched, "anti").unionByName(current_rows(contested, table))
 
 
 def compact_tables(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:

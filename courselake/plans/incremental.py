@@ -70,7 +70,7 @@ def upsert_course_runs(spark: SparkSession, data_dir: str, warehouse_dir: str |
     outcome = merge_newest(target.current(COURSE_RUNS), landed_runs(catalogue), COURSE_RUNS)
     report = warehouse.stage(MERGE_REPORT, outcome, replace=True)
     # The table is the report without its last column, so both read the same files.
-    merged = Contents(COURSE_RUNS.schema, report.added.segments, compact=True)
+    merged = Contents(COURSE_RUNS.schema, report.added.segments, compact_base=True)
     warehouse.commit([Change(COURSE_RUNS.full_name, merged, target.contents(COURSE_RUNS).segments), report])
     return warehouse.read(MERGE_REPORT)
 

@@ -74,7 +74,7 @@ def stream_ingest_details(
     """Merge documents into the warehouse's five detail tables, which start empty; return the trainers."""
     warehouse = Warehouse(spark, warehouse_dir)
     missing = [table for table in DETAIL_TABLES if not warehouse.exists(table.full_name)]
-    warehouse.commit(Change(table.full_name, Contents(table.schema, compact=True)) for table in missing)
+    warehouse.commit(Change(table.full_name, Contents(table.schema)) for table in missing)
     responses = Catalogue(spark, data_dir).stream(DETAIL_RESPONSES, files_per_batch)
     merge_responses("details", responses, parse_documents, detail_tables, DETAIL_TABLES, warehouse, interval)
     return Catalogue(spark, warehouse.root).current(TRAINERS)

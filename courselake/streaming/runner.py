@@ -67,11 +67,12 @@ def fold_if_due(warehouse: Warehouse, table: str, reducer: Reducer) -> None:
     Rewriting after every batch would cost the size of the table each time. Waiting until the
     appended rows are a fixed share of it keeps the cost in proportion to what arrives.
     """
-    sizes = [_segment_size(warehouse.spark, segment) for segment in warehouse.contents(table).segments]
-    if len(sizes) > 1 and sum(sizes[1:]) >= FOLD_SHARE * sizes[0]:
-        warehouse.compact(table, reducer)
-    elif len(sizes) > 1 + FOLD_SEGMENTS:
-        warehouse.compact(table, reducer, skip=1)
+    contents = warehouse.contents(table)
+    sizes = [_segment_size(warehouse.spark, segment) for segment in contents.segments]
+    is_overgrown = len(sizes) > 1 and sum(sizes[1:]) >= FOLD_SHARE * sizes[0]
+    if is_overgrown or len(sizes) > 1 + FOLD_SEGMENTS:
+        part = contents if is_overgrown else contents.appended
+        warehouse.rewrite(table, part, reducer(part.read(warehouse.spark)))
 
 
 @lru_cache(maxsize=1024)

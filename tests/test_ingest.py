@@ -1,14 +1,18 @@
 from __future__ import annotations
 
+from unittest.mock import Mock
+
 import pytest
 
 from courselake.models.locations import usage_by_venue
-from courselake.plans import incremental, ingest
+from courselake.operators.latest import current_rows
+from courselake.plans import compaction, incremental, ingest
 from courselake.plans.compaction import AUDIT_TABLE, CompactionError, compact_raw_tables
 from courselake.plans.ingest import ingest_details, ingest_listings
 from courselake.plans.rejects import REJECTS_TABLE
 from courselake.plans.resume import resume_detail_ingest
-from courselake.schemas import COURSE_DETAILS, COURSE_RUNS, DETAIL_TABLES, LANGUAGE, REF, ROLE, STAMP, TITLE
+from courselake.schemas import COURSE_DETAILS, COURSE_RUNS, DETAIL_TABLES, LANGUAGE, REF, ROLE, STAMP, TITLE, TRAINERS
+from courselake.sources.catalogue import Catalogue
 from courselake.sources.warehouse import MissingTableError, Warehouse
 from tests.payloads import document, document_body, group, page
 from tests.support import at, fail_on_call, rows_of, table_contents, write_catalogue
@@ -91,6 +95,18 @@ def test_details_are_compacted_even_after_a_failed_load(spark, tmp_path, warehou
     assert Warehouse(spark, warehouse_dir).read(COURSE_DETAILS.full_name).count() == 1
 
 
+@pytest.mark.parametrize(("small_load_rows", "shortcuts"), [(0, 0), (1000, 1)])
+def test_small_and_large_loads_compact_alike(spark, messy_dir, warehouse_dir, monkeypatch, small_load_rows, shortcuts):
+    monkeypatch.setattr(compaction, "SMALL_LOAD_ROWS", small_load_rows)
+    monkeypatch.setattr(compaction, "with_small_load", Mock(wraps=compaction.with_small_load))
+    log, warehouse = Catalogue(spark, messy_dir).read(TRAINERS), Warehouse(spark, warehouse_dir)
+    for load in log.randomSplit([0.6, 0.35, 0.05], seed=1):
+        warehouse.append(TRAINERS.full_name, load)
+        compacted = compaction.compact_table(warehouse, TRAINERS)
+    assert rows_of(compacted) == rows_of(current_rows(log, TRAINERS))
+    assert compaction.with_small_load.call_count == shortcuts
+
+
 def test_a_table_that_cannot_be_compacted_is_reported_and_stops_no_other(spark, tmp_path, warehouse_dir):
     data_dir = write_catalogue(tmp_path / "in", job_roles=[{REF: "C1", ROLE: "Baker"}] * 2)
     # This file is deliberately corrupt.

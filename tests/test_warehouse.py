@@ -61,12 +61,11 @@ def test_staged_rows_and_marks_appear_together(spark, warehouse):
 
 
 def test_rows_appended_during_a_compaction_survive_it(spark, warehouse):
-    def reduce_slowly(rows):
-        warehouse.append("raw.t", spark.range(2, 3))
-        return rows.distinct()
-
     warehouse.append("raw.t", spark.range(1).union(spark.range(1)))
-    assert rows_of(warehouse.compact("raw.t", reduce_slowly)) == [(0,), (2,)]
+    as_read = warehouse.contents("raw.t")
+    warehouse.append("raw.t", spark.range(2, 3))
+    warehouse.rewrite("raw.t", as_read, as_read.read(spark).distinct())
+    assert rows_of(warehouse.read("raw.t")) == [(0,), (2,)]
     assert not warehouse.contents("raw.t").compact
 
 
