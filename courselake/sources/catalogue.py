@@ -72,7 +72,10 @@ class Catalogue:
         # The file source would otherwise skip a file that is a week older than the newest it has seen.
         reader = reader.option("maxFileAge", "36500d").option("recursiveFileLookup", True)
         if table.full_name in self._published:
-            return reader.parquet(f"{literal(self._warehouse.folder(table.full_name))}/*")
+            folder = self._warehouse.folder(table.full_name)
+            if not all(segment.startswith(f"{folder}/") for segment in self.contents(table).segments):
+                raise ValueError(f"{table.full_name} still points at files outside {self.root}; stream those instead")
+            return reader.parquet(f"{literal(folder)}/*")
         # A glob may name one file or a folder, whereas a plain stream path has to be a folder.
         return reader.parquet(f"{literal(self.root)}/{{{table.name}}}.parquet")
 

@@ -34,9 +34,10 @@ class Location:
         """The bytes in the file, or in all files below the folder."""
         return self._files.getContentSummary(self._path).getLength()
 
-    def count_files(self, pattern: str) -> int:
-        """How many files in the folder match a glob."""
-        return len(self._matches(pattern))
+    def find_last(self, pattern: str) -> str | None:
+        """The last path, by name, in the folder that matches a glob."""
+        matches = self._matches(pattern)
+        return matches[len(matches) - 1].getPath().toString() if matches else None
 
     def find(self, pattern: str) -> list[str]:
         """The paths in the folder that match a glob."""
@@ -61,4 +62,5 @@ class Location:
             raise FileExistsError(self.uri())
 
     def _matches(self, pattern: str) -> Sequence:
+        """Hadoop returns these sorted by name."""
         return self._files.globStatus(self._path_class(f"{literal(self._name)}/{pattern}")) or ()

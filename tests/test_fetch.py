@@ -37,9 +37,8 @@ def test_crawls_of_different_lengths_each_stop_at_their_first_bad_page(spark, wa
         (2, 90, "empty", 0),
     ]
     landed = warehouse.read(LISTING_PAGES.full_name)
-    assert len(set(rows_of(landed, "response_id"))) == len(
-        set(rows_of(landed, "crawl_id", "page_offset"))
-    ) == landed.count()
+    for key in (["response_id"], ["crawl_id", "page_offset"]):
+        assert len(set(rows_of(landed, *key))) == landed.count()
 
 
 def test_a_replayed_crawl_takes_the_newest_answer_and_stops_at_a_gap(spark, tmp_path):

@@ -36,9 +36,8 @@ def test_a_crawl_loads_up_to_its_first_bad_page_under_its_last_stamp(spark, tmp_
 
 def test_a_start_row_skips_earlier_pages_and_their_failures(spark, tmp_path):
     pages = [page(group("A"), offset=0), page(offset=24, status=503), page(group("B"), offset=48)]
-    assert rows_of(
-        ingest_listings(spark, write_catalogue(tmp_path, listing_pages=pages), start_row=50), REF
-    ) == [("B",)]
+    result = ingest_listings(spark, write_catalogue(tmp_path, listing_pages=pages), start_row=50)
+    assert rows_of(result, REF) == [("B",)]
 
 
 def test_a_late_old_crawl_replaces_nothing_and_loading_twice_changes_nothing(spark, tmp_path, warehouse_dir):

@@ -81,9 +81,8 @@ def test_regressions_beat_the_mean_without_seeing_held_out_values(
 
     predictions = dict(rows_of(result, REF, target.predicted))
     saved = CourseRegression.load(target, Warehouse(spark, warehouse_dir))
-    assert dict(
-        rows_of(saved.predict(course_inputs(Catalogue(spark, sample_dir))), REF, target.predicted)
-    ) == predictions
+    rescored = saved.predict(course_inputs(Catalogue(spark, sample_dir)))
+    assert dict(rows_of(rescored, REF, target.predicted)) == predictions
 
     tables = {table.name: input_rows(sample_dir, table) for table in (COURSES, COURSE_DETAILS, TRAINING_AREAS)}
     for row in tables["courses"]:

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -52,6 +53,13 @@ def test_old_versions_are_listed_as_unused_but_stay(spark, warehouse):
     assert tuple(warehouse.unused_segments()) == old and Location(spark, old[0]).exists()
 
 
+def test_the_newest_version_is_found_after_old_commit_files_expire(spark, warehouse, warehouse_dir):
+    for version in range(1, 13):
+        warehouse.commit([], {"version": version})
+    min(Path(warehouse_dir, "_commits").glob("*.json")).unlink()
+    assert warehouse.mark("version") == 12
+
+
 def test_staged_rows_and_marks_appear_together(spark, warehouse):
     change = warehouse.stage("raw.t", spark.range(1))
     reader = Warehouse(spark, warehouse.root)
@@ -126,6 +134,12 @@ def test_seeding_copies_nothing_and_starts_missing_tables_empty(spark, tmp_path,
     ]
 
 
+def test_a_table_that_only_points_elsewhere_is_not_streamed_as_empty(spark, messy_dir, warehouse):
+    Catalogue(spark, messy_dir).seed(warehouse, [COURSES])
+    with pytest.raises(ValueError, match="outside"):
+        Catalogue(spark, warehouse.root).stream(COURSES)
+
+
 def session_stub(master, setting):
     chosen = []
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None, setCheckpointDir=chosen.append)
