@@ -12,14 +12,20 @@ from tests.support import assert_matches_sql
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
-CASES = [("messy", name) for name in STATED]
-CASES += [("sample", name) for name in STATED if ".steps." not in JOBS[name].__module__]
+WHOLE_JOBS = [name for name in STATED if ".steps." not in JOBS[name].__module__]
+# These stop with an error when there are no courses.
+NEED_COURSES = {"fetch_course_details", "ingest_details", "refresh_catalogue"}
+CASES = [
+    *[("messy", name) for name in STATED],
+    *[("sample", name) for name in WHOLE_JOBS],
+    *[("empty", name) for name in WHOLE_JOBS if name not in NEED_COURSES],
+]
 
 
 @pytest.fixture(scope="module")
-def comparisons(request, spark, messy_dir, sample_dir):
+def comparisons(request, spark, messy_dir, sample_dir, empty_dir):
     """The selected cases, started a few at a time: on small inputs a job mostly waits for planning."""
-    folders = {"messy": messy_dir, "sample": sample_dir}
+    folders = {"messy": messy_dir, "sample": sample_dir, "empty": empty_dir}
     session = spark.newSession()
     # A zone far from UTC shows up any day or month that was taken from the session.
     session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
