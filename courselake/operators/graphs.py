@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from courselake.operators.joins import skew_join, union_all
 from courselake.operators.pairs import both_ways, shared_group_counts
-from courselake.sources.scratch import checkpoint, stored
+from courselake.sources.scratch import checkpoint, scratch_space, stored
 
 # Teams up to this size become edges. Larger ones, crowds, are handled as a whole.
 LARGEST_TEAM = 32
@@ -27,24 +27,29 @@ def connected_components(edges: DataFrame) -> DataFrame:
     constant factor on average, so even one long chain takes logarithmically many steps (Bögeholz,
     Brand and Todor, "In-database connected component analysis", 2020).
     """
-    merges: list[DataFrame] = []
-    edges = stored(_simple(edges))
-    labels = edges.select(F.col("first").alias("node"), F.col("first").alias("component")).limit(0)
-    while not edges.isEmpty():
-        draws = [
-            F.struct(F.xxhash64(F.lit(len(merges)), end).alias("draw"), F.col(end).alias("leader"))
-            for end in ("node", "neighbour")
-        ]
-        leaders = both_ways(edges, "node", "neighbour").groupBy("node").agg(F.min(F.least(*draws)).alias("winner"))
-        merges.append(checkpoint(leaders.select("node", "winner.leader")))
-        for end in ("first", "second"):
-            edges = skew_join(edges, merges[-1].withColumnRenamed("node", end), end)
-            edges = edges.drop(end).withColumnRenamed("leader", end)
-        edges = stored(_simple(edges))
-    for leaders in reversed(merges):
-        labels = skew_join(leaders, labels.withColumnRenamed("node", "leader"), "leader", "left")
-        labels = labels.select("node", F.coalesce("component", "leader").alias("component"))
-    return stored(labels)
+    with scratch_space(edges.sparkSession) as store:
+        merges: list[DataFrame] = []
+        edges = store(_simple(edges))
+        labels = edges.select(F.col("first").alias("node"), F.col("first").alias("component")).limit(0)
+        while not edges.isEmpty():
+            merges.append(store(_leaders(edges, seed=len(merges))))
+            for end in ("first", "second"):
+                edges = skew_join(edges, merges[-1].withColumnRenamed("node", end), end)
+                edges = edges.drop(end).withColumnRenamed("leader", end)
+            edges = store(_simple(edges))
+        for leaders in reversed(merges):
+            labels = skew_join(leaders, labels.withColumnRenamed("node", "leader"), "leader", "left")
+            labels = labels.select("node", F.coalesce("component", "leader").alias("component"))
+        return stored(labels)
+
+
+def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    draws = [
+        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("leader"))
+        for end in ("node", "neighbour")
+    ]
+    winners = both_ways(edges, "node", "neighbour").groupBy("node").agg(F.min(F.least(*draws)).alias("winner"))
+    return winners.select("node", "winner.leader")
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -8,6 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# So many rows of a few fixed-width columns take some tens of megabytes as a hash table.
+BROADCAST_ROWS = 500_000
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name. A column that a frame lacks is NULL in its rows."""
@@ -24,6 +27,11 @@ def spread(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame
     return rows.repartition(min(tasks, at_most or tasks), *keys)
 
 
+def broadcast_if_few(keys: DataFrame, at_most: int = BROADCAST_ROWS) -> DataFrame:
+    """Count narrow rows and have a join broadcast them if they are few. If not, it shuffles as usual."""
+    return F.broadcast(keys) if keys.count() <= at_most else keys
+
+
 def skew_join(
     rows: DataFrame,
     other: DataFrame,

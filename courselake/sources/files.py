@@ -1,9 +1,15 @@
-"""Small file operations on whatever file system Spark is set up for (HDFS, object stores, local)."""
+"""Small file operations on whatever file system Spark is set up for.
+
+Creating a file relies on a rename that refuses to replace its target, as on HDFS or a store with a
+hierarchical namespace. On a flat object store a file still appears whole or not at all, but two
+writers of the same name do not notice each other.
+"""
 
 from __future__ import annotations
 
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -51,16 +57,29 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Make the file appear whole or not at all. Raise ``FileExistsError`` if it is there already."""
         draft = self._path_class(self._path.getParent(), f".{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(draft, self._path):
             raise FileExistsError(self.uri())
 
+    @contextmanager
+    def temporary_folder(self) -> Iterator[str]:
+        """Make a folder with a name of its own in this one, and remove it when the block ends."""
+        made = self._path_class(self._path, f"scratch-{uuid4().hex}")
+        self._files.mkdirs(made)
+        try:
+            yield made.toString()
+        finally:
+            self._files.delete(made, True)
+
     def _matches(self, pattern: str) -> Sequence:
         """Hadoop returns these sorted by name."""
         return self._files.globStatus(self._path_class(f"{literal(self._name)}/{pattern}")) or ()

@@ -4,14 +4,19 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from courselake.sources.files import Location
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# Takes rows and the columns to file them by; writes the rows and reads them back.
+Store = Callable[..., DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -45,12 +50,22 @@ def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write the rows as Parquet in the shared folder and read them back.
 
     This costs a little more than a checkpoint, but Spark then knows their true size. If they are
-    few, a join broadcasts them and leaves its large side unshuffled.
+    few, a join broadcasts them and leaves its large side unshuffled. The files stay, so this is for
+    rows that a result still depends on; the steps on the way belong in ``scratch_space``.
     """
-    spark = rows.sparkSession
-    folder = fresh_folder(spark, "rows")
+    return _written(rows, fresh_folder(rows.sparkSession, "rows"), partition_by)
+
+
+@contextmanager
+def scratch_space(spark: SparkSession) -> Iterator[Store]:
+    """A function like ``stored`` whose files are removed when the block ends."""
+    with Location(spark, f"{shared_folder(spark)}/courselake").temporary_folder() as folder:
+        yield lambda rows, *partition_by: _written(rows, f"{folder}/{uuid4().hex}", partition_by)
+
+
+def _written(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
