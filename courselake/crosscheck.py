@@ -27,7 +27,7 @@ VIEWS = (
 
 def expected_sql(job: Callable) -> str | None:
     """One self-contained statement for what a job returns, or None if SQL cannot state it."""
-    package = job.__module__.split(".")[1]
+    package = job.__module__.removeprefix("courselake.").partition(".")[0]
     return load_sql(package, job.__name__) if _file(package, job.__name__).is_file() else None
 
 
