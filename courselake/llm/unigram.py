@@ -81,7 +81,8 @@ class UnigramCounter:
                 if length:
                     counts[end] = counts[before] + 1
                 else:
-                    added = len(chunk[end].encode()) if self._byte_fallback else before not in unknown_ends
+                    character = chunk[end].replace(" ", SPACE_MARK)
+                    added = len(character.encode()) if self._byte_fallback else before not in unknown_ends
                     counts[end] = counts[before] + added
                     unknown_ends.add(end)
         return counts[len(chunk) - 1]
