@@ -1,13 +1,18 @@
 """How many runs will start in each training area in the coming months.
 
 Areas have their own busy seasons but grow with the catalogue as a whole, and one area's month is
-too small a count to trust. A forecast is therefore the area's level around the same time in the
-last two years, carried forward at the growth rate of all areas together.
+too small a count to trust. A forecast is therefore the area's level around the same time in all
+earlier years, the recent ones counting most, carried forward at the growth rate of all areas
+together. How far "around" reaches and how fast years fade is chosen by a back-test on the past.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from datetime import date
+from itertools import product
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,11 +28,26 @@ from courselake.sources.warehouse import Warehouse
 DEFAULT_FIRST_MONTH = date(2025, 1, 1)
 
 YEAR = 12
-HISTORY_MONTHS = 2 * YEAR
-# A past month counts less the further its season is from the forecast month's, and not at all from here on.
-SEASON_REACH = 3
+# A back-test forecasts from so many months before the first, and is scored only on months before the first.
+BACK_TEST_ORIGINS = (-3, -6, -9)
 # Yearly growth is kept between this factor and its inverse, so that a young catalogue's surge is not extended.
 MAX_GROWTH = 2.0
+# Before this many months, the catalogue is taken to have kept its size.
+_TREND_MONTHS = 10 * YEAR
+
+
+class Smoothing(NamedTuple):
+    """A past month counts less the further its season is from the forecast month's, and not from ``reach`` on.
+
+    Each year of its age multiplies its weight by ``decay``.
+    """
+
+    reach: int
+    decay: float
+
+
+# The first one stands where the history is too short for a back-test.
+SMOOTHINGS = [Smoothing(*choice) for choice in product((2, 1, 3, 4, 6), (0.6, 0.3, 0.9))]
 
 
 def monthly_counts(runs: DataFrame, areas: DataFrame, first_month: date) -> DataFrame:
@@ -48,33 +68,57 @@ def forecast_runs(counts: DataFrame, months: int) -> DataFrame:
 
     Beside ``forecast_runs`` stand the ``actual_runs`` and the ``runs_year_before``.
     """
-    step, past = F.col("step"), F.col("past")
-    totals = dict(counts.where(step.between(-HISTORY_MONTHS, -1)).groupBy("step").sum("runs").collect())
-    earliest = min(totals, default=-1)
-    growth = _yearly_growth(totals, earliest)
+    history = counts.where(F.col("step") < 0)
+    totals = dict(history.groupBy("step").sum("runs").collect())
+    trials = _forecasts(history, totals, months, BACK_TEST_ORIGINS, SMOOTHINGS).where(F.col("step") < 0)
+    error = F.round(F.sum(F.abs(F.col("actual_runs") - F.col("forecast_runs"))), 6)
+    errors = {Smoothing(*row[:-1]): row[-1] for row in trials.groupBy(*Smoothing._fields).agg(error).collect()}
+    return _forecasts(counts, totals, months, [0], [min(SMOOTHINGS, key=lambda choice: errors.get(choice, 0))])
+
+
+def _forecasts(
+    counts: DataFrame, totals: dict[int, int], months: int, origins: Sequence[int], smoothings: Sequence[Smoothing]
+) -> DataFrame:
+    """Forecasts with each smoothing, of the months from each origin on, made from the months before it."""
+    step, past, origin = F.col("step"), F.col("past"), F.col("origin")
+    settings = [
+        f"({start}, {reach}, {decay}D, {_yearly_growth(totals, start, decay)}D)"
+        for start, (reach, decay) in product(origins, smoothings)
+    ]
+    trials = F.inline(F.expr(f"array({', '.join(settings)})")).alias("origin", *Smoothing._fields, "growth")
 
     def runs_at(month: Column) -> Column:
         return F.zeroifnull(F.try_element_at("by_step", month))
 
     season_gap = F.least(F.pmod(step - past, F.lit(YEAR)), F.pmod(past - step, F.lit(YEAR)))
-    # The floor lets other seasons stand in while the history is too short to cover this one.
-    weight = F.greatest(SEASON_REACH - season_gap, F.lit(1e-6))
-    relative_size = F.pow(growth, (past - step) / YEAR)
+    # The floors let other seasons, and the distant past, stand in where the history has nothing better.
+    in_season = F.greatest(F.col("reach") - season_gap, F.lit(1e-6))
+    weight = in_season * F.greatest(F.pow("decay", (origin - past) / YEAR), F.lit(1e-12))
+    relative_size = F.pow("growth", F.greatest(past - step, F.lit(-_TREND_MONTHS)) / YEAR)
     return (
         counts.groupBy(AREA)
         .agg(F.min(step).alias("first"), F.map_from_entries(F.collect_list(F.struct(step, "runs"))).alias("by_step"))
-        .where(F.col("first") < 0)
-        .withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(months - 1))))
-        .withColumn("past", F.explode(F.sequence(F.lit(earliest), F.lit(-1))))
-        .groupBy(AREA, step, runs_at(step).alias("actual_runs"), runs_at(step - YEAR).alias("runs_year_before"))
+        .select("*", trials)
+        .where(F.col("first") < origin)
+        .withColumn("step", F.explode(F.sequence(origin, origin + months - 1)))
+        .withColumn("past", F.explode(F.expr(f"array({', '.join(map(str, _recorded_months(totals) or [-1]))})")))
+        .where(past < origin)
+        .withColumns({"actual_runs": runs_at(step), "runs_year_before": runs_at(step - YEAR)})
+        .groupBy(AREA, step, origin, *Smoothing._fields, "actual_runs", "runs_year_before")
         .agg((F.sum(weight * runs_at(past)) / F.sum(weight * relative_size)).alias("forecast_runs"))
     )
 
 
-def _yearly_growth(totals: dict[int, int], earliest: int) -> float:
-    """Compare the months of the last year with the same months before, as far as the history goes back."""
-    compared = range(earliest + YEAR, 0)
-    now, before = (sum(totals.get(step - shift, 0) for step in compared) for shift in (0, YEAR))
+def _recorded_months(totals: dict[int, int]) -> list[int]:
+    """All months since the first run, but for whole years without any: those were not recorded, rather than idle."""
+    years = {step // YEAR for step in totals}
+    return [step for step in range(min(totals, default=0), 0) if step // YEAR in years]
+
+
+def _yearly_growth(totals: dict[int, int], origin: int, decay: float) -> float:
+    """Compare each month before the origin with the same month a year earlier, if both have runs."""
+    weights = {step: decay ** ((origin - step) / YEAR) for step in totals if step < origin and step - YEAR in totals}
+    now, before = (math.fsum(weight * totals[step - shift] for step, weight in weights.items()) for shift in (0, YEAR))
     return min(max(now / before, 1 / MAX_GROWTH), MAX_GROWTH) if before else 1.0
 
 

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -27,6 +28,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
     """A realistic catalogue of some 700 courses."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
 
 
@@ -41,6 +44,12 @@ def empty_dir(tmp_path_factory) -> str:
     return write_catalogue(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture
+def catalogue(tmp_path):
+    """Write the tables given by name, and empty ones for the rest; returns their folder."""
+    return partial(write_catalogue, tmp_path / "in")
+
+
 @pytest.fixture
 def warehouse_dir(tmp_path) -> str:
     return str(tmp_path / "warehouse")

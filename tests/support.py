@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -31,6 +31,10 @@ def frame(spark: SparkSession, ddl: str, rows: Iterable[tuple]) -> DataFrame:
     return spark.createDataFrame(pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema))
 
 
+def records(columns: Sequence[str], *rows: tuple) -> list[dict]:
+    return [dict(zip(columns, row, strict=True)) for row in rows]
+
+
 def arrow_table(table: Table, rows: Iterable[Mapping]) -> pa.Table:
     """Rows of an input table. Columns left out are NULL, except for a default stamp."""
     arrow = pa.Table.from_pylist([{STAMP: EPOCH, **row} for row in rows], to_arrow_schema(table.schema))

@@ -121,13 +121,23 @@ def test_the_forecast_beats_repeating_last_year(spark, sample_dir, warehouse_dir
     assert reported_quality(spark, warehouse_dir) == pytest.approx([error, baseline])
 
 
+def forecasts(spark, counts: list[tuple]) -> dict[tuple, float]:
+    forecast = forecast_runs(frame(spark, f"{AREA} string, step int, runs long", counts), 2)
+    return {row[:2]: row[2] for row in rows_of(forecast, AREA, "step", "forecast_runs")}
+
+
 def test_the_forecast_extends_steady_growth_and_ignores_the_future(spark):
-    past = [("growing", step, round(1e6 * 1.5 ** (step / 12))) for step in range(-24, 0)] + [("gone", -40, 5)]
-    future = [("growing", 0, 1), ("new", 1, 10**9)]
-    forecast = forecast_runs(frame(spark, f"{AREA} string, step int, runs long", past + future), 2)
-    assert {row[:2]: row[2] for row in rows_of(forecast, AREA, "step", "forecast_runs")} == pytest.approx(
-        {("gone", 0): 0, ("gone", 1): 0, ("growing", 0): 1e6, ("growing", 1): 1e6 * 1.5 ** (1 / 12)}, rel=1e-5
-    )
+    past = [("growing", step, round(1e6 * 1.5 ** (step / 12))) for step in range(-48, 0)] + [("gone", -36, 5)]
+    found = forecasts(spark, [*past, ("growing", 0, 1), ("new", 1, 10**9)])
+    assert found == pytest.approx(forecasts(spark, past))
+    assert 0 < found.pop(("gone", 0)) < 5 and 0 <= found.pop(("gone", 1)) < 5
+    assert found == pytest.approx({("growing", 0): 1e6, ("growing", 1): 1e6 * 1.5 ** (1 / 12)}, rel=1e-5)
+
+
+def test_the_back_test_keeps_a_sharp_season_sharp(spark):
+    past = [("exams", step, 1000 if step % 12 == 0 else 10 + step % 12 * 7 % 30) for step in range(-36, 0)]
+    found = forecasts(spark, [*past, ("exams", -24_000, 1)])
+    assert found == pytest.approx({("exams", 0): 1000, ("exams", 1): 17}, rel=1e-3)
 
 
 def test_substitutes_find_far_more_held_out_pairs_than_the_busiest_trainers(spark, sample_dir, warehouse_dir):
@@ -178,3 +188,11 @@ def test_planted_themes_are_recovered(spark, tmp_path, warehouse_dir):
     for reference, row in rows.items():
         assert sum(row.theme_mix) == pytest.approx(1) and row.theme_share == row.theme_mix[row.theme_id] > 0.8
         assert set(row.theme_words) <= set(planted[reference[:4]])
+
+
+def test_a_course_with_only_a_rare_shared_word_gets_a_mix(spark, catalogue):
+    common = " ".join(f"word{number}" for number in range(21_000))
+    texts = [common] * 3 + ["zither"] * 2 + [f"alone{number}" for number in range(5)]
+    details = [{REF: f"C{number}", "course_content": text} for number, text in enumerate(texts)]
+    found = course_themes(spark, catalogue(course_details=details), themes=2).dropna()
+    assert rows_of(found, REF) == [(f"C{number}",) for number in range(5)]
