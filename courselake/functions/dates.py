@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date, datetime, timezone
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The day on which "upcoming", "bookable" and ages are judged unless a job is given another.
-DEFAULT_AS_OF = date(2025, 6, 30)
-
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
+def or_today(day: date | None) -> date:
+    """The day on which ages and upcoming runs are judged: the given one, or else today."""
+    return day or datetime.now(timezone.utc).date()
+
+
 def time_slot(stamp: Column | str, seconds: int) -> Column:
     """The number of whole slots of ``seconds`` between the epoch and the stamp."""
     return F.floor(F.unix_seconds(stamp) / seconds)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 from courselake.functions.text import blank_to_null
@@ -30,3 +30,9 @@ def weighted_mean(value: str, weight: str) -> Column:
     """
     weights = F.col(weight).cast("double")
     return F.try_divide(F.sum(weights * F.col(value)), F.sum(weights))
+
+
+def set_fingerprint(member: str, window: WindowSpec | None = None) -> Column:
+    """192 bits that stand for a group's distinct members, and need neither their order nor a list of them."""
+    parts = [F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in range(3)]
+    return F.array(*[part if window is None else part.over(window) for part in parts])

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.learning.evaluation import is_held_out, report_quality
-from courselake.operators.joins import skew_join
+from courselake.operators.joins import explode_range, skew_join
 from courselake.operators.latest import top_per_key
 from courselake.operators.ranking import number_rows
 from courselake.schemas import REF, TRAINER
@@ -46,10 +46,11 @@ def nominations(pairs: DataFrame, count: int) -> DataFrame:
         F.min("position").alias("first"), F.max("position").alias("last"), F.sum("activity").alias("pool_activity")
     )
     # A course's own trainers take up at most ``size`` places, so this reaches ``count`` others if the pool has them.
-    places = F.sequence("first", F.least("last", F.col("first") + size + count - 1))
+    last_place = F.least("last", F.col("first") + size + count - 1)
     seats = skew_join(rosters.select(REF, size, F.explode("pools").alias("pool")), extents, "pool")
+    places = explode_range(seats, F.col("first"), last_place, "position")
     return (
-        skew_join(seats.select(REF, "pool_activity", F.explode(places).alias("position")), ranked, "position")
+        skew_join(places.select(REF, "pool_activity", "position"), ranked, "position")
         .groupBy(REF, TRAINER)
         .agg(
             F.round(F.sum(F.when(pool != _EVERYONE, F.col("activity") / F.col("pool_activity"))), 9).alias("votes"),

@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.functions.dates import DEFAULT_AS_OF
+from courselake.functions.dates import or_today
 from courselake.functions.identity import age_label, birth_year
 from courselake.functions.measures import sorted_set
 from courselake.functions.text import has_text, null_to_empty
@@ -139,14 +139,14 @@ def trainer_table(described: DataFrame, runs: DataFrame, taught: DataFrame, as_o
     )
 
 
-def build(catalogue: Catalogue, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def build(catalogue: Catalogue, as_of: date | None = None) -> DataFrame:
     rows = identified_rows(catalogue)
     links = bridge(rows, complete_partners(catalogue), catalogue.areas(AREA_TEXT))
-    return trainer_table(profiles(rows), run_counts(catalogue.read(TRAINERS)), portfolios(links), as_of)
+    return trainer_table(profiles(rows), run_counts(catalogue.read(TRAINERS)), portfolios(links), or_today(as_of))
 
 
 def model_trainers(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date | None = None
 ) -> DataFrame:
     """Publish the trainer profiles, with ages as of a given day, and read them back.
 

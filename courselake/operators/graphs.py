@@ -5,9 +5,10 @@ Iterations are cut off on shared storage, so plans stay small and a lost executo
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from courselake.functions.measures import set_fingerprint
 from courselake.operators.joins import skew_join, union_all
 from courselake.operators.pairs import both_ways, shared_group_counts
 from courselake.sources.scratch import checkpoint, scratch_space, stored
@@ -100,7 +101,8 @@ def team_pagerank(
     memberships = memberships.select(F.col(team).alias("team"), F.col(member).alias("node"))
     sizes = memberships.groupBy("team").agg(F.count("*").alias("size")).where(F.col("size") > 1)
     sized = stored(skew_join(memberships, sizes, "team"))
-    crowds = sized.where(F.col("size") > largest_team).drop("size")
+    sized_crowds = sized.where(F.col("size") > largest_team)
+    crowds = sized_crowds.drop("size")
     has_crowds = not crowds.isEmpty()
 
     pairs = shared_group_counts(sized.where(F.col("size") <= largest_team), "team", "node")
@@ -126,38 +128,49 @@ def team_pagerank(
             scores = checkpoint(scores)
 
     links = edges.where(F.col("node") != F.col("target")).select("node", "target")
-    neighbours = _neighbours_with_crowds(links, crowds) if has_crowds else links.withColumn("neighbours", F.lit(1))
-    neighbours = neighbours.groupBy("node").agg(F.sum("neighbours").alias("neighbours"))
+    gains = _gains_with_crowds(links, sized_crowds) if has_crowds else links.withColumn("gain", F.lit(1))
+    neighbours = gains.groupBy("node").agg(F.sum("gain").alias("neighbours"))
     return neighbours.join(scores, "node").withColumnRenamed("node", member)
 
 
-def _neighbours_with_crowds(links: DataFrame, crowds: DataFrame) -> DataFrame:
-    """Rows whose ``neighbours`` add up, per node, to its number of distinct neighbours.
+def _gains_with_crowds(links: DataFrame, crowds: DataFrame) -> DataFrame:
+    """Rows whose ``gain`` adds up, per node, to its number of distinct neighbours.
 
-    Nodes in exactly the same crowds form a circle. Whole circles meet or do not, so crowds are
-    counted between circles, and the largest crowd simply by its size. A link counts in addition
-    only if its ends meet in no crowd.
+    A node goes through its crowds from the largest down, and each brings its size less the members
+    met in an earlier one. That depends only on the ``path`` of crowds so far, so it is worked out
+    once per path, and a few huge crowds make only a few paths. A link counts in addition only if
+    its ends meet in no crowd.
     """
-    largest, largest_size = crowds.groupBy("team").count().orderBy(F.desc("count")).first()
-    in_largest = F.col("team") == largest
-    # 192 bits that stand for the node's crowds, and need neither their order nor a list of them.
-    fingerprint = F.array(*[F.bit_xor(F.xxhash64(F.lit(seed), "team")) for seed in range(3)])
-    circle = F.struct(fingerprint.alias("crowds"), F.bool_or(in_largest).alias("in_largest"))
-    circles = stored(crowds.groupBy("node").agg(circle.alias("circle")))
-    sizes = circles.groupBy(F.col("circle").alias("met")).agg(F.count("*").alias("size"))
-
-    attended = skew_join(crowds.where(~in_largest), circles, "node").select("team", "circle").distinct()
-    meetings = both_ways(shared_group_counts(attended, "team", "circle").drop("shared"), "circle", "met")
-    meetings = stored(meetings.union(sizes.select("met", "met")))
-
-    both_in_largest = (F.col("circle.in_largest") & F.col("met.in_largest")).eqNullSafe(True)
-    met_in_largest = F.when(F.col("circle.in_largest"), largest_size).otherwise(0)
-    met_in_others = F.sum(F.when(both_in_largest, 0).otherwise(F.col("size")))
-    in_crowds = skew_join(meetings, sizes, "met").groupBy("circle").agg(met_in_others.alias("others"))
-    placed = skew_join(skew_join(links, circles, "node", "left"), circles.toDF("target", "met"), "target", "left")
-    elsewhere = skew_join(placed.where(~both_in_largest), meetings, ["circle", "met"], "anti")
-    return (
-        skew_join(circles, in_crowds, "circle")
-        .select("node", (met_in_largest + F.col("others") - 1).alias("neighbours"))
-        .union(elsewhere.select("node", F.lit(1)))
+    largest_first = Window.partitionBy("node").orderBy(F.desc("size"), "team")
+    turn = F.row_number().over(largest_first)
+    seats = checkpoint(crowds.withColumns({"turn": turn, "path": set_fingerprint("team", largest_first)}))
+    met_before = _sharing_a_crowd(crowd_encounters(seats), seats).groupBy("path").count()
+    gain = F.col("size") - 1 - F.zeroifnull("count")
+    in_crowds = skew_join(seats, met_before, "path", "left").select("node", gain.alias("gain"))
+
+    attended = seats.groupBy("node").agg(F.max("turn").alias("turns"))
+    ends = skew_join(skew_join(links, attended, "node"), attended.toDF("target", "target_turns"), "target")
+    elsewhere = links.join(_sharing_a_crowd(ends, seats), ["node", "target"], "anti")
+    return in_crowds.union(elsewhere.select("node", F.lit(1)))
+
+
+def crowd_encounters(seats: DataFrame) -> DataFrame:
+    """One node of each path, with every other member of the path's last crowd if both were in earlier ones."""
+    later = seats.where(F.col("turn") > 1).withColumn("turns", F.col("turn") - 1)
+    paths = later.groupBy("path", "team", "turns").agg(F.min("node").alias("node"))
+    members = later.select("team", "node", "turns").toDF("team", "target", "target_turns")
+    return skew_join(members, paths, "team", condition=F.col("node") != F.col("target")).drop("team")
+
+
+def _sharing_a_crowd(pairs: DataFrame, seats: DataFrame) -> DataFrame:
+    """The pairs that meet within their first ``turns`` and ``target_turns`` crowds. The end with fewer is searched."""
+    by_node = F.col("turns") <= F.col("target_turns")
+    probes = pairs.select(
+        "*",
+        F.when(by_node, F.col("node")).otherwise(F.col("target")).alias("near"),
+        F.when(by_node, F.col("target")).otherwise(F.col("node")).alias("far"),
+        F.explode(F.sequence(F.lit(1), F.least("turns", "target_turns"))).alias("turn"),
     )
+    probes = skew_join(probes, seats.select(F.col("node").alias("near"), "turn", "team"), ["near", "turn"])
+    met = skew_join(probes, seats.select(F.col("node").alias("far"), "team"), ["far", "team"], "semi")
+    return met.select(*pairs.columns).distinct()

@@ -8,8 +8,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# So many rows of a few fixed-width columns take some tens of megabytes as a hash table.
+# So many rows of a few fixed-width columns, or of one or two integers, take under 200 MB as a hash table.
 BROADCAST_ROWS = 500_000
+BROADCAST_IDS = 2_000_000
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -27,6 +28,13 @@ def spread(rows: DataFrame, *keys: str, at_most: int | None = None) -> DataFrame
     return rows.repartition(min(tasks, at_most or tasks), *keys)
 
 
+def explode_range(rows: DataFrame, first: Column, last: Column, name: str, block: int = 4096) -> DataFrame:
+    """One row for each integer from ``first`` up to ``last``. A long range is dealt out to many tasks in blocks."""
+    blocks = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(block))))
+    within = F.sequence(name, F.least(last, F.col(name) + block - 1))
+    return spread(blocks, *blocks.columns).withColumn(name, F.explode(within))
+
+
 def broadcast_if_few(keys: DataFrame, at_most: int = BROADCAST_ROWS) -> DataFrame:
     """Count narrow rows and have a join broadcast them if they are few. If not, it shuffles as usual."""
     return F.broadcast(keys) if keys.count() <= at_most else keys

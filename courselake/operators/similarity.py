@@ -1,8 +1,9 @@
 """Finding a few similar sets for every set, without listing all similar pairs.
 
-Sets of sizes a and b have a Jaccard overlap of at least one half exactly if they share
-ceil((a + b) / 3) tokens. Filing each set under its subsets therefore makes buckets in which every
-entry is a true match, and a bucket of any size can be represented by a handful of its entries.
+Each of many random orders files a set under its first token, its first two, and so on: MinHash
+bands of growing length, as in an LSH forest (Bawa, Condie and Ganesan, 2005). Short bands find the
+matches of unusual sets, and long ones those of common sets. A bucket of any size is represented by
+a handful of delegates, so the candidates of one set are bounded however many sets there are.
 """
 
 from __future__ import annotations
@@ -12,29 +13,32 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselake.operators.joins import skew_join
+from courselake.operators.joins import skew_join, spread
 from courselake.operators.latest import top_per_key
-from courselake.sources.scratch import checkpoint, stored
+from courselake.sources.scratch import checkpoint
 
-# A set with more tokens has too many subsets, and is matched by prefix filtering instead.
-WIDEST_ENUMERATED = 10
+ORDERS = 48
+LONGEST_BAND = 4
+# Buckets are kept apart by size class. Sets that overlap by half are at most so many classes apart.
+_CLASSES_PER_DOUBLING = 3
 
 
-def similar_items(items: DataFrame, wanted: int, widest_enumerated: int = WIDEST_ENUMERATED) -> DataFrame:
+def similar_items(items: DataFrame, wanted: int) -> DataFrame:
     """Give each ``item`` up to ``wanted`` of a different ``owner`` whose ``tokens`` overlap by half or more.
 
-    ``tokens`` is a sorted array without repeats. The result has ``item``, ``match`` and the exact
-    Jaccard ``overlap``. An item gets fewer than ``wanted`` matches only if no more exist.
+    ``tokens`` is a sorted, non-empty array without repeats. The result has ``item``, ``match`` and
+    the exact Jaccard ``overlap``. Every match is true; now and then one is missed.
     """
-    items = checkpoint(items.withColumn("token_set", F.sha2(F.to_json("tokens"), 256)))
-    offers = stored(_delegates(items, ["token_set"], wanted))
+    items = checkpoint(items.withColumn("token_set", F.unhex(F.md5(F.to_json("tokens")))))
+    offers = checkpoint(_delegates(items, ["token_set"], wanted))
     sets = offers.where(F.col("place") == 1).select(F.col("token_set").alias("asker"), F.col("tokens").alias("asked"))
 
-    matches = _matches_by_subset(sets, offers, wanted, widest_enumerated)
-    if not sets.where(F.size("asked") > widest_enumerated).isEmpty():
-        matches = matches.unionByName(_matches_by_prefix(sets, offers, widest_enumerated))
+    pairs = skew_join(skew_join(candidates(offers, wanted), sets, "asker"), offers, "item")
+    shared = F.size(F.array_intersect("asked", "tokens"))
+    overlap = shared / (F.size("asked") + F.size("tokens") - shared)
+    matches = pairs.select("asker", "item", "owner", overlap.alias("overlap")).where(F.col("overlap") >= 0.5)
     shortlists = (
-        _delegates(matches.distinct(), ["asker"], wanted, [F.desc("overlap")])
+        _delegates(matches, ["asker"], wanted, [F.desc("overlap")])
         .groupBy(F.col("asker").alias("token_set"))
         .agg(F.sort_array(F.collect_list(F.struct("place", "item", "owner", "overlap"))).alias("shortlist"))
     )
@@ -46,59 +50,37 @@ def similar_items(items: DataFrame, wanted: int, widest_enumerated: int = WIDEST
     )
 
 
-def _delegates(offers: DataFrame, bucket: Sequence[str], wanted: int, best: Sequence[Column] = ()) -> DataFrame:
-    """Up to ``wanted`` offers per owner and twice that per bucket, numbered in ``place``.
-
-    Whichever owner asks, this leaves ``wanted`` offers of other owners if the bucket had as many.
-    """
-    per_owner = top_per_key(offers.drop("place"), [*bucket, "owner"], [*best, "item"], wanted, "turn")
-    return top_per_key(per_owner, bucket, [*best, "turn", "item"], 2 * wanted, "place").drop("turn")
-
-
-def _matches_by_subset(sets: DataFrame, offers: DataFrame, wanted: int, widest: int) -> DataFrame:
-    filed = _with_subsets(offers.drop("token_set"), "tokens", widest).withColumn("size", F.size("tokens"))
-    is_enough = F.size("subset") == F.ceil((F.size("asked") + F.col("size")) / 3)
-    buckets = _delegates(filed, ["subset", "size"], wanted)
-    return _scored(skew_join(_with_subsets(sets, "asked", widest), buckets, "subset", condition=is_enough))
+def candidates(offers: DataFrame, wanted: int) -> DataFrame:
+    """For each ``token_set`` as ``asker``, the ``item`` of every delegate of its bands that is of a like size."""
 
+    def bands(seed: Column) -> Column:
+        first = F.slice(F.sort_array(F.transform("tokens", lambda token: _drawn(seed, token))), 1, LONGEST_BAND)
+        # The exclusive or of their hashes stands for some tokens whichever order drew them.
+        return F.aggregate(
+            first["hash"],
+            F.array().cast("array<long>"),
+            lambda shorter, token: F.array_prepend(shorter, token.bitwiseXOR(F.zeroifnull(F.get(shorter, 0)))),
+        )
 
-def _with_subsets(rows: DataFrame, tokens: str, widest: int) -> DataFrame:
-    """One row per ``subset`` that holds at least half of a narrow set's tokens."""
-    masks = F.sequence(F.lit(1), F.pow(2, F.size(tokens)).cast("int") - 1)
-    return (
-        rows.where(F.size(tokens).between(1, widest))
-        .withColumn("mask", F.explode(masks))
-        .where(2 * F.bit_count("mask") >= F.size(tokens))
-        .withColumn("subset", F.filter(tokens, lambda _, index: F.bit_get("mask", index) == 1))
-        .drop("mask")
+    every_band = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(ORDERS)), bands)))
+    size_class = F.floor(F.log2(F.size("tokens")) * _CLASSES_PER_DOUBLING + 1e-9)
+    filed = checkpoint(
+        spread(offers, "item").withColumn("size_class", size_class).withColumn("band", F.explode(every_band)).drop("tokens")
     )
+    delegates = _delegates(filed.drop("token_set"), ["band", "size_class"], wanted, [F.xxhash64("band", "item")])
+    probes = filed.where(F.col("place") == 1).select("band", "token_set", "size_class").toDF("band", "asker", "own")
+    like_size = F.abs(F.col("own") - F.col("size_class")) <= _CLASSES_PER_DOUBLING
+    return skew_join(probes, delegates, "band", condition=like_size).select("asker", "item").distinct()
 
 
-def _matches_by_prefix(sets: DataFrame, offers: DataFrame, widest: int) -> DataFrame:
-    """The matches in which at least one set is wide.
+def _drawn(seed: Column, token: Column) -> Column:
+    return F.struct(F.xxhash64(seed, token).alias("draw"), F.xxhash64(token).alias("hash"))
 
-    Two sets that overlap by half share a token among the rarer half, plus one, of each (Chaudhuri,
-    Ganti and Kaushik, "A primitive operator for similarity joins in data cleaning", 2006).
-    """
-    size, other_size = F.col("size"), F.col("other_size")
-    tokens = sets.select("asker", F.size("asked").alias("size"), F.explode("asked").alias("token"))
-    tokens = tokens.where(2 * size > widest)
-    prefixes = stored(
-        skew_join(tokens, tokens.groupBy("token").count(), "token")
-        .groupBy("asker", "size")
-        .agg(F.sort_array(F.collect_list(F.struct("count", "token")))["token"].alias("by_rarity"))
-        .select("asker", "size", F.explode(F.slice("by_rarity", 1, (size / 2).cast("int") + 1)).alias("token"))
-    )
-    probes = prefixes.withColumn("wide", F.explode(F.array_distinct(F.array(F.lit(True), size <= widest))))
-    filed = prefixes.withColumn("wide", size > widest).withColumnsRenamed({"asker": "token_set", "size": "other_size"})
-    sizes_fit = 2 * F.least(size, other_size) >= F.greatest(size, other_size)
-    candidates = skew_join(probes, filed, ["token", "wide"], condition=sizes_fit)
-    candidates = candidates.select("asker", "token_set").distinct()
-    scored = _scored(skew_join(skew_join(candidates, sets, "asker"), offers, "token_set"))
-    return scored.where(F.col("overlap") >= 0.5)
 
+def _delegates(offers: DataFrame, bucket: Sequence[str], wanted: int, best: Sequence[Column] = ()) -> DataFrame:
+    """Up to ``wanted`` offers per owner and twice that per bucket, numbered in ``place``.
 
-def _scored(pairs: DataFrame) -> DataFrame:
-    shared = F.size(F.array_intersect("asked", "tokens"))
-    overlap = shared / (F.size("asked") + F.size("tokens") - shared)
-    return pairs.select("asker", "item", "owner", overlap.alias("overlap"))
+    Whichever owner asks, this leaves ``wanted`` offers of other owners if the bucket had as many.
+    """
+    per_owner = top_per_key(offers.drop("place"), [*bucket, "owner"], [*best, "item"], wanted, "turn")
+    return top_per_key(per_owner, bucket, [*best, "turn", "item"], 2 * wanted, "place").drop("turn")

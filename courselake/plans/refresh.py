@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.functions.dates import DEFAULT_AS_OF
+from courselake.functions.dates import or_today
 from courselake.models import courses, locations, providers, runs, trainers
 from courselake.operators.joins import union_all
 from courselake.parallel import map_concurrently
@@ -58,11 +58,15 @@ def check_inputs(source: Catalogue, published: Catalogue, stage: str) -> dict[st
     return {table.full_name: home.read(table) for table, home in homes.items()}
 
 
-def publish_models(warehouse: Warehouse, as_of: date = DEFAULT_AS_OF) -> list[str]:
-    """Build the five models side by side, switch to all of them at once and return their names."""
-    catalogue = Catalogue(warehouse.spark, warehouse.root)
+def model_builders(as_of: date | None = None) -> dict[str, Callable[[Catalogue], DataFrame]]:
+    """How to build each of the five models, by the name of its table."""
     builders = {model.TABLE: model.build for model in (courses, runs, providers, locations)}
-    builders[trainers.TABLE] = partial(trainers.build, as_of=as_of)
+    return {**builders, trainers.TABLE: partial(trainers.build, as_of=or_today(as_of))}
+
+
+def publish_models(warehouse: Warehouse, as_of: date | None = None) -> list[str]:
+    """Build the five models side by side, switch to all of them at once and return their names."""
+    catalogue, builders = Catalogue(warehouse.spark, warehouse.root), model_builders(as_of)
 
     def stage_model(table: str) -> Change:
         return warehouse.stage(table, builders[table](catalogue), replace=True)
@@ -92,7 +96,7 @@ def refresh_catalogue(
     check_only: bool = False,
     start_row: int | None = None,
     resume_key: str | None = None,
-    as_of: date = DEFAULT_AS_OF,
+    as_of: date | None = None,
 ) -> DataFrame:
     """Run the "extract" stage, the "model" stage or "all", and count the rows of what was published.
 

@@ -9,8 +9,8 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.functions.dates import DEFAULT_AS_OF
-from courselake.functions.measures import count_distinct_text, sorted_set
+from courselake.functions.dates import or_today
+from courselake.functions.measures import count_distinct_text, set_fingerprint, sorted_set
 from courselake.functions.text import has_text
 from courselake.operators.itemsets import frequent_itemsets
 from courselake.operators.joins import skew_join
@@ -20,7 +20,7 @@ from courselake.operators.ranking import exact_quantiles
 from courselake.operators.similarity import similar_items
 from courselake.schemas import FEE, REF, ROLE, RUN_START, UEN
 from courselake.sources.catalogue import Catalogue
-from courselake.sources.scratch import checkpoint, stored
+from courselake.sources.scratch import checkpoint
 
 
 def supply_by_role(roles: DataFrame, courses: DataFrame, runs: DataFrame, as_of: date) -> DataFrame:
@@ -38,39 +38,41 @@ def supply_by_role(roles: DataFrame, courses: DataFrame, runs: DataFrame, as_of:
     )
 
 
-def job_role_supply(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def job_role_supply(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """The training on offer for each job role: courses, providers, typical fee and upcoming runs.
 
     One row per role, compared exactly. A course serves every role that it ever listed.
     """
     catalogue = Catalogue(spark, data_dir)
-    return supply_by_role(catalogue.roles(), catalogue.courses(FEE, UEN), catalogue.runs(REF, RUN_START), as_of)
+    return supply_by_role(catalogue.roles(), catalogue.courses(FEE, UEN), catalogue.runs(REF, RUN_START), or_today(as_of))
 
 
 def strongest_associations(roles: DataFrame, count: int) -> DataFrame:
     """Each role's ``count`` partners with the highest lift, among those it shares two courses with.
 
-    Such a pair occurs in some course other than the one with the most roles. That course is
-    therefore never expanded into pairs; it only adds one to the pairs found elsewhere.
+    Roles with exactly the same courses are one kind. Pairs are counted between kinds, of which a
+    few very wide courses make only a few, and a kind offers only the roles that could win its ties.
     """
     roles = checkpoint(roles)
-    per_course = roles.groupBy(REF).count()
-    total, widest = per_course.agg(F.count("*"), F.max(F.struct("count", REF))[REF]).first()
-    in_widest = F.col(REF).eqNullSafe(widest)
-    usage = roles.groupBy(ROLE).agg(F.count("*").alias("courses"), F.count_if(in_widest).alias("in_widest"))
-    usage = stored(usage.where(F.col("courses") >= 2))
-
-    pairs = shared_group_counts(skew_join(roles.where(~in_widest), usage, ROLE, "semi"), REF, ROLE)
-    pairs = skew_join(both_ways(pairs, ROLE, "related_role"), usage, ROLE)
-    pairs = skew_join(pairs, usage.toDF("related_role", "related_courses", "related_in_widest"), "related_role")
+    total = roles.select(REF).distinct().count()
+    usage = roles.groupBy(ROLE).agg(F.count("*").alias("courses"), set_fingerprint(REF).alias("kind"))
+    usage = checkpoint(usage.where(F.col("courses") >= 2))
+    # One more than wanted, since a role may meet itself.
+    offered = checkpoint(top_per_key(usage, ["kind"], [ROLE], count + 1, "place"))
+    kinds = offered.where(F.col("place") == 1)
+
+    between = both_ways(shared_group_counts(skew_join(roles, kinds, ROLE), REF, "kind"), "kind", "related_kind")
     shared = F.col("count_shared_courses")
-    pairs = pairs.withColumn("count_shared_courses", F.col("shared") + F.col("in_widest") * F.col("related_in_widest"))
+    pairs = between.union(kinds.select("kind", "kind", "courses")).withColumnRenamed("shared", "count_shared_courses")
+    pairs = skew_join(pairs, offered.toDF("related_role", "related_courses", "related_kind", "place"), "related_kind")
     # Within one role, lift is proportional to this ratio. Its 25 decimals tell apart any two
     # fractions of counts below 10^12, which a double would not.
     ratio = shared.cast("decimal(25, 12)") / F.col("related_courses").cast("decimal(12, 0)")
     order = [ratio.desc(), shared.desc(), "related_role"]
     lift = shared.cast("double") * total / (F.col("courses").cast("double") * F.col("related_courses"))
-    return top_per_key(pairs.where(shared >= 2), [ROLE], order, count, "related_rank").select(
+    best = top_per_key(pairs.where(shared >= 2), ["kind"], order, count + 1, "place")
+    partners = skew_join(usage, best, "kind", condition=F.col(ROLE) != F.col("related_role"))
+    return top_per_key(partners, [ROLE], order, count, "related_rank").select(
         ROLE, "related_rank", "related_role", shared, lift.alias("lift")
     )
 
@@ -108,14 +110,7 @@ def frequent_role_bundles(
 
 
 def alternatives(roles: DataFrame, courses: DataFrame, count: int) -> DataFrame:
-    """For each course, up to ``count`` courses of other providers that share at least half of their roles.
-
-    A course with over twice the roles of any other can match none, so its roles are never gathered.
-    """
-    roles = checkpoint(roles)
-    widest = roles.groupBy(REF).count().orderBy(F.desc("count")).take(2)
-    if len(widest) == 2 and widest[0]["count"] > 2 * widest[1]["count"]:
-        roles = roles.where(F.col(REF) != widest[0][REF])
+    """For each course, up to ``count`` courses of other providers that share at least half of their roles."""
     items = (
         roles.groupBy(REF)
         .agg(sorted_set(ROLE).alias("tokens"))
@@ -129,7 +124,7 @@ def alternative_courses(spark: SparkSession, data_dir: str, *, count: int = 5) -
     """Courses from other providers that prepare for much the same job roles.
 
     Up to ``count`` rows per course. ``role_overlap`` is the roles in both over the roles in either, and
-    at least 0.5. The alternatives are true ones but not always the closest.
+    at least 0.5. The alternatives are true ones but not always the closest, and a few are missed.
     """
     catalogue = Catalogue(spark, data_dir)
     return alternatives(catalogue.roles(), catalogue.courses(UEN), count)

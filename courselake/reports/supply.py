@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courselake.functions.dates import DEFAULT_AS_OF, month_number
+from courselake.functions.dates import month_number, or_today
 from courselake.functions.measures import count_distinct_text, sum_positive
 from courselake.models.context import with_course_context
 from courselake.operators.intervals import boundary_days
@@ -107,7 +107,7 @@ def next_runs(runs: DataFrame, courses: DataFrame, positions: DataFrame, as_of:
     )
 
 
-def next_bookable_run(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def next_bookable_run(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """For each course, the next run that a learner can still book, with its fee and map position.
 
     Courses without such a run do not appear. Of runs that start on the same day, the smallest id as
@@ -115,4 +115,4 @@ def next_bookable_run(spark: SparkSession, data_dir: str, *, as_of: date = DEFAU
     """
     catalogue = Catalogue(spark, data_dir)
     runs = catalogue.runs(REF, RUN_START, REGISTRATION_START, REGISTRATION_END, RUN_MODE, POSTAL_CODE)
-    return next_runs(runs, catalogue.courses(FEE), catalogue.positions(), as_of)
+    return next_runs(runs, catalogue.courses(FEE), catalogue.positions(), or_today(as_of))

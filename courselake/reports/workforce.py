@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from courselake.functions.dates import DEFAULT_AS_OF, month_number
+from courselake.functions.dates import month_number, or_today
 from courselake.functions.identity import age_band
 from courselake.functions.text import has_text
 from courselake.operators.joins import skew_join
@@ -29,13 +29,13 @@ def age_profile(log: DataFrame, teaching: DataFrame, areas: DataFrame, as_of: da
     )
 
 
-def trainer_age_profile(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def trainer_age_profile(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """The age of each training area's trainers, without exposing identity numbers.
 
     One row per area and age band. A trainer counts once in every area that they ever taught in.
     """
     catalogue = Catalogue(spark, data_dir)
-    return age_profile(catalogue.read(TRAINERS), catalogue.teaching(REF), catalogue.areas(), as_of)
+    return age_profile(catalogue.read(TRAINERS), catalogue.teaching(REF), catalogue.areas(), or_today(as_of))
 
 
 def cohort_retention(teaching: DataFrame, runs: DataFrame) -> DataFrame:

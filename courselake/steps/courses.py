@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from courselake.functions.readers import READERS
 from courselake.models import providers
 from courselake.models.courses import QUALIFICATION, course_sources, typed_description, typed_listing, values_per_course
+from courselake.models.trainers import complete_partners
 from courselake.operators.joins import star_outer_join
 from courselake.schemas import (
     AREA_TEXT,
@@ -83,9 +84,8 @@ def course_row_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def course_provider_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fully named provider that a reference was ever listed under."""
-    pairs = Catalogue(spark, data_dir).read(COURSES).select(REF, *providers.PROVIDER)
-    return pairs.dropna(subset=list(providers.PROVIDER)).distinct()
+    """The distinct pairs of a course and its fully named provider, as the trainer model joins them."""
+    return complete_partners(Catalogue(spark, data_dir))
 
 
 def scorecard_inputs(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from datetime import datetime, time, timezone
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.functions.dates import DEFAULT_AS_OF, load_stamp
+from courselake.functions.dates import load_stamp
 from courselake.normalise.details import flatten_modes, flatten_roles, landed_documents
 from courselake.normalise.listings import landed_pages
 from courselake.normalise.responses import is_accepted, parse_documents
@@ -16,7 +16,6 @@ from courselake.plans.compaction import compact_table
 from courselake.plans.fetch import fetch_course_details, fetch_listing_pages
 from courselake.plans.ingest import loadable_pages
 from courselake.plans.refresh import row_counts
-from courselake.plans.resume import DEFAULT_RESUME_KEY
 from courselake.plans.worklists import BATCH_SIZE, course_keys, in_batches
 from courselake.schemas import (
     COURSE_RUNS,
@@ -30,12 +29,10 @@ from courselake.schemas import (
     RAW_TABLES,
     STAMP,
 )
-from courselake.sources.catalogue import Catalogue
+from courselake.sources.catalogue import FILES_PER_BATCH, Catalogue
 from courselake.sources.warehouse import Warehouse, empty_frame
 from courselake.streaming.ingest import stream_ingest_details
 
-DEFAULT_LOAD_TIME = datetime.combine(DEFAULT_AS_OF, time(), timezone.utc)
-
 
 def input_readiness(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which input tables exist and have rows."""
@@ -55,10 +52,13 @@ def crawled_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     return pages.join(loaded, ["crawl_id", "page_offset"], "semi")
 
 
-def crawl_stamps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The landed pages that survive their crawl's cut-off, with the stamp that their rows will carry."""
+def crawl_stamps(spark: SparkSession, data_dir: str, *, loaded_at: datetime | None = None) -> DataFrame:
+    """The landed pages that survive their crawl's cut-off, with their crawl's stamp and that of this load.
+
+    The latter is one time for all pages, to the second: ``loaded_at``, or else now.
+    """
     pages = loadable_pages(landed_pages(Catalogue(spark, data_dir)))
-    return pages.select("response_id", "crawl_id", "page_offset", STAMP)
+    return pages.select("response_id", "crawl_id", "page_offset", STAMP, load_stamp(loaded_at).alias("loaded_at"))
 
 
 def detail_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +66,7 @@ def detail_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     return course_keys(Catalogue(spark, data_dir).read(COURSES)).orderBy("request_key")
 
 
-def remaining_worklist(spark: SparkSession, data_dir: str, *, resume_key: str = DEFAULT_RESUME_KEY) -> DataFrame:
+def remaining_worklist(spark: SparkSession, data_dir: str, *, resume_key: str | None = None) -> DataFrame:
     """The references that a load resumed at ``resume_key`` still has to do, that key included."""
     return course_keys(Catalogue(spark, data_dir).read(COURSES), resume_key)
 
@@ -95,7 +95,7 @@ def stored_and_landed_roles(spark: SparkSession, data_dir: str) -> DataFrame:
     return union_all([catalogue.read(JOB_ROLES), flatten_roles(landed_documents(catalogue))])
 
 
-def appended_modes(spark: SparkSession, data_dir: str, *, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+def appended_modes(spark: SparkSession, data_dir: str, *, loaded_at: datetime | None = None) -> DataFrame:
     """A trial copy of the mode log after the landed modes are appended to it under one stamp."""
     catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark)
     catalogue.seed(warehouse, [MODE_OF_TRAININGS])
@@ -132,8 +132,9 @@ def compacted_courses(spark: SparkSession, data_dir: str) -> DataFrame:
     return compact_table(warehouse, COURSES)
 
 
-def streamed_table_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def streamed_table_sizes(spark: SparkSession, data_dir: str, *, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The size of each detail table after a trial streaming load of the landed documents."""
     warehouse = Warehouse(spark)
-    stream_ingest_details(spark, data_dir, warehouse.root)
-    return row_counts({table.full_name: warehouse.read(table.full_name) for table in DETAIL_TABLES})
+    stream_ingest_details(spark, data_dir, warehouse.root, files_per_batch=files_per_batch)
+    loaded = Catalogue(spark, warehouse.root)
+    return row_counts({table.full_name: loaded.current(table, *table.key) for table in DETAIL_TABLES})

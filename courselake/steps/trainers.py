@@ -7,7 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.functions.dates import DEFAULT_AS_OF
+from courselake.functions.dates import or_today
 from courselake.functions.identity import age_label, birth_year
 from courselake.models.trainers import (
     IDENTITY,
@@ -41,10 +41,10 @@ def trainer_birth_years(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.select(TRAINER, birth_year(F.col(ID_NUMBER)).alias("year_of_birth"))
 
 
-def trainer_ages(spark: SparkSession, data_dir: str, *, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+def trainer_ages(spark: SparkSession, data_dir: str, *, as_of: date | None = None) -> DataFrame:
     """Each trainer's age as the profile states it."""
     identities = _identities(identified_trainer_rows(spark, data_dir))
-    return identities.select(TRAINER, age_label(F.col(ID_NUMBER), as_of).alias("age"))
+    return identities.select(TRAINER, age_label(F.col(ID_NUMBER), or_today(as_of)).alias("age"))
 
 
 def _identities(rows: DataFrame) -> DataFrame:

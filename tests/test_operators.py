@@ -148,8 +148,7 @@ def test_frequent_sets_are_found_despite_a_huge_basket(spark):
     assert rows_of(frequent_itemsets(rows, "basket", "item", 4)) == sorted(expected)
 
 
-@pytest.mark.parametrize("widest_enumerated", [3, 10])
-def test_every_item_gets_as_many_true_matches_as_exist(spark, widest_enumerated):
+def test_every_item_gets_as_many_true_matches_as_exist(spark):
     generator = random.Random(6)
     sets = [generator.sample(range(16), generator.randint(1, 7)) for _ in range(150)]
     sets += [[0, 1]] * 80 + [range(100, 130), range(110, 140), range(111, 142), range(100, 115)]
@@ -167,7 +166,7 @@ def test_every_item_gets_as_many_true_matches_as_exist(spark, widest_enumerated)
     rows = [(item, owner, sorted(tokens)) for item, (owner, tokens) in items.items()]
     found = defaultdict(list)
     for item, match, overlap in rows_of(
-        similar_items(frame(spark, "item int, owner string, tokens array<int>", rows), 5, widest_enumerated)
+        similar_items(frame(spark, "item int, owner string, tokens array<int>", rows), 5)
     ):
         assert overlap == true_matches[item][match]
         found[item].append(match)
