@@ -16,6 +16,7 @@ from courselake.jobs import Job, all_jobs
 from courselake.plans.compaction import CompactionError
 from courselake.plans.fetch import crawl_listings, fetch_course_details
 from courselake.plans.refresh import InputCheckError
+from courselake.plans.worklists import BATCH_SIZE
 from courselake.schemas import LISTING_PAGES, PAGE_SIZE
 from courselake.session import build_session
 from courselake.sources.transports import Transport, http_get, live_transport
@@ -36,10 +37,12 @@ _OPTION_TYPES = {
 _OPTION_HELP = {
     "data_dir": "a folder of <table>.parquet entries, or a warehouse",
     "warehouse_dir": "the warehouse to publish to; without one, a throwaway folder is used",
-    "as_of": "the day on which ages and upcoming runs are judged",
+    "as_of": "the day on which ages and upcoming runs are judged; without one, today",
     "stage": "extract, model or all",
     "start_row": "start with the listing page that holds this row",
     "resume_key": "start with this course reference",
+    "batch_size": "courses in each batch; a crash loses only the batches under way",
+    "refetch": "begin a new crawl, instead of fetching only what the last one has not",
     "first_wave": "pages to request at first; each later wave is twice as large",
     "concurrency": "requests in flight at once",
     "headers": 'request headers, each as "Name: value"',
@@ -72,12 +75,21 @@ def crawl_detail_endpoint(
     url: str,
     *,
     resume_key: str | None = None,
+    batch_size: int = BATCH_SIZE,
+    refetch: bool = False,
     concurrency: int = 8,
     headers: Sequence[str] = (),
 ) -> DataFrame:
     """Land the document of every loaded course from a live endpoint. The URL has {request_key}."""
-    transport = _http(url, headers, concurrency)
-    return fetch_course_details(spark, warehouse_dir, warehouse_dir, transport=transport, resume_key=resume_key)
+    return fetch_course_details(
+        spark,
+        warehouse_dir,
+        warehouse_dir,
+        transport=_http(url, headers, concurrency),
+        resume_key=resume_key,
+        batch_size=batch_size,
+        refetch=refetch,
+    )
 
 
 def sql(spark: SparkSession, warehouse_dir: str, statement: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from courselake.functions.payloads import array_shape, is_json_string, json_text, object_shape, text_columns
 from courselake.functions.text import split_and_strip
-from courselake.normalise.responses import DATA_PATH, is_accepted, parse_documents, payload, unnest, without_copies
+from courselake.normalise.responses import DATA_PATH, is_accepted, parse_documents, payload, unnest
 from courselake.schemas import (
     COURSE_DETAILS,
     COURSE_RUNS,
@@ -156,7 +156,7 @@ def _runs(documents: DataFrame, origin: Sequence[str], shape: str) -> DataFrame:
 
 def landed_documents(catalogue: Catalogue) -> DataFrame:
     """Every landed detail response once, parsed."""
-    return parse_documents(without_copies(catalogue.read(DETAIL_RESPONSES)))
+    return parse_documents(catalogue.responses(DETAIL_RESPONSES))
 
 
 def detail_courses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courselake.functions.payloads import array_shape, json_text, object_shape, text_columns
 from courselake.functions.text import strip
-from courselake.normalise.responses import GROUPS_PATH, is_accepted, parse_pages, payload, unnest, without_copies
+from courselake.normalise.responses import GROUPS_PATH, is_accepted, parse_pages, payload, unnest
 from courselake.schemas import (
     AREA,
     AREA_TEXT,
@@ -122,7 +122,7 @@ def listing_tables(pages: DataFrame) -> dict[Table, DataFrame]:
 
 def landed_pages(catalogue: Catalogue) -> DataFrame:
     """Every landed listing page once, parsed."""
-    return parse_pages(without_copies(catalogue.read(LISTING_PAGES)))
+    return parse_pages(catalogue.responses(LISTING_PAGES))
 
 
 def listing_courses(spark: SparkSession, data_dir: str) -> DataFrame:

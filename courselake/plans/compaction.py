@@ -97,15 +97,16 @@ def compact_tables(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
 def compact_raw_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compact all nine logs and report their row counts before and after.
 
-    One row per log, even an empty one. The count after is its number of distinct keys.
+    One row per log, even an empty one. The count after is its number of distinct keys. A log that
+    neither ``data_dir`` nor the warehouse has is that table's failure.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    Catalogue(spark, data_dir).seed(warehouse, RAW_TABLES)
+    source, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
+    source.seed(warehouse, filter(source.exists, RAW_TABLES))
     return compact_tables(warehouse, RAW_TABLES)
 
 
 def compact_trainers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Compact the trainer log, the largest one, and read it back."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    Catalogue(spark, data_dir).seed(warehouse, [TRAINERS])
+    source, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
+    source.seed(warehouse, filter(source.exists, [TRAINERS]))
     return compact_table(warehouse, TRAINERS)

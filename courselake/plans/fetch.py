@@ -6,34 +6,45 @@ each evaluation would otherwise send the requests again.
 
 from __future__ import annotations
 
-from datetime import datetime
+import logging
+import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courselake.functions.dates import load_stamp
 from courselake.normalise.responses import is_accepted, parse_documents, parse_pages
 from courselake.operators.joins import skew_join, union_all
-from courselake.plans.worklists import course_keys
+from courselake.operators.latest import first_per_key
+from courselake.plans.worklists import BATCH_SIZE, course_keys, in_batches
 from courselake.schemas import COURSES, DETAIL_RESPONSES, LISTING_PAGES, PAGE_SIZE, STAMP, Table
 from courselake.sources.catalogue import Catalogue
-from courselake.sources.scratch import checkpoint
+from courselake.sources.scratch import checkpoint, scratch_space, stored
 from courselake.sources.transports import Transport, replay_transport
-from courselake.sources.warehouse import Warehouse
+from courselake.sources.warehouse import Change, Contents, Warehouse
+
+log = logging.getLogger(__name__)
+
+DETAIL_CRAWL = "state.detail_crawl"
 
 # The most pages that one wave asks of an endpoint.
 LARGEST_WAVE = 1 << 20
 
 _PAGE = ["crawl_id", "page_offset"]
+_CRAWL_SCHEMA = StructType([*DETAIL_RESPONSES.schema]).add("batch_id", "long").add("fetched_at", "timestamp")
 
 
-def land(answers: DataFrame, warehouse: Warehouse, table: Table, fetched_at: datetime | None = None) -> DataFrame:
+def land(answers: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
     """Append answers to a landing table under unused response ids, and read them back."""
     first_id = warehouse.next_id(table.full_name, "response_id")
-    responses = answers.withColumns(
-        {"response_id": F.monotonically_increasing_id() + first_id, STAMP: load_stamp(fetched_at)}
-    )
-    return warehouse.append(table.full_name, responses.to(table.schema))
+    responses = answers.withColumn("response_id", F.monotonically_increasing_id() + first_id).to(table.schema)
+    return warehouse.append(table.full_name, _stamped(responses))
+
+
+def _stamped(responses: DataFrame) -> DataFrame:
+    """An answer without a time of its own gets the time at which it lands."""
+    return responses.withColumn(STAMP, F.coalesce(STAMP, load_stamp()))
 
 
 def crawl_listings(
@@ -102,6 +113,54 @@ def fetch_listing_pages(
     return crawl_listings(starts, transport, Warehouse(spark, warehouse_dir), page_size=page_size)
 
 
+def crawl_details(
+    keys: DataFrame, transport: Transport, warehouse: Warehouse, *, batch_size: int = BATCH_SIZE, refetch: bool = False
+) -> DataFrame:
+    """Fetch the keys that the warehouse's current crawl lacks, and return all of that crawl's answers.
+
+    Keys go in ascending batches. Each batch's answers join the landing table and the crawl in one
+    commit, so a crash loses one batch at most. ``refetch`` begins a new crawl. Besides the landed
+    columns, an answer has its ``batch_id`` and ``fetched_at``, the time that the transport gave.
+    """
+    if refetch or not warehouse.exists(DETAIL_CRAWL):
+        superseded = warehouse.tables().get(DETAIL_CRAWL, Contents(_CRAWL_SCHEMA)).segments
+        warehouse.commit([Change(DETAIL_CRAWL, Contents(_CRAWL_SCHEMA), superseded)])
+    done = warehouse.read(DETAIL_CRAWL)
+    first_batch = done.agg(F.zeroifnull(F.max("batch_id") + 1)).first()[0]
+    first_id = warehouse.next_id(DETAIL_RESPONSES.full_name, "response_id")
+    numbered = in_batches(keys.join(done, "request_key", "anti"), "request_key", batch_size).select(
+        "request_key",
+        (F.col("batch_id") + first_batch).alias("batch_id"),
+        (F.col("fetch_order") + first_id).alias("response_id"),
+    )
+    with scratch_space(warehouse.spark) as store:
+        pending = store(numbered)
+        for batch_id in range(first_batch, first_batch + math.ceil(pending.count() / batch_size)):
+            batch = pending.where(F.col("batch_id") == batch_id)
+            answers = batch.join(transport(batch.select("request_key")), "request_key", "left").to(_CRAWL_SCHEMA)
+            staged = warehouse.stage(DETAIL_CRAWL, _stamped(answers.withColumn("fetched_at", F.col(STAMP))))
+            # The landing table reads the same files, without the last two columns.
+            landed = Change(DETAIL_RESPONSES.full_name, Contents(DETAIL_RESPONSES.schema, staged.added.segments))
+            warehouse.commit([staged, landed])
+            log.info("Landed batch %d of the detail crawl", batch_id)
+    return warehouse.read(DETAIL_CRAWL)
+
+
+def recorded_details(catalogue: Catalogue) -> Transport:
+    """Answer from the catalogue's landed documents, with status 404 for a key that they lack.
+
+    The newest answers are sorted by key once, so that each batch reads only its own range of them.
+    """
+    newest = first_per_key(catalogue.read(DETAIL_RESPONSES), ["request_key"], [F.desc(STAMP), F.desc("response_id")])
+    recorded = stored(newest.orderBy("request_key"))
+
+    def transport(requests: DataFrame) -> DataFrame:
+        in_range = F.col("request_key").between(*requests.agg(F.min("request_key"), F.max("request_key")).first())
+        return replay_transport(recorded.where(in_range), missing_status=404)(requests)
+
+    return transport
+
+
 def fetch_course_details(
     spark: SparkSession,
     data_dir: str,
@@ -109,16 +168,19 @@ def fetch_course_details(
     *,
     transport: Transport | None = None,
     resume_key: str | None = None,
+    batch_size: int = BATCH_SIZE,
+    refetch: bool = False,
 ) -> DataFrame:
     """Request the document of every known course, land all answers and tell which are usable.
 
-    Without a ``transport`` the recorded responses answer, with status 404 for a key they lack.
+    Run again in the same warehouse, it asks only for the courses not fetched yet, unless ``refetch``
+    is set. Without a ``transport`` the recorded responses answer.
     """
-    catalogue = Catalogue(spark, data_dir)
+    catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
     catalogue.require_rows(COURSES)
-    transport = transport or replay_transport(catalogue.read(DETAIL_RESPONSES), missing_status=404)
-    answers = transport(course_keys(catalogue.read(COURSES), resume_key))
-    landed = land(answers, Warehouse(spark, warehouse_dir), DETAIL_RESPONSES)
-    return parse_documents(landed).select(
+    keys, transport = course_keys(catalogue.read(COURSES), resume_key), transport or recorded_details(catalogue)
+    landed = crawl_details(keys, transport, warehouse, batch_size=batch_size, refetch=refetch)
+    outcomes = parse_documents(landed).select(
         "request_key", "status", F.length("body").cast("long").alias("body_length"), is_accepted().alias("accepted")
     )
+    return outcomes.join(keys, "request_key", "semi")

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from courselake.normalise.details import detail_tables
 from courselake.normalise.listings import landed_pages, listing_tables
-from courselake.normalise.responses import is_accepted, parse_documents, parsed_once, rejects, without_copies
-from courselake.operators.joins import skew_join, union_all
+from courselake.normalise.responses import is_accepted, parse_documents, parsed_once, rejects
+from courselake.operators.joins import BROADCAST_IDS, broadcast_if_few, skew_join, union_all
 from courselake.plans.compaction import compact_tables
 from courselake.plans.rejects import REJECTS_TABLE, unrecorded
 from courselake.plans.worklists import course_keys
@@ -40,6 +40,11 @@ from courselake.sources.catalogue import Catalogue
 from courselake.sources.scratch import stored
 from courselake.sources.warehouse import Warehouse
 
+LOADED_RESPONSES = "state.loaded_responses"
+
+# Ids alone are unique only within one landing table.
+_DELIVERY = ["response_id", "request_key", STAMP]
+
 LISTING_CHILDREN = {"count_areas": TRAINING_AREAS, "count_languages": COURSE_LANGUAGES, "count_tags": INITIATIVE_TAGS}
 DETAIL_CHILDREN = {
     "count_modes": MODE_OF_TRAININGS,
@@ -90,15 +95,32 @@ def load_details(source: Catalogue, warehouse: Warehouse, resume_key: str | None
     known = Catalogue(warehouse.spark, warehouse.root)
     known.require_rows(COURSES)
     try:
-        responses = source.read(DETAIL_RESPONSES)
-        worklist = course_keys(known.read(COURSES), resume_key).withColumn("wanted", F.lit(True))
-        flagged = without_copies(responses).join(answers_to(responses, worklist), "response_id", "left")
-        with parsed_once(parse_documents(flagged)) as parsed:
-            _append(warehouse, detail_tables(parsed.where("wanted")), rejects(parsed))
+        worklist = course_keys(known.read(COURSES), resume_key)
+        with parsed_once(_pending_documents(source, warehouse, worklist)) as parsed:
+            loaded = {LOADED_RESPONSES: parsed.where(is_accepted()).select(*_DELIVERY)}
+            _append(warehouse, detail_tables(parsed), rejects(parsed), **loaded)
     finally:
         compact_tables(warehouse, DETAIL_TABLES)
 
 
+def _pending_documents(source: Catalogue, warehouse: Warehouse, worklist: DataFrame) -> DataFrame:
+    """Of the responses that no earlier load took, the rejected ones and the answers to the worklist, parsed.
+
+    Which those are is decided without the bodies, and sent to where the bodies lie.
+    """
+
+    def ids(rows: DataFrame) -> DataFrame:
+        return broadcast_if_few(rows.select(F.col("response_id").alias("listed")).distinct(), BROADCAST_IDS)
+
+    responses, deliveries = source.responses(DETAIL_RESPONSES), source.read(DETAIL_RESPONSES).select(*_DELIVERY)
+    is_listed = F.col("response_id") == F.col("listed")
+    if warehouse.exists(LOADED_RESPONSES):
+        deliveries = deliveries.join(warehouse.read(LOADED_RESPONSES), _DELIVERY, "anti")
+        responses = responses.join(ids(deliveries), is_listed, "semi")
+    unwanted = ids(skew_join(deliveries, worklist, "request_key", "anti"))
+    return parse_documents(responses).join(unwanted, is_listed & is_accepted(), "anti")
+
+
 def with_row_counts(parents: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Add one named column per child table: how many of its rows have the parent's key."""
     counts = union_all(rows.select(key, F.lit(name).alias("_child")) for name, rows in children.items())
@@ -124,9 +146,9 @@ def ingest_details(
     return _summary(warehouse, COURSE_DETAILS, DETAIL_CHILDREN)
 
 
-def _append(warehouse: Warehouse, tables: Mapping[Table, DataFrame], rejected: DataFrame) -> None:
+def _append(warehouse: Warehouse, tables: Mapping[Table, DataFrame], rejected: DataFrame, **others: DataFrame) -> None:
     frames = {table.full_name: rows for table, rows in tables.items()}
-    warehouse.commit(warehouse.stage_all({**frames, REJECTS_TABLE: unrecorded(rejected, warehouse)}))
+    warehouse.commit(warehouse.stage_all({**frames, **others, REJECTS_TABLE: unrecorded(rejected, warehouse)}))
 
 
 def _summary(warehouse: Warehouse, parent: Table, children: Mapping[str, Table]) -> DataFrame:

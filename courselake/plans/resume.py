@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from courselake.normalise.details import detail_tables
 from courselake.normalise.responses import parse_documents, parsed_once, rejects, without_copies
+from courselake.parallel import map_ahead
 from courselake.plans.ingest import DETAIL_CHILDREN, answers_to, with_row_counts
 from courselake.plans.rejects import REJECTS_TABLE, unrecorded
 from courselake.plans.worklists import BATCH_SIZE, course_keys, in_batches
@@ -20,10 +21,9 @@ from courselake.sources.warehouse import Change, Contents, Warehouse
 log = logging.getLogger(__name__)
 
 DEFAULT_LEDGER = "audit.detail_batches"
-DEFAULT_RESUME_KEY = "CRS-202100000000"
 
-# A Spark job per batch would leave a cluster idle, so consecutive batches are written together.
-BATCHES_PER_COMMIT = 10_000
+# One small batch would leave a cluster idle, so the next few are written while it is.
+COMMITS_UNDER_WAY = 4
 
 _COUNTED = {"count_documents": COURSE_DETAILS, **DETAIL_CHILDREN}
 
@@ -34,7 +34,7 @@ def load_in_batches(
     warehouse: Warehouse,
     *,
     batch_size: int = BATCH_SIZE,
-    batches_per_commit: int = BATCHES_PER_COMMIT,
+    batches_per_commit: int = 1,
     max_batches: int | None = None,
     ledger: str = DEFAULT_LEDGER,
 ) -> DataFrame:
@@ -42,7 +42,8 @@ def load_in_batches(
 
     A batch's rows and its ledger entry are one commit, and batches commit in key order. A restart
     therefore takes up exactly the keys after the ledger's last. ``max_batches`` ends this run early;
-    a separate load over the same keys needs a ``ledger`` of its own.
+    a separate load over the same keys needs a ``ledger`` of its own. A commit costs a few Spark jobs,
+    so give millions of courses a larger ``batch_size``, or several ``batches_per_commit``.
     """
     if batches_per_commit < 1:
         raise ValueError("batches_per_commit must be at least 1")
@@ -65,15 +66,19 @@ def load_in_batches(
     wanted = without_copies(responses).join(answers_to(responses, pending), "response_id")
     if commits > 1:
         # Filed by commit, the responses are scanned once in all instead of once per commit.
-        wanted = stored(wanted.hint("rebalance", "commit"), "commit")
-    for commit in range(commits):
+        pending, wanted = stored(pending), stored(wanted.hint("rebalance", "commit"), "commit")
+
+    def stage(commit: int) -> list[Change]:
         in_commit = F.col("commit") == commit
-        _commit_batches(pending.where(in_commit), wanted.where(in_commit), warehouse, ledger)
+        return _stage_batches(pending.where(in_commit), wanted.where(in_commit), warehouse, ledger)
+
+    for commit, changes in enumerate(map_ahead(warehouse.spark, stage, range(commits), COMMITS_UNDER_WAY)):
+        warehouse.commit(changes)
         log.info("Committed part %d of %d of the detail load", commit + 1, commits)
     return warehouse.read(ledger)
 
 
-def _commit_batches(keys: DataFrame, responses: DataFrame, warehouse: Warehouse, ledger: str) -> None:
+def _stage_batches(keys: DataFrame, responses: DataFrame, warehouse: Warehouse, ledger: str) -> list[Change]:
     with parsed_once(parse_documents(responses)) as documents:
         frames = {table.full_name: rows for table, rows in detail_tables(documents, ["batch_id"]).items()}
         frames[REJECTS_TABLE] = unrecorded(rejects(documents), warehouse)
@@ -91,7 +96,7 @@ def _commit_batches(keys: DataFrame, responses: DataFrame, warehouse: Warehouse,
         Change(table.full_name, Contents(table.schema, staged[table.full_name].added.segments))
         for table in _COUNTED.values()
     ]
-    warehouse.commit([*appended, staged[REJECTS_TABLE], entries])
+    return [*appended, staged[REJECTS_TABLE], entries]
 
 
 def resume_detail_ingest(
@@ -99,9 +104,9 @@ def resume_detail_ingest(
     data_dir: str,
     warehouse_dir: str | None = None,
     *,
-    resume_key: str = DEFAULT_RESUME_KEY,
+    resume_key: str | None = None,
     batch_size: int = BATCH_SIZE,
-    batches_per_commit: int = BATCHES_PER_COMMIT,
+    batches_per_commit: int = 1,
     max_batches: int | None = None,
     ledger: str = DEFAULT_LEDGER,
 ) -> DataFrame:

@@ -61,13 +61,17 @@ def reach(sketches: DataFrame) -> DataFrame:
 def approx_trainer_reach(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Add this catalogue's sketches to the stored ones and estimate distinct trainers by area and quarter.
 
+    Sketches from an earlier call with the same ``data_dir`` are replaced, since a run may have moved.
     ``grain`` names the level of each row. Someone who teaches in several areas or quarters counts once
     in a total.
     """
     catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
     teaching = catalogue.people().select(TRAINER, RUN)
-    warehouse.append(REACH_TABLE, reach_sketches(teaching, catalogue.runs(REF, RUN_START), catalogue.areas()))
-    return reach(warehouse.read(REACH_TABLE))
+    sketches = reach_sketches(teaching, catalogue.runs(REF, RUN_START), catalogue.areas())
+    sketches = sketches.withColumn("source", F.lit(catalogue.root))
+    if warehouse.exists(REACH_TABLE):
+        sketches = sketches.unionByName(warehouse.read(REACH_TABLE).where(F.col("source") != catalogue.root))
+    return reach(warehouse.replace(REACH_TABLE, sketches))
 
 
 def gap_percentiles(runs: DataFrame) -> DataFrame:

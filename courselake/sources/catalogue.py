@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.functions.readers import with_types
 from courselake.functions.text import has_text
+from courselake.operators.joins import BROADCAST_IDS, broadcast_if_few, union_all
 from courselake.operators.latest import current_rows, newest_per_key
 from courselake.schemas import (
     ADDRESSES,
@@ -29,13 +31,21 @@ from courselake.schemas import (
     TRAINING_AREAS,
     Table,
 )
-from courselake.sources.files import Location, literal
+from courselake.sources.files import Location, file_stream, literal
 from courselake.sources.warehouse import Change, Contents, MissingTableError, Warehouse
 
 # A stream works off a backlog in batches of at most this many files.
 FILES_PER_BATCH = 10_000
 
 
+class Arrivals(NamedTuple):
+    """A stream that tracks some ``tables``, and how to get one table's new rows from a batch of it."""
+
+    stream: DataFrame
+    tables: Sequence[Table]
+    rows_of: Callable[[Table, DataFrame], DataFrame]
+
+
 class Catalogue:
     """The input tables in ``data_dir``: a folder of ``<table>.parquet`` entries, or a warehouse.
 
@@ -66,32 +76,64 @@ class Catalogue:
         """All rows of a table, old and repeated ones included, with its declared schema."""
         return self.contents(table).read(self.spark)
 
-    def stream(self, table: Table, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
-        """The table's files as they arrive, with its declared schema."""
-        reader = self.spark.readStream.schema(self.contents(table).schema).option("maxFilesPerTrigger", files_per_batch)
-        # The file source would otherwise skip a file that is a week older than the newest it has seen.
-        reader = reader.option("maxFileAge", "36500d").option("recursiveFileLookup", True)
-        if table.full_name in self._published:
-            folder = self._warehouse.folder(table.full_name)
-            if not all(segment.startswith(f"{folder}/") for segment in self.contents(table).segments):
-                raise ValueError(f"{table.full_name} still points at files outside {self.root}; stream those instead")
-            return reader.parquet(f"{literal(folder)}/*")
-        # A glob may name one file or a folder, whereas a plain stream path has to be a folder.
-        return reader.parquet(f"{literal(self.root)}/{{{table.name}}}.parquet")
+    def responses(self, table: Table) -> DataFrame:
+        """The rows of a landing table, each response once.
+
+        Redeliveries are found from the id column and dropped by their place in the files. Unless
+        there are too many of them to broadcast, no body is shuffled.
+        """
+        rows = self.read(table)
+        if not self.contents(table).segments:
+            return rows
+        placed = rows.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+        deliveries = placed.groupBy("response_id").agg(F.count("*").alias("copies"), F.min("place").alias("first"))
+        redelivered = broadcast_if_few(deliveries.where(F.col("copies") > 1).drop("copies"), BROADCAST_IDS)
+        is_copy = (rows["response_id"] == F.col("redelivered")) & (F.col("place") != F.col("first"))
+        return placed.join(redelivered.toDF("redelivered", "first"), is_copy, "anti").drop("place")
+
+    def stream(self, tables: Sequence[Table], files_per_batch: int = FILES_PER_BATCH) -> Arrivals:
+        """The rows of some tables as they arrive, with their declared schemas.
+
+        A folder's files are streamed as they are. A warehouse's folders also hold failed and
+        unfinished writes, so there the stream follows the commits, and reads the segments they name.
+        """
+
+        def tracked(table: Table) -> DataFrame:
+            if table.full_name in self._published:
+                return self._warehouse.stream_arrivals(files_per_batch).where(F.col("table") == table.full_name)
+            reader = file_stream(self.spark, self.contents(table).schema, files_per_batch)
+            # A glob may name one file or a folder, whereas a plain stream path has to be a folder.
+            rows = reader.parquet(f"{literal(self.root)}/{{{table.name}}}.parquet", recursiveFileLookup=True)
+            return rows.withColumn("table", F.lit(table.full_name))
+
+        def arrived(table: Table, batch: DataFrame) -> DataFrame:
+            own = batch.where(F.col("table") == table.full_name)
+            if table.full_name not in self._published:
+                return own.select(*table.columns)
+            segments = tuple(row.segment for row in own.select("segment").collect())
+            # The rows of a segment that was compacted and cleared away live on in the table as it is now.
+            if not all(Location(self.spark, segment).exists() for segment in segments):
+                segments = self._warehouse.contents(table.full_name).segments
+            return Contents(table.schema, segments).read(batch.sparkSession)
+
+        return Arrivals(union_all(map(tracked, tables)), tables, arrived)
 
     def seed(self, warehouse: Warehouse, tables: Iterable[Table]) -> list[Table]:
-        """Start the tables that ``warehouse`` lacks from this catalogue's files, and return those tables.
+        """Add this catalogue's files to the tables of ``warehouse``, once, and return the tables that changed.
 
-        Nothing is copied. A table that the catalogue lacks as well starts empty.
+        Nothing is copied. A mark remembers which catalogues a table has taken in, so it does not
+        matter whether another job made the table first. A table that both lack starts empty.
         """
-        present = warehouse.tables()
-        lacking = [table for table in tables if table.full_name not in present]
-        if lacking:
-            warehouse.commit(
-                Change(table.full_name, self.contents(table) if self.exists(table) else Contents(table.schema))
-                for table in lacking
-            )
-        return lacking
+        present, changes, marks = warehouse.tables(), {}, {}
+        for table in tables:
+            mark = f"adopted.{table.full_name}"
+            if self.root not in (warehouse.root, *(adopted := warehouse.mark(mark, []))) and self.exists(table):
+                changes[table], marks[mark] = Change(table.full_name, self.contents(table)), [*adopted, self.root]
+            elif table.full_name not in present:
+                changes[table] = Change(table.full_name, Contents(table.schema))
+        if changes:
+            warehouse.commit(changes.values(), marks)
+        return list(changes)
 
     def share(self, warehouse: Warehouse, table: Table) -> None:
         """Point ``warehouse`` at this catalogue's files for a table that is maintained elsewhere."""

@@ -13,6 +13,8 @@ from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
+from pyspark.sql.types import StructType
 
 
 def literal(path: str) -> str:
@@ -20,6 +22,11 @@ def literal(path: str) -> str:
     return re.sub(r"[\[\]{}*?\\]", r"\\\g<0>", path)
 
 
+def file_stream(spark: SparkSession, schema: StructType | str, files_per_batch: int) -> DataStreamReader:
+    """A reader of files as they arrive. By default it would skip one that is a week older than the newest."""
+    return spark.readStream.schema(schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+
+
 class Location:
     """A file or folder, addressed as Spark's readers and writers would address it."""
 

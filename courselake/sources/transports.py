@@ -1,13 +1,15 @@
 """Ways to get answers to requests.
 
 A transport takes a DataFrame with one request per row and returns those rows with ``status``,
-``body`` and ``error_message`` added. It leaves out a request to which the endpoint has no answer.
+``body``, ``error_message`` and the time of each answer, ``_accessed_at``, added. It leaves out a
+request to which the endpoint has no answer.
 """
 
 from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator, Mapping
+from datetime import datetime, timezone
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
@@ -25,7 +27,7 @@ Transport = Callable[[DataFrame], DataFrame]
 # Takes a request's columns as keyword arguments; returns the status and the body.
 Sender = Callable[..., tuple[int, str | None]]
 
-ANSWER = ("status", "body", "error_message")
+ANSWER = ("status", "body", "error_message", STAMP)
 
 # Statuses that say "not now" rather than "no".
 TRANSIENT_STATUSES = frozenset({429, 500, 502, 503, 504})
@@ -40,7 +42,7 @@ def live_transport(send: Sender, *, concurrency: int = 8, attempts: int = 3, bac
     if attempts < 1 or concurrency < 1:
         raise ValueError("attempts and concurrency must be at least 1")
 
-    def answer(request: dict) -> tuple[int | None, str | None, str | None]:
+    def answer(request: dict) -> tuple[int | None, str | None, str | None, datetime]:
         for attempt in range(attempts):
             if attempt:
                 time.sleep(backoff_seconds * 2 ** (attempt - 1))
@@ -50,11 +52,11 @@ def live_transport(send: Sender, *, concurrency: int = 8, attempts: int = 3, bac
                 outcome = (None, None, f"{type(error).__name__}: {error}")
             if outcome[0] is not None and outcome[0] not in TRANSIENT_STATUSES:
                 break
-        return outcome
+        return *outcome, datetime.now(timezone.utc)
 
     def answer_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Answers are far larger than requests, so they are handed back a few at a time.
-        step, types = 64, (pa.int32(), pa.string(), pa.string())
+        step, types = 64, (pa.int32(), pa.string(), pa.string(), pa.timestamp("us", "UTC"))
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 answered = batch.slice(start, step)
@@ -90,13 +92,13 @@ def http_get(url_template: str, *, headers: Mapping[str, str] | None = None, tim
 def replay_transport(recorded: DataFrame, *, missing_status: int | None = None) -> Transport:
     """Answer from responses that landed earlier, to repeat a crawl without a network.
 
-    A request gets the newest recorded answer to it. If there is none it gets ``missing_status``,
-    or stays unanswered.
+    A request gets the newest recorded answer to it, with its recorded time. If there is none it
+    gets ``missing_status`` and no time, or stays unanswered.
     """
 
     def transport(requests: DataFrame) -> DataFrame:
         keys = [column for column in requests.columns if column in recorded.columns]
-        newest = first_per_key(recorded, keys, [F.desc(STAMP), F.desc("response_id")])
+        newest = first_per_key(recorded.join(requests, keys, "semi"), keys, [F.desc(STAMP), F.desc("response_id")])
         matched = requests.join(newest, keys, "inner" if missing_status is None else "left")
         status = F.when(F.col("response_id").isNotNull(), F.col("status")).otherwise(F.lit(missing_status))
         return matched.withColumn("status", status).select(*requests.columns, *ANSWER)

@@ -11,11 +11,10 @@ from courselake.normalise.listings import result_groups
 from courselake.normalise.responses import is_accepted, parse_documents, parse_pages
 from courselake.operators.joins import union_all
 from courselake.operators.sequences import with_running
-from courselake.schemas import DETAIL_RESPONSES, LISTING_PAGES, REF, STAMP
+from courselake.schemas import DETAIL_RESPONSES, LANDING_TABLES, REF, STAMP
 from courselake.sources.catalogue import FILES_PER_BATCH, Catalogue
 from courselake.sources.warehouse import Warehouse
 from courselake.streaming.live import LiveTable
-from courselake.streaming.runner import first_deliveries
 
 # A longer pause between two fetches of a course starts a new session.
 SESSION_GAP_SECONDS = 600
@@ -26,31 +25,30 @@ _MICROS = 1_000_000
 _HOUR_KEY = ("endpoint", "window_start")
 
 
-def response_tallies(*parsed: DataFrame) -> DataFrame:
-    """One row of zeros and ones for each response on the parsed streams, the first time it is delivered."""
-    flags = {
-        "count_responses": F.lit(True),
-        "count_rejected": ~is_accepted(),
-        "count_throttled": F.col("status").eqNullSafe(429),
-        "count_unanswered": F.col("status").isNull(),
-    }
-    responses = union_all(rows.select("endpoint", "response_id", "status", "reason", STAMP) for rows in parsed)
-    return first_deliveries(responses).select(
-        "endpoint",
-        F.timestamp_seconds(time_slot(STAMP, SECONDS_PER_HOUR) * SECONDS_PER_HOUR).alias("window_start"),
-        *[flag.cast("long").alias(name) for name, flag in flags.items()],
-    )
+def judged_responses(pages: DataFrame, documents: DataFrame) -> DataFrame:
+    """The responses of both endpoints, each with its hour, its status and the reason for rejecting it."""
+    hour = F.timestamp_seconds(time_slot(STAMP, SECONDS_PER_HOUR) * SECONDS_PER_HOUR).alias("window_start")
+    parsed = (parse_pages(pages), parse_documents(documents))
+    return union_all(rows.select("endpoint", hour, "response_id", "status", "reason") for rows in parsed)
 
 
-def hourly_totals(tallies: DataFrame) -> DataFrame:
-    return tallies.groupBy(*_HOUR_KEY).agg(*[F.sum(name).alias(name) for name in tallies.drop(*_HOUR_KEY).columns])
+def each_once(responses: DataFrame) -> DataFrame:
+    """The journal keeps every response, so a copy is recognised however late it arrives."""
+    return responses.distinct()
 
 
-def with_reject_rate(totals: DataFrame) -> DataFrame:
-    return totals.withColumn("reject_rate", F.col("count_rejected") / F.col("count_responses"))
+def hourly_health(responses: DataFrame) -> DataFrame:
+    rejected = F.count_if(~is_accepted())
+    return responses.groupBy(*_HOUR_KEY).agg(
+        F.count("*").alias("count_responses"),
+        rejected.alias("count_rejected"),
+        F.count_if(F.col("status") == 429).alias("count_throttled"),
+        F.count_if(F.col("status").isNull()).alias("count_unanswered"),
+        (rejected / F.count("*")).alias("reject_rate"),
+    )
 
 
-FETCH_HEALTH = LiveTable("fetch_health", _HOUR_KEY, hourly_totals, with_reject_rate)
+FETCH_HEALTH = LiveTable("fetch_health", LANDING_TABLES, _HOUR_KEY, judged_responses, each_once, hourly_health)
 
 
 def stream_fetch_health(
@@ -65,18 +63,13 @@ def stream_fetch_health(
 
     One row per endpoint and UTC hour. A redelivered response counts once, however late it comes.
     """
-    catalogue = Catalogue(spark, data_dir)
-    tallies = response_tallies(
-        parse_pages(catalogue.stream(LISTING_PAGES, files_per_batch)),
-        parse_documents(catalogue.stream(DETAIL_RESPONSES, files_per_batch)),
-    )
-    return FETCH_HEALTH.follow(tallies, Warehouse(spark, warehouse_dir), interval)
+    return FETCH_HEALTH.follow(Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir), files_per_batch, interval)
 
 
-def attempts(documents: DataFrame) -> DataFrame:
-    """Each response to a non-blank key as a session of its own, the first time it is delivered."""
-    keyed = documents.where(has_text("request_key")).select("response_id", "request_key", "reason", STAMP)
-    return first_deliveries(keyed).select(
+def attempts(responses: DataFrame) -> DataFrame:
+    """Each response to a non-blank key as a session of its own."""
+    return parse_documents(responses.where(has_text("request_key"))).select(
+        "response_id",
         "request_key",
         F.col(STAMP).alias("session_start"),
         F.col(STAMP).alias("session_end"),
@@ -93,11 +86,11 @@ def bursts(sessions: DataFrame) -> DataFrame:
     return _merged(sessions.withColumn("part", time_slot("session_start", SESSION_GAP_SECONDS)))
 
 
-def retry_sessions(slots: DataFrame) -> DataFrame:
+def retry_sessions(sessions: DataFrame) -> DataFrame:
     """Chain each key's bursts into sessions and say how each ended."""
     timeline = Window.partitionBy("request_key").orderBy("session_start")
     pause = F.unix_micros("session_start") - F.unix_micros(F.lag("session_end").over(timeline))
-    chained = slots.withColumn("pause", pause).withColumn(
+    chained = bursts(sessions).withColumn("pause", pause).withColumn(
         "part", F.count_if(F.col("pause") > SESSION_GAP_SECONDS * _MICROS).over(timeline)
     )
     rejected = F.col("count_rejected")
@@ -111,7 +104,7 @@ def _merged(sessions: DataFrame) -> DataFrame:
     return merged.drop("part")
 
 
-RETRY_SESSIONS = LiveTable("retry_sessions", ["request_key"], bursts, retry_sessions)
+RETRY_SESSIONS = LiveTable("retry_sessions", [DETAIL_RESPONSES], ["request_key"], attempts, each_once, retry_sessions)
 
 
 def stream_retry_sessions(
@@ -127,14 +120,13 @@ def stream_retry_sessions(
     One row per session, whose ``outcome`` is "clean", "failed" if every attempt was rejected, or
     "mixed".
     """
-    documents = parse_documents(Catalogue(spark, data_dir).stream(DETAIL_RESPONSES, files_per_batch))
-    return RETRY_SESSIONS.follow(attempts(documents), Warehouse(spark, warehouse_dir), interval)
+    return RETRY_SESSIONS.follow(Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir), files_per_batch, interval)
 
 
 def course_events(pages: DataFrame, documents: DataFrame) -> DataFrame:
     """A row for every time a course was ``listed`` or its details were ``fetched``."""
-    listed = result_groups(pages).select(REF, STAMP, F.lit(True).alias("listed"))
-    accepted = documents.where(is_accepted())
+    listed = result_groups(parse_pages(pages)).select(REF, STAMP, F.lit(True).alias("listed"))
+    accepted = parse_documents(documents).where(is_accepted())
     fetched = accepted.select(F.col("request_key").alias(REF), STAMP, F.lit(True).alias("fetched"))
     return union_all([listed, fetched]).where(has_text(REF))
 
@@ -161,7 +153,7 @@ def detail_lags(timeline: DataFrame) -> DataFrame:
     )
 
 
-DETAIL_LAG = LiveTable("detail_lag", [REF], moments, detail_lags)
+DETAIL_LAG = LiveTable("detail_lag", LANDING_TABLES, [REF], course_events, moments, detail_lags)
 
 
 def stream_listing_detail_lag(
@@ -177,9 +169,4 @@ def stream_listing_detail_lag(
     One row per course and time it was listed, with NULLs until a usable document follows within 72
     hours.
     """
-    catalogue = Catalogue(spark, data_dir)
-    events = course_events(
-        parse_pages(catalogue.stream(LISTING_PAGES, files_per_batch)),
-        parse_documents(catalogue.stream(DETAIL_RESPONSES, files_per_batch)),
-    )
-    return DETAIL_LAG.follow(events, Warehouse(spark, warehouse_dir), interval)
+    return DETAIL_LAG.follow(Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir), files_per_batch, interval)

@@ -20,14 +20,14 @@ from courselake.parallel import map_concurrently
 from courselake.plans.compaction import compact_table
 from courselake.plans.rejects import REJECTS_TABLE, unrecorded
 from courselake.schemas import COURSES, DETAIL_RESPONSES, DETAIL_TABLES, LISTING_PAGES, LISTING_TABLES, TRAINERS, Table
-from courselake.sources.catalogue import FILES_PER_BATCH, Catalogue
+from courselake.sources.catalogue import FILES_PER_BATCH, Arrivals, Catalogue
 from courselake.sources.warehouse import Change, Contents, Warehouse
 from courselake.streaming.runner import run_stream
 
 
 def merge_responses(
     name: str,
-    responses: DataFrame,
+    responses: Arrivals,
     parse: Callable[[DataFrame], DataFrame],
     flatten: Callable[[DataFrame], Mapping[Table, DataFrame]],
     tables: Sequence[Table],
@@ -58,7 +58,7 @@ def stream_ingest_listings(
     catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
     seeded = catalogue.seed(warehouse, LISTING_TABLES)
     map_concurrently(spark, partial(compact_table, warehouse), seeded)
-    pages = catalogue.stream(LISTING_PAGES, files_per_batch)
+    pages = catalogue.stream([LISTING_PAGES], files_per_batch)
     merge_responses("listings", pages, parse_pages, listing_tables, LISTING_TABLES, warehouse, interval)
     return Catalogue(spark, warehouse.root).current(COURSES)
 
@@ -75,6 +75,6 @@ def stream_ingest_details(
     warehouse = Warehouse(spark, warehouse_dir)
     missing = [table for table in DETAIL_TABLES if not warehouse.exists(table.full_name)]
     warehouse.commit(Change(table.full_name, Contents(table.schema)) for table in missing)
-    responses = Catalogue(spark, data_dir).stream(DETAIL_RESPONSES, files_per_batch)
+    responses = Catalogue(spark, data_dir).stream([DETAIL_RESPONSES], files_per_batch)
     merge_responses("details", responses, parse_documents, detail_tables, DETAIL_TABLES, warehouse, interval)
     return Catalogue(spark, warehouse.root).current(TRAINERS)

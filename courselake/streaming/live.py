@@ -3,6 +3,9 @@
 A watermark would drop late rows, and Spark's complete mode would rewrite a whole result for each
 batch. Instead each batch is reduced and added to a journal. The result is derived again for the
 keys that the batch touched, and only the difference is written, as rows signed +1 and -1.
+
+The files of both are sorted by a hash of their keys, the slot. A batch filters on its own slots, and
+Parquet's statistics then skip the row groups and pages of all others.
 """
 
 from __future__ import annotations
@@ -10,15 +13,19 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from courselake.operators.joins import skew_join
-from courselake.sources.scratch import stored
+from courselake.schemas import Table
+from courselake.sources.catalogue import Catalogue
+from courselake.sources.scratch import Store, scratch_space
 from courselake.sources.warehouse import Change, Warehouse, empty_frame
 from courselake.streaming.runner import Reducer, run_stream
 
 SIGN = "_sign"
+SLOT = "_slot"
+SLOTS = 4096
 
 
 def net(signed: DataFrame) -> DataFrame:
@@ -31,7 +38,7 @@ def read_settled(warehouse: Warehouse, table: str) -> DataFrame:
     """Any warehouse table; a live one without the rows that it has withdrawn."""
     contents = warehouse.contents(table)
     rows = contents.read(warehouse.spark)
-    return (rows if contents.compact or SIGN not in rows.columns else net(rows)).drop(SIGN)
+    return (rows if contents.compact or SIGN not in rows.columns else net(rows)).drop(SIGN, SLOT)
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -39,16 +46,35 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return skew_join(rows, keys.distinct(), keys.columns, "semi", nulls_match=True)
 
 
+def filed(rows: DataFrame, *lookups: Sequence[str]) -> DataFrame:
+    """Rows ready to be written: in slot order, and once for each of some ways to look them up."""
+    slots = F.array_distinct(F.array(*map(_slot, lookups)))
+    return rows.withColumn(SLOT, F.explode(slots)).sortWithinPartitions(SLOT)
+
+
+def look_up(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """``having_keys`` for rows that were ``filed`` under the columns of ``keys``."""
+    slots = ", ".join(str(slot) for (slot,) in keys.select(_slot(keys.columns)).distinct().collect())
+    return having_keys(rows.where(f"{SLOT} IN ({slots or 'NULL'})").drop(SLOT), keys)
+
+
+def _slot(keys: Sequence[str]) -> Column:
+    return F.pmod(F.hash(*keys), F.lit(SLOTS))
+
+
 @dataclass(frozen=True)
 class LiveTable:
     """How to keep the table ``live.<name>`` up to date.
 
-    ``summarise`` reduces input rows, or earlier summaries, to what the result needs of them.
-    ``derive`` turns the whole summary of some ``keys`` into those keys' result rows.
+    ``extract`` takes what matters from the new rows of the ``sources``. ``summarise`` reduces that,
+    or earlier summaries, to what the result needs. ``derive`` turns the whole summary of some
+    ``keys`` into those keys' result rows.
     """
 
     name: str
+    sources: Sequence[Table]
     keys: Sequence[str]
+    extract: Callable[..., DataFrame]
     summarise: Reducer
     derive: Callable[[DataFrame], DataFrame]
 
@@ -60,27 +86,38 @@ class LiveTable:
     def journal(self) -> str:
         return f"state.{self.name}"
 
-    def affected(self, journal: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def journal_entry(self, rows: DataFrame) -> DataFrame:
+        return filed(self.summarise(rows.drop(SLOT)), self.keys)
+
+    def table_entry(self, signed: DataFrame) -> DataFrame:
+        return filed(net(signed.drop(SLOT)), self.keys)
+
+    def affected(self, journal: DataFrame, arrived: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
         """The keys whose result may have changed, and their whole summary."""
         keys = arrived.select(*self.keys)
-        return keys, self.summarise(having_keys(journal, keys))
+        return keys, self.summarise(look_up(journal, keys))
 
-    def follow(self, rows: DataFrame, warehouse: Warehouse, interval: str | None = None) -> DataFrame:
-        """Bring the table up to date with a stream, and read it."""
+    def follow(
+        self, catalogue: Catalogue, warehouse: Warehouse, files_per_batch: int, interval: str | None = None
+    ) -> DataFrame:
+        """Bring the table up to date with a catalogue's tables, and read it."""
 
-        def stage_batch(batch: DataFrame) -> list[Change]:
-            entry = warehouse.stage(self.journal, self.summarise(batch))
+        def stage_batch(*new_rows: DataFrame) -> list[Change]:
+            entry = warehouse.stage(self.journal, self.journal_entry(self.extract(*new_rows)))
             # Read back, the batch has a known size and is planned with adaptive execution.
             arrived = warehouse.read_staged(entry)
             if not warehouse.exists(self.journal):
-                first_rows = self.derive(arrived).withColumn(SIGN, F.lit(1))
-                return [entry, warehouse.stage(self.table, first_rows, compact=True)]
-            keys, summary = self.affected(warehouse.read(self.journal).unionByName(arrived), arrived)
-            added = self.derive(stored(summary)).withColumn(SIGN, F.lit(1))
-            withdrawn = having_keys(warehouse.read(self.table), keys).withColumn(SIGN, -F.col(SIGN))
-            return [entry, warehouse.stage(self.table, net(added.unionByName(withdrawn)))]
-
-        run_stream(self.name, rows, warehouse, stage_batch, {self.journal: self.summarise, self.table: net}, interval)
+                first_rows = self.derive(self.summarise(arrived.drop(SLOT))).withColumn(SIGN, F.lit(1))
+                return [entry, warehouse.stage(self.table, filed(first_rows, self.keys), compact=True)]
+            with scratch_space(warehouse.spark) as store:
+                keys, summary = self.affected(warehouse.read(self.journal).unionByName(arrived), arrived, store)
+                added = self.derive(store(summary)).withColumn(SIGN, F.lit(1))
+                withdrawn = look_up(warehouse.read(self.table), keys).withColumn(SIGN, -F.col(SIGN))
+                return [entry, warehouse.stage(self.table, self.table_entry(added.unionByName(withdrawn)))]
+
+        reducers = {self.journal: self.journal_entry, self.table: self.table_entry}
+        run_stream(self.name, catalogue.stream(self.sources, files_per_batch), warehouse, stage_batch, reducers, interval)
         if not warehouse.exists(self.table):
-            return self.derive(self.summarise(empty_frame(warehouse.spark, rows.schema)))
+            nothing = [empty_frame(warehouse.spark, source.schema) for source in self.sources]
+            return self.derive(self.summarise(self.extract(*nothing)))
         return read_settled(warehouse, self.table)

@@ -19,19 +19,26 @@ from courselake.schemas import COURSE_RUNS, COURSES, DETAIL_RESPONSES, FEE, POST
 from courselake.sources.catalogue import FILES_PER_BATCH, Catalogue
 from courselake.sources.scratch import stored
 from courselake.sources.warehouse import Warehouse
-from courselake.streaming.live import LiveTable, having_keys
+from courselake.streaming.live import SLOT, LiveTable, filed, having_keys, look_up
 
 
 class _Scorecard(LiveTable):
-    def affected(self, journal: DataFrame, arrived: DataFrame) -> tuple[DataFrame, DataFrame]:
+    def journal_entry(self, rows: DataFrame) -> DataFrame:
+        return filed(self.summarise(rows.drop(SLOT)), [REF], PROVIDER)
+
+    def affected(self, journal: DataFrame, arrived: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
         """A course can change hands, so it affects every provider that the journal has it under.
 
         Those providers are summed afresh, because subtracting old figures from a running sum of
         floats would let rounding errors pile up.
         """
-        providers = stored(having_keys(journal, arrived.select(REF)).select(*PROVIDER).distinct())
-        references = stored(having_keys(journal, providers).select(REF))
-        return providers, having_keys(self.summarise(having_keys(journal, references)), providers)
+        providers = store(look_up(journal, arrived.select(REF)).select(*PROVIDER).distinct())
+        references = store(look_up(journal, providers).select(REF))
+        return providers, having_keys(self.summarise(look_up(journal, references)), providers)
+
+
+def course_snapshots(courses: DataFrame) -> DataFrame:
+    return courses.where(has_text(REF))
 
 
 def live_totals(courses: DataFrame) -> DataFrame:
@@ -40,7 +47,9 @@ def live_totals(courses: DataFrame) -> DataFrame:
     return provider_scorecard(with_types(courses), *measures)
 
 
-PROVIDER_SCORECARD = _Scorecard("provider_scorecard", PROVIDER, partial(newest_per_key, keys=[REF]), live_totals)
+PROVIDER_SCORECARD = _Scorecard(
+    "provider_scorecard", [COURSES], PROVIDER, course_snapshots, partial(newest_per_key, keys=[REF]), live_totals
+)
 
 
 def stream_provider_scorecard(
@@ -55,8 +64,11 @@ def stream_provider_scorecard(
 
     One row per registration number and name that still has a course.
     """
-    snapshots = Catalogue(spark, data_dir).stream(COURSES, files_per_batch).where(has_text(REF))
-    return PROVIDER_SCORECARD.follow(snapshots, Warehouse(spark, warehouse_dir), interval)
+    return PROVIDER_SCORECARD.follow(Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir), files_per_batch, interval)
+
+
+def readable_fees(courses: DataFrame) -> DataFrame:
+    return with_types(course_snapshots(courses).select(REF, STAMP, FEE)).dropna()
 
 
 def fee_readings(fees: DataFrame) -> DataFrame:
@@ -80,7 +92,7 @@ def fee_changes(readings: DataFrame) -> DataFrame:
     )
 
 
-FEE_CHANGES = LiveTable("fee_changes", [REF], fee_readings, fee_changes)
+FEE_CHANGES = LiveTable("fee_changes", [COURSES], [REF], readable_fees, fee_readings, fee_changes)
 
 
 def stream_fee_changes(
@@ -95,9 +107,11 @@ def stream_fee_changes(
 
     One row per course and load in which its fee, read as a number, differs from the last readable one.
     """
-    snapshots = Catalogue(spark, data_dir).stream(COURSES, files_per_batch)
-    fees = with_types(snapshots.where(has_text(REF)).select(REF, STAMP, FEE)).dropna()
-    return FEE_CHANGES.follow(fees, Warehouse(spark, warehouse_dir), interval)
+    return FEE_CHANGES.follow(Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir), files_per_batch, interval)
+
+
+def sighted_runs(responses: DataFrame) -> DataFrame:
+    return flatten_runs(parse_documents(responses)).where(has_text(RUN)).select(*COURSE_RUNS.columns)
 
 
 def first_sightings(runs: DataFrame) -> DataFrame:
@@ -138,7 +152,5 @@ def stream_new_runs(
         courses=stored(catalogue.courses(UEN)),
         positions=catalogue.positions(),
     )
-    runs = flatten_runs(parse_documents(catalogue.stream(DETAIL_RESPONSES, files_per_batch)))
-    runs = runs.where(has_text(RUN)).select(*COURSE_RUNS.columns)
-    new_runs = LiveTable("new_runs", [RUN], first_sightings, announce)
-    return new_runs.follow(runs, Warehouse(spark, warehouse_dir), interval)
+    new_runs = LiveTable("new_runs", [DETAIL_RESPONSES], [RUN], sighted_runs, first_sightings, announce)
+    return new_runs.follow(catalogue, Warehouse(spark, warehouse_dir), files_per_batch, interval)

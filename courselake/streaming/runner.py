@@ -6,9 +6,9 @@ from collections.abc import Callable, Iterable, Mapping
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from courselake.parallel import map_concurrently
+from courselake.sources.catalogue import Arrivals
 from courselake.sources.files import Location
 from courselake.sources.warehouse import Change, Warehouse
 
@@ -23,17 +23,17 @@ FOLD_SEGMENTS = 32
 
 def run_stream(
     name: str,
-    rows: DataFrame,
+    arrivals: Arrivals,
     warehouse: Warehouse,
-    stage_batch: Callable[[DataFrame], Iterable[Change]],
+    stage_batch: Callable[..., Iterable[Change]],
     reducers: Mapping[str, Reducer],
     interval: str | None = None,
 ) -> None:
     """Process what has landed so far or, given an ``interval`` such as "1 minute", keep running.
 
-    A batch's changes are committed together with its number. Spark repeats the last batch after a
-    crash; that number tells whether its changes are in already. After each batch, the tables in
-    ``reducers`` are folded if they are due.
+    ``stage_batch`` gets the new rows of each table, and its changes are committed together with the
+    batch's number. Spark repeats the last batch after a crash; that number tells whether its changes
+    are in already. After each batch, the tables in ``reducers`` are folded if they are due.
     """
     mark = f"stream.{name}"
 
@@ -41,16 +41,13 @@ def run_stream(
         committed = warehouse.mark(mark, -1)
         if batch_id < committed:
             raise RuntimeError(f"The checkpoint of {name} is at batch {batch_id}, behind its tables at {committed}")
-        if batch_id == committed:
-            # Stateful operators save their state only if the batch is evaluated.
-            batch.write.format("noop").mode("append").save()
-            return
-        warehouse.commit(stage_batch(batch), {mark: batch_id})
+        if batch_id > committed:
+            new_rows = [arrivals.rows_of(table, batch) for table in arrivals.tables]
+            warehouse.commit(stage_batch(*new_rows), {mark: batch_id})
         map_concurrently(warehouse.spark, lambda table: fold_if_due(warehouse, table, reducers[table]), reducers)
 
     query = (
-        rows.writeStream.outputMode("update")
-        .foreachBatch(process)
+        arrivals.stream.writeStream.foreachBatch(process)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
@@ -78,18 +75,3 @@ def fold_if_due(warehouse: Warehouse, table: str, reducer: Reducer) -> None:
 @lru_cache(maxsize=1024)
 def _segment_size(spark: SparkSession, segment: str) -> int:
     return Location(spark, segment).size()
-
-
-def first_deliveries(rows: DataFrame) -> DataFrame:
-    """Each distinct row of a stream once, however late a copy of it arrives.
-
-    ``dropDuplicates`` would send all copies of a row to one task. An aggregation collapses them
-    where they are read, and a row is new if the first and the last batch that saw it are the same.
-    """
-    return (
-        rows.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_batch_time") == F.max("_batch_time")).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )

@@ -3,18 +3,26 @@
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
+from inspect import signature
 
 import pytest
 
 from courselake.crosscheck import expected_sql
 from courselake.jobs import all_jobs
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, at
 
 JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 WHOLE_JOBS = [name for name in STATED if ".steps." not in JOBS[name].__module__]
 # These stop with an error when there are no courses.
-NEED_COURSES = {"fetch_course_details", "ingest_details", "refresh_catalogue"}
+NEED_COURSES = {"extract_details", "fetch_course_details", "ingest_details", "refresh_catalogue"}
+# The arguments that the statements assume.
+ARGUMENTS = {
+    **{name: {"as_of": date(2025, 6, 30)} for name in STATED if "as_of" in signature(JOBS[name]).parameters},
+    **dict.fromkeys(["resume_detail_ingest", "remaining_worklist"], {"resume_key": "CRS-202100000000"}),
+    **dict.fromkeys(["appended_modes", "crawl_stamps"], {"loaded_at": at(days=180, seconds=0.5)}),
+}
 CASES = [
     *[("messy", name) for name in STATED],
     *[("sample", name) for name in WHOLE_JOBS],
@@ -31,7 +39,8 @@ def comparisons(request, spark, messy_dir, sample_dir, empty_dir):
     session.conf.set("spark.sql.session.timeZone", "Pacific/Chatham")
 
     def compare(data: str, name: str) -> None:
-        assert_matches_sql(JOBS[name](session, folders[data]), folders[data], expected_sql(JOBS[name]))
+        result = JOBS[name](session, folders[data], **ARGUMENTS.get(name, {}))
+        assert_matches_sql(result, folders[data], expected_sql(JOBS[name]))
 
     selected = [item.callspec.params["case"] for item in request.session.items if "comparisons" in item.fixturenames]
     pool = ThreadPoolExecutor(max_workers=4)

@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import io
+import json
 from email.message import Message
+from itertools import count
 from urllib.error import HTTPError
 from uuid import uuid4
 
 import pytest
 
+from courselake.plans.extract import extract_details
 from courselake.plans.fetch import crawl_listings, fetch_course_details, fetch_listing_pages
 from courselake.schemas import DETAIL_RESPONSES, LISTING_PAGES, REF
 from courselake.sources import transports
@@ -90,3 +93,31 @@ def test_http_keys_are_escaped_and_a_refusal_is_an_answer(monkeypatch):
     assert send(request_key="A/1 ?") == (404, "déjà parti")
     assert requests[0].full_url == "https://catalogue.example/courses/A%2F1%20%3F"
     assert requests[0].get_header("Accept") == "application/json"
+
+
+def test_a_crashed_crawl_keeps_and_loads_its_batches_and_never_repeats_them(spark, catalogue, tmp_path, warehouse_dir):
+    keys, calls, batches = [f"C{number:03}" for number in range(250)], tmp_path / "calls", count(1)
+    calls.mkdir()
+
+    def send(request_key):
+        (calls / f"{request_key}.{uuid4().hex}").touch()
+        return 200, json.dumps({"data": {"courseReferenceNumber": request_key}})
+
+    def transport(requests):
+        if next(batches) == 3:
+            raise OSError("the crawl was made to fail")
+        return live_transport(send, concurrency=1)(requests)
+
+    data_dir, warehouse = catalogue(courses=[{REF: key} for key in keys]), Warehouse(spark, warehouse_dir)
+    with pytest.raises(OSError, match="made to fail"):
+        extract_details(spark, data_dir, warehouse_dir, transport=transport)
+    assert rows_of(warehouse.read("raw.course_details"), REF) == [(key,) for key in keys[:200]]
+
+    result = extract_details(spark, data_dir, warehouse_dir, transport=transport).toArrow()
+    assert rows_of(result, "request_key", "batch_id") == [(key, number // 100) for number, key in enumerate(keys)]
+    assert sorted(call.stem for call in calls.iterdir()) == keys
+    assert len(set(rows_of(result, "fetched_at"))) == len(keys) and result["fetched_at"] == result["detailed_at"]
+
+    fetch_course_details(spark, data_dir, warehouse_dir, transport=transport, resume_key="C240", refetch=True)
+    landed = rows_of(warehouse.read(DETAIL_RESPONSES.full_name), "response_id")
+    assert len(set(landed)) == len(list(calls.iterdir())) == len(keys) + 10

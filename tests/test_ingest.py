@@ -6,16 +6,28 @@ import pytest
 
 from courselake.models.locations import usage_by_venue
 from courselake.operators.latest import current_rows
-from courselake.plans import compaction, incremental, ingest
+from courselake.plans import compaction, incremental, ingest, resume
 from courselake.plans.compaction import AUDIT_TABLE, CompactionError, compact_raw_tables
 from courselake.plans.ingest import ingest_details, ingest_listings
 from courselake.plans.rejects import REJECTS_TABLE
 from courselake.plans.resume import resume_detail_ingest
-from courselake.schemas import COURSE_DETAILS, COURSE_RUNS, DETAIL_TABLES, LANGUAGE, REF, ROLE, STAMP, TITLE, TRAINERS
+from courselake.schemas import (
+    COURSE_DETAILS,
+    COURSE_RUNS,
+    COURSES,
+    DETAIL_TABLES,
+    LANGUAGE,
+    REF,
+    ROLE,
+    STAMP,
+    TITLE,
+    TRAINERS,
+)
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.warehouse import MissingTableError, Warehouse
+from courselake.streaming.ingest import stream_ingest_details
 from tests.payloads import document, document_body, group, page
-from tests.support import at, fail_on_call, rows_of, table_contents, write_catalogue
+from tests.support import arrow_table, at, fail_on_call, rows_of, table_contents, write_catalogue
 
 
 def test_a_crawl_loads_up_to_its_first_bad_page_under_its_last_stamp(spark, tmp_path, warehouse_dir):
@@ -148,3 +160,37 @@ def test_venue_changes_add_up_to_a_full_rebuild(spark, messy_dir, warehouse_dir)
         changes.append(incremental.incremental_venue_refresh(spark, messy_dir, warehouse_dir).count())
         assert rows_of(Warehouse(spark, warehouse_dir).read(incremental.VENUE_USAGE)) == rebuilt
     assert changes[0] > 0 and changes[1] == 0
+
+
+def test_a_crash_in_the_third_batch_keeps_the_first_two(spark, catalogue, warehouse_dir, monkeypatch):
+    keys = [f"A{number:03}" for number in range(350)]
+    data_dir = catalogue(courses=[{REF: key} for key in keys], detail_responses=map(document, keys))
+    fail_on_call(monkeypatch, resume, "_stage_batches", when=lambda batch, *_: batch.first().batch_id == 2)
+    with pytest.raises(OSError, match="made to fail"):
+        resume_detail_ingest(spark, data_dir, warehouse_dir)
+    assert rows_of(Warehouse(spark, warehouse_dir).read(COURSE_DETAILS.full_name), REF) == [(key,) for key in keys[:200]]
+
+
+def test_stored_logs_join_tables_that_a_stream_made_first(spark, catalogue, warehouse_dir):
+    data_dir = catalogue(
+        courses=[{REF: "C1"}], course_details=[{REF: "stored"}], detail_responses=[document("C1"), document("unlisted")]
+    )
+    stream_ingest_details(spark, data_dir, warehouse_dir)
+    assert rows_of(ingest_details(spark, data_dir, warehouse_dir), REF) == [("C1",), ("stored",), ("unlisted",)]
+
+
+def test_a_mistyped_folder_is_reported_and_the_rerun_is_right(spark, catalogue, tmp_path, warehouse_dir):
+    with pytest.raises(CompactionError) as failure:
+        compact_raw_tables(spark, str(tmp_path / "mistyped"), warehouse_dir)
+    assert len(failure.value.failures) == 9
+    assert ("courses", 2, 1) in rows_of(compact_raw_tables(spark, catalogue(courses=[{REF: "C1"}] * 2), warehouse_dir))
+
+
+def test_a_document_is_loaded_once_and_as_soon_as_its_course_is_known(spark, catalogue, warehouse_dir):
+    data_dir = catalogue(courses=[{REF: "C1"}], detail_responses=[document("C1"), document("C2")])
+    warehouse = Warehouse(spark, warehouse_dir)
+    ingest_details(spark, data_dir, warehouse_dir)
+    warehouse.append(COURSES.full_name, spark.createDataFrame(arrow_table(COURSES, [{REF: "C2"}])))
+    assert rows_of(ingest_details(spark, data_dir, warehouse_dir), REF) == [("C1",), ("C2",)]
+    audit = warehouse.read(AUDIT_TABLE).where("table_name = 'course_details'")
+    assert rows_of(audit, "rows_before", "rows_after") == [(1, 1), (2, 2)]

@@ -10,16 +10,19 @@ import pytest
 from courselake.crosscheck import expected_sql
 from courselake.plans.rejects import REJECTS_TABLE, rejected_responses
 from courselake.schemas import COURSES, DETAIL_RESPONSES, FEE, LISTING_PAGES, REF, STAMP, UEN
+from courselake.sources.catalogue import Catalogue
+from courselake.sources.scratch import shared_folder
 from courselake.sources.warehouse import Warehouse
+from courselake.steps.loading import streamed_table_sizes
 from courselake.streaming import runner
 from courselake.streaming.crawls import stream_fetch_health, stream_listing_detail_lag, stream_retry_sessions
 from courselake.streaming.ingest import stream_ingest_details, stream_ingest_listings
-from courselake.streaming.live import SIGN, net, read_settled
+from courselake.streaming.live import SIGN, filed, look_up, net, read_settled
 from courselake.streaming.market import FEE_CHANGES, stream_fee_changes, stream_new_runs, stream_provider_scorecard
 from courselake.views import register_views
 from tests.messy import messy_tables
 from tests.payloads import document
-from tests.support import add_file, assert_matches_sql, at, fail_on_call, frame, rows_of, write_catalogue
+from tests.support import add_file, arrow_table, assert_matches_sql, at, fail_on_call, frame, rows_of, write_catalogue
 
 STREAMS = {
     stream_ingest_listings: [LISTING_PAGES],
@@ -169,3 +172,54 @@ def test_a_stream_without_files_gives_an_empty_table(spark, tmp_path):
     Path(tmp_path, f"{COURSES.name}.parquet").mkdir()
     result = stream_fee_changes(spark, str(tmp_path))
     assert result.columns == [REF, "changed_at", "old_fee", "new_fee", "change_ratio"] and result.isEmpty()
+
+
+def test_only_committed_segments_reach_a_stream(spark, tmp_path, warehouse_dir):
+    source = Warehouse(spark, str(tmp_path / "source"))
+
+    def staged(day, fee):
+        return source.stage(COURSES.full_name, spark.createDataFrame(arrow_table(COURSES, [{REF: "A", STAMP: at(day), FEE: fee}])))
+
+    def feed():
+        return rows_of(stream_fee_changes(spark, source.root, warehouse_dir), "old_fee", "new_fee")
+
+    source.commit([staged(1, "100")])
+    staged(2, "999")
+    slow = staged(3, "120")
+    assert feed() == []
+    source.commit([slow])
+    assert feed() == [(100.0, 120.0)]
+
+
+def test_two_tables_of_a_warehouse_stream_together(spark, messy_dir, warehouse_dir):
+    Catalogue(spark, messy_dir).seed(Warehouse(spark, warehouse_dir), [LISTING_PAGES, DETAIL_RESPONSES])
+    assert_matches_sql(stream_fetch_health(spark, warehouse_dir), messy_dir, expected_sql(stream_fetch_health))
+
+
+@pytest.mark.usefixtures("no_folding")
+def test_table_sizes_are_the_same_for_one_batch_and_for_many(spark, catalogue):
+    data_dir = catalogue(detail_responses=[document("C1", day=1)])
+    add_file(data_dir, DETAIL_RESPONSES, [document("C1", day=2)])
+    for files in (1, 2):
+        assert ("raw", "course_details", 1) in rows_of(streamed_table_sizes(spark, data_dir, files_per_batch=files))
+
+
+def test_looking_up_one_key_reads_a_small_part_of_a_large_journal(spark, warehouse_dir, configure):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    journal = Warehouse(spark, warehouse_dir).append("state.large", filed(spark.range(0, 1_000_000, 1, 2), ["id"]))
+    found = look_up(journal, spark.range(4711, 4712))
+    assert [row.id for row in found.collect()] == [4711]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
+
+
+def test_batches_leave_no_scratch_folders_behind(spark, catalogue, warehouse_dir):
+    data_dir = catalogue()
+    for day in range(3):
+        add_file(data_dir, COURSES, [{REF: "A", STAMP: at(day), UEN: f"U{day}"}])
+    # The first call settles which folder the session uses.
+    shared_folder(spark)
+    scratch = Path(shared_folder(spark).removeprefix("file:"), "courselake")
+    before = set(scratch.glob("*"))
+    assert rows_of(stream_provider_scorecard(spark, data_dir, warehouse_dir, files_per_batch=1), UEN) == [("U2",)]
+    assert scratch.is_dir() and set(scratch.glob("*")) == before
