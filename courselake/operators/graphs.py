@@ -11,13 +11,15 @@ from pyspark.sql import functions as F
 from courselake.functions.measures import set_fingerprint
 from courselake.operators.joins import skew_join, union_all
 from courselake.operators.pairs import both_ways, shared_group_counts
-from courselake.sources.scratch import checkpoint, scratch_space, stored
+from courselake.sources.scratch import Store, checkpoint, scratch_space, stored
 
 # Teams up to this size become edges. Larger ones, crowds, are handled as a whole.
 LARGEST_TEAM = 32
 
 _ITERATIONS_PER_CHECKPOINT = 4
 _LEVELS_PER_UNION = 32
+# A hub takes on the smallest hash around it in one step, and under the same hash draws in all the rest in the next.
+_STEPS_PER_HASH = 3
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -33,7 +35,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = store(_simple(edges))
         labels = edges.select(F.col("first").alias("node"), F.col("first").alias("component")).limit(0)
         while not edges.isEmpty():
-            merges.append(store(_leaders(edges, seed=len(merges))))
+            merges.append(store(_leaders(edges, seed=len(merges) // _STEPS_PER_HASH)))
             for end in ("first", "second"):
                 edges = skew_join(edges, merges[-1].withColumnRenamed("node", end), end)
                 edges = edges.drop(end).withColumnRenamed("leader", end)
@@ -66,21 +68,22 @@ def hops_from(origins: DataFrame, memberships: DataFrame, group: str, member: st
     of a group are never paired up.
     """
     shared = memberships.groupBy(group).count().where(F.col("count") > 1)
-    links = stored(skew_join(memberships, shared, group, "semi"))
-    no_via = F.lit(None).cast(origins.schema[member].dataType)
-    levels = [stored(origins.select(member, F.lit(0).alias("hops"), no_via.alias("via")))]
-    hops = 0
-    while not levels[-1].isEmpty():
-        hops += 1
-        entered = skew_join(links, levels[-1].select(member), member, "semi")
-        entered = entered.groupBy(group).agg(F.min(member).alias("via"))
-        reached = skew_join(links, entered, group).groupBy(member).agg(F.min("via").alias("via"))
-        # A neighbour of the last level that is not new lies in that level or the one before.
-        fresh = reached.join(union_all(levels[-2:]), member, "anti")
-        levels.append(stored(fresh.select(member, F.lit(hops).alias("hops"), "via")))
-        if len(levels) > _LEVELS_PER_UNION:
-            levels = [stored(union_all(levels[:-2])), *levels[-2:]]
-    return union_all(levels)
+    with scratch_space(origins.sparkSession) as store:
+        links = store(skew_join(memberships, shared, group, "semi"))
+        no_via = F.lit(None).cast(origins.schema[member].dataType)
+        levels = [store(origins.select(member, F.lit(0).alias("hops"), no_via.alias("via")))]
+        hops = 0
+        while not levels[-1].isEmpty():
+            hops += 1
+            entered = skew_join(links, levels[-1].select(member), member, "semi")
+            entered = entered.groupBy(group).agg(F.min(member).alias("via"))
+            reached = skew_join(links, entered, group).groupBy(member).agg(F.min("via").alias("via"))
+            # A neighbour of the last level that is not new lies in that level or the one before.
+            fresh = reached.join(union_all(levels[-2:]), member, "anti")
+            levels.append(store(fresh.select(member, F.lit(hops).alias("hops"), "via")))
+            if len(levels) > _LEVELS_PER_UNION:
+                levels = [store(union_all(levels[:-2])), *levels[-2:]]
+        return stored(union_all(levels))
 
 
 def team_pagerank(
@@ -99,8 +102,13 @@ def team_pagerank(
     pool, and each receives the pool less their own payment, which comes to exactly the same.
     """
     memberships = memberships.select(F.col(team).alias("team"), F.col(member).alias("node"))
+    with scratch_space(memberships.sparkSession) as store:
+        return stored(_pagerank(memberships, iterations, damping, largest_team, store).withColumnRenamed("node", member))
+
+
+def _pagerank(memberships: DataFrame, iterations: int, damping: float, largest_team: int, store: Store) -> DataFrame:
     sizes = memberships.groupBy("team").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    sized = stored(skew_join(memberships, sizes, "team"))
+    sized = store(skew_join(memberships, sizes, "team"))
     sized_crowds = sized.where(F.col("size") > largest_team)
     crowds = sized_crowds.drop("size")
     has_crowds = not crowds.isEmpty()
@@ -108,10 +116,10 @@ def team_pagerank(
     pairs = shared_group_counts(sized.where(F.col("size") <= largest_team), "team", "node")
     payments = crowds.withColumn("shared", F.lit(1))
     own_payments = crowds.groupBy("node").agg(F.col("node").alias("target"), (-F.count("*")).alias("shared"))
-    strengths = stored(sized.groupBy("node").agg(F.sum(F.col("size") - 1).alias("strength")))
+    strengths = store(sized.groupBy("node").agg(F.sum(F.col("size") - 1).alias("strength")))
     # An edge leads either to a ``target`` node or to the pool of a ``team``.
     edges = skew_join(union_all([both_ways(pairs, "node", "target"), own_payments, payments]), strengths, "node")
-    edges = stored(edges.select("node", "target", "team", (F.col("shared") / F.col("strength")).alias("share")))
+    edges = store(edges.select("node", "target", "team", (F.col("shared") / F.col("strength")).alias("share")))
     recipients = union_all([crowds, strengths.select("node", F.col("node").alias("target"))])
 
     population = max(strengths.count(), 1)
@@ -130,7 +138,7 @@ def team_pagerank(
     links = edges.where(F.col("node") != F.col("target")).select("node", "target")
     gains = _gains_with_crowds(links, sized_crowds) if has_crowds else links.withColumn("gain", F.lit(1))
     neighbours = gains.groupBy("node").agg(F.sum("gain").alias("neighbours"))
-    return neighbours.join(scores, "node").withColumnRenamed("node", member)
+    return neighbours.join(scores, "node")
 
 
 def _gains_with_crowds(links: DataFrame, crowds: DataFrame) -> DataFrame:

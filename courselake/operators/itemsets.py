@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from courselake.operators.joins import skew_join, union_all
-from courselake.sources.scratch import stored
+from courselake.sources.scratch import Store, scratch_space, stored
 
 
 def frequent_itemsets(memberships: DataFrame, basket: str, item: str, min_count: int) -> DataFrame:
@@ -21,16 +21,21 @@ def frequent_itemsets(memberships: DataFrame, basket: str, item: str, min_count:
     Equal tails are merged into a weight. Rare items go first, so that no basket, however large,
     is gathered beyond the number of frequent items.
     """
-    common = stored(memberships.groupBy(item).count().where(F.col("count") >= min_count))
+    with scratch_space(memberships.sparkSession) as store:
+        return stored(_grown(memberships, basket, item, min_count, store))
+
+
+def _grown(memberships: DataFrame, basket: str, item: str, min_count: int, store: Store) -> DataFrame:
+    common = store(memberships.groupBy(item).count().where(F.col("count") >= min_count))
     baskets = (
         skew_join(memberships, common, item, "semi")
         .groupBy(basket)
         .agg(F.sort_array(F.collect_list(item)).alias("tail"))
         .select(F.slice("tail", 1, 0).alias("prefix"), "tail", F.lit(1).alias("weight"))
     )
-    projected, levels = _project(baskets), []
+    projected, levels = store(_project(baskets)), []
     while not levels or not projected.isEmpty():
-        grown = stored(
+        grown = store(
             projected.select("prefix", "weight", F.explode("tail").alias("item"))
             .groupBy("prefix", "item")
             .agg(F.sum("weight").alias("count"))
@@ -38,14 +43,14 @@ def frequent_itemsets(memberships: DataFrame, basket: str, item: str, min_count:
         )
         levels.append(grown.select(F.array_append("prefix", F.col("item")).alias("items"), "count"))
         viable = skew_join(projected, grown.groupBy("prefix").agg(F.collect_list("item").alias("viable")), "prefix")
-        projected = _project(viable.withColumn("tail", F.array_intersect("tail", "viable")))
+        projected = store(_project(viable.withColumn("tail", F.array_intersect("tail", "viable"))))
     return union_all(levels)
 
 
 def _project(baskets: DataFrame) -> DataFrame:
     """Move each item of a tail but the last onto the prefix, and keep what follows it."""
     length = F.size("tail")
-    return stored(
+    return (
         baskets.select("prefix", "tail", "weight", F.posexplode("tail").alias("index", "item"))
         .where(F.col("index") + 1 < length)
         .groupBy(
