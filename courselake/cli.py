@@ -103,10 +103,11 @@ def _http(url: str, headers: Sequence[str], concurrency: int) -> Transport:
     return live_transport(http_get(url, headers=fields), concurrency=concurrency)
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Sequence[Job] = ()) -> argparse.ArgumentParser:
+    """A parser for some jobs, by default for all that concern the catalogue."""
     parser = argparse.ArgumentParser(prog="courselake", description="Load and analyse a training-course catalogue.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for job in (crawl_listing_endpoint, crawl_detail_endpoint, sql, *all_jobs().values()):
+    for job in jobs or (crawl_listing_endpoint, crawl_detail_endpoint, sql, *all_jobs().values()):
         description = inspect.getdoc(job)
         command = commands.add_parser(job.__name__, help=description.splitlines()[0], description=description)
         command.set_defaults(job=job)
@@ -130,9 +131,9 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
             command.add_argument(f"--{name.replace('_', '-')}", default=parameter.default, help=shown, **kind)
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None, jobs: Sequence[Job] = ()) -> int:
     """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, output, show = options.pop("job"), options.pop("output"), options.pop("show")
     settings = {key: value for key, _, value in (pair.partition("=") for pair in options.pop("conf"))}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")

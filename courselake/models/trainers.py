@@ -62,9 +62,9 @@ def profiles(rows: DataFrame) -> DataFrame:
     )
 
 
-def run_counts(log: DataFrame) -> DataFrame:
-    """Each UUID's number of runs. Both are part of the log's key, so it need not be compacted first."""
-    return log.where(has_text(TRAINER)).groupBy(TRAINER).agg(F.count_distinct(RUN).alias("count_course_runs"))
+def run_counts(rows: DataFrame) -> DataFrame:
+    """Each UUID's number of runs."""
+    return rows.where(has_text(TRAINER)).groupBy(TRAINER).agg(F.count_distinct(RUN).alias("count_course_runs"))
 
 
 def bridge(rows: DataFrame, partners: DataFrame, areas: DataFrame) -> DataFrame:
@@ -142,7 +142,7 @@ def trainer_table(described: DataFrame, runs: DataFrame, taught: DataFrame, as_o
 def build(catalogue: Catalogue, as_of: date | None = None) -> DataFrame:
     rows = identified_rows(catalogue)
     links = bridge(rows, complete_partners(catalogue), catalogue.areas(AREA_TEXT))
-    return trainer_table(profiles(rows), run_counts(catalogue.read(TRAINERS)), portfolios(links), or_today(as_of))
+    return trainer_table(profiles(rows), run_counts(rows), portfolios(links), or_today(as_of))
 
 
 def model_trainers(
