@@ -21,6 +21,9 @@ MIN_SCORE = 50
 SUPPORT, DOUBT = 30, 20
 CONTEXT_BEFORE, CONTEXT_AFTER = 40, 16
 
+_CARD_WORDS = "card|credit|debit|visa|payment"
+_PHONE_WORDS = "phone|tel|call|mobile|fax"
+
 
 @dataclass(frozen=True)
 class Recogniser:
@@ -83,7 +86,7 @@ def is_iban(match: Column) -> Column:
     """Mod 97-10: with its first four characters moved to the end and A to Z read as 10 to 35, it leaves 1."""
     moved = F.regexp_replace(F.replace(match, F.lit(" ")), "^(.{4})(.*)$", "$2$1")
     values = F.transform(F.split(moved, ""), lambda character: F.conv(character, 36, 10).cast("int"))
-    rest = F.aggregate(values, F.lit(0), lambda rest, value: (rest * F.when(value < 10, 10).otherwise(100) + value) % 97)
+    rest = F.aggregate(values, F.lit(0), lambda rest, new: (rest * F.when(new < 10, 10).otherwise(100) + new) % 97)
     return F.length(moved).between(15, 34) & (rest == 1)
 
 
@@ -123,7 +126,7 @@ BASE_RECOGNISERS = (
         pattern="[0-9](?:[ -]?[0-9])++",
         is_valid=is_card_number,
         score=80,
-        supporting_words="card|credit|debit|visa|payment",
+        supporting_words=_CARD_WORDS,
         doubting_words="order|tracking|isbn|serial",
     ),
     Recogniser(
@@ -132,13 +135,34 @@ BASE_RECOGNISERS = (
         pattern=r"\+[0-9][ ().0-9-]+[0-9]",
         is_valid=is_phone_number,
         score=70,
-        supporting_words="phone|tel|call|mobile|fax",
+        supporting_words=_PHONE_WORDS,
     ),
 )
 
 # Those that score below ``MIN_SCORE`` have no checksum and need a supporting word.
 RECOGNISERS = (
     *BASE_RECOGNISERS,
+    # A card or phone number next to another number is one invalid match to the patterns above.
+    Recogniser(
+        kind="joined_card",
+        hint="[0-9][ -][0-9]",
+        pattern=(
+            "(?<=[0-9][ -])[0-9]{13,19}(?![0-9])|(?<![0-9])[0-9]{13,19}(?=[ -][0-9])"
+            "|(?<![0-9])(?<![0-9][ -])[0-9]{4}(?:[ -][0-9]{4}){3}(?=[ -][0-9]{1,3}(?![0-9]))"
+        ),
+        is_valid=is_card_number,
+        score=60,
+        supporting_words=_CARD_WORDS,
+        doubting_words="order|tracking|isbn|serial",
+    ),
+    Recogniser(
+        kind="joined_phone",
+        hint=r"\+[0-9]",
+        pattern=r"\+[0-9]{1,3}[ .-]?(?:\([0-9]{2,4}\)|[0-9]{2,4})[ .-]?[0-9]{3,4}[ .-]?[0-9]{4}(?=[ ().-]++[0-9])",
+        is_valid=is_phone_number,
+        score=60,
+        supporting_words=_PHONE_WORDS,
+    ),
     Recogniser(
         kind="iban",
         hint="[A-Z][0-9]",
@@ -170,7 +194,7 @@ RECOGNISERS = (
         pattern=r"(?<![0-9+(])(?<![0-9)][ .-])(?:\([0-9]{3}\) ?|[0-9]{3}[ .-])?[0-9]{3,4}[ .-][0-9]{4}(?![ .-]?[0-9])",
         is_valid=lambda match: F.lit(True),
         score=30,
-        supporting_words="phone|tel|call|mobile|fax",
+        supporting_words=_PHONE_WORDS,
     ),
     Recogniser(
         kind="secret",
@@ -184,7 +208,9 @@ RECOGNISERS = (
 )
 
 
-def find_spans(text: Column | str, recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: int = MIN_SCORE) -> Column:
+def find_spans(
+    text: Column | str, recognisers: Sequence[Recogniser] = RECOGNISERS, min_score: int = MIN_SCORE
+) -> Column:
     """The personal data in a text, ordered by recogniser and then by position. NULL has none.
 
     A span has a ``kind``, a ``score``, ``start`` and ``end`` in code points from 0 with the end
@@ -217,7 +243,9 @@ def _scored_matches(text: Column, recogniser: Recogniser) -> Column:
             )
 
         both = F.zip_with(
-            ends(F.length), ends(F.octet_length), lambda one, other: F.struct(one.alias("characters"), other.alias("bytes"))
+            ends(F.length),
+            ends(F.octet_length),
+            lambda characters, octets: F.struct(characters.alias("characters"), octets.alias("bytes")),
         )
         return F.transform(both, span)
 

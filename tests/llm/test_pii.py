@@ -41,7 +41,7 @@ def redacted(spark, *texts: str | None) -> list[str | None]:
 
 def test_base_spans_are_those_of_the_plain_patterns(spark, sample_dir, tmp_path):
     draw = random.Random(0)
-    parts = [*"@@...--  +_()é😀\n", "a", "b.c", "0", "7", "25", "256", "0000000000001", "1.2.3", "4111111111111111", "x@y.z"]
+    parts = [*"@@...--  +_()é😀\n", *"a b.c x@y.z 0 7 25 256 0000000000001 1.2.3 4111111111111111".split()]
     noise = ["".join(draw.choices(parts, k=draw.randrange(40))) for _ in range(4000)]
     texts = [*ODD_TEXTS, "a@b.c_d@e.f", "999.1.2.3.4", "1.2.3.4.5.6.7.8", *noise, *sample_texts(sample_dir).values()]
     report = personal_data_report(spark, saved(with_clashing_columns(documents(spark, enumerate(texts))), tmp_path))
@@ -55,7 +55,13 @@ def test_base_spans_are_those_of_the_plain_patterns(spark, sample_dir, tmp_path)
 def test_checksums_confirm_or_refute_a_match(spark):
     valid = ["4111-1111-1111-1111", "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "S1234567D", "G1234567X"]
     invalid = ["4111-1111-1111-1112", "GB83 WEST 1234 5698 7654 32", "DE88370400440532013000", "S1234567A"]
-    assert redacted(spark, *valid, *invalid) == ["[CARD]", "[IBAN]", "[IBAN]", "[NATIONAL_ID]", "[NATIONAL_ID]", *invalid]
+    markers = ["[CARD]", "[IBAN]", "[IBAN]", "[NATIONAL_ID]", "[NATIONAL_ID]"]
+    assert redacted(spark, *valid, *invalid) == [*markers, *invalid]
+
+
+def test_a_number_is_found_next_to_another(spark):
+    texts = ["4111111111111111 4111111111111111", "4111 1111 1111 1111 12/27", "+1 (202) 555-0100 192.168.10.1"]
+    assert redacted(spark, *texts) == ["[JOINED_CARD] [JOINED_CARD]", "[JOINED_CARD] 12/27", "[JOINED_PHONE] [IP]"]
 
 
 def test_context_words_move_the_score(spark):
