@@ -94,7 +94,8 @@ class BytePairVocabulary:
             self._inner_symbols[character] = ids[chr(character)]
             self._last_symbols[character] = ids[chr(character) + suffix]
         pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
-        self.merges = MergeTable([(ids[left], ids[right], ids[left + right]) for left, right in pairs], len(self._tokens))
+        merges = [(ids[left], ids[right], ids[left + right]) for left, right in pairs]
+        self.merges = MergeTable(merges, len(self._tokens))
         self._cache = ChunkCache(between_words, self._encode_chunks)
 
     def _check_supported(self, settings: dict) -> None:

@@ -83,7 +83,8 @@ class MergeTable:
             going_on = (nodes >= 0) & (starts + depth < word_ends[starts])
             starts, nodes, depth = starts[going_on], nodes[going_on], depth + 1
             is_token = self._token_at[nodes] >= 0
-            longest[starts[is_token]], ends[starts[is_token]] = self._token_at[nodes[is_token]], starts[is_token] + depth
+            matched = starts[is_token]
+            longest[matched], ends[matched] = self._token_at[nodes[is_token]], matched + depth
         taken, starts = np.zeros(len(symbols), bool), offsets[:-1]
         while len(starts):
             taken[starts] = True

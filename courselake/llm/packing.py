@@ -63,7 +63,8 @@ def cut_pieces(
         return list_array(pa.StructArray.from_arrays(columns, ["start", "length", "ids"]), piece_offsets)
 
     pieces = sliced_udf(cut_texts, "array<struct<start: long, length: long, ids: binary>>")(whole_text())
-    return documents.select("doc_id", F.posexplode_outer(pieces).alias("piece", "cut")).select("doc_id", "piece", "cut.*")
+    exploded = documents.select("doc_id", F.posexplode_outer(pieces).alias("piece", "cut"))
+    return exploded.select("doc_id", "piece", "cut.*")
 
 
 def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolution = Evolution()) -> DataFrame:
@@ -144,9 +145,8 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     gathered = packed.groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
-    return gathered.select(
-        "sequence_id", ids.alias("ids"), F.col("pieces.doc_id").alias("doc_ids"), F.col("pieces.offset").alias("offsets")
-    )
+    sequences = gathered.select("sequence_id", ids, "pieces.doc_id", "pieces.offset")
+    return sequences.toDF("sequence_id", "ids", "doc_ids", "offsets")
 
 
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer: str = BYTE_TOKENIZER) -> DataFrame:

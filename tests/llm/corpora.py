@@ -33,8 +33,8 @@ ODD_TEXTS = (
     "x",
     "  two  spaces , and\n\n breaks .\n",
     "It's 'quoted', we'll SAY: l'été; İstanbul ΟΔΟΣ straße",
-    "é ́ a  b \nc　 d\u0085 e , f  g᠎ h\x1c i",
-    "漢字とかな、한국어 😀👩‍👩‍👧 𝔘𝔫𝔦 \U000e0001�",
+    "e\u0301 \u0301 a\u00a0 b\u2003\nc\u3000 d\u0085 e\u2028, f\u1680 g\u180e h\x1c i",
+    "漢字とかな、한국어 😀👩\u200d👩\u200d👧 𝔘𝔫𝔦 \U000e0001\ufffd",
     "nul\x00byte \x7f 1234567890 3.14, 1,000",
     "<|endoftext|> a<|endoftext|>b <|startoftext|>. <|ENDOFTEXT|> <|endoftext",
     "▁marked ▁▁twice <s> </s> <unk>",

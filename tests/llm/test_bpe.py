@@ -28,7 +28,7 @@ from tests.llm.corpora import (
 from tests.support import frame, in_order, rows_of
 
 TOKENIZERS = ("word_bpe_49k.json", "byte_bpe_50k.json")
-FRAGMENTS = st.sampled_from([*" \n\t.,'saeÉ1 ́ ", "'ll", "the", "<|endoftext|>"]) | st.text(max_size=3)
+FRAGMENTS = st.sampled_from([*" \n\t.,'saeÉ1\u00a0\u0301\u2003", "'ll", "the", "<|endoftext|>"]) | st.text(max_size=3)
 
 
 @cache
@@ -73,7 +73,8 @@ def test_any_text_is_coded_as_the_library_does(name, texts):
 
 def test_the_report_has_the_digests_of_the_library(spark, sample_dir, tmp_path):
     texts = [*ODD_TEXTS, prose(0, 100_000), "xy" * 50_000, *sample_texts(sample_dir).values()]
-    rows, library, expected = [*enumerate(texts), (None, "twice"), (None, "twice")], library_tokenizer(TOKENIZERS[0]), []
+    rows = [*enumerate(texts), (None, "twice"), (None, "twice")]
+    library, expected = library_tokenizer(TOKENIZERS[0]), []
     for number, text in rows:
         ids = library_ids(library, text)
         forms = (" ".join(map(str, ids)), library.decode(ids, skip_special_tokens=False))
@@ -92,7 +93,7 @@ def test_a_lossless_vocabulary_gives_the_text_back(spark):
 def test_decoding_skips_what_is_no_token(spark):
     rows = frame(spark, "ids array<int>", [(None,), ([],), ([64, None, -1, 10**6, 65],), ([127],)])
     decoded = rows.select(BytePairCodec(spark, TOKENIZERS[1]).decode("ids"))
-    assert rows_of(decoded) == [("",), ("",), ("ab",), ("�",)]
+    assert rows_of(decoded) == [("",), ("",), ("ab",), ("\ufffd",)]
 
 
 def test_unsupported_settings_are_refused():

@@ -1,8 +1,7 @@
 from __future__ import annotations
 
 import zlib
-from collections import Counter
-from itertools import groupby
+from collections import Counter, defaultdict
 
 import numpy as np
 from hypothesis import given, settings
@@ -86,11 +85,10 @@ def test_odd_documents_come_back_whole_from_their_sequences(spark):
     packed = pack(pieces, 64, Evolution(epochs=1))
     sequences = dict(rows_of(assemble_sequences(packed), "sequence_id", "ids"))
     assert sequence_count(packed, 64) == len(sequences)
-    found = {
-        number: np.frombuffer(b"".join(sequences[at][4 * offset :][: 4 * size] for *_, at, offset, size in parts), "<u4")
-        for number, parts in groupby(rows_of(packed, "doc_id", "piece", "sequence_id", "offset", "length"), lambda row: row[0])
-    }
-    assert {number: ids.tolist() for number, ids in found.items()} == {
+    found = defaultdict(list)
+    for number, _, sequence, offset, length in rows_of(packed, "doc_id", "piece", "sequence_id", "offset", "length"):
+        found[number] += np.frombuffer(sequences[sequence], "<u4")[offset : offset + length].tolist()
+    assert found == {
         number: [*library_ids(tokenizer, text), 0] * copies for (number, text), copies in Counter(rows).items()
     }
 

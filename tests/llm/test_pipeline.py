@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 
 import corpus_pipeline
+from courselake.cli import main
+from courselake.llm.__main__ import JOBS
 from tests.llm.corpora import ODD_TEXTS, documents, library_tokenizer, prose, saved, with_clashing_columns
 from tests.support import rows_of
 
@@ -12,7 +14,8 @@ STAGES = dict(corpus_pipeline.STAGES)
 
 def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     syllables = {"one": "ka lo mi ne ru sa te vo", "other": "ush ing ert and oth ill ays ock"}
-    rows = [(20 * at + number, prose(number, 150, parts), lang, "good.example") for at, (lang, parts) in enumerate(syllables.items()) for number in range(20)]
+    languages = enumerate(["one", "other"] * 20)
+    rows = [(number, prose(number, 150, syllables[lang]), lang, "good.example") for number, lang in languages]
     clean = {number: text for number, text, *_ in rows}
     # The mailbox is made up for the test.
     rows += [
@@ -24,7 +27,7 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tmp_path):
     ]
     result = corpus_pipeline.run(spark, saved(documents(spark, rows), tmp_path), str(tmp_path / "out"))
 
-    remaining = {"language_id": [101, 102, 103, 104], "quality_rules": [102, 103, 104], "near_dedup": [104], "pii": [104]}
+    remaining = dict(zip(STAGES, [[101, 102, 103, 104], [102, 103, 104], [104], [104]]))
     for name, planted in remaining.items():
         written = spark.read.parquet(str(tmp_path / "out" / name))
         assert written.dtypes == documents(spark, []).dtypes
@@ -48,3 +51,9 @@ def test_a_stage_takes_odd_rows_and_extra_columns(spark, name):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, saved(documents(spark, []), tmp_path)).count() == 0
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    data_dir, output = saved(documents(spark, [(1, "one"), (2, "two")]), tmp_path), str(tmp_path / "shards")
+    assert main(["document_shards", data_dir, "--shards", "2", "--output", output], spark, JOBS) == 0
+    assert rows_of(spark.read.parquet(output), "shard", "slot") == [(0, 0), (1, 0)]

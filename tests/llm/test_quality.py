@@ -26,7 +26,8 @@ def plain_measures(text: str) -> tuple:
 
 def test_measures_equal_a_plain_count(spark, sample_dir):
     draw = random.Random(0)
-    noise = ["".join(draw.choices(["a ", "a ", "é ", "#", "\n", "\r\n", " "], k=draw.randrange(60))) for _ in range(500)]
+    parts = ["a ", "a ", "é ", "#", "\n", "\r\n", " "]
+    noise = ["".join(draw.choices(parts, k=draw.randrange(60))) for _ in range(500)]
     texts = [*ODD_TEXTS, *noise, prose(0, 800_000), *sample_texts(sample_dir).values()]
     judged = rows_of(judge_documents(documents(spark, enumerate(texts))), "doc_id", *MEASURES, "base_failed", "kept")
     assert [row[1:-1] for row in judged] == [plain_measures(text or "") for text in texts]
@@ -49,7 +50,7 @@ def test_each_rule_names_itself(spark):
 def test_a_bad_host_loses_its_good_pages_but_a_small_one_gets_the_benefit_of_the_doubt(spark, many_partitions):
     records = {f"https://site{number}.example/": (20, number % 4) for number in range(30)}
     records |= {"http://www.spam.example/a": (5, 95), "small.example": (1, 2), None: (1, 50)}
-    texts = [(prose(source, 40) if page < good else "junk", source) for source, (good, bad) in records.items() for page in range(good + bad)]
+    texts = [(text, url) for url, (good, bad) in records.items() for text in [prose(url, 40)] * good + ["junk"] * bad]
     table = with_clashing_columns(documents(spark, [(None, text, None, source) for text, source in texts]))
     judged = judge_documents(table)
     kept = Counter(host for host, is_kept in rows_of(judged, "host", "kept") if is_kept)

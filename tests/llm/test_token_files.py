@@ -24,7 +24,7 @@ from tests.llm.corpora import (
 )
 from tests.support import in_order, rows_of
 
-FRAGMENTS = st.sampled_from([*"  \n\t.,'saeÉ1 \u0085 ", "'ll", "the", "<|endoftext|>"]) | st.text(max_size=3)
+FRAGMENTS = st.sampled_from([*"  \n\t.,'saeÉ1\u00a0\u0085\u2003", "'ll", "the", "<|endoftext|>"]) | st.text(max_size=3)
 
 
 @cache
@@ -38,7 +38,8 @@ def both_encoders(name: str):
 def test_encoding_by_chunks_equals_encoding_whole_texts(name, texts):
     encoder, library = both_encoders(name)
     ids, offsets = encoder.encode(strings(texts), 2)
-    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [[*library_ids(library, text), 2] for text in texts]
+    expected = [[*library_ids(library, text), 2] for text in texts]
+    assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
 
 def test_the_cache_computes_only_what_it_has_not_seen_lately():
@@ -59,7 +60,8 @@ def test_parts_follow_each_other_in_order_of_id(spark, sample_dir, many_partitio
     encoded = {number: [*library_ids(library, text), 2] for number, text in sorted(sample_texts(sample_dir).items())}
     starts = np.cumsum([0, *map(len, encoded.values())]).tolist()
     assert rows_of(token_file_index(spark, sample_dir, str(folder))) == [
-        (number, start, len(ids), zlib.crc32(np.array(ids, "<u4"))) for (number, ids), start in zip(encoded.items(), starts)
+        (number, start, len(ids), zlib.crc32(np.array(ids, "<u4")))
+        for (number, ids), start in zip(encoded.items(), starts)
     ]
 
     manifest = json.loads((folder / "manifest.json").read_text())
@@ -73,7 +75,8 @@ def test_parts_follow_each_other_in_order_of_id(spark, sample_dir, many_partitio
 def test_odd_rows_and_wide_ids_round_trip(spark, tmp_path):
     library, end_id = library_tokenizer(BYTE_TOKENIZER), 70_000
     rows = [(None, "no id"), *enumerate([*ODD_TEXTS, " a" * 1_100_000]), (-5, "twice"), (-5, "twice"), (-5, "other")]
-    write_token_files(with_clashing_columns(documents(spark, rows)), str(tmp_path), tokenizer=BYTE_TOKENIZER, end_id=end_id)
+    table = with_clashing_columns(documents(spark, rows))
+    write_token_files(table, str(tmp_path), tokenizer=BYTE_TOKENIZER, end_id=end_id)
     found = rows_of(read_token_files(spark, str(tmp_path)), "start", "doc_id", "ids")
     assert [number for _, number, _ in found] == [-5, -5, -5, *range(len(ODD_TEXTS) + 1), None]
     assert in_order(row[1:] for row in found) == in_order(

@@ -13,7 +13,7 @@ from tests.support import in_order, rows_of
 
 
 def library_model(scores: dict[str, float], byte_fallback: bool) -> Unigram:
-    specials = [("", 0.0), *[(f"<0x{byte:02X}>", 0.0) for byte in range(256)]]
+    specials = [("\ue000", 0.0), *[(f"<0x{byte:02X}>", 0.0) for byte in range(256)]]
     return Unigram([*specials, *scores.items()], 0, byte_fallback)
 
 
