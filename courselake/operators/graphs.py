@@ -103,7 +103,8 @@ def team_pagerank(
     """
     memberships = memberships.select(F.col(team).alias("team"), F.col(member).alias("node"))
     with scratch_space(memberships.sparkSession) as store:
-        return stored(_pagerank(memberships, iterations, damping, largest_team, store).withColumnRenamed("node", member))
+        scores = _pagerank(memberships, iterations, damping, largest_team, store)
+        return stored(scores.withColumnRenamed("node", member))
 
 
 def _pagerank(memberships: DataFrame, iterations: int, damping: float, largest_team: int, store: Store) -> DataFrame:

@@ -64,9 +64,8 @@ def candidates(offers: DataFrame, wanted: int) -> DataFrame:
 
     every_band = F.array_distinct(F.flatten(F.transform(F.sequence(F.lit(1), F.lit(ORDERS)), bands)))
     size_class = F.floor(F.log2(F.size("tokens")) * _CLASSES_PER_DOUBLING + 1e-9)
-    filed = checkpoint(
-        spread(offers, "item").withColumn("size_class", size_class).withColumn("band", F.explode(every_band)).drop("tokens")
-    )
+    classed = spread(offers, "item").withColumn("size_class", size_class)
+    filed = checkpoint(classed.withColumn("band", F.explode(every_band)).drop("tokens"))
     delegates = _delegates(filed.drop("token_set"), ["band", "size_class"], wanted, [F.xxhash64("band", "item")])
     probes = filed.where(F.col("place") == 1).select("band", "token_set", "size_class").toDF("band", "asker", "own")
     like_size = F.abs(F.col("own") - F.col("size_class")) <= _CLASSES_PER_DOUBLING

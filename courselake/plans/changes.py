@@ -17,7 +17,12 @@ from courselake.schemas import PROVIDER_NAME, RAW_TABLES, REF, RUN, TRAINER, UEN
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.warehouse import Change, Warehouse
 
-RECORD_KEYS = {"courses": [REF], "course_runs": [RUN], "training_providers": [UEN, PROVIDER_NAME], "trainers": [TRAINER]}
+RECORD_KEYS = {
+    "courses": [REF],
+    "course_runs": [RUN],
+    "training_providers": [UEN, PROVIDER_NAME],
+    "trainers": [TRAINER],
+}
 
 # Sums of floats depend on their order, so these count as unchanged within a relative tolerance.
 AVERAGES = ("average_rating_out_of_5", "average_course_fees_sgd")
@@ -26,7 +31,9 @@ TOLERANCE = 1e-9
 _LAST_REFRESH = "feed.last_refresh"
 
 
-def record_changes(before: DataFrame, after: DataFrame, keys: Sequence[str], inexact: Collection[str] = ()) -> DataFrame:
+def record_changes(
+    before: DataFrame, after: DataFrame, keys: Sequence[str], inexact: Collection[str] = ()
+) -> DataFrame:
     """The records that differ: their keys, ``change_kind``, ``changed_columns`` and whole ``old`` and ``new`` rows.
 
     Each side must have one row per key. NULL equals NULL, in keys too.
@@ -82,18 +89,19 @@ def model_change_feed(
     refresh_catalogue(spark, data_dir, warehouse.root, stage="extract")
 
     last, records = warehouse.mark(_LAST_REFRESH), _stage_records(warehouse, as_of)
-    differences = {
-        f"{staged.table}_changes": record_changes(warehouse.read(staged.table), warehouse.read_staged(staged), keys, AVERAGES)
-        for staged, keys in zip(records, RECORD_KEYS.values())
-    }
-    changes = warehouse.stage_all({name: rows.withColumn("refresh_id", F.lit(last + 1)) for name, rows in differences.items()})
+    differences = {}
+    for staged, keys in zip(records, RECORD_KEYS.values()):
+        changed = record_changes(warehouse.read(staged.table), warehouse.read_staged(staged), keys, AVERAGES)
+        differences[f"{staged.table}_changes"] = changed.withColumn("refresh_id", F.lit(last + 1))
+    changes = warehouse.stage_all(differences)
     last += any(not warehouse.read_staged(change).isEmpty() for change in changes)
     warehouse.commit([*records, *changes], {_LAST_REFRESH: last})
 
     latest = union_all(
         warehouse.read(f"feed.{name}_changes")
         .where(F.col("refresh_id") == last)
-        .select(F.lit(name).alias("table_name"), F.col(key).alias("record_key"), *others, "change_kind", "changed_columns")
+        .select(F.col(key).alias("record_key"), *others, "change_kind", "changed_columns")
+        .withColumn("table_name", F.lit(name))
         for name, (key, *others) in RECORD_KEYS.items()
     )
     return latest.select("table_name", "record_key", PROVIDER_NAME, "change_kind", "changed_columns")

@@ -46,7 +46,8 @@ def prune_detail_responses(spark: SparkSession, data_dir: str, warehouse_dir: st
         leaving = traced.where(~is_kept)
         if warehouse.exists(ARCHIVE_TABLE):
             leaving = leaving.join(warehouse.read(ARCHIVE_TABLE), "response_id", "anti")
-        kept, archived = warehouse.stage_all({DETAIL_RESPONSES.full_name: traced.where(is_kept), ARCHIVE_TABLE: leaving})
+        tables = {DETAIL_RESPONSES.full_name: traced.where(is_kept), ARCHIVE_TABLE: leaving}
+        kept, archived = warehouse.stage_all(tables)
     # The landing table reads the same files, without the two columns of the trace.
     pruned, before = Contents(DETAIL_RESPONSES.schema, kept.added.segments), landed.contents(DETAIL_RESPONSES)
     warehouse.commit([Change(kept.table, pruned, before.segments, is_rewrite=True), archived])

@@ -44,7 +44,8 @@ def job_role_supply(spark: SparkSession, data_dir: str, *, as_of: date | None =
     One row per role, compared exactly. A course serves every role that it ever listed.
     """
     catalogue = Catalogue(spark, data_dir)
-    return supply_by_role(catalogue.roles(), catalogue.courses(FEE, UEN), catalogue.runs(REF, RUN_START), or_today(as_of))
+    courses, runs = catalogue.courses(FEE, UEN), catalogue.runs(REF, RUN_START)
+    return supply_by_role(catalogue.roles(), courses, runs, or_today(as_of))
 
 
 def strongest_associations(roles: DataFrame, count: int) -> DataFrame:

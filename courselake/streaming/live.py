@@ -116,7 +116,8 @@ class LiveTable:
                 return [entry, warehouse.stage(self.table, self.table_entry(added.unionByName(withdrawn)))]
 
         reducers = {self.journal: self.journal_entry, self.table: self.table_entry}
-        run_stream(self.name, catalogue.stream(self.sources, files_per_batch), warehouse, stage_batch, reducers, interval)
+        arrivals = catalogue.stream(self.sources, files_per_batch)
+        run_stream(self.name, arrivals, warehouse, stage_batch, reducers, interval)
         if not warehouse.exists(self.table):
             nothing = [empty_frame(warehouse.spark, source.schema) for source in self.sources]
             return self.derive(self.summarise(self.extract(*nothing)))

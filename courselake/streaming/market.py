@@ -17,7 +17,7 @@ from courselake.operators.latest import first_per_key, newest_per_key
 from courselake.operators.sequences import with_previous
 from courselake.schemas import COURSE_RUNS, COURSES, DETAIL_RESPONSES, FEE, POSTAL_CODE, REF, RUN, RUN_START, STAMP, UEN
 from courselake.sources.catalogue import FILES_PER_BATCH, Catalogue
-from courselake.sources.scratch import stored
+from courselake.sources.scratch import Store, stored
 from courselake.sources.warehouse import Warehouse
 from courselake.streaming.live import SLOT, LiveTable, filed, having_keys, look_up
 
@@ -64,7 +64,8 @@ def stream_provider_scorecard(
 
     One row per registration number and name that still has a course.
     """
-    return PROVIDER_SCORECARD.follow(Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir), files_per_batch, interval)
+    catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
+    return PROVIDER_SCORECARD.follow(catalogue, warehouse, files_per_batch, interval)
 
 
 def readable_fees(courses: DataFrame) -> DataFrame:

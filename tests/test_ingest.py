@@ -168,7 +168,8 @@ def test_a_crash_in_the_third_batch_keeps_the_first_two(spark, catalogue, wareho
     fail_on_call(monkeypatch, resume, "_stage_batches", when=lambda batch, *_: batch.first().batch_id == 2)
     with pytest.raises(OSError, match="made to fail"):
         resume_detail_ingest(spark, data_dir, warehouse_dir)
-    assert rows_of(Warehouse(spark, warehouse_dir).read(COURSE_DETAILS.full_name), REF) == [(key,) for key in keys[:200]]
+    loaded = Warehouse(spark, warehouse_dir).read(COURSE_DETAILS.full_name)
+    assert rows_of(loaded, REF) == [(key,) for key in keys[:200]]
 
 
 def test_stored_logs_join_tables_that_a_stream_made_first(spark, catalogue, warehouse_dir):

@@ -42,7 +42,7 @@ def test_three_very_wide_courses_make_a_handful_of_pairs(spark, monkeypatch):
 def test_three_huge_crowds_are_not_paired_up(spark, monkeypatch):
     encounters, draw, people = counted_results(monkeypatch, graphs, "crowd_encounters"), random.Random(0), range(3000)
     teams = [set(draw.sample(people, size)) for size in [2000, 1900, 1800, *[5] * 1500, *[2] * 500]]
-    rows = frame(spark, "team int, member int", [(team, member) for team, members in enumerate(teams) for member in members])
+    rows = frame(spark, "team int, member int", [(at, member) for at, team in enumerate(teams) for member in team])
     ranked = graphs.team_pagerank(rows, "team", "member", iterations=1, damping=0.85, largest_team=3)
     met = {person: set().union(*[members for members in teams if person in members]) for person in people}
     assert rows_of(ranked, "member", "neighbours") == [(person, len(all_) - 1) for person, all_ in met.items() if all_]

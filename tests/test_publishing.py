@@ -26,7 +26,8 @@ AS_OF = date(2025, 6, 30)
 
 def test_a_release_keeps_odd_values_and_describes_them(spark, tmp_path):
     rows = [('é😀"\r\n\\', ["a", ""], 0.1), ("", [], None), ("", ["a", ""], 1e300), (None, None, None)]
-    tables = {"odd": frame(spark, "text string, items array<string>, amount double", rows), "void": frame(spark, "n long", [])}
+    odd = frame(spark, "text string, items array<string>, amount double", rows)
+    tables = {"odd": odd, "void": frame(spark, "n long", [])}
     assert rows_of(write_release(spark, tables, str(tmp_path))) == [
         ("odd", "amount", 4, 2, None, None),
         ("odd", "items", 4, 1, 2, 4),
@@ -69,7 +70,8 @@ def test_records_change_exactly_but_averages_within_a_tolerance(spark):
 
 def test_applying_the_feed_gives_the_refreshed_models_even_after_a_crash(spark, messy_dir, tmp_path, monkeypatch):
     feed, refreshed = Warehouse(spark, str(tmp_path / "feed")), Warehouse(spark, str(tmp_path / "refreshed"))
-    fail_on_call(monkeypatch, Warehouse, "commit", when=lambda _, changes, marks=None: marks == {"feed.last_refresh": 1})
+    announcing = {"feed.last_refresh": 1}
+    fail_on_call(monkeypatch, Warehouse, "commit", when=lambda _, changes, marks=None: marks == announcing)
     with pytest.raises(OSError, match="made to fail"):
         model_change_feed(spark, messy_dir, feed.root, as_of=AS_OF)
     listed = model_change_feed(spark, messy_dir, feed.root, as_of=AS_OF)
@@ -79,7 +81,8 @@ def test_applying_the_feed_gives_the_refreshed_models_even_after_a_crash(spark,
     for name, keys in RECORD_KEYS.items():
         earlier = model_builders(AS_OF)[f"model.{name}"](Catalogue(spark, messy_dir))
         earlier, expected = [
-            rows.dropna(subset=REF) if name == "courses" else rows for rows in (earlier, refreshed.read(f"model.{name}"))
+            rows.dropna(subset=REF) if name == "courses" else rows
+            for rows in (earlier, refreshed.read(f"model.{name}"))
         ]
         state = {tuple(map(row.get, keys)): row for row in earlier.toArrow().to_pylist()}
         for change in feed.read(f"feed.{name}_changes").toArrow().to_pylist():

@@ -178,7 +178,8 @@ def test_only_committed_segments_reach_a_stream(spark, tmp_path, warehouse_dir):
     source = Warehouse(spark, str(tmp_path / "source"))
 
     def staged(day, fee):
-        return source.stage(COURSES.full_name, spark.createDataFrame(arrow_table(COURSES, [{REF: "A", STAMP: at(day), FEE: fee}])))
+        rows = arrow_table(COURSES, [{REF: "A", STAMP: at(day), FEE: fee}])
+        return source.stage(COURSES.full_name, spark.createDataFrame(rows))
 
     def feed():
         return rows_of(stream_fee_changes(spark, source.root, warehouse_dir), "old_fee", "new_fee")

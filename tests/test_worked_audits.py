@@ -68,7 +68,9 @@ def test_blank_links_are_not_orphans(spark, catalogue):
 
 def test_a_value_is_stale_once_its_parent_was_seen_without_it(spark, catalogue):
     languages = [("C1", "Malay", at(1)), ("C1", "English", at(1)), ("C1", "English", at(2)), ("C2", "Tamil", at(0))]
-    data_dir = catalogue(courses=[{REF: "C1", STAMP: at(2)}], course_languages=records((REF, LANGUAGE, STAMP), *languages))
+    data_dir = catalogue(
+        courses=[{REF: "C1", STAMP: at(2)}], course_languages=records((REF, LANGUAGE, STAMP), *languages)
+    )
     assert rows_of(stale_child_rows(spark, data_dir)) == [("course_languages", "C1", "Malay", at(1), at(2))]
 
 
@@ -79,10 +81,11 @@ def test_only_differing_newest_rows_conflict(spark, catalogue):
 
 
 def test_floor_1_unit_23_collides_with_floor_12_unit_3(spark, catalogue):
-    one, other, incomplete = [("", "", floor, unit, "", "", "") for floor, unit in [("1", "23"), ("12", "3"), ("123", None)]]
+    one, other, incomplete = [("", "", *place, "", "", "") for place in [("1", "23"), ("12", "3"), ("123", None)]]
     runs = records((RUN, *ADDRESS), ("R1", *one), ("R2", *one), ("R3", *other), ("R4", *incomplete))
     key = md5(b"123").hexdigest()
-    assert rows_of(address_key_collisions(spark, catalogue(course_runs=runs))) == [(key, *one, 2, 2), (key, *other, 2, 1)]
+    found = address_key_collisions(spark, catalogue(course_runs=runs))
+    assert rows_of(found) == [(key, *one, 2, 2), (key, *other, 2, 1)]
 
 
 def test_the_name_on_most_current_courses_is_canonical(spark, catalogue):
@@ -130,7 +133,8 @@ def test_a_document_about_another_course_is_listed(spark, catalogue):
 def test_spellings_of_a_room_unite_under_the_most_used(spark, catalogue, warehouse_dir):
     usual, sloppy = ("5", "Main St", "2", "", "", "012345", "Lab 1"), (None, "MAIN", " 2", None, "X", "12345", "LAB  1")
     online = ("", "", "", "", "", "0", "")
-    runs = [("R1", "C1", *usual), ("R2", "C2", *usual), ("R3", "C1", *sloppy), ("R4", "C1", *online), ("", "C3", *sloppy)]
+    runs = [("R1", "C1", *usual), ("R2", "C2", *usual), ("R3", "C1", *sloppy)]
+    runs += [("R4", "C1", *online), ("", "C3", *sloppy)]
     found = resolve_venues(spark, catalogue(course_runs=records((RUN, REF, *ADDRESS), *runs)), warehouse_dir)
     room = ("012345", "2", "", "lab 1")
     assert rows_of(found) == [(*sloppy, *room, 1, False, 2, 3, 2), (*usual, *room, 2, True, 2, 3, 2)]

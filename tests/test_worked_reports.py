@@ -41,7 +41,10 @@ from tests.support import add_file, assert_same_rows, at, records, rows_of
 
 JANUARY, FEBRUARY = date(2025, 1, 1), date(2025, 2, 1)
 LOOKUP = records(
-    ("postal_code", "latitutde", "longitude"), ("012345", 1.305, 103.805), ("012345", 1.9, 103.9), ("777777", None, 103.0)
+    ("postal_code", "latitutde", "longitude"),
+    ("012345", 1.305, 103.805),
+    ("012345", 1.9, 103.9),
+    ("777777", None, 103.0),
 )
 
 
@@ -60,7 +63,8 @@ def test_a_return_to_an_earlier_fee_is_a_new_version(spark, catalogue):
 
 
 def test_a_course_carries_forward_until_it_changes_hands(spark, catalogue):
-    rows = [("C1", "U1", "10", "1", "4", at(0)), ("C2", "U1", "30", "3", "", at(0)), ("C2", "U2", "50", "0", "5", at(31))]
+    rows = [("C1", "U1", "10", "1", "4", at(0)), ("C2", "U1", "30", "3", "", at(0))]
+    rows += [("C2", "U2", "50", "0", "5", at(31))]
     data_dir = catalogue(courses=records((REF, UEN, FEE, RESPONDENTS, RATING, STAMP), *rows))
     assert rows_of(history.provider_month_end_history(spark, data_dir)) == [
         (JANUARY, "U1", 2, 20.0, 1.0),
@@ -75,7 +79,8 @@ def test_the_fee_at_opening_is_the_last_one_seen_by_the_end_of_that_day(spark, c
         courses=records((REF, FEE, STAMP), ("C1", "10", at(0.9)), ("C1", "nan", at(1)), ("C1", "30", at(5))),
         course_runs=[{RUN: f"R{number}", REF: "C1", REGISTRATION_START: day} for number, day in enumerate(openings)],
     )
-    assert rows_of(history.run_fee_at_registration(spark, data_dir), RUN, "fee_seen_at", "fee_at_opening", "current_fee") == [
+    found = history.run_fee_at_registration(spark, data_dir)
+    assert rows_of(found, RUN, "fee_seen_at", "fee_at_opening", "current_fee") == [
         ("R0", None, None, 30.0),
         ("R1", at(0.9), 10.0, 30.0),
         ("R2", at(1), None, 30.0),
@@ -97,7 +102,8 @@ def test_each_kind_of_listing_change(spark, catalogue):
 
 
 def test_a_fall_in_attendees_adds_nothing(spark, catalogue):
-    readings = [("C1", count, at(day)) for day, count in [(0, "10"), (1, "12"), (1, "15"), (2, "None"), (31, "9"), (32, "11")]]
+    counts = [(0, "10"), (1, "12"), (1, "15"), (2, "None"), (31, "9"), (32, "11")]
+    readings = [("C1", count, at(day)) for day, count in counts]
     found = history.attendance_growth(spark, catalogue(course_details=records((REF, ATTENDEES, STAMP), *readings)))
     assert rows_of(found) == [(None, JANUARY, 1, 5, 0), (None, FEBRUARY, 1, 2, 1)]
 
@@ -112,8 +118,8 @@ def test_another_spelling_of_a_day_is_no_reschedule(spark, catalogue):
 
 
 def test_top_courses_need_enough_respondents_and_a_possible_rating(spark, catalogue):
-    rows = [("A", "4", "10"), ("B", "4", "10"), ("C", "4", "11"), ("D", "5", "10"), ("few", "5", "9"), ("odd", "6", "99")]
-    data_dir = catalogue(courses=records((REF, RATING, RESPONDENTS), *rows), training_areas=in_area("1", *"ABCD", "few", "odd"))
+    rows = [("A", "4", "10"), ("B", "4", "10"), ("C", "4", "11"), ("D", "5", "10"), ("E", "5", "9"), ("F", "6", "99")]
+    data_dir = catalogue(courses=records((REF, RATING, RESPONDENTS), *rows), training_areas=in_area("1", *"ABCDEF"))
     assert rows_of(top_courses_per_area(spark, data_dir), "area_rank", REF) == [(1, "D"), (2, "C"), (3, "A"), (4, "B")]
 
 
@@ -128,7 +134,7 @@ def test_market_shares_of_six_providers(spark, catalogue):
 
 
 def test_codes_without_a_position_are_listed_with_a_repair(spark, catalogue):
-    runs = [("R1", "C1", "12345"), ("R2", "C1", "12345"), ("R3", "", "777777"), ("R4", "C1", "012345"), ("R5", "C1", "")]
+    runs = [("R1", "C1", "12345"), ("R2", "C1", "12345"), ("R3", "", "777777"), ("R4", "C1", "012345"), ("R5", "", "")]
     found = geocode_worklist(spark, catalogue(course_runs=records((RUN, REF, POSTAL_CODE), *runs), addresses=LOOKUP))
     assert rows_of(found) == [("12345", "not_in_lookup", 2, 1, "012345"), ("777777", "no_coordinates", 1, 0, None)]
 
