@@ -124,21 +124,21 @@ def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity, block_sets
     extents = store(_block_counts(members, block_sets, "blocks").where(F.col("blocks") > 1))
     # A neighbourhood of one block is seen whole, so its sketches settle which of its sets are needed.
     small = skew_join(members.select("leader", "set_id"), extents, "leader", "anti")
-    sketches = sets.select("set_id", "n_shingles", "hashes")
-    promising = map_groups(skew_join(small, sketches, "set_id"), ["leader"], screen, "leader long, set_id long")
+    sketches = sets.select("set_id", "n_shingles", "hashes").join(broadcast_if_few(small), "set_id")
+    promising = map_groups(sketches, ["leader"], screen, "leader long, set_id long")
     own_blocks = F.when(F.col("set_id") == F.col("leader"), _all("blocks")).otherwise(F.array(_one_of("blocks")))
     large = skew_join(members, extents, "leader").select("leader", "set_id", F.explode(own_blocks).alias("block"))
     placed = store(large.unionByName(promising.withColumn("block", F.lit(0))))
 
     needed = store(sets.select("identity", "set_id", "n_shingles").join(placed, "set_id", "semi"))
-    fetched = skew_join(texts, broadcast_if_few(needed), "identity")
-    fetched = first_per_key(fetched.drop("identity"), ["set_id"], ["n_shingles"])
-    hashes = sliced_udf(whole_sets, "array<long>")(whole_text())
-    whole = store(fetched.select("set_id", "n_shingles", hashes.alias("hashes")))
+    hashes = sliced_udf(whole_sets, "array<long>")(whole_text()).alias("hashes")
+    whole = store(skew_join(texts, broadcast_if_few(needed), "identity").select("set_id", "n_shingles", hashes))
+    if whole.count() > needed.count():
+        whole = first_per_key(whole, ["set_id"], ["n_shingles"])
 
     def compared(tiles: DataFrame, *keys: str) -> DataFrame:
         schema = "leader long, block long, set_id long, n_shingles long, label long, stray boolean"
-        return map_groups(skew_join(tiles, whole, "set_id"), ["leader", *keys], connect, schema)
+        return map_groups(skew_join(whole, broadcast_if_few(tiles), "set_id"), ["leader", *keys], connect, schema)
 
     within = store(compared(placed.withColumns({"label": F.col("set_id"), "probe": F.lit(True)}), "block"))
     divided = skew_join(within.drop("n_shingles"), extents, "leader")
@@ -152,18 +152,21 @@ def _list_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """The values under which each set is listed, and how ``typical`` the set is: how frequent all its values are.
 
     In any one order of all values, two sets with m values in common share one that is not among
-    the first m - 1 of either. A value of just one set needs no list.
+    the first m - 1 of either. Near copies are at most one ``step`` apart in size, so lists are kept
+    per two adjacent steps, and a value that no two such sets hold needs no list.
     """
+    step = F.floor(F.log("n_shingles") / (math.log(100 / similarity.percent) + 1e-6))
     postings = sets.select("set_id", "n_shingles", F.explode("hashes").alias("value"))
-    frequencies = postings.groupBy("value").count().where(F.col("count") > 1)
+    # The steps of a value's sets, as bits in a ring of 64.
+    steps, count = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), step.cast("int"))), F.count("*")
+    adjacent = steps.bitwiseAND(F.shiftrightunsigned(steps, 1).bitwiseOR(F.shiftleft(steps, 63))) != 0
+    frequencies = postings.groupBy("value").agg(F.when(adjacent | (count > F.bit_count(steps)), count).alias("count"))
     frequent_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "value")
     all_values = frequent_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = skew_join(postings, frequencies, "value").withColumns(
+    ranked = skew_join(postings, frequencies.dropna(), "value").withColumns(
         {"place": F.row_number().over(frequent_first), "typical": F.sum("count").over(all_values)}
     )
     overlap = F.least(F.ceil(F.col("n_shingles") * similarity.percent / 100), F.lit(similarity.least_overlap))
-    # Near copies differ by at most one step in size, so lists are kept per two adjacent steps.
-    step = F.floor(F.log("n_shingles") / (math.log(100 / similarity.percent) + 1e-6))
     listed = ranked.where(F.col("place") >= overlap)
     return listed.select("value", F.explode(F.array(step, step + 1)).alias("band"), "set_id", "n_shingles", "typical")
 
