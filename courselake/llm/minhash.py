@@ -8,8 +8,9 @@
 3. Each list has its most typical member as leader, and a leader's lists form one neighbourhood.
    Neighbourhoods are compared in blocks of bounded size, the leader in each: overlaps propose, the
    union-sketch estimate filters, exact Jaccard confirms, and only a spanning set of links comes out.
-4. Members that their block does not connect with the leader are strays, and meet all the other
-   blocks too. So no link between two groups is lost, and a true group of any size costs linear work.
+4. Members that their block does not connect with the leader are strays. They meet the rest of the
+   neighbourhood too, unless they have too many shingles of their own for any link. So no link is
+   lost, while a group of copies or the pages of one template cost linear work at any size.
 """
 
 from __future__ import annotations
@@ -121,13 +122,13 @@ def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity, block_sets
         return as_lists(shingle_sets(texts, similarity.shingle_words))
 
     members = store(_neighbourhoods(store(_list_entries(sets, similarity))))
-    extents = store(_block_counts(members, block_sets, "blocks").where(F.col("blocks") > 1))
+    extents = store(members.groupBy("leader").agg(_block_count(block_sets).alias("blocks")).where(F.col("blocks") > 1))
     # A neighbourhood of one block is seen whole, so its sketches settle which of its sets are needed.
     small = skew_join(members.select("leader", "set_id"), extents, "leader", "anti")
     sketches = sets.select("set_id", "n_shingles", "hashes").join(broadcast_if_few(small), "set_id")
     promising = map_groups(sketches, ["leader"], screen, "leader long, set_id long")
-    own_blocks = F.when(F.col("set_id") == F.col("leader"), _all("blocks")).otherwise(F.array(_one_of("blocks")))
-    large = skew_join(members, extents, "leader").select("leader", "set_id", F.explode(own_blocks).alias("block"))
+    own_blocks = _dealt("blocks", F.col("set_id") != F.col("leader"))
+    large = skew_join(members, extents, "leader").select("leader", "set_id", own_blocks.alias("block"))
     placed = store(large.unionByName(promising.withColumn("block", F.lit(0))))
 
     needed = store(sets.select("identity", "set_id", "n_shingles").join(placed, "set_id", "semi"))
@@ -141,10 +142,10 @@ def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity, block_sets
         return map_groups(skew_join(whole, broadcast_if_few(tiles), "set_id"), ["leader", *keys], connect, schema)
 
     within = store(compared(placed.withColumns({"label": F.col("set_id"), "probe": F.lit(True)}), "block"))
-    divided = skew_join(within.drop("n_shingles"), extents, "leader")
-    strays = store(_block_counts(skew_join(within.where("stray"), extents, "leader", "semi"), block_sets, "batches"))
-    if not strays.isEmpty():
-        within = within.union(compared(_stray_tiles(skew_join(divided, strays, "leader")), "block", "batch"))
+    unsettled = store(skew_join(within.where("stray"), extents, "leader", "semi").select("leader").distinct())
+    if not unsettled.isEmpty():
+        hopeful = store(_hopeful(skew_join(within, unsettled, "leader", "semi"), whole, similarity))
+        within = within.union(compared(store(_stray_tiles(hopeful, block_sets)), "series", "batch", "block"))
     return within.select(F.col("set_id").alias("first"), F.col("label").alias("second"))
 
 
@@ -179,25 +180,51 @@ def _neighbourhoods(entries: DataFrame) -> DataFrame:
     return led.select("leader", "set_id", "n_shingles").distinct()
 
 
-def _block_counts(members: DataFrame, block_sets: int, name: str) -> DataFrame:
-    weight = F.greatest(F.col("n_shingles") / SHINGLES_PER_SET, F.lit(1))
-    return members.groupBy("leader").agg(F.ceil(F.sum(weight) / block_sets).alias(name))
+def _block_count(block_sets: int) -> Column:
+    return F.ceil(F.sum(F.greatest(F.col("n_shingles") / SHINGLES_PER_SET, F.lit(1))) / block_sets)
 
 
-def _one_of(count: str) -> Column:
-    return F.pmod(F.xxhash64("set_id"), count)
+def _dealt(count: str, only_once: Column) -> Column:
+    """A row in one of ``count`` parts, chosen by the set's id, or else a row in each of them."""
+    one, each = F.array(F.pmod(F.xxhash64("set_id"), count)), F.sequence(F.lit(0), F.col(count) - 1)
+    return F.explode(F.when(only_once, one).otherwise(each))
 
 
-def _all(count: str) -> Column:
-    return F.sequence(F.lit(0), F.col(count) - 1)
+def _hopeful(members: DataFrame, whole: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that could still have a link, judged by how many of their shingles any other member has.
+
+    That count limits the size of a partner to the set's ``reach``. The smaller set of a linked pair
+    therefore reaches its own size, which makes it ``tight``, and the larger reaches a tight one.
+    """
+    involved = whole.join(broadcast_if_few(members.select("set_id").distinct()), "set_id")
+    shingles = involved.select("set_id", F.explode("hashes").alias("shingle"))
+    common = shingles.groupBy("shingle").count().where(F.col("count") > 1)
+    shared = skew_join(shingles, common, "shingle", "semi").groupBy("set_id").count()
+
+    label = F.when(F.col("stray"), F.col("label")).otherwise(F.col("leader"))
+    reach = F.floor(F.col("count") * (100 + similarity.percent) / similarity.percent) - F.col("n_shingles")
+    sized = skew_join(members.withColumn("label", label).drop("block").distinct(), shared, "set_id")
+    sized = sized.withColumn("tight", reach >= F.col("n_shingles"))
+    smallest = sized.where("tight").groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
+    return skew_join(sized, smallest, "leader", "semi", condition=reach >= F.col("smallest"))
 
 
-def _stray_tiles(members: DataFrame) -> DataFrame:
-    """A tile for each ``batch`` of a neighbourhood's strays, which probe, and each ``block`` of its members."""
-    probes = members.where("stray").withColumn("batch", _one_of("batches")).withColumn("block", F.explode(_all("blocks")))
-    targets = members.withColumn("batch", F.explode(_all("batches")))
-    tiles = probes.withColumn("probe", F.lit(True)).unionByName(targets.withColumn("probe", F.lit(False)))
-    return tiles.select("leader", "block", "batch", "set_id", "label", "probe")
+def _stray_tiles(members: DataFrame, block_sets: int) -> DataFrame:
+    """A tile for each ``batch`` of strays, which probe, and each ``block`` of the members that they must meet.
+
+    In ``series`` 1 the tight strays meet all members, and in series 0 the other strays meet the tight ones.
+    """
+    keys, tight = ["leader", "series"], F.col("tight").cast("int")
+    probes = members.where("stray").withColumns({"series": tight, "probe": F.lit(True)})
+    targets = members.withColumn("series", F.explode(F.sequence(1 - tight, F.lit(1)))).withColumn("probe", F.lit(False))
+    batches = probes.groupBy(*keys).agg(_block_count(block_sets).alias("batches"))
+    counts = targets.groupBy(*keys).agg(_block_count(block_sets).alias("blocks")).join(batches, keys)
+    return (
+        skew_join(probes.unionByName(targets), counts, keys)
+        .withColumn("batch", _dealt("batches", F.col("probe")))
+        .withColumn("block", _dealt("blocks", ~F.col("probe")))
+        .select(*keys, "batch", "block", "set_id", "label", "probe")
+    )
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str, shingle_words: int = 2, percent: int = 80) -> DataFrame:

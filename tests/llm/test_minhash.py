@@ -77,7 +77,8 @@ def test_pairs_right_at_the_threshold_are_linked_and_those_just_below_are_not(sp
     assert rows_of(found.where("not kept"), "doc_id", "component_id") == [(one + 1, one) for one in range(0, 400, 4)]
 
 
-def test_the_work_on_a_group_of_near_copies_is_linear(spark, monkeypatch):
+@pytest.mark.parametrize(("own_words", "groups"), [(1, 2), (35, 3001)], ids=["near copies", "pages of one template"])
+def test_the_work_on_a_hot_text_is_linear(spark, monkeypatch, own_words, groups):
     map_groups, handed_over = minhash.map_groups, []
 
     def counting(rows, *arguments):
@@ -85,10 +86,10 @@ def test_the_work_on_a_group_of_near_copies_is_linear(spark, monkeypatch):
         return map_groups(rows, *arguments)
 
     monkeypatch.setattr(minhash, "map_groups", counting)
-    base, copies = prose("base", 200), 3000
-    rows = documents(spark, [(number, f"{base} signature{number}") for number in range(copies)])
-    assert group_near_duplicates(rows, block_sets=32).where("kept").count() == 1
-    assert sum(handed_over) < 3 * copies
+    texts = [f"{prose('base', 200)} {numbered_words(100 * page, 100 * page + own_words)}" for page in range(3000)]
+    rows = documents(spark, enumerate([*texts, prose("base", 160)]))
+    assert group_near_duplicates(rows, block_sets=32).where("kept").count() == groups
+    assert sum(handed_over) < 5 * len(texts)
 
 
 def test_repeated_and_missing_ids(spark):
