@@ -14,7 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.llm.arrays import flat_bytes, offsets_of, totals
@@ -24,12 +24,15 @@ from courselake.llm.tasks import sliced_udf
 UNDETERMINED = "und"
 MIN_SCORE = 0.65
 
-# A language is learned from one passage each of at most so many documents. Its automaton then takes 1 to 5 MB.
-SAMPLE_DOCUMENTS = 320
+# A language is learned from at most so many passages. Its automaton then takes 1 to 5 MB.
+SAMPLE_PASSAGES = 320
+PASSAGES_PER_DOCUMENT = 4
 MAX_LANGUAGES = 200
 
 # Passages have this many characters in training and bytes in parsing. No phrase spans two of them.
 PASSAGE = 256
+# Any text finds phrases of about this many bytes by chance.
+CHANCE_PHRASE = 2
 
 _LETTER = r"\p{L}"
 _PADDING, _SPACE = 0, ord(" ")
@@ -104,20 +107,22 @@ LanguageModel = Mapping[str, SuffixAutomaton]
 
 
 def learn_languages(
-    labelled: DataFrame, *, sample_documents: int = SAMPLE_DOCUMENTS, max_languages: int = MAX_LANGUAGES
+    labelled: DataFrame, *, sample_passages: int = SAMPLE_PASSAGES, max_languages: int = MAX_LANGUAGES
 ) -> LanguageModel:
-    """One automaton per ``lang``, from a random passage each of at most ``sample_documents`` of its texts.
+    """One automaton per ``lang``, from at most ``sample_passages`` passages drawn from all over its texts.
 
-    Rows without a label or without a letter are ignored. The draw is a hash of the row, so the model
-    does not depend on row order. More than ``max_languages`` labels are an error.
+    Passages are hashed into that many slots and the smallest hash wins each. So the draw is spread
+    over the cluster, ignores row order, and counts copies once. Rows without a label and passages
+    without a letter are ignored. More than ``max_languages`` labels are an error.
     """
-    usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
-    start = F.pmod(F.hash("doc_id", "text"), F.greatest(F.length("text") - PASSAGE + 1, F.lit(1))) + 1
-    passages = usable.select(
-        "lang", F.xxhash64("doc_id", "text").alias("draw"), F.substring("text", start, PASSAGE).alias("passage")
-    )
-    turn = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    sample = passages.withColumn("turn", turn).where(F.col("turn") <= sample_documents)
+    count, seed = F.ceil(F.length("text") / PASSAGE).cast("int"), F.xxhash64("text")
+    numbers = F.array(*[F.pmod(F.hash(seed, F.lit(turn)), count) for turn in range(PASSAGES_PER_DOCUMENT)])
+    usable = labelled.where(F.col("lang").isNotNull() & (F.col("text") != ""))
+    drawn = F.transform(F.array_distinct(numbers), lambda number: F.substring("text", number * PASSAGE + 1, PASSAGE))
+    passages = usable.select("lang", F.explode(drawn).alias("passage")).where(F.col("passage").rlike(_LETTER))
+    draw = F.xxhash64("passage")
+    slot = F.pmod(draw, F.lit(sample_passages))
+    sample = passages.groupBy(slot, "lang").agg(F.min_by("passage", draw).alias("passage"))
     reference = whole_text(F.array_join(F.sort_array(F.collect_set("passage")), " "))
     references = sample.groupBy("lang").agg(reference).orderBy("lang").take(max_languages + 1)
     if len(references) > max_languages:
@@ -128,9 +133,10 @@ def learn_languages(
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred``, the language that parses the whole ``text`` most cheaply, and a ``score`` from 0 to 1.
 
-    Each phrase saved over a rival multiplies the odds against it by e. Ties go to the smallest
-    label. A text that is NULL or has no letter is ``und`` with score 0, as is every text if the
-    model is empty. Rows are judged one by one; input columns with the two names are replaced.
+    Each phrase saved over a rival multiplies the odds against it by e. Chance is a rival too, so
+    gibberish and unknown scripts score near 0. Ties go to the smallest label. A text that is NULL
+    or has no letter is ``und`` with score 0, as is every text if the model is empty. Rows are
+    judged one by one; input columns with the two names are replaced.
     """
     predicted = folded(documents, prediction=_prediction(documents.sparkSession, model))
     return unfolded(predicted.select("row", "prediction.*"), "lang_pred", "score")
@@ -153,16 +159,19 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
             labels[has_letter], scores[has_letter] = _cheapest(texts.filter(has_letter), shared.value)
         return pa.StructArray.from_arrays([pa.array(labels, pa.string()), scores], ["lang_pred", "score"])
 
-    return sliced_udf(cross_parse, "lang_pred string, score double")(whole_text())
+    # A line is no further evidence when it is repeated, as menus and footers are.
+    distinct_lines = F.array_join(F.array_distinct(F.split(whole_text(), "\n")), " ")
+    return sliced_udf(cross_parse, "lang_pred string, score double")(distinct_lines)
 
 
 def _cheapest(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
-    passages, offsets = _passages(texts)
+    data, lengths = _normalised(texts)
+    passages, offsets = _passages(data, lengths)
     costs = np.array([[automaton.phrase_bits] for automaton in model.values()])
     phrases = np.array([totals(automaton.count_phrases(passages), offsets) for automaton in model.values()])
     normalised = phrases * costs / costs.mean()
-    odds = np.exp(normalised.min(axis=0) - normalised)
-    return np.array(list(model), object)[normalised.argmin(axis=0)], 1 / odds.sum(axis=0)
+    evidence = np.logaddexp.reduce(-np.vstack([normalised, lengths / CHANCE_PHRASE]))
+    return np.array(list(model), object)[normalised.argmin(axis=0)], np.exp(-normalised.min(axis=0) - evidence)
 
 
 def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -175,9 +184,8 @@ def _normalised(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[kept], np.add.reduceat(kept, offsets[:-1], dtype=np.int32)
 
 
-def _passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def _passages(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All of the texts as padded columns of ``PASSAGE`` bytes, and the offsets of each text's columns."""
-    data, lengths = _normalised(texts)
     offsets = offsets_of(-(-lengths // PASSAGE))
     filled = np.full(offsets[-1], PASSAGE)
     filled[offsets[1:] - 1] = (lengths - 1) % PASSAGE + 1
@@ -186,9 +194,9 @@ def _passages(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.ascontiguousarray(passages.T), offsets
 
 
-def document_languages(spark: SparkSession, data_dir: str, sample_documents: int = SAMPLE_DOCUMENTS) -> DataFrame:
+def document_languages(spark: SparkSession, data_dir: str, sample_passages: int = SAMPLE_PASSAGES) -> DataFrame:
     """Predict every document's language. A quarter are ``held_out`` of training, to measure accuracy on."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     documents = read_documents(spark, data_dir).select("doc_id", "text", "lang", fold.eqNullSafe(2).alias("held_out"))
-    model = learn_languages(documents.where(~F.col("held_out")), sample_documents=sample_documents)
+    model = learn_languages(documents.where(~F.col("held_out")), sample_passages=sample_passages)
     return identify_languages(documents.drop("lang"), model).drop("text")

@@ -25,7 +25,8 @@ SYLLABLES = {"latin": "ka lo mi ne ru sa", "kin": "ak ol im en ur as", "greek":
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(number, prose(number, 60, parts), lang) for lang, parts in SYLLABLES.items() for number in range(20)]
-    return learn_languages(documents(spark, [*rows, (1, None, "silent"), (2, "123", "silent"), (3, "no label", None)]))
+    unusable = [(1, None, "silent"), (1, "", "silent"), (2, "123", "silent"), (3, "no label", None)]
+    return learn_languages(documents(spark, [*rows, *unusable]))
 
 
 def naive_phrases(reference: bytes, text: bytes) -> int:
@@ -61,13 +62,18 @@ def test_the_whole_text_decides_and_not_its_start(spark, model):
     assert rows_of(identify_languages(rows, model), "doc_id", "lang_pred") == [(1, "latin"), (2, "greek")]
 
 
+def test_a_repeated_line_counts_once(spark, model):
+    text = prose(1, 60, SYLLABLES["latin"]) + f"\n{prose(2, 5, SYLLABLES['kin'])}" * 100
+    assert rows_of(identify_languages(documents(spark, [(1, text)]), model), "lang_pred") == [("latin",)]
+
+
 def test_odd_rows_are_undetermined_exactly_if_they_have_no_letter(spark, model):
     assert set(model) == set(SYLLABLES)
     table = with_clashing_columns(documents(spark, [(None, text) for text in [*ODD_TEXTS, "12 + 3", "😀 ½"] * 2]))
     found = rows_of(identify_languages(table, model), "text", "lang_pred", "score", "prediction")
     assert len(found) == table.count()
     for text, lang, score, extra in found:
-        assert (lang in model and 0 < score <= 1) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
+        assert (lang in model and 0 <= score <= 1) if any(map(str.isalpha, text or "")) else (lang, score) == ("und", 0)
         assert extra == "extra"
 
 
@@ -78,8 +84,9 @@ def test_unknown_scripts_and_texts_without_letters_are_dropped(spark, model):
 
 
 def test_ties_go_to_the_smallest_label(spark):
-    rows = documents(spark, [(1, "same words", "b"), (2, "same words", "a")])
-    assert rows_of(identify_languages(rows, learn_languages(rows)), "lang_pred", "score") == [("a", 0.5)] * 2
+    rows = documents(spark, [(1, prose(0, 20), "b"), (2, prose(0, 20), "a")])
+    found = identify_languages(rows, learn_languages(rows))
+    assert rows_of(found, "lang_pred", "score") == [("a", pytest.approx(0.5))] * 2
     with pytest.raises(ValueError):
         learn_languages(rows, max_languages=1)
 
