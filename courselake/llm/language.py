@@ -24,12 +24,12 @@ from courselake.llm.tasks import sliced_udf
 UNDETERMINED = "und"
 MIN_SCORE = 0.65
 
-# A language is learned from at most so many passages. Its automaton then takes 1 to 5 MB.
+# A language is learned from at most so many passages. Its automaton then takes about 2 MB.
 SAMPLE_PASSAGES = 320
 PASSAGES_PER_DOCUMENT = 4
 MAX_LANGUAGES = 200
 
-# Passages have this many characters in training and bytes in parsing. No phrase spans two of them.
+# Texts are sampled and parsed in passages of this many bytes. No phrase spans two of them.
 PASSAGE = 256
 # Any text finds phrases of about this many bytes by chance.
 CHANCE_PHRASE = 2
@@ -115,11 +115,14 @@ def learn_languages(
     over the cluster, ignores row order, and counts copies once. Rows without a label and passages
     without a letter are ignored. More than ``max_languages`` labels are an error.
     """
-    count, seed = F.ceil(F.length("text") / PASSAGE).cast("int"), F.xxhash64("text")
-    numbers = F.array(*[F.pmod(F.hash(seed, F.lit(turn)), count) for turn in range(PASSAGES_PER_DOCUMENT)])
-    usable = labelled.where(F.col("lang").isNotNull() & (F.col("text") != ""))
-    drawn = F.transform(F.array_distinct(numbers), lambda number: F.substring("text", number * PASSAGE + 1, PASSAGE))
-    passages = usable.select("lang", F.explode(drawn).alias("passage")).where(F.col("passage").rlike(_LETTER))
+    content, count = F.col("text").cast("binary"), F.ceil(F.octet_length("text") / PASSAGE).cast("int")
+    starts = F.array(*[F.pmod(F.hash(F.lit(turn), "text"), count) * PASSAGE for turn in range(PASSAGES_PER_DOCUMENT)])
+    drawn = F.transform(F.array_distinct(starts), lambda start: F.substring(content, start + 1, PASSAGE).cast("string"))
+    passages = (
+        labelled.where(F.col("lang").isNotNull() & (F.col("text") != ""))
+        .select("lang", F.explode(drawn).alias("passage"))
+        .where(F.col("passage").rlike(_LETTER))
+    )
     draw = F.xxhash64("passage")
     slot = F.pmod(draw, F.lit(sample_passages))
     sample = passages.groupBy(slot, "lang").agg(F.min_by("passage", draw).alias("passage"))

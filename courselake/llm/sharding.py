@@ -7,7 +7,7 @@ it, be it a shard or a batch within one, holds each source in proportion.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.llm.corpus import folded, read_documents, unfolded
@@ -37,7 +37,7 @@ def assign_shards(
         rows,
         stratum=F.col(stratum),
         draw=F.xxhash64(F.lit(seed), key),
-        content=F.xxhash64(F.struct("*")),
+        content=_content_hash(),
         copy=F.monotonically_increasing_id(),
     )
     with scratch_space(rows.sparkSession) as store:
@@ -62,12 +62,17 @@ def write_shards(
     Only keys go through the rankings. A large shard is written by many tasks.
     """
     identity = ["key", "stratum", "content"]
-    keyed = folded(rows, key=F.col(key), stratum=F.col(stratum), content=F.xxhash64(F.struct("*")))
+    keyed = folded(rows, key=F.col(key), stratum=F.col(stratum), content=_content_hash())
     places = assign_shards(keyed.select(*identity), shards, key="key", stratum="stratum", seed=seed)
     placed = skew_join(places, first_per_key(keyed, identity, ["content"]), identity, nulls_match=True)
     unfolded(placed, "shard", "slot").orderBy("shard", "slot").write.partitionBy("shard").parquet(folder)
 
 
+def _content_hash() -> Column:
+    """By way of text, as maps cannot be hashed. JSON tells NULL from "null", and the cast keeps microseconds."""
+    return F.xxhash64(F.to_json(F.struct("*")), F.struct("*").cast("string"))
+
+
 def document_shards(spark: SparkSession, data_dir: str, shards: int = SHARDS, seed: int = 0) -> DataFrame:
     """Each document's shard and slot, with its size (text bytes and a separator) and checksum.
 

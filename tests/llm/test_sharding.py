@@ -52,8 +52,8 @@ def test_odd_rows_each_get_a_slot_without_python(spark, tmp_path):
 @pytest.mark.parametrize("count", [0, 3])
 def test_fewer_rows_than_shards_and_clashing_columns(spark, count):
     table = with_clashing_columns(documents(spark, [(number, "text") for number in range(count)]))
-    sharded = assign_shards(table, 5)
-    assert sorted(sharded.columns) == sorted(table.columns)
+    sharded = assign_shards(table.selectExpr("*", "map('a', 1) AS labels"), 5)
+    assert sorted(sharded.columns) == sorted([*table.columns, "labels"])
     assert_even_and_gapless(rows_of(sharded, "shard", "slot"), 5)
     assert rows_of(sharded, "rank", "row", "a.b") == [("extra",) * 3] * count
 
