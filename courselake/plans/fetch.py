@@ -137,7 +137,8 @@ def crawl_details(
         pending = store(numbered)
         for batch_id in range(first_batch, first_batch + math.ceil(pending.count() / batch_size)):
             batch = pending.where(F.col("batch_id") == batch_id)
-            answers = batch.join(transport(batch.select("request_key")), "request_key", "left").to(_CRAWL_SCHEMA)
+            # On the left, the answers cannot be broadcast; Spark would take them to be as small as the requests.
+            answers = transport(batch.select("request_key")).join(batch, "request_key", "left").to(_CRAWL_SCHEMA)
             staged = warehouse.stage(DETAIL_CRAWL, _stamped(answers.withColumn("fetched_at", F.col(STAMP))))
             # The landing table reads the same files, without the last two columns.
             landed = Change(DETAIL_RESPONSES.full_name, Contents(DETAIL_RESPONSES.schema, staged.added.segments))

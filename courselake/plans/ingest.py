@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from courselake.normalise.details import detail_tables
 from courselake.normalise.listings import landed_pages, listing_tables
 from courselake.normalise.responses import is_accepted, parse_documents, parsed_once, rejects
-from courselake.operators.joins import BROADCAST_IDS, broadcast_if_few, skew_join, union_all
+from courselake.operators.joins import skew_join, union_all
 from courselake.plans.compaction import compact_tables
 from courselake.plans.rejects import REJECTS_TABLE, unrecorded
 from courselake.plans.worklists import course_keys
@@ -110,7 +110,7 @@ def _pending_documents(source: Catalogue, warehouse: Warehouse, worklist: DataFr
     """
 
     def ids(rows: DataFrame) -> DataFrame:
-        return broadcast_if_few(rows.select(F.col("response_id").alias("listed")).distinct(), BROADCAST_IDS)
+        return source.sent_to(DETAIL_RESPONSES, rows.select(F.col("response_id").alias("listed")).distinct())
 
     responses, deliveries = source.responses(DETAIL_RESPONSES), source.read(DETAIL_RESPONSES).select(*_DELIVERY)
     is_listed = F.col("response_id") == F.col("listed")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,7 @@ from courselake.plans.rejects import REJECTS_TABLE, unrecorded
 from courselake.plans.worklists import BATCH_SIZE, course_keys, in_batches
 from courselake.schemas import COURSE_DETAILS, COURSES, DETAIL_RESPONSES
 from courselake.sources.catalogue import Catalogue
-from courselake.sources.scratch import stored
+from courselake.sources.scratch import scratch_space
 from courselake.sources.warehouse import Change, Contents, Warehouse
 
 log = logging.getLogger(__name__)
@@ -64,17 +65,19 @@ def load_in_batches(
     commits = (pending.agg(F.max("commit")).first()[0] or 0) + 1
 
     wanted = without_copies(responses).join(answers_to(responses, pending), "response_id")
-    if commits > 1:
-        # Filed by commit, the responses are scanned once in all instead of once per commit.
-        pending, wanted = stored(pending), stored(wanted.hint("rebalance", "commit"), "commit")
 
     def stage(commit: int) -> list[Change]:
         in_commit = F.col("commit") == commit
         return _stage_batches(pending.where(in_commit), wanted.where(in_commit), warehouse, ledger)
 
-    for commit, changes in enumerate(map_ahead(warehouse.spark, stage, range(commits), COMMITS_UNDER_WAY)):
-        warehouse.commit(changes)
-        log.info("Committed part %d of %d of the detail load", commit + 1, commits)
+    with scratch_space(warehouse.spark) as store:
+        if commits > 1:
+            # Filed by commit, the responses are scanned once in all instead of once per commit.
+            pending, wanted = store(pending), store(wanted.hint("rebalance", "commit"), "commit")
+        with closing(map_ahead(warehouse.spark, stage, range(commits), COMMITS_UNDER_WAY)) as staged:
+            for commit, changes in enumerate(staged):
+                warehouse.commit(changes)
+                log.info("Committed part %d of %d of the detail load", commit + 1, commits)
     return warehouse.read(ledger)
 
 

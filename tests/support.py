@@ -61,12 +61,11 @@ def input_rows(data_dir: str, table: Table) -> list[dict]:
 
 
 def run_sql(data_dir: str, statement: str) -> pa.Table:
-    """Run DuckDB SQL with the input tables as views."""
+    """Run DuckDB SQL with the folder's tables as views."""
     with duckdb.connect() as connection:
         connection.execute("SET TimeZone = 'UTC'")
-        for table in INPUT_TABLES:
-            path = Path(data_dir) / f"{table.name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(table.name)
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return connection.sql(statement).to_arrow_table()
 
 
