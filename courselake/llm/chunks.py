@@ -78,17 +78,20 @@ class ChunkCache:
         return self._look_up(chunks.dictionary).take(chunks.indices), np.searchsorted(bounds, offsets)
 
     def _look_up(self, distinct: pa.BinaryArray) -> pa.Array:
-        wanted_as = pc.index_in(self._chunks, value_set=distinct).fill_null(-1).to_numpy()
-        hits, idle = np.flatnonzero(wanted_as >= 0), np.flatnonzero(wanted_as < 0)
-        slots = np.full(len(distinct), -1)
-        slots[wanted_as[hits]] = hits
-        misses = np.flatnonzero(slots < 0)
-        slots[misses] = len(self._chunks) + np.arange(len(misses))
-
-        new = distinct.take(misses)
-        chunks = pa.concat_arrays([self._chunks, new])
-        values = pa.concat_arrays([self._values, self._compute(new.cast(pa.string()))])
-        by_recency = np.concatenate([slots, idle])
-        kept = by_recency[np.cumsum(pc.binary_length(chunks).to_numpy()[by_recency]) <= self._capacity]
-        self._chunks, self._values = chunks.take(kept), values.take(kept)
-        return values.take(slots)
+        """The values of some chunks, which then move to the front of the cache."""
+        wanted_as = pc.index_in(self._chunks, value_set=distinct)
+        hits = wanted_as.drop_null().to_numpy()
+        misses = np.delete(np.arange(len(distinct)), hits)
+        computed = self._compute(distinct.take(misses).cast(pa.string()))
+        places = np.empty(len(distinct), np.int32)
+        places[np.concatenate([hits, misses])] = np.arange(len(distinct))
+        values = pa.concat_arrays([self._values.filter(wanted_as.is_valid()), computed]).take(places)
+
+        # One copy at a time, each freeing the one before, so that the cache is never held three times over.
+        self._chunks = self._chunks.filter(wanted_as.is_null())
+        self._chunks = pa.concat_arrays([distinct, self._chunks])
+        self._values = self._values.filter(wanted_as.is_null())
+        self._values = pa.concat_arrays([values, self._values])
+        kept = np.searchsorted(flat_bytes(self._chunks)[1], self._capacity, "right") - 1
+        self._chunks, self._values = self._chunks[:kept], self._values[:kept]
+        return values

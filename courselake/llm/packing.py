@@ -19,7 +19,7 @@ from courselake.llm.arrays import binary_array, list_array, offsets_of, owners
 from courselake.llm.corpus import folded, read_documents, unfolded, whole_text
 from courselake.llm.encoding import BYTE_TOKENIZER, document_encoder
 from courselake.llm.genetic import Island
-from courselake.llm.tasks import ship_library, sliced_udf
+from courselake.llm.tasks import prepare_session, sliced_udf
 from courselake.operators.joins import broadcast_if_few, spread
 from courselake.operators.latest import first_per_key
 from courselake.operators.ranking import number_rows
@@ -74,7 +74,7 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolutio
     rows are each placed, and the same input gives the same sequences. A length that is NULL or not
     from 1 to ``capacity`` gets NULL for both. Input columns with the two names are replaced.
     """
-    ship_library(pieces.sparkSession)
+    prepare_session(pieces.sparkSession)
     keyed = stored(
         folded(
             pieces,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from courselake.llm.arrays import flat_values
 from courselake.llm.bitslices import WORD, bitmaps, sliced, top_rows, values_at, weighted_sums
 from courselake.llm.corpus import read_embeddings
-from courselake.llm.tasks import ship_library
+from courselake.llm.tasks import prepare_session
 from courselake.operators.joins import spread
 from courselake.operators.latest import top_per_key
 from courselake.operators.ranking import number_rows
@@ -51,18 +51,14 @@ def build_index(vectors: DataFrame, scale: int = SCALE, *, block_components: int
 
     Blocks are made where the rows lie, without a shuffle. The table can be saved and searched later.
     """
-    ship_library(vectors.sparkSession)
+    prepare_session(vectors.sparkSession)
 
     def slice_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.sort_by("vec_id")
-            rows = max(block_components // max(batch["weights"].value_lengths().to_numpy().max(), 1), 1)
-            for start in range(0, batch.num_rows, rows):
-                block = batch[start : start + rows]
-                matrix = _matrix(block["weights"])
-                minimum = matrix.min(axis=0)
-                content = sliced((matrix - minimum).T).tobytes()
-                yield pa.record_batch({"ids": [block["vec_id"].to_numpy()], "minimum": [minimum], "slices": [content]})
+        for block in _blocks(batches, block_components):
+            matrix = _matrix(block["weights"])
+            minimum = matrix.min(axis=0)
+            content = sliced((matrix - minimum).T).tobytes()
+            yield pa.record_batch({"ids": [block["vec_id"].to_numpy()], "minimum": [minimum], "slices": [content]})
 
     return quantised(vectors, scale).mapInArrow(slice_blocks, "ids array<long>, minimum array<long>, slices binary")
 
@@ -77,7 +73,7 @@ def search(
     A shorter vector is filled up with zeros. Repeated rows are separate candidates and separate
     queries. If either side is empty, so is the result. Other columns are ignored.
     """
-    ship_library(index.sparkSession)
+    prepare_session(index.sparkSession)
     numbered = number_rows(quantised(queries, scale), ["vec_id"], "number")
     blocks = numbered.groupBy(F.floor(F.col("number") / block_queries).alias("batch"))
     batches = blocks.agg(F.collect_list(F.struct("number", "vec_id", "weights")).alias("queries"))
@@ -100,6 +96,18 @@ def search(
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def _blocks(batches: Iterator[pa.RecordBatch], components: int) -> Iterator[pa.RecordBatch]:
+    """The rows regrouped into blocks of about so many components, each sorted by id."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        rows = pa.concat_batches([*rest, batch])
+        size = max(components // max(int(rows["weights"].value_lengths().to_numpy().max()), 1), 1)
+        blocks = [rows[start : start + size] for start in range(0, rows.num_rows, size)]
+        yield from (block.sort_by("vec_id") for block in blocks[:-1])
+        rest = blocks[-1:]
+    yield from (block.sort_by("vec_id") for block in rest)
+
+
 def _matrix(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
     """Vectors as rows, cut or filled up with zeros to ``width``, by default that of the longest."""
     values, offsets = flat_values(vectors)

@@ -26,13 +26,22 @@ Model = TypeVar("Model")
 
 # Text is worked on in slices of about this size. The arrays made from one take some 15 times as much.
 SLICE_BYTES = 3 << 20
+# A batch is held several times outside the heap on its way to Python, so Spark's default is too large for texts.
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
 _worker_model: dict[str, object] = {}
 
 
-def ship_library(spark: SparkSession) -> None:
+def prepare_session(spark: SparkSession) -> None:
+    """Send this library to the executors, and keep Arrow batches small unless the session says otherwise."""
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, SLICE_BYTES * 9 // 10)
+    _ship_library(spark)
+
+
+def _ship_library(spark: SparkSession) -> None:
     """Make this library importable on the executors, whether or not it is installed there."""
     context, package = spark.sparkContext, Path(__file__).parent.parent
     with _shipping:
@@ -79,11 +88,13 @@ def sliced_udf(
     function: Callable[[pa.Array], pa.Array], return_type: str, size: int = SLICE_BYTES
 ) -> Callable[[Column], Column]:
     """An Arrow UDF that hands ``function`` one of the ``slices`` of a column at a time."""
-    ship_library(SparkSession.active())
+    prepare_session(SparkSession.active())
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch, size))
+        # The worker lives on, and its allocator would otherwise keep the peak of every job that it has run.
+        pa.default_memory_pool().release_unused()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, return_type)
@@ -97,7 +108,7 @@ def map_groups(
     ``applyInArrow`` pays for a round trip to Python per group, which dominates when most groups
     have a few rows. Here many groups travel in one batch.
     """
-    ship_library(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
     def results(groups: list[pa.Table]) -> pa.RecordBatch:

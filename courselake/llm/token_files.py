@@ -30,7 +30,7 @@ from courselake.llm.arrays import binary_array
 from courselake.llm.chunks import read_tokenizer_file
 from courselake.llm.corpus import read_documents, whole_text
 from courselake.llm.encoding import BYTE_TOKENIZER, ID_TYPE, DocumentEncoder, document_encoder
-from courselake.llm.tasks import ship_library, slices
+from courselake.llm.tasks import prepare_session, slices
 from courselake.sources.files import Location
 from courselake.sources.scratch import fresh_folder
 
@@ -60,7 +60,7 @@ def write_token_files(documents: DataFrame, folder: str, *, tokenizer: str, end_
     manifest = Location(spark, f"{folder}/{MANIFEST}")
     if manifest.exists():
         raise FileExistsError(manifest.uri())
-    ship_library(spark)
+    prepare_session(spark)
     uri, encoder = Location(spark, folder).uri(), document_encoder(spark, tokenizer)
     largest_id = max(DocumentEncoder(read_tokenizer_file(tokenizer)).largest_id, end_id)
     token_type = "<u2" if largest_id < 1 << 16 else "<u4"
@@ -89,7 +89,7 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
     Each part is one task. Files on a mounted file system are memory-mapped; those in a remote
     store are read range by range.
     """
-    ship_library(spark)
+    prepare_session(spark)
     manifest = json.loads(Location(spark, f"{folder}/{MANIFEST}").read_text())
     uri, token_type = Location(spark, folder).uri(), np.dtype(manifest["token_type"])
     parts = spark.sparkContext.broadcast([Part(**part) for part in manifest["parts"]])
