@@ -102,7 +102,7 @@ def count_tokens(spark: SparkSession, text: Column | str, tokenizer: str = PIECE
     """The number of pieces in a whole text, by the pieces and scores of a SentencePiece model file.
 
     For a unigram model that is its token count. A model of another type is read as a unigram
-    vocabulary, which only comes near its own count. A NULL or empty text has 0. Values are counted
+    vocabulary, and does not give its own count. A NULL or empty text has 0. Values are counted
     one by one, so rows and other columns are untouched.
     """
     counter = WorkerModel(spark, UnigramCounter.from_sentencepiece, read_tokenizer_file(tokenizer))
