@@ -121,11 +121,13 @@ def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity, block_sets
     def whole_sets(texts: pa.Array) -> pa.ListArray:
         return as_lists(shingle_sets(texts, similarity.shingle_words))
 
-    members = store(_neighbourhoods(store(_list_entries(sets, similarity))))
+    members = store(_neighbourhoods(store(_list_entries(sets, similarity, store)), store))
     extents = store(members.groupBy("leader").agg(_block_count(block_sets).alias("blocks")).where(F.col("blocks") > 1))
     # A neighbourhood of one block is seen whole, so its sketches settle which of its sets are needed.
     small = skew_join(members.select("leader", "set_id"), extents, "leader", "anti")
-    sketches = sets.select("set_id", "n_shingles", "hashes").join(broadcast_if_few(small), "set_id")
+    # Their low bits are enough for that, since cutting values short can only raise an overlap.
+    low_bits = F.transform("hashes", lambda value: value.bitwiseAND(0x7FFF).cast("short")).alias("hashes")
+    sketches = sets.select("set_id", "n_shingles", low_bits).join(broadcast_if_few(small), "set_id")
     promising = map_groups(sketches, ["leader"], screen, "leader long, set_id long")
     own_blocks = _dealt("blocks", F.col("set_id") != F.col("leader"))
     large = skew_join(members, extents, "leader").select("leader", "set_id", own_blocks.alias("block"))
@@ -149,8 +151,8 @@ def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity, block_sets
     return within.select(F.col("set_id").alias("first"), F.col("label").alias("second"))
 
 
-def _list_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The values under which each set is listed, and how ``typical`` the set is: how frequent all its values are.
+def _list_entries(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """Each ``list`` that a set enters, and how ``typical`` the set is: how frequent all its values are.
 
     In any one order of all values, two sets with m values in common share one that is not among
     the first m - 1 of either. Near copies are at most one ``step`` apart in size, so lists are kept
@@ -164,20 +166,19 @@ def _list_entries(sets: DataFrame, similarity: Similarity) -> DataFrame:
     frequencies = postings.groupBy("value").agg(F.when(adjacent | (count > F.bit_count(steps)), count).alias("count"))
     frequent_first = Window.partitionBy("set_id").orderBy(F.desc("count"), "value")
     all_values = frequent_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = skew_join(postings, frequencies.dropna(), "value").withColumns(
+    ranked = postings.join(store(frequencies.dropna()), "value").withColumns(
         {"place": F.row_number().over(frequent_first), "typical": F.sum("count").over(all_values)}
     )
     overlap = F.least(F.ceil(F.col("n_shingles") * similarity.percent / 100), F.lit(similarity.least_overlap))
-    listed = ranked.where(F.col("place") >= overlap)
-    return listed.select("value", F.explode(F.array(step, step + 1)).alias("band"), "set_id", "n_shingles", "typical")
+    lists = F.explode(F.array(F.xxhash64("value", step), F.xxhash64("value", step + 1)))
+    return ranked.where(F.col("place") >= overlap).select(lists.alias("list"), "set_id", "n_shingles", "typical")
 
 
-def _neighbourhoods(entries: DataFrame) -> DataFrame:
-    lists = entries.groupBy("value", "band").agg(
-        F.count("*").alias("length"), F.max_by("set_id", F.struct("typical", "set_id")).alias("leader")
-    )
-    led = skew_join(entries, lists.where(F.col("length") > 1), ["value", "band"])
-    return led.select("leader", "set_id", "n_shingles").distinct()
+def _neighbourhoods(entries: DataFrame, store: Store) -> DataFrame:
+    """Each ``leader`` with the members of its lists. As both sides are stored, Spark can split a long list."""
+    leader = F.when(F.count("*") > 1, F.max_by("set_id", F.struct("typical", "set_id")))
+    leaders = store(entries.groupBy("list").agg(leader.alias("leader")).dropna())
+    return entries.join(leaders, "list").select("leader", "set_id", "n_shingles").distinct()
 
 
 def _block_count(block_sets: int) -> Column:

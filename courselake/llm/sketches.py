@@ -18,7 +18,7 @@ import xxhash
 
 from courselake.llm.arrays import list_array, offsets_of, split_words
 
-_ABSENT = np.iinfo(np.int64).max
+_ABSENT = np.int64(np.iinfo(np.int64).max)
 
 
 @dataclass(frozen=True)
@@ -99,7 +99,7 @@ class Block:
         is_shared = np.bincount(lists) > 1
         entries = is_shared[lists]
         incidence = np.zeros((len(sizes), is_shared.sum()), np.float32)
-        incidence[np.nonzero(retained)[0][entries], (np.cumsum(is_shared) - 1)[lists[entries]]] = 1
+        np.add.at(incidence, (np.nonzero(retained)[0][entries], (np.cumsum(is_shared) - 1)[lists[entries]]), 1)
         smaller, larger = np.minimum.outer(sizes, sizes), np.maximum.outer(sizes, sizes)
         self._overlapping = incidence @ incidence.T >= similarity.needed_overlap(larger)
         self._overlapping &= 100 * smaller >= similarity.percent * larger
