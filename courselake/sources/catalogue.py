@@ -58,6 +58,7 @@ class Catalogue:
         self._warehouse = Warehouse(spark, data_dir)
         self._published = self._warehouse.tables()
         self.root = self._warehouse.root
+        self._counts: dict[Table, int] = {}
 
     def exists(self, table: Table) -> bool:
         return table.full_name in self._published or Location(self.spark, self._plain_path(table)).exists()
@@ -87,10 +88,14 @@ class Catalogue:
             return rows
         placed = rows.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
         deliveries = placed.groupBy("response_id").agg(F.count("*").alias("copies"), F.min("place").alias("first"))
-        redelivered = broadcast_if_few(deliveries.where(F.col("copies") > 1).drop("copies"), BROADCAST_IDS)
+        redelivered = self.sent_to(table, deliveries.where(F.col("copies") > 1).drop("copies"))
         is_copy = (rows["response_id"] == F.col("redelivered")) & (F.col("place") != F.col("first"))
         return placed.join(redelivered.toDF("redelivered", "first"), is_copy, "anti").drop("place")
 
+    def sent_to(self, table: Table, ids: DataFrame) -> DataFrame:
+        """Distinct ids of a landing table, marked for broadcast to its rows if the table is small or they are few."""
+        return F.broadcast(ids) if self._count(table) <= BROADCAST_IDS else broadcast_if_few(ids, BROADCAST_IDS)
+
     def stream(self, tables: Sequence[Table], files_per_batch: int = FILES_PER_BATCH) -> Arrivals:
         """The rows of some tables as they arrive, with their declared schemas.
 
@@ -196,5 +201,10 @@ class Catalogue:
             .select("postal_code", "position.*")
         )
 
+    def _count(self, table: Table) -> int:
+        if table not in self._counts:
+            self._counts[table] = self.read(table).count()
+        return self._counts[table]
+
     def _plain_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
