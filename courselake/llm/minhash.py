@@ -16,6 +16,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -104,51 +105,19 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _links(texts: DataFrame, sets: DataFrame, similarity: Similarity, block_sets: int, store: Store) -> DataFrame:
     """Pairs of set ids, ``first`` and ``second``, that connect exactly the sets that confirmed links do."""
-
-    def block_of(rows: pa.Table) -> Block:
-        return Block(*flat_values(rows["hashes"]), rows["n_shingles"].to_numpy(), similarity)
-
-    def screen(rows: pa.Table) -> list[np.ndarray]:
-        promising = block_of(rows).overlaps_any()
-        return [rows[name].to_numpy()[promising] for name in ("leader", "set_id")]
-
-    def connect(rows: pa.Table) -> list[np.ndarray]:
-        leaders, ids, sizes = (rows[name].to_numpy() for name in ("leader", "set_id", "n_shingles"))
-        leader_first = np.argsort(ids != leaders, kind="stable")
-        labels = block_of(rows).connect(rows["label"].to_numpy(), leader_first[rows["probe"].to_numpy()[leader_first]])
-        return [leaders, rows["block"].to_numpy(), ids, sizes, labels, labels != labels[leader_first[0]]]
-
-    def whole_sets(texts: pa.Array) -> pa.ListArray:
-        return as_lists(shingle_sets(texts, similarity.shingle_words))
-
     members = store(_neighbourhoods(store(_list_entries(sets, similarity, store)), store))
-    extents = store(members.groupBy("leader").agg(_block_count(block_sets).alias("blocks")).where(F.col("blocks") > 1))
-    # A neighbourhood of one block is seen whole, so its sketches settle which of its sets are needed.
-    small = skew_join(members.select("leader", "set_id"), extents, "leader", "anti")
-    # Their low bits are enough for that, since cutting values short can only raise an overlap.
-    low_bits = F.transform("hashes", lambda value: value.bitwiseAND(0x7FFF).cast("short")).alias("hashes")
-    sketches = sets.select("set_id", "n_shingles", low_bits).join(broadcast_if_few(small), "set_id")
-    promising = map_groups(sketches, ["leader"], screen, "leader long, set_id long")
-    own_blocks = _dealt("blocks", F.col("set_id") != F.col("leader"))
-    large = skew_join(members, extents, "leader").select("leader", "set_id", own_blocks.alias("block"))
-    placed = store(large.unionByName(promising.withColumn("block", F.lit(0))))
-
-    needed = store(sets.select("identity", "set_id", "n_shingles").join(placed, "set_id", "semi"))
-    hashes = sliced_udf(whole_sets, "array<long>")(whole_text()).alias("hashes")
-    whole = store(skew_join(texts, broadcast_if_few(needed), "identity").select("set_id", "n_shingles", hashes))
-    if whole.count() > needed.count():
-        whole = first_per_key(whole, ["set_id"], ["n_shingles"])
+    large = store(members.groupBy("leader").agg(_block_count(block_sets).alias("blocks")).where(F.col("blocks") > 1))
+    blocks = store(_blocks(members, large, sets, similarity))
+    whole = _whole_sets(texts, sets.join(blocks, "set_id", "semi"), similarity, store)
 
-    def compared(tiles: DataFrame, *keys: str) -> DataFrame:
-        schema = "leader long, block long, set_id long, n_shingles long, label long, stray boolean"
-        return map_groups(skew_join(whole, broadcast_if_few(tiles), "set_id"), ["leader", *keys], connect, schema)
-
-    within = store(compared(placed.withColumns({"label": F.col("set_id"), "probe": F.lit(True)}), "block"))
-    unsettled = store(skew_join(within.where("stray"), extents, "leader", "semi").select("leader").distinct())
+    unconnected = blocks.withColumns({"label": F.col("set_id"), "probe": F.lit(True)})
+    labels = store(_compared(unconnected, ["leader", "block"], whole, similarity))
+    unsettled = store(skew_join(labels.where("stray"), large, "leader", "semi").select("leader").distinct())
     if not unsettled.isEmpty():
-        hopeful = store(_hopeful(skew_join(within, unsettled, "leader", "semi"), whole, similarity))
-        within = within.union(compared(store(_stray_tiles(hopeful, block_sets)), "series", "batch", "block"))
-    return within.select(F.col("set_id").alias("first"), F.col("label").alias("second"))
+        hopeful = store(_hopeful(skew_join(labels, unsettled, "leader", "semi"), whole, similarity))
+        tiles = store(_stray_tiles(hopeful, block_sets))
+        labels = labels.union(_compared(tiles, ["leader", "series", "batch", "block"], whole, similarity))
+    return labels.select(F.col("set_id").alias("first"), F.col("label").alias("second"))
 
 
 def _list_entries(sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -181,6 +150,56 @@ def _neighbourhoods(entries: DataFrame, store: Store) -> DataFrame:
     return entries.join(leaders, "list").select("leader", "set_id", "n_shingles").distinct()
 
 
+def _blocks(members: DataFrame, large: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ``block`` of each member whose whole set is needed. The ``large`` neighbourhoods have several.
+
+    A neighbourhood of one block is seen whole, so its sketches settle which of its sets are needed.
+    Their low bits are enough for that, since cutting values short can only raise an overlap.
+    """
+
+    def screen(rows: pa.Table) -> list[np.ndarray]:
+        promising = _as_block(rows, similarity).overlaps_any()
+        return [rows[name].to_numpy()[promising] for name in ("leader", "set_id")]
+
+    in_small = skew_join(members.select("leader", "set_id"), large, "leader", "anti")
+    low_bits = F.transform("hashes", lambda value: value.bitwiseAND(0x7FFF).cast("short")).alias("hashes")
+    sketches = sets.select("set_id", "n_shingles", low_bits).join(broadcast_if_few(in_small), "set_id")
+    promising = map_groups(sketches, ["leader"], screen, "leader long, set_id long").withColumn("block", F.lit(0))
+    own_blocks = _dealt("blocks", F.col("set_id") != F.col("leader")).alias("block")
+    return skew_join(members, large, "leader").select("leader", "set_id", own_blocks).unionByName(promising)
+
+
+def _whole_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
+    """All ``hashes`` of some sets, from a second reading of their texts."""
+
+    def shingle_texts(texts: pa.Array) -> pa.ListArray:
+        return as_lists(shingle_sets(texts, similarity.shingle_words))
+
+    needed = store(sets.select("identity", "set_id", "n_shingles"))
+    hashes = sliced_udf(shingle_texts, "array<long>")(whole_text()).alias("hashes")
+    whole = store(skew_join(texts, broadcast_if_few(needed), "identity").select("set_id", "n_shingles", hashes))
+    has_repeated_rows = whole.count() > needed.count()
+    return first_per_key(whole, ["set_id"], ["n_shingles"]) if has_repeated_rows else whole
+
+
+def _compared(tiles: DataFrame, keys: Sequence[str], whole: DataFrame, similarity: Similarity) -> DataFrame:
+    """Within each tile, compare every ``probe`` with the other sets, and give connected sets one ``label``."""
+
+    def connect(rows: pa.Table) -> list[np.ndarray]:
+        leaders, ids, sizes = (rows[name].to_numpy() for name in ("leader", "set_id", "n_shingles"))
+        leader_first = np.argsort(ids != leaders, kind="stable")
+        probes = leader_first[rows["probe"].to_numpy()[leader_first]]
+        labels = _as_block(rows, similarity).connect(rows["label"].to_numpy(), probes)
+        return [leaders, ids, sizes, labels, labels != labels[leader_first[0]]]
+
+    schema = "leader long, set_id long, n_shingles long, label long, stray boolean"
+    return map_groups(skew_join(whole, broadcast_if_few(tiles), "set_id"), keys, connect, schema)
+
+
+def _as_block(rows: pa.Table, similarity: Similarity) -> Block:
+    return Block(*flat_values(rows["hashes"]), rows["n_shingles"].to_numpy(), similarity)
+
+
 def _block_count(block_sets: int) -> Column:
     return F.ceil(F.sum(F.greatest(F.col("n_shingles") / SHINGLES_PER_SET, F.lit(1))) / block_sets)
 
@@ -204,7 +223,7 @@ def _hopeful(members: DataFrame, whole: DataFrame, similarity: Similarity) -> Da
 
     label = F.when(F.col("stray"), F.col("label")).otherwise(F.col("leader"))
     reach = F.floor(F.col("count") * (100 + similarity.percent) / similarity.percent) - F.col("n_shingles")
-    sized = skew_join(members.withColumn("label", label).drop("block").distinct(), shared, "set_id")
+    sized = skew_join(members.withColumn("label", label).distinct(), shared, "set_id")
     sized = sized.withColumn("tight", reach >= F.col("n_shingles"))
     smallest = sized.where("tight").groupBy("leader").agg(F.min("n_shingles").alias("smallest"))
     return skew_join(sized, smallest, "leader", "semi", condition=reach >= F.col("smallest"))
