@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from courselake.llm.arrays import binary_array, flat_bytes
 
 # A worker remembers the most recently seen chunks up to this many bytes of their text.
-CACHE_BYTES = 10 << 20
+CACHE_BYTES = 7_000_000
 
 # Tokenizer files are broadcast; the largest public ones are a few tens of megabytes.
 LARGEST_TOKENIZER_BYTES = 128 << 20

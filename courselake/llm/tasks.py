@@ -25,7 +25,7 @@ from courselake.sources.scratch import fresh_folder
 Model = TypeVar("Model")
 
 # Text is worked on in slices of about this size. The arrays made from one take some 15 times as much.
-SLICE_BYTES = 3 << 20
+SLICE_BYTES = 1_500_000
 # A batch is held several times outside the heap on its way to Python, so Spark's default is too large for texts.
 BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -82,6 +82,8 @@ def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
     starts = np.flatnonzero(np.diff(np.cumsum(lengths.to_numpy()) // size, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield values[start:end]
+        # Arrow's allocator would otherwise sit on its own peak while numpy's reaches another.
+        pa.default_memory_pool().release_unused()
 
 
 def sliced_udf(
@@ -93,8 +95,6 @@ def sliced_udf(
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
             yield from map(function, slices(batch, size))
-        # The worker lives on, and its allocator would otherwise keep the peak of every job that it has run.
-        pa.default_memory_pool().release_unused()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, return_type)
