@@ -53,7 +53,8 @@ def payload(path: str, shape: str) -> Column:
 
 
 def is_accepted() -> Column:
-    return F.col("reason").isNull()
+    """The status is implied, but unlike the reason it can be pushed down to the scan."""
+    return (F.col("status") == 200) & F.col("reason").isNull()
 
 
 def rejects(parsed: DataFrame) -> DataFrame:

@@ -75,6 +75,8 @@ def test_small_rows_stay_spread_out_after_an_aggregation(spark):
 
 
 @pytest.mark.parametrize("job", [listing_areas, detail_trainers])
-def test_redeliveries_are_dropped_without_shuffling_a_body(spark, messy_dir, job, many_partitions):
+def test_redeliveries_are_dropped_without_shuffling_a_body(spark, messy_dir, job, many_partitions, configure):
+    configure({"spark.sql.maxMetadataStringLength": "1000"})
     with_bodies, ids_only = physical_plan(job(spark, messy_dir)).split("BroadcastExchange")
     assert "Exchange" not in with_bodies and "body" not in ids_only
+    assert "EqualTo(status,200)" in with_bodies
