@@ -41,6 +41,9 @@ def run_stream(
         committed = warehouse.mark(mark, -1)
         if batch_id < committed:
             raise RuntimeError(f"The checkpoint of {name} is at batch {batch_id}, behind its tables at {committed}")
+        # A stream that follows its own warehouse sees its own commits, and must not answer each with another.
+        if batch.isEmpty():
+            return
         if batch_id > committed:
             new_rows = [arrivals.rows_of(table, batch) for table in arrivals.tables]
             warehouse.commit(stage_batch(*new_rows), {mark: batch_id})

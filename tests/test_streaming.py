@@ -192,6 +192,15 @@ def test_only_committed_segments_reach_a_stream(spark, tmp_path, warehouse_dir):
     assert feed() == [(100.0, 120.0)]
 
 
+def test_a_stream_does_not_feed_on_its_own_commits(spark, catalogue, warehouse_dir):
+    Catalogue(spark, catalogue(courses=[{REF: "A", FEE: "1"}])).seed(Warehouse(spark, warehouse_dir), [COURSES])
+    commits = []
+    for _ in range(2):
+        stream_fee_changes(spark, warehouse_dir, warehouse_dir)
+        commits.append(len(list(Path(warehouse_dir, "_commits").glob("*.json"))))
+    assert commits == [2, 2]
+
+
 def test_two_tables_of_a_warehouse_stream_together(spark, messy_dir, warehouse_dir):
     Catalogue(spark, messy_dir).seed(Warehouse(spark, warehouse_dir), [LISTING_PAGES, DETAIL_RESPONSES])
     assert_matches_sql(stream_fetch_health(spark, warehouse_dir), messy_dir, expected_sql(stream_fetch_health))
