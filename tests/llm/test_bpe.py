@@ -103,3 +103,9 @@ def test_unsupported_settings_are_refused():
         BytePairVocabulary(json.dumps(definition).encode())
     with pytest.raises(ValueError):
         MergeTable([(0, 2, 3), (0, 1, 2)], 4)
+
+
+def test_two_tokenizers_work_side_by_side(spark):
+    columns = [BytePairCodec(spark, name).encode("text").alias(name[:4]) for name in TOKENIZERS]
+    expected = tuple(library_ids(library_tokenizer(name), "Side by side") for name in TOKENIZERS)
+    assert rows_of(documents(spark, [(1, "Side by side")]).select(columns)) == [expected]
