@@ -106,7 +106,8 @@ def map_groups(
     """Call ``function`` on each group of bounded size; it returns the columns of ``schema``. Keys are integers.
 
     ``applyInArrow`` pays for a round trip to Python per group, which dominates when most groups
-    have a few rows. Here many groups travel in one batch.
+    have a few rows. Here many groups travel in one batch. The results are gathered into partitions
+    of the usual size, or writing them would make a tiny file per task.
     """
     prepare_session(rows.sparkSession)
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -128,4 +129,4 @@ def map_groups(
             yield results([pa.Table.from_batches(unfinished)])
 
     apply.__name__ = function.__name__
-    return spread(rows, *keys).sortWithinPartitions(*keys).mapInArrow(apply, schema)
+    return spread(rows, *keys).sortWithinPartitions(*keys).mapInArrow(apply, schema).hint("rebalance")
