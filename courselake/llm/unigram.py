@@ -7,13 +7,17 @@ there is no lattice and no backtracking. The rules are those of the ``tokenizers
 - of equally good ways to reach a position, the one whose last piece starts first wins;
 - a character that is no piece is unknown, and scores 10 below the worst piece;
 - unknown characters count a token per UTF-8 byte if the vocabulary has byte pieces, and else one per run.
+
+The ``sentencepiece`` library has the same rules, but keeps its running score in single precision.
+What ties there depends on all the text before, so its counts cannot be put together word by word.
 """
 
 from __future__ import annotations
 
 import math
 import re
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import partial
 
 import ahocorasick
 import numpy as np
@@ -30,14 +34,27 @@ from courselake.llm.tasks import WorkerModel, sliced_udf
 PIECE_MODEL = "piece_bpe_32k.model"
 SPACE_MARK = "▁"
 UNKNOWN_PENALTY = 10.0
+# Beyond this size, ``sentencepiece`` 0.2.3 moves its running score back to 0 to regain precision.
+LARGEST_RUNNING_SCORE = 100_000
+
+# Where a piece ends, and its length and score. An unknown character has the length 0.
+Match = tuple[int, tuple[int, float]]
 
 
 class UnigramCounter:
     """Counts the pieces in the best segmentation of texts that ``normalise`` has given their space marks."""
 
-    def __init__(self, scores: Mapping[str, float], *, byte_fallback: bool, normalise: Callable[[str], str]):
-        scores = {piece.replace(SPACE_MARK, " "): score for piece, score in scores.items()}
-        self._byte_fallback, self._normalise = byte_fallback, normalise
+    def __init__(
+        self,
+        scores: Mapping[str, float],
+        *,
+        byte_fallback: bool,
+        normalise: Callable[[str], str],
+        single_precision: bool = False,
+    ):
+        number = np.float32 if single_precision else float
+        scores = {piece.replace(SPACE_MARK, " "): number(score) for piece, score in scores.items()}
+        self._byte_fallback, self._normalise, self._single_precision = byte_fallback, normalise, single_precision
         self._unknown_score = min(scores.values()) - UNKNOWN_PENALTY
         self._characters = frozenset(piece for piece in scores if len(piece) == 1)
         self._pieces = ahocorasick.Automaton()
@@ -46,17 +63,18 @@ class UnigramCounter:
         self._pieces.make_automaton()
         # Words are counted one by one only if every segmentation has a cut between them.
         by_word = " " in self._characters and not any(re.search("[^ ] ", piece) for piece in scores)
-        self._cache = ChunkCache(_before_spaces if by_word else _nowhere, self._count_chunks)
+        self._cache = ChunkCache(_before_spaces if by_word and not single_precision else _nowhere, self._count_chunks)
 
     @classmethod
-    def from_sentencepiece(cls, definition: bytes) -> UnigramCounter:
+    def from_sentencepiece(cls, definition: bytes, single_precision: bool = False) -> UnigramCounter:
         """The ordinary pieces of a model file with their scores, and its normalisation."""
         model = SentencePieceProcessor(model_proto=definition)
         ids = range(model.get_piece_size())
         is_special = (model.is_control, model.is_unknown, model.is_unused, model.is_byte)
         ordinary = [number for number in ids if not any(test(number) for test in is_special)]
         scores = {model.id_to_piece(number): model.get_score(number) for number in ordinary}
-        return cls(scores, byte_fallback=any(map(model.is_byte, ids)), normalise=model.normalize)
+        has_bytes = any(map(model.is_byte, ids))
+        return cls(scores, byte_fallback=has_bytes, normalise=model.normalize, single_precision=single_precision)
 
     def count(self, texts: pa.Array) -> pa.Int64Array:
         normalised = pa.array(map(self._normalise, texts.to_pylist()), pa.string())
@@ -74,6 +92,8 @@ class UnigramCounter:
             matches = sorted([*matches, *unknown], key=lambda match: match[0])
         # Entry i is for the text up to and including character i. The last entry, at -1, is for no text.
         best, counts, unknown_ends = [-math.inf] * len(chunk) + [0.0], [0] * (len(chunk) + 1), set()
+        if self._single_precision:
+            matches = _recentring(matches, best)
         for end, (length, score) in matches:
             before = end - (length or 1)
             if best[before] + score > best[end]:
@@ -88,6 +108,17 @@ class UnigramCounter:
         return counts[len(chunk) - 1]
 
 
+def _recentring(matches: Iterable[Match], best: list[float]) -> Iterator[Match]:
+    """The matches in order of their start. Where the score there has grown large, all open scores are shifted."""
+    frontier = 0
+    for end, (length, score) in sorted(matches, key=lambda match: match[0] - (match[1][0] or 1)):
+        before = end - (length or 1)
+        if abs(shift := best[before]) > LARGEST_RUNNING_SCORE:
+            best[before:frontier] = [running - shift for running in best[before:frontier]]
+        frontier = max(frontier, end + 1)
+        yield end, (length, score)
+
+
 def _before_spaces(data: np.ndarray) -> np.ndarray:
     cuts = data == ord(" ")
     cuts[1:] &= data[:-1] != ord(" ")
@@ -98,14 +129,18 @@ def _nowhere(data: np.ndarray) -> np.ndarray:
     return np.zeros(len(data), bool)
 
 
-def count_tokens(spark: SparkSession, text: Column | str, tokenizer: str = PIECE_MODEL) -> Column:
+def count_tokens(
+    spark: SparkSession, text: Column | str, tokenizer: str = PIECE_MODEL, *, single_precision: bool = False
+) -> Column:
     """The number of pieces in a whole text, by the pieces and scores of a SentencePiece model file.
 
-    For a unigram model that is its token count. A model of another type is read as a unigram
-    vocabulary, and does not give its own count. A NULL or empty text has 0. Values are counted
-    one by one, so rows and other columns are untouched.
+    For a unigram model that is its token count in ``tokenizers``, or with ``single_precision`` in
+    ``sentencepiece``, which is slower as no word's count can be reused. A model of another type is
+    read as a unigram vocabulary, and does not give its own count. A NULL or empty text has 0.
+    Values are counted one by one, so rows and other columns are untouched.
     """
-    counter = WorkerModel(spark, UnigramCounter.from_sentencepiece, read_tokenizer_file(tokenizer))
+    build = partial(UnigramCounter.from_sentencepiece, single_precision=single_precision)
+    counter = WorkerModel(spark, build, read_tokenizer_file(tokenizer))
 
     def count_pieces(texts: pa.Array) -> pa.Int64Array:
         return counter.get().count(texts)
@@ -113,7 +148,9 @@ def count_tokens(spark: SparkSession, text: Column | str, tokenizer: str = PIECE
     return sliced_udf(count_pieces, "long")(whole_text(text))
 
 
-def unigram_token_counts(spark: SparkSession, data_dir: str, tokenizer: str = PIECE_MODEL) -> DataFrame:
+def unigram_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer: str = PIECE_MODEL, *, single_precision: bool = False
+) -> DataFrame:
     """Every document's number of unigram tokens, with the source and language that budgets are summed by."""
-    tokens = count_tokens(spark, "text", tokenizer)
+    tokens = count_tokens(spark, "text", tokenizer, single_precision=single_precision)
     return read_documents(spark, data_dir).select("doc_id", tokens.alias("n_tokens"), "source", "lang")

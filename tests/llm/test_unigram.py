@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import struct
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,6 +19,22 @@ def library_model(scores: dict[str, float], byte_fallback: bool) -> Unigram:
     return Unigram([*specials, *scores.items()], 0, byte_fallback)
 
 
+def field(number: int, content: bytes) -> bytes:
+    """A short protocol buffer field."""
+    return bytes([number << 3 | 2, len(content)]) + content
+
+
+def model_file(scores: dict[str, float]) -> bytes:
+    """A SentencePiece unigram model with an unknown piece and the given ones."""
+    pieces = [field(1, piece.encode()) + b"\x15" + struct.pack("<f", score) for piece, score in scores.items()]
+    return b"".join(field(1, piece) for piece in [field(1, b"<unk>") + b"\x18\x02", *pieces])
+
+
+def as_unigram(definition: bytes) -> bytes:
+    """A SentencePiece model with its type overridden."""
+    return definition + field(2, b"\x18\x01")
+
+
 @pytest.mark.parametrize("byte_fallback", [False, True])
 @settings(deadline=None, database=None, max_examples=400)
 @given(
@@ -29,6 +47,17 @@ def test_counts_equal_the_library_where_scores_often_tie(byte_fallback, scores,
     assert counts.to_pylist() == [len(library.tokenize(text)) for text in texts]
 
 
+@settings(deadline=None, database=None, max_examples=300)
+@given(
+    st.dictionaries(st.text("abé▁", min_size=1, max_size=4), st.sampled_from([-0.1, -0.3, -4e4, -1e7]), min_size=1),
+    st.lists(st.text("aabé 漢", max_size=60), min_size=1, max_size=8),
+)
+def test_single_precision_counts_equal_sentencepiece_where_rounding_decides(scores, texts):
+    library = SentencePieceProcessor(model_proto=model_file(scores))
+    counts = UnigramCounter.from_sentencepiece(model_file(scores), single_precision=True).count(strings(texts))
+    assert counts.to_pylist() == [len(library.encode(text)) for text in texts]
+
+
 def test_a_tie_goes_to_the_longest_last_piece_and_not_to_the_fewest_pieces():
     scores = {"a": -1.0, "b": -1.0, "c": -9.0, "d": -1.0, "cd": -1.0, "abc": -2.0}
     assert UnigramCounter(scores, byte_fallback=False, normalise=str).count(strings(["abcd"])).to_pylist() == [3]
@@ -46,5 +75,12 @@ def test_documents_are_counted_as_the_library_segments_them_whole(spark, sample_
     )
 
 
+def test_documents_are_counted_as_sentencepiece_segments_them_whole(spark, sample_dir, tmp_path):
+    library = SentencePieceProcessor(model_proto=as_unigram(read_tokenizer_file(PIECE_MODEL)))
+    rows = list(enumerate([*ODD_TEXTS, prose(0, 20_000), *sample_texts(sample_dir).values()]))
+    counted = unigram_token_counts(spark, saved(documents(spark, rows).repartition(8), tmp_path), single_precision=True)
+    assert rows_of(counted, "doc_id", "n_tokens") == [(at, len(library.encode(text or ""))) for at, text in rows]
+
+
 def test_an_empty_table_has_no_counts(spark, tmp_path):
     assert unigram_token_counts(spark, saved(documents(spark, []), tmp_path)).count() == 0
