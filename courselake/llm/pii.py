@@ -24,6 +24,28 @@ CONTEXT_BEFORE, CONTEXT_AFTER = 40, 16
 _CARD_WORDS = "card|credit|debit|visa|payment"
 _PHONE_WORDS = "phone|tel|call|mobile|fax"
 
+# The published lengths of IBANs, each with the countries that use it.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK|FI|FO|GL|NL|SD",
+    19: "MK|SI",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    21: "CH|HR|LI|LV",
+    22: "BG|BH|CR|DE|GB|GE|IE|ME|RS|VA",
+    23: "AE|GI|IL|IQ|OM|SO|TL",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    25: "LY|PT|ST",
+    26: "IS|TR",
+    27: "BI|DJ|FR|GR|IT|MC|MR|SM",
+    28: "AL|AZ|BY|CY|DO|GT|HU|LB|NI|PL|SV",
+    29: "BR|EG|PS|QA|UA",
+    30: "JO|KW|MU",
+    31: "MT|SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 @dataclass(frozen=True)
 class Recogniser:
@@ -82,6 +104,13 @@ def is_phone_number(match: Column) -> Column:
     return F.length(_digits(match)).between(9, 15)
 
 
+def _iban_pattern() -> str:
+    """Only its country's length tells where an IBAN ends and an amount after it begins. Other lengths are guessed."""
+    known = [f"(?:{codes})[0-9]{{2}}(?: ?[A-Z0-9]){{{length - 4}}}" for length, codes in IBAN_COUNTRIES.items()]
+    guessed = "[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9][A-Z0-9]{0,2})?)"
+    return rf"(?=[A-Z]{{2}}[0-9]{{2}})\b(?:{'|'.join(known)}|{guessed})\b"
+
+
 def is_iban(match: Column) -> Column:
     """Mod 97-10: with its first four characters moved to the end and A to Z read as 10 to 35, it leaves 1."""
     moved = F.regexp_replace(F.replace(match, F.lit(" ")), "^(.{4})(.*)$", "$2$1")
@@ -166,7 +195,7 @@ RECOGNISERS = (
     Recogniser(
         kind="iban",
         hint="[A-Z][0-9]",
-        pattern=r"\b[A-Z]{2}[0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [0-9][A-Z0-9]{0,2})?)\b",
+        pattern=_iban_pattern(),
         is_valid=is_iban,
         score=90,
         supporting_words="iban|account|bank|transfer",

@@ -6,7 +6,7 @@ import hashlib
 import random
 import re
 
-from courselake.llm.pii import find_spans, personal_data_report, redact_documents
+from courselake.llm.pii import IBAN_COUNTRIES, find_spans, personal_data_report, redact_documents
 from tests.llm.corpora import ODD_TEXTS, documents, sample_texts, saved, with_clashing_columns
 from tests.support import physical_plan, rows_of
 
@@ -64,6 +64,23 @@ def test_a_number_is_found_next_to_another(spark):
     assert redacted(spark, *texts) == ["[JOINED_CARD] [JOINED_CARD]", "[JOINED_CARD] 12/27", "[JOINED_PHONE] [IP]"]
 
 
+def printed_iban(country: str, account: str) -> str:
+    check = 98 - int("".join(str(int(character, 36)) for character in f"{account}{country}00")) % 97
+    return " ".join(re.findall(".{1,4}", f"{country}{check:02}{account}"))
+
+
+def test_an_iban_ends_where_its_country_says(spark):
+    countries = [(country, length) for length, codes in IBAN_COUNTRIES.items() for country in codes.split("|")]
+    ibans = [printed_iban(country, ("7KM" * 10)[: length - 4]) for country, length in countries]
+    ibans += ["BE68 5390 0754 7034", "ES91 2100 0418 4502 0005 1332", "MU17 BOMM 0101 1010 3030 0200 000M UR"]
+    cases = [(iban, after) for iban in ibans for after in ("", " 250 EUR", " BANK")]
+    assert redacted(spark, *map("".join, cases)) == [f"[IBAN]{after}" for _, after in cases]
+
+
+def test_an_iban_of_an_unlisted_country_is_found_by_its_checksum(spark):
+    assert redacted(spark, f"to {printed_iban('ZZ', '7KM' * 4)}.") == ["to [IBAN]."]
+
+
 def test_context_words_move_the_score(spark):
     texts = ["1.2.3.4", "Client 1.2.3.4", "version 1.2.3.4", "ship 1.2.3.4", "219-09-9999", "SSN: 219-09-9999"]
     scores = documents(spark, enumerate(texts)).select("doc_id", find_spans("text")["score"])
