@@ -2,7 +2,11 @@
 
 Every stage is written as Parquet and read back by the next, so a lost executor repeats part of one
 stage at most, and what each stage kept can be inspected afterwards. The first four return the
-columns of the documents.
+columns of the documents, extra ones included whatever their names, and packing ignores those.
+
+An empty table stays empty, and texts of any length are read whole. A NULL in another column than
+``text`` is no reason to drop a row. Repeated rows are treated alike, except that one of them outlasts
+the search for near duplicates.
 """
 
 from __future__ import annotations
