@@ -9,9 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from courselake.operators.joins import skew_join, union_all
+from courselake.operators.joins import explode_range, skew_join, union_all
 from courselake.sources.scratch import Store, scratch_space, stored
 
+_SUFFIXES_PER_BLOCK = 64
+
 
 def frequent_itemsets(memberships: DataFrame, basket: str, item: str, min_count: int) -> DataFrame:
     """Every set of two or more ``items``, ascending, that at least ``min_count`` baskets hold, with its ``count``.
@@ -48,14 +50,18 @@ def _grown(memberships: DataFrame, basket: str, item: str, min_count: int, store
 
 
 def _project(baskets: DataFrame) -> DataFrame:
-    """Move each item of a tail but the last onto the prefix, and keep what follows it."""
-    length = F.size("tail")
-    return (
-        baskets.select("prefix", "tail", "weight", F.posexplode("tail").alias("index", "item"))
-        .where(F.col("index") + 1 < length)
-        .groupBy(
-            F.array_append("prefix", F.col("item")).alias("prefix"),
-            F.slice("tail", F.col("index") + 2, length).alias("tail"),
-        )
-        .agg(F.sum("weight").alias("weight"))
+    return suffixes(baskets).groupBy("prefix", "tail").agg(F.sum("weight").alias("weight"))
+
+
+def suffixes(baskets: DataFrame) -> DataFrame:
+    """Move each item of a ``tail`` but the last onto the ``prefix``, and keep what follows it.
+
+    A tail's suffixes together grow with the square of its length, so a long one's are made by many tasks.
+    """
+    length, index = F.size("tail"), F.col("index")
+    growing = baskets.select("prefix", "tail", "weight").where(length > 1)
+    return explode_range(growing, F.lit(0), length - 2, "index", _SUFFIXES_PER_BLOCK).select(
+        F.array_append("prefix", F.col("tail")[index]).alias("prefix"),
+        F.slice("tail", index + 2, length).alias("tail"),
+        "weight",
     )

@@ -8,6 +8,7 @@ from unittest.mock import Mock
 from pyspark.sql import functions as F
 
 from courselake.operators import graphs, similarity
+from courselake.operators.itemsets import suffixes
 from courselake.operators.joins import explode_range
 from courselake.reports import roles
 from courselake.schemas import REF, ROLE
@@ -63,3 +64,12 @@ def test_a_long_range_is_exploded_by_many_tasks(spark):
     summary = exploded.groupBy("first").agg(F.min("value"), F.max("value"), F.count_distinct("value"), F.count("*"))
     assert rows_of(summary) == [(5, 5, 100_004, 100_000, 100_000), (7, 7, 7, 1, 1)]
     assert exploded.select(F.spark_partition_id()).distinct().count() > 8
+
+
+def test_the_suffixes_of_a_wide_basket_are_made_by_many_tasks(spark):
+    baskets = [([], list(range(2000)), 1), ([1], [2, 3], 2), ([1], [2], 3), ([1], [], 4)]
+    made = suffixes(frame(spark, "prefix array<int>, tail array<int>, weight int", baskets))
+    outlines = rows_of(made.select("weight", "prefix", F.col("tail")[0], F.size("tail"), F.spark_partition_id()))
+    wide = [(1, [item], item + 1, 1999 - item) for item in range(1999)]
+    assert [row[:-1] for row in outlines] == [*wide, (2, [1, 2], 3, 1)]
+    assert len({task for *_, task in outlines}) > 8
