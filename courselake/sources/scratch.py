@@ -10,7 +10,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from courselake.sources.files import Location
+from courselake.sources.files import Location, literal
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -65,7 +65,7 @@ def scratch_space(spark: SparkSession) -> Iterator[Store]:
 
 def _written(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
 
 
 @contextmanager

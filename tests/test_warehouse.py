@@ -11,7 +11,7 @@ from courselake.parallel import map_concurrently
 from courselake.schemas import COURSES, JOB_ROLES, REF
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.files import Location
-from courselake.sources.scratch import CHECKPOINT_SETTING, shared_folder
+from courselake.sources.scratch import CHECKPOINT_SETTING, scratch_space, shared_folder, stored
 from courselake.sources.warehouse import CommitConflictError, MissingTableError, Warehouse
 from courselake.streaming.market import stream_fee_changes
 from courselake.views import register_views
@@ -152,6 +152,13 @@ def test_the_shared_folder_comes_from_the_session():
     assert shared_folder(session) == "hdfs:///scratch" and chosen == ["hdfs:///scratch"]
 
 
+def test_rows_are_stored_in_a_shared_folder_whose_name_looks_like_a_glob(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("courselake.sources.scratch.shared_folder", lambda _: str(tmp_path / "run[1]"))
+    with scratch_space(spark) as store:
+        kept = stored(store(spark.range(2)))
+    assert rows_of(kept) == [(0,), (1,)]
+
+
 def test_only_a_local_session_falls_back_on_a_temporary_folder():
     session, chosen = session_stub("local[2]", None)
     assert [shared_folder(session)] == chosen
