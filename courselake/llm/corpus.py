@@ -18,6 +18,11 @@ def read_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(literal(f"{data_dir}/embeddings.parquet"))
 
 
+def read_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per turn: ``conv_id``, ``turn``, ``role`` and ``text``."""
+    return spark.read.parquet(literal(f"{data_dir}/conversations.parquet"))
+
+
 def whole_text(text: Column | str = "text") -> Column:
     """A text in which NULL is empty and bytes that are not UTF-8 are U+FFFD."""
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))

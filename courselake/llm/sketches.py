@@ -14,9 +14,9 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 
 from courselake.llm.arrays import list_array, offsets_of, split_words
+from courselake.llm.hashing import scrambled, word_hashes
 
 _ABSENT = np.int64(np.iinfo(np.int64).max)
 
@@ -53,27 +53,18 @@ class Similarity:
 def shingle_sets(texts: pa.Array, shingle_words: int) -> list[np.ndarray]:
     """Each text's set, with A to Z in lower case. A text with too few words is one shingle; without words, none."""
     words = split_words(pc.ascii_lower(texts))
-    spellings = words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[words.codes]
     # Zeros after each text fill up the one shingle of a short text.
     gap = shingle_words - 1
-    padded = np.insert(hashes, np.repeat(words.offsets[1:], gap), 0)
+    padded = np.insert(word_hashes(words), np.repeat(words.offsets[1:], gap), 0)
     shingles = np.zeros(len(padded) - gap, np.uint64)
     for step in range(shingle_words):
-        shingles = _scrambled(shingles + padded[step : step + len(shingles)])
+        shingles = scrambled(shingles + padded[step : step + len(shingles)])
     counts = np.diff(words.offsets)
     starts = words.offsets[:-1] + gap * np.arange(len(texts))
     ends = starts + np.maximum(counts - gap, counts > 0)
     return [_distinct(shingles[start:end].view(np.int64)) for start, end in zip(starts.tolist(), ends.tolist())]
 
 
-def _scrambled(values: np.ndarray) -> np.ndarray:
-    """The finaliser of SplitMix64, a bijection."""
-    values = (values ^ values >> 30) * 0xBF58476D1CE4E5B9
-    values = (values ^ values >> 27) * 0x94D049BB133111EB
-    return values ^ values >> 31
-
-
 def _distinct(values: np.ndarray) -> np.ndarray:
     values = np.sort(values)
     is_new = np.ones(len(values), bool)

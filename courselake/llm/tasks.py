@@ -5,7 +5,7 @@ from __future__ import annotations
 import io
 import threading
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from pathlib import Path
 from typing import Generic, TypeVar
 from uuid import uuid4
@@ -23,6 +23,7 @@ from courselake.sources.files import Location
 from courselake.sources.scratch import fresh_folder
 
 Model = TypeVar("Model")
+Columns = Sequence[np.ndarray | pa.Array]
 
 # Text is worked on in slices of about this size. The arrays made from one take some 15 times as much.
 SLICE_BYTES = 1_500_000
@@ -77,8 +78,12 @@ class WorkerModel(Generic[Model]):
 
 
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[pa.Array]:
-    """Cut texts or lists, none of them NULL, into runs of about ``size`` bytes or elements. No value is cut."""
-    lengths = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
+    """Cut texts or lists, none of them NULL, into runs of about ``size`` bytes or elements. No value is cut.
+
+    Structs are measured by their first field.
+    """
+    measured = values.field(0) if pa.types.is_struct(values.type) else values
+    lengths = pc.list_value_length(measured) if pa.types.is_list(measured.type) else pc.binary_length(measured)
     starts = np.flatnonzero(np.diff(np.cumsum(lengths.to_numpy()) // size, prepend=-1)).tolist()
     for start, end in zip(starts, [*starts[1:], len(values)]):
         yield values[start:end]
@@ -100,6 +105,45 @@ def sliced_udf(
     return F.arrow_udf(apply, return_type)
 
 
+def map_slices(rows: DataFrame, function: Callable[..., Iterable[Columns]], schema: str) -> DataFrame:
+    """Call ``function`` with the columns of one of the ``slices`` at a time; it yields the columns of ``schema``."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence[pa.Array]]:
+        return (part.flatten() for batch in batches for part in slices(batch.to_struct_array()))
+
+    return _map_parts(rows, parts, function, schema)
+
+
+def map_sorted(rows: DataFrame, function: Callable[..., Iterable[Columns]], schema: str) -> DataFrame:
+    """Like ``map_slices``, but rows with one integer in their first column meet in one call, with other such groups."""
+
+    def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[Sequence[pa.Array]]:
+        unfinished: list[pa.RecordBatch] = []
+        for batch in batches:
+            keys = batch.column(0).to_numpy()
+            if last_group := int(np.searchsorted(keys, keys[-1])):
+                yield pa.concat_batches([*unfinished, batch[:last_group]]).columns
+                unfinished = []
+            unfinished.append(batch[last_group:])
+        if unfinished:
+            yield pa.concat_batches(unfinished).columns
+
+    key = rows.columns[0]
+    return _map_parts(rows.repartition(key).sortWithinPartitions(key), parts, function, schema)
+
+
+def _map_parts(rows: DataFrame, parts: Callable, function: Callable[..., Iterable[Columns]], schema: str) -> DataFrame:
+    prepare_session(rows.sparkSession)
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in parts(batches):
+            yield from (pa.record_batch(list(columns), schema=arrow_schema) for columns in function(*part))
+
+    apply.__name__ = function.__name__
+    return rows.mapInArrow(apply, schema)
+
+
 def map_groups(
     rows: DataFrame, keys: Sequence[str], function: Callable[[pa.Table], Sequence[np.ndarray]], schema: str
 ) -> DataFrame:
