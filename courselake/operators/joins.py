@@ -5,12 +5,14 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # So many rows of a few fixed-width columns, or of one or two integers, take under 200 MB as a hash table.
 BROADCAST_ROWS = 500_000
 BROADCAST_IDS = 2_000_000
+# A session with little memory can lower both.
+BROADCAST_SETTING = "spark.courselake.maxBroadcastRows"
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -35,9 +37,14 @@ def explode_range(rows: DataFrame, first: Column, last: Column, name: str, block
     return spread(blocks, *blocks.columns).withColumn(name, F.explode(within))
 
 
+def broadcast_limit(spark: SparkSession, at_most: int) -> int:
+    """``at_most``, or the session's own limit on the rows of a broadcast if that is lower."""
+    return min(at_most, int(spark.conf.get(BROADCAST_SETTING, str(at_most))))
+
+
 def broadcast_if_few(keys: DataFrame, at_most: int = BROADCAST_ROWS) -> DataFrame:
     """Count narrow rows and have a join broadcast them if they are few. If not, it shuffles as usual."""
-    return F.broadcast(keys) if keys.count() <= at_most else keys
+    return F.broadcast(keys) if keys.count() <= broadcast_limit(keys.sparkSession, at_most) else keys
 
 
 def skew_join(
@@ -76,6 +83,11 @@ def skew_join(
     return left.join(right, matches, how).drop("_key_hash", *renamed.values())
 
 
+def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that agree with some row of ``keys`` on all its columns. NULL agrees with NULL."""
+    return skew_join(rows, keys.distinct(), keys.columns, "semi", nulls_match=True)
+
+
 def star_outer_join(hub: str, sources: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Full-outer-join every source to the one named ``hub``. Each must have one row per key.
 

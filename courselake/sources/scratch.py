@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +18,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # Takes rows and the columns to file them by; writes the rows and reads them back.
 Store = Callable[..., DataFrame]
 
+_temporary_store: ContextVar[Store | None] = ContextVar("temporary_store", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
@@ -53,6 +56,8 @@ def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
     few, a join broadcasts them and leaves its large side unshuffled. The files stay, so this is for
     rows that a result still depends on; the steps on the way belong in ``scratch_space``.
     """
+    if store := _temporary_store.get():
+        return store(rows, *partition_by)
     return _written(rows, fresh_folder(rows.sparkSession, "rows"), partition_by)
 
 
@@ -63,6 +68,17 @@ def scratch_space(spark: SparkSession) -> Iterator[Store]:
         yield lambda rows, *partition_by: _written(rows, f"{folder}/{uuid4().hex}", partition_by)
 
 
+@contextmanager
+def stored_temporarily(spark: SparkSession) -> Iterator[None]:
+    """Remove what this thread has ``stored`` in the block when it ends. For a block that writes its results out."""
+    with scratch_space(spark) as store:
+        outer = _temporary_store.set(store)
+        try:
+            yield
+        finally:
+            _temporary_store.reset(outer)
+
+
 def _written(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))

@@ -16,7 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselake.operators.joins import skew_join
+from courselake.operators.joins import having_keys
 from courselake.schemas import Table
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.scratch import Store, scratch_space
@@ -41,11 +41,6 @@ def read_settled(warehouse: Warehouse, table: str) -> DataFrame:
     return (rows if contents.compact or SIGN not in rows.columns else net(rows)).drop(SIGN, SLOT)
 
 
-def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` on all its columns. NULL agrees with NULL."""
-    return skew_join(rows, keys.distinct(), keys.columns, "semi", nulls_match=True)
-
-
 def filed(rows: DataFrame, *lookups: Sequence[str]) -> DataFrame:
     """Rows ready to be written: in slot order, and once for each of some ways to look them up."""
     slots = F.array_distinct(F.array(*map(_slot, lookups)))

@@ -12,14 +12,14 @@ from courselake.functions.text import has_text
 from courselake.models.providers import PROVIDER, provider_scorecard
 from courselake.normalise.details import flatten_runs
 from courselake.normalise.responses import parse_documents
-from courselake.operators.joins import skew_join
+from courselake.operators.joins import having_keys, skew_join
 from courselake.operators.latest import first_per_key, newest_per_key
 from courselake.operators.sequences import with_previous
 from courselake.schemas import COURSE_RUNS, COURSES, DETAIL_RESPONSES, FEE, POSTAL_CODE, REF, RUN, RUN_START, STAMP, UEN
 from courselake.sources.catalogue import FILES_PER_BATCH, Catalogue
 from courselake.sources.scratch import Store, stored
 from courselake.sources.warehouse import Warehouse
-from courselake.streaming.live import SLOT, LiveTable, filed, having_keys, look_up
+from courselake.streaming.live import SLOT, LiveTable, filed, look_up
 
 
 class _Scorecard(LiveTable):
