@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +30,11 @@ def whole_text(text: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(text, F.lit("")))
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with the value computed once. Spark would otherwise repeat it at each use in a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def folded(rows: DataFrame, **working: Column) -> DataFrame:
     """Put the caller's columns away in one struct, so that no working column can clash with them."""
     return rows.select(F.struct("*").alias("row"), *[column.alias(name) for name, column in working.items()])

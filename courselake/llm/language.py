@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.llm.arrays import flat_bytes, offsets_of, totals
-from courselake.llm.corpus import folded, read_documents, unfolded, whole_text
+from courselake.llm.corpus import folded, let, read_documents, unfolded, whole_text
 from courselake.llm.tasks import sliced_udf
 
 UNDETERMINED = "und"
@@ -26,7 +26,6 @@ MIN_SCORE = 0.65
 
 # A language is learned from at most so many passages. Its automaton then takes about 2 MB.
 SAMPLE_PASSAGES = 320
-PASSAGES_PER_DOCUMENT = 4
 MAX_LANGUAGES = 200
 
 # Texts are sampled and parsed in passages of this many bytes. No phrase spans two of them.
@@ -111,16 +110,19 @@ def learn_languages(
 ) -> LanguageModel:
     """One automaton per ``lang``, from at most ``sample_passages`` passages drawn from all over its texts.
 
-    Passages are hashed into that many slots and the smallest hash wins each. So the draw is spread
-    over the cluster, ignores row order, and counts copies once. Rows without a label and passages
-    without a letter are ignored. More than ``max_languages`` labels are an error.
+    All passages of all texts are hashed into that many slots, and the smallest hash wins each. So the
+    draw is spread over the cluster, ignores row order, and counts copies once. Rows without a label and
+    passages without a letter are ignored; an empty table gives an empty model. More than
+    ``max_languages`` labels are an error.
     """
-    content, count = F.col("text").cast("binary"), F.ceil(F.octet_length("text") / PASSAGE).cast("int")
-    starts = F.array(*[F.pmod(F.hash(F.lit(turn), "text"), count) * PASSAGE for turn in range(PASSAGES_PER_DOCUMENT)])
-    drawn = F.transform(F.array_distinct(starts), lambda start: F.substring(content, start + 1, PASSAGE).cast("string"))
+
+    def all_passages(content: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.length(content), F.lit(PASSAGE))
+        return F.transform(starts, lambda start: F.substring(content, start, PASSAGE).cast("string"))
+
     passages = (
         labelled.where(F.col("lang").isNotNull() & (F.col("text") != ""))
-        .select("lang", F.explode(drawn).alias("passage"))
+        .select("lang", F.explode(let(F.col("text").cast("binary"), all_passages)).alias("passage"))
         .where(F.col("passage").rlike(_LETTER))
     )
     draw = F.xxhash64("passage")
@@ -139,7 +141,8 @@ def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     Each phrase saved over a rival multiplies the odds against it by e. Chance is a rival too, so
     gibberish and unknown scripts score near 0. Ties go to the smallest label. A text that is NULL
     or has no letter is ``und`` with score 0, as is every text if the model is empty. Rows are
-    judged one by one; input columns with the two names are replaced.
+    judged one by one, and a line counts as often as it occurs. An empty table stays empty. Input
+    columns with the two names are replaced.
     """
     predicted = folded(documents, prediction=_prediction(documents.sparkSession, model))
     return unfolded(predicted.select("row", "prediction.*"), "lang_pred", "score")
@@ -162,9 +165,7 @@ def _prediction(spark: SparkSession, model: LanguageModel) -> Column:
             labels[has_letter], scores[has_letter] = _cheapest(texts.filter(has_letter), shared.value)
         return pa.StructArray.from_arrays([pa.array(labels, pa.string()), scores], ["lang_pred", "score"])
 
-    # A line is no further evidence when it is repeated, as menus and footers are.
-    distinct_lines = F.array_join(F.array_distinct(F.split(whole_text(), "\n")), " ")
-    return sliced_udf(cross_parse, "lang_pred string, score double")(distinct_lines)
+    return sliced_udf(cross_parse, "lang_pred string, score double")(whole_text())
 
 
 def _cheapest(texts: pa.Array, model: LanguageModel) -> tuple[np.ndarray, np.ndarray]:
@@ -197,9 +198,12 @@ def _passages(data: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.nda
     return np.ascontiguousarray(passages.T), offsets
 
 
-def document_languages(spark: SparkSession, data_dir: str, sample_passages: int = SAMPLE_PASSAGES) -> DataFrame:
+def document_languages(
+    spark: SparkSession, data_dir: str, sample_passages: int = SAMPLE_PASSAGES, max_languages: int = MAX_LANGUAGES
+) -> DataFrame:
     """Predict every document's language. A quarter are ``held_out`` of training, to measure accuracy on."""
     fold = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4
     documents = read_documents(spark, data_dir).select("doc_id", "text", "lang", fold.eqNullSafe(2).alias("held_out"))
-    model = learn_languages(documents.where(~F.col("held_out")), sample_passages=sample_passages)
+    labelled = documents.where(~F.col("held_out"))
+    model = learn_languages(labelled, sample_passages=sample_passages, max_languages=max_languages)
     return identify_languages(documents.drop("lang"), model).drop("text")

@@ -1,6 +1,8 @@
 from __future__ import annotations
 
+import math
 import zlib
+from functools import partial
 
 import numpy as np
 import pytest
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 
 from courselake.llm.corpus import read_documents
 from courselake.llm.language import (
+    PASSAGE,
     SuffixAutomaton,
     document_languages,
     drop_unidentified,
@@ -62,9 +65,34 @@ def test_the_whole_text_decides_and_not_its_start(spark, model):
     assert rows_of(identify_languages(rows, model), "doc_id", "lang_pred") == [(1, "latin"), (2, "greek")]
 
 
-def test_a_repeated_line_counts_once(spark, model):
+def test_a_repeated_line_counts_each_time(spark, model):
     text = prose(1, 60, SYLLABLES["latin"]) + f"\n{prose(2, 5, SYLLABLES['kin'])}" * 100
-    assert rows_of(identify_languages(documents(spark, [(1, text)]), model), "lang_pred") == [("latin",)]
+    rows = documents(spark, [(1, text), (2, text.replace("\n", " "))])
+    with_lines, with_spaces = rows_of(identify_languages(rows, model), "lang_pred", "score")
+    assert with_lines == with_spaces and with_lines[0] == "kin"
+
+
+@pytest.mark.parametrize("passages", [20, 100])
+def test_one_long_text_fills_the_sample_of_its_language(spark, passages):
+    model = learn_languages(documents(spark, [(1, prose(0, 100_000), "only")]), sample_passages=passages)
+    assert model["only"].reference_length == pytest.approx(passages * PASSAGE, rel=0.01)
+
+
+def test_predictions_equal_plain_cross_parsing(spark):
+    lengths = {"latin": 30, "kin": 12, "greek": 18}
+    references = {lang: prose(lang, lengths[lang], parts).encode() for lang, parts in SYLLABLES.items()}
+    assert max(map(len, references.values())) <= PASSAGE
+
+    def bits(lang: str, text: bytes) -> float:
+        passages = [text[start : start + PASSAGE] for start in range(0, len(text), PASSAGE)]
+        phrases = sum(naive_phrases(references[lang], passage) for passage in passages)
+        return phrases * math.log2(len(references[lang]) * PASSAGE)
+
+    texts = [prose(number, 1 + number % 150, " ".join(SYLLABLES.values())) for number in range(300)]
+    expected = [min(sorted(references), key=partial(bits, text=text.encode())) for text in texts]
+    model = learn_languages(documents(spark, [(0, text.decode(), lang) for lang, text in references.items()]))
+    found = identify_languages(documents(spark, enumerate(texts)), model)
+    assert rows_of(found, "doc_id", "lang_pred") == list(enumerate(expected)) and set(expected) == set(references)
 
 
 def test_odd_rows_are_undetermined_exactly_if_they_have_no_letter(spark, model):
