@@ -39,11 +39,12 @@ def add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return total if carry.any() else total[:-1]
 
 
-def weighted_sums(attributes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def weighted_sums(attributes: np.ndarray, weights: np.ndarray, integer: type = np.int64) -> tuple[np.ndarray, ...]:
     """For each query's integer weights, the sliced sums over all attributes, and a constant to add to them.
 
     Multiplying is shifting and adding. A negative weight takes the complement of the attribute,
-    whose surplus is the same for every row and goes into the constant.
+    whose surplus is the same for every row and goes into the constant. Sums grow as many slices as
+    they need; the constant is taken modulo 2 ** 64 unless the ``integer`` type is ``object``.
     """
     depth, count, words = attributes.shape
     terms = np.concatenate([attributes, ~attributes, np.zeros((depth, 1, words), WORD)], axis=1)
@@ -61,7 +62,8 @@ def weighted_sums(attributes: np.ndarray, weights: np.ndarray) -> tuple[np.ndarr
             # Queries with fewer such weights than others add the zero term, which sorts last.
             picks = np.sort(np.where(has_bit, signed, 2 * count))[:, :most]
             total = np.concatenate([total[:shift], add(total[shift:], sum_of(picks.T))])
-    return total, np.minimum(weights, 0).sum(axis=1) * ((1 << depth) - 1)
+    negative = np.minimum(weights, 0).astype(integer).sum(axis=1)
+    return total, (negative << depth) - negative
 
 
 def top_rows(sums: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,7 +85,7 @@ def top_rows(sums: np.ndarray, eligible: np.ndarray, k: int) -> tuple[np.ndarray
     return queries[chosen], rows[chosen]
 
 
-def values_at(sums: np.ndarray, queries: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    """Some of the sliced values as ordinary integers, modulo 2 ** 64."""
-    bits = sums[:64, queries, rows // 64] >> (rows % 64).astype(WORD) & 1
-    return (bits << np.arange(len(bits), dtype=WORD)[:, None]).sum(axis=0).view(np.int64)
+def values_at(sums: np.ndarray, queries: np.ndarray, rows: np.ndarray, integer: type = np.int64) -> np.ndarray:
+    """Some of the sliced values as ordinary integers, modulo 2 ** 64 unless the ``integer`` type is ``object``."""
+    bits = sums[:, queries, rows // 64] >> (rows % 64).astype(WORD) & 1
+    return (bits.astype(integer) << np.arange(len(bits)).astype(integer)[:, None]).sum(axis=0)

@@ -1,13 +1,16 @@
 """Exact top-k search by integer inner product, on a bit-sliced index.
 
-The index is a table of blocks, each with the slices of some thousand quantised vectors. Every block
-of queries meets every block of the index in some task, which hands on only its k best rows per
-query. Neither side is broadcast, so both may be of any size.
+The index is a table of blocks, each with the slices of some thousand quantised vectors. Blocks and
+queries are dealt into the rows and columns of a grid whose tiles hold about as many bytes of the one
+as of the other, which makes the fewest copies of both. A task keeps a tile's queries, streams its
+blocks past them, and hands on each block's k best rows per query. Neither side is broadcast.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +21,7 @@ from courselake.llm.arrays import flat_values
 from courselake.llm.bitslices import WORD, bitmaps, sliced, top_rows, values_at, weighted_sums
 from courselake.llm.corpus import read_embeddings
 from courselake.llm.tasks import prepare_session
-from courselake.operators.joins import spread
+from courselake.operators.joins import spread, union_all
 from courselake.operators.latest import top_per_key
 from courselake.operators.ranking import number_rows
 from courselake.sources.scratch import stored
@@ -26,9 +29,11 @@ from courselake.sources.scratch import stored
 SCALE = 256
 QUERIES_PER_BLOCK = 512
 COMPONENTS_PER_BLOCK = 1 << 20
+# The most bytes of either side in a tile. Small inputs get smaller tiles, so that every task has one.
+TILE_BYTES = 32 << 20
 
-# Below this squared length, the inner product of any two vectors fits in 64 bits.
-_LARGEST_SQUARED_NORM = 2.0**62
+_BLOCK = ("ids", "minimum", "slices")
+_LONG = np.iinfo(np.int64)
 # Queries are added up side by side until one slice has so many words, which still fit in a core's cache.
 _WORDS_PER_SLICE = 4096
 
@@ -36,14 +41,18 @@ _WORDS_PER_SLICE = 4096
 def quantised(vectors: DataFrame, scale: int = SCALE) -> DataFrame:
     """``vec_id`` and ``weights``, the floor of ``scale`` times each component of ``embedding``.
 
-    Left out are rows whose id or vector is NULL, that have a NULL or non-finite component, or that
-    are so long that a score could overflow (about 8 million at the default scale).
+    Left out are rows whose id or vector is NULL, or that have a NULL or non-finite component. A weight
+    that does not fit in 64 bits is an error.
     """
-    scaled = F.transform("embedding", lambda component: component.cast("double") * scale)
-    squared_norm = F.aggregate(scaled, F.lit(0.0), lambda total, component: total + component * component)
-    usable = vectors.where(F.col("vec_id").isNotNull() & (squared_norm < _LARGEST_SQUARED_NORM))
-    weights = F.transform(scaled, lambda component: F.floor(component))
-    return usable.select(F.col("vec_id").cast("long"), weights.alias("weights"))
+
+    def weight(component: Column) -> Column:
+        scaled = component.cast("double") * scale
+        complaint = F.format_string("A component of vector %d does not fit in 64 bits; lower the scale", "vec_id")
+        return F.when(F.abs(scaled) < 2.0**63, F.floor(scaled)).otherwise(F.raise_error(complaint))
+
+    is_finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < math.inf)
+    usable = vectors.select(F.col("vec_id").cast("long"), "embedding").where(F.col("vec_id").isNotNull() & is_finite)
+    return usable.select("vec_id", F.transform("embedding", weight).alias("weights"))
 
 
 def build_index(vectors: DataFrame, scale: int = SCALE, *, block_components: int = COMPONENTS_PER_BLOCK) -> DataFrame:
@@ -57,7 +66,7 @@ def build_index(vectors: DataFrame, scale: int = SCALE, *, block_components: int
         for block in _blocks(batches, block_components):
             matrix = _matrix(block["weights"])
             minimum = matrix.min(axis=0)
-            content = sliced((matrix - minimum).T).tobytes()
+            content = sliced((matrix - minimum).view(WORD).T).tobytes()
             yield pa.record_batch({"ids": [block["vec_id"].to_numpy()], "minimum": [minimum], "slices": [content]})
 
     return quantised(vectors, scale).mapInArrow(slice_blocks, "ids array<long>, minimum array<long>, slices binary")
@@ -71,29 +80,51 @@ def search(
     Queries have the columns of the indexed vectors and are left out for the same reasons; see
     ``quantised``. Rows with the query's own id are no candidates, and ties go to the smaller id.
     A shorter vector is filled up with zeros. Repeated rows are separate candidates and separate
-    queries. If either side is empty, so is the result. Other columns are ignored.
+    queries. If either side is empty, so is the result. Other columns are ignored. Rows are ranked
+    exactly however large they are, and it is an error if a score that is returned does not fit in 64 bits.
     """
     prepare_session(index.sparkSession)
     numbered = number_rows(quantised(queries, scale), ["vec_id"], "number")
     blocks = numbered.groupBy(F.floor(F.col("number") / block_queries).alias("batch"))
     batches = blocks.agg(F.collect_list(F.struct("number", "vec_id", "weights")).alias("queries"))
-    parts = stored(index.select("ids", "minimum", "slices", F.spark_partition_id().cast("long").alias("part")))
-
-    def up_to(last: int) -> Column:
-        return F.explode(F.sequence(F.lit(0), F.lit(max(last, 0)).cast("long")))
-
-    def search_blocks(tiles: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in tiles:
-            for tile in zip(batch["ids"], batch["minimum"], batch["slices"], batch["queries"]):
-                yield pa.concat_batches(list(_search_block(*tile, k)))
 
-    last_part, last_batch = parts.agg(F.max("part")).first()[0] or 0, (numbered.count() - 1) // block_queries
-    tiles = spread(parts.withColumn("batch", up_to(last_batch)), "part", "batch").join(
-        spread(batches.withColumn("part", up_to(last_part)), "part", "batch").hint("merge"), ["part", "batch"]
-    )
-    found = tiles.mapInArrow(search_blocks, "number long, query_id long, vec_id long, score long")
-    best = top_per_key(found, ["number"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    def search_tiles(arriving: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in arriving for row in zip(*batch.columns))
+        for _, tile in groupby(rows, lambda row: row[0].as_py()):
+            asking = []
+            for _, batch, *block in tile:
+                if batch.is_valid:
+                    asking.append(batch)
+                else:
+                    yield from (pa.concat_batches(list(_search_block(*block, each, k))) for each in asking)
+
+    query_bytes = numbered.agg(F.sum(8 * (F.size("weights") + 2))).first()[0] or 1
+    tiles = _tiles(index, batches, query_bytes, -(-numbered.count() // block_queries))
+    found = tiles.mapInArrow(search_tiles, "number long, query_id long, vec_id long, score long, overflow long")
+    best = top_per_key(found, ["number"], [F.desc("overflow"), F.desc("score"), "vec_id"], k, "rank")
+    complaint = F.format_string("The score of vector %d for query %d does not fit in 64 bits", "vec_id", "query_id")
+    score = F.when(F.col("overflow") == 0, F.col("score")).otherwise(F.raise_error(complaint))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
+
+
+def _tiles(index: DataFrame, batches: DataFrame, query_bytes: int, batch_count: int) -> DataFrame:
+    """Each ``tile`` in one task: first its batches of ``queries``, and then its blocks."""
+    # Consecutive within a partition and staggered between them, so that even a few blocks are dealt evenly.
+    number = F.spark_partition_id() + F.monotonically_increasing_id() % (1 << 33)
+    size = F.length("slices") + 8 * F.size("ids")
+    blocks = stored(index.select(*_BLOCK, number.alias("number"), size.alias("size")))
+    block_count, index_bytes = blocks.agg(F.count("*"), F.zeroifnull(F.sum("size"))).first()
+    tasks = int(index.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    side = min(math.isqrt(index_bytes * query_bytes // tasks) + 1, TILE_BYTES)
+    columns = max(min(-(-query_bytes // side), batch_count), 1)
+    rows = max(min(-(-index_bytes // side), block_count), 1)
+
+    row, column = F.col("number") % rows, F.col("batch") % columns
+    along_row = F.sequence(row * columns, row * columns + (columns - 1))
+    down_column = F.sequence(column, F.lit(rows * columns - 1), F.lit(columns))
+    dealt = [blocks.withColumn("tile", F.explode(along_row)), batches.withColumn("tile", F.explode(down_column))]
+    tiles = spread(union_all(dealt).select("tile", "queries", *_BLOCK), "tile")
+    return tiles.sortWithinPartitions("tile", F.isnull("queries"))
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], components: int) -> Iterator[pa.RecordBatch]:
@@ -123,15 +154,18 @@ def _search_block(
     ids, minimum = ids.values.to_numpy(), minimum.values.to_numpy()
     attributes = np.frombuffer(slices.as_buffer(), WORD).reshape(-1, len(minimum), -(-len(ids) // 64))
     step = max(_WORDS_PER_SLICE // attributes.shape[-1], 1)
+    largest = np.abs(minimum) + 2.0 ** len(attributes)
     for start in range(0, len(queries), step):
         numbers, query_ids, vectors = queries.values[start : start + step].flatten()
         weights = _matrix(vectors, len(minimum))
-        sums, constants = weighted_sums(attributes, weights)
+        integer = np.int64 if (np.abs(weights) * largest).sum(axis=1).max() < 2.0**62 else object
+        sums, constants = weighted_sums(attributes, weights, integer)
         asker, rows = top_rows(sums, bitmaps(ids != query_ids.to_numpy()[:, None]), k)
-        scores = values_at(sums, asker, rows) + (constants + weights @ minimum)[asker]
-        yield pa.record_batch(
-            {"number": numbers.take(asker), "query_id": query_ids.take(asker), "vec_id": ids[rows], "score": scores}
-        )
+        exact = values_at(sums, asker, rows, integer) + (constants + weights.astype(integer) @ minimum)[asker]
+        scores = exact.clip(_LONG.min, _LONG.max)
+        pairs = {"number": numbers.take(asker), "query_id": query_ids.take(asker), "vec_id": ids[rows]}
+        overflow = np.sign(exact - scores).astype(np.int64)
+        yield pa.record_batch({**pairs, "score": scores.astype(np.int64), "overflow": overflow})
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:

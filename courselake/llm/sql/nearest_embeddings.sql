@@ -4,7 +4,8 @@ WITH quantised AS (
     WHERE list_bool_and(list_transform(embedding, lambda x: coalesce(isfinite(x), false)))
 ),
 scored AS (
-    SELECT asker.vec_id AS query_id, candidate.vec_id, list_inner_product(asker.weights, candidate.weights)::BIGINT AS score
+    SELECT asker.vec_id AS query_id, candidate.vec_id,
+           list_inner_product(asker.weights, candidate.weights)::BIGINT AS score
     FROM quantised AS asker JOIN quantised AS candidate ON asker.vec_id <> candidate.vec_id
     WHERE asker.vec_id % 50 = 0
 )

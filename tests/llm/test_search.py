@@ -1,10 +1,12 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 
 import numpy as np
 import pytest
 
+from courselake.llm import search as search_module
 from courselake.llm.bitslices import bitmaps, sliced, top_rows, values_at, weighted_sums
 from courselake.llm.search import build_index, nearest_embeddings, search
 from tests.llm.corpora import assert_job_matches_sql, with_clashing_columns
@@ -45,7 +47,7 @@ def test_many_blocks_with_ties_and_odd_vectors(spark, many_partitions):
     draw = np.random.default_rng(0)
     vectors = [*draw.normal(0, 0.3, (200, 6)).tolist(), *[[1.0] * 6] * 100, [], [0.0] * 6, [2.0], [-1.0] * 9, [-5e6, 1]]
     usable = [*zip(draw.permutation(len(vectors)).tolist(), vectors), (1000, [3.0, 1.0]), (1000, [3.0, 1.0])]
-    unusable = [(None, [9.0]), *enumerate([None, [9.0, None], [math.nan], [math.inf], [-math.inf], [1e300]], 2000)]
+    unusable = [(None, [9.0]), *enumerate([None, [9.0, None], [math.nan], [math.inf], [-math.inf]], 2000)]
     table = with_clashing_columns(frame(spark, VECTORS, [*usable, *unusable])).repartition(3)
     found = search(build_index(table, block_components=400), table, 4, block_queries=70)
     assert rows_of(found) == brute_force(usable, usable, 4)
@@ -56,3 +58,34 @@ def test_fewer_candidates_than_k(spark, indexed, asking):
     rows = [(1, [0.5]), (2, [-0.25])]
     found = search(build_index(frame(spark, VECTORS, rows[:indexed])), frame(spark, VECTORS, rows[:asking]), 5)
     assert rows_of(found) == brute_force(rows[:indexed], rows[:asking], 5)
+
+
+def test_large_vectors_take_part_wherever_their_scores_fit(spark):
+    vectors = [[1e7, 0], [2.0, 0], [1.0, 1e16], [3e13, -3e16], [-3e16, 3e16], [0.5, 0]]
+    rows, queries = list(enumerate(vectors)), [(100, [1.0, 0])]
+    found = search(build_index(frame(spark, VECTORS, rows), block_components=6), frame(spark, VECTORS, queries), 4)
+    assert rows_of(found) == brute_force(rows, queries, 4)
+    assert [row[2] for row in rows_of(found)] == [3, 0, 1, 2]
+
+
+@pytest.mark.parametrize(("component", "complaint"), [(1e300, "component of vector 2"), (1e15, "score of vector 2")])
+def test_a_real_overflow_is_an_error_and_not_a_missing_row(spark, component, complaint):
+    table = frame(spark, VECTORS, [(1, [1.0]), (2, [component])])
+    with pytest.raises(Exception, match=complaint):
+        search(build_index(table), table.where("vec_id = 1"), 1).collect()
+
+
+def test_one_copy_of_a_block_serves_many_batches_of_queries(spark, monkeypatch):
+    tiles, copies = search_module._tiles, Counter()
+
+    def counted(*arguments):
+        dealt = tiles(*arguments)
+        copies.update(rows_of(dealt.selectExpr("queries[0].number", "ids[0]")))
+        return dealt
+
+    monkeypatch.setattr(search_module, "_tiles", counted)
+    rows = list(enumerate(np.random.default_rng(0).normal(0, 0.3, (400, 4)).tolist()))
+    table = frame(spark, VECTORS, rows)
+    found = search(build_index(table, block_components=80), table, 2, block_queries=10)
+    assert rows_of(found) == brute_force(rows, rows, 2)
+    assert len(copies) >= 60 and max(copies.values()) <= 4
