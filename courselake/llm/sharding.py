@@ -1,8 +1,9 @@
 """Training shards that each have the mixture of the whole corpus, by proportional stratified interleaving.
 
 The rows of each source are shuffled by a seeded hash, and the r-th of n gets the fractional rank
-(r + 1/2) / n. Sorting by that rank deals every source evenly along the corpus, so any stretch of
-it, be it a shard or a batch within one, holds each source in proportion.
+(r + phase) / n. Sorting by that rank deals every source evenly along the corpus, so any stretch of
+it, be it a shard or a batch within one, holds each source in proportion. Each source draws its own
+phase from [0, 1); with a common one, all sources of one size would fall on the same few places.
 """
 
 from __future__ import annotations
@@ -28,8 +29,8 @@ def assign_shards(
     They carry every column: pass narrow rows, or use ``write_shards``.
 
     NULL is a stratum and a key like any other. Repeated rows each get a slot, and rows that share a
-    key are ordered by a hash of their content. With fewer rows than shards, some shards are empty.
-    Input columns named ``shard`` or ``slot`` are replaced.
+    key are ordered by a hash of their content. With fewer rows than shards, some shards are empty,
+    and an empty table stays so. Input columns named ``shard`` or ``slot`` are replaced.
     """
     if shards < 1:
         raise ValueError("shards must be at least 1")
@@ -45,7 +46,8 @@ def assign_shards(
         total = max(drawn.count(), 1)
         shuffled = number_rows(drawn, ["stratum", "draw", "content", "copy"], "rank")
         strata = store(shuffled.groupBy("stratum").agg(F.min("rank").alias("first"), F.count("*").alias("size")))
-        fraction = (F.col("rank") - F.col("first") + 0.5) / F.col("size")
+        phase = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "stratum"), 11) / 2.0**53
+        fraction = (F.col("rank") - F.col("first") + phase) / F.col("size")
         ranked = skew_join(shuffled, strata, "stratum", nulls_match=True)
         ranked = ranked.select("row", fraction.alias("fraction"), "draw", "stratum")
         interleaved = number_rows(ranked, ["fraction", "draw", "stratum"], "position")

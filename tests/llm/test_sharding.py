@@ -5,6 +5,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+import xxhash
 
 from courselake.llm.sharding import assign_shards, document_shards, write_shards
 from tests.llm.corpora import ODD_TEXTS, documents, saved, with_clashing_columns
@@ -32,6 +33,34 @@ def test_every_shard_has_the_mixture_of_the_corpus(mixed, many_partitions):
     assert all(abs(counts[shard, source] - total / 7) < 2 for shard in range(7) for source, total in MIXTURE.items())
 
 
+def plain_interleaving(sources: list[str], shards: int) -> list[tuple[int, int, int]]:
+    def drawn(value: bytes) -> bytes:
+        """Spark's hash of the integer seed 0 and a value."""
+        return xxhash.xxh64_digest(value, xxhash.xxh64_intdigest(bytes(4), 42))
+
+    members, order = {}, []
+    for number, source in enumerate(sources):
+        draw = int.from_bytes(drawn(number.to_bytes(8, "little")), signed=True)
+        members.setdefault(source, []).append((draw, number))
+    for source, rows in members.items():
+        phase = (int.from_bytes(drawn(source.encode())) >> 11) / 2**53
+        order += [((rank + phase) / len(rows), *row) for rank, row in enumerate(sorted(rows))]
+    cut = [[] for _ in range(shards)]
+    for position, (*_, number) in enumerate(sorted(order)):
+        cut[position * shards // len(order)].append(number)
+    return sorted((number, shard, slot) for shard, numbers in enumerate(cut) for slot, number in enumerate(numbers))
+
+
+@pytest.mark.parametrize("sizes", [[1600] + [1] * 1600, [1600 // rank for rank in range(1, 1601)]], ids=["one", "zipf"])
+def test_many_small_sources_crowd_no_shard_and_equal_a_plain_interleaving(spark, many_partitions, sizes):
+    sources = [f"host{number}" for number, size in enumerate(sizes) for _ in range(size)]
+    rows = documents(spark, [(number, "", None, source) for number, source in enumerate(sources)])
+    places = rows_of(assign_shards(rows), "doc_id", "shard", "slot")
+    assert places == plain_interleaving(sources, 16)
+    largest = Counter(shard for _, shard, _ in places[:1600])
+    assert all(85 <= largest[shard] <= 115 for shard in range(16))
+
+
 def test_the_seed_decides_the_order_and_the_partitioning_does_not(mixed):
     first = rows_of(assign_shards(mixed))
     assert rows_of(assign_shards(mixed.repartition(5))) == first
