@@ -10,16 +10,18 @@ from __future__ import annotations
 import operator
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.llm.corpus import read_documents, whole_text
+from courselake.llm.corpus import let, read_documents, whole_text
 
 # Scores run from 0 to 100.
 MIN_SCORE = 50
 SUPPORT, DOUBT = 30, 20
-CONTEXT_BEFORE, CONTEXT_AFTER = 40, 16
+# So many bytes around a match are its context. Matches at most ``LIST_GAP`` bytes apart are a list.
+CONTEXT_BEFORE, CONTEXT_AFTER, LIST_GAP = 40, 16, 6
 
 _CARD_WORDS = "card|credit|debit|visa|payment"
 _PHONE_WORDS = "phone|tel|call|mobile|fax"
@@ -60,22 +62,17 @@ class Recogniser:
     doubting_words: str = "dummy|placeholder"
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with the value computed once. Spark would otherwise repeat it at each use in a lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """Running sums or maxima of non-negative integers, in log n passes; ``aggregate`` would copy n arrays."""
 
-    def double_reach(partial: Column, step: Column) -> Column:
+    def double_reach(so_far: Column, step: Column) -> Column:
         reach = F.pow(F.lit(2), step).cast("int")
-        return F.transform(partial, lambda value, at: combine(value, F.coalesce(F.get(partial, at - reach), F.lit(0))))
+        return F.transform(so_far, lambda value, at: combine(value, F.coalesce(F.get(so_far, at - reach), F.lit(0))))
 
     def scan(values: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), F.log2(F.size(values) + 1).cast("int")), values, double_reach)
 
-    return _let(values.cast("array<int>"), scan)
+    return let(values.cast("array<int>"), scan)
 
 
 def _digits(match: Column) -> Column:
@@ -244,49 +241,60 @@ def find_spans(
 
     A span has a ``kind``, a ``score``, ``start`` and ``end`` in code points from 0 with the end
     excluded, and ``byte_start`` and ``byte_end`` in UTF-8. Spans of one kind are the leftmost
-    non-overlapping matches that are valid; spans of different kinds may overlap.
+    non-overlapping matches that are valid; spans of different kinds may overlap. The context of a
+    match is the text around it, other matches included, and that before the list which it belongs to.
     """
 
     def search(text: Column) -> Column:
         found = F.concat(*[F.coalesce(_scored_matches(text, each), F.array()) for each in recognisers])
         return F.filter(found, lambda span: span["score"] >= min_score)
 
-    return _let(whole_text(text), search)
+    return let(whole_text(text), search)
 
 
 def _scored_matches(text: Column, recogniser: Recogniser) -> Column:
     """All matches, the invalid ones with a NULL score. Positions follow from the lengths of the gaps between."""
 
-    def locate(matches: Column, gaps: Column) -> Column:
+    def locate(matches: Column, gaps: Column, content: Column) -> Column:
         def ends(measure: Callable[[Column], Column]) -> Column:
             return _running(F.transform(matches, lambda match, at: measure(gaps[at]) + measure(match)), operator.add)
 
-        def span(end: Column, at: Column) -> Column:
-            return F.struct(
-                F.lit(recogniser.kind).alias("kind"),
-                _score(recogniser, gaps[at], matches[at], gaps[at + 1]).alias("score"),
-                (end["characters"] - F.length(matches[at])).alias("start"),
-                end["characters"].alias("end"),
-                (end["bytes"] - F.octet_length(matches[at])).alias("byte_start"),
-                end["bytes"].alias("byte_end"),
-            )
-
-        both = F.zip_with(
-            ends(F.length),
-            ends(F.octet_length),
-            lambda characters, octets: F.struct(characters.alias("characters"), octets.alias("bytes")),
-        )
-        return F.transform(both, span)
+        def spans(byte_ends: Column, list_heads: Column) -> Column:
+            def byte_start(at: Column) -> Column:
+                return byte_ends[at] - F.octet_length(matches[at])
+
+            def before(at: Column) -> Column:
+                length = F.least(byte_start(at), F.lit(CONTEXT_BEFORE))
+                return F.substring(content, byte_start(at) - length + 1, length).cast("string")
+
+            def span(end: Column, at: Column) -> Column:
+                after = F.substring(content, byte_ends[at] + 1, CONTEXT_AFTER).cast("string")
+                nearby = F.concat_ws(" ", before(list_heads[at]), before(at), after)
+                return F.struct(
+                    F.lit(recogniser.kind).alias("kind"),
+                    _score(recogniser, matches[at], nearby).alias("score"),
+                    (end - F.length(matches[at])).alias("start"),
+                    end.alias("end"),
+                    byte_start(at).alias("byte_start"),
+                    byte_ends[at].alias("byte_end"),
+                )
+
+            return F.transform(ends(F.length), span)
+
+        opens_list = F.transform(matches, lambda _, at: F.when(F.octet_length(gaps[at]) > LIST_GAP, at).otherwise(0))
+        heads = _running(opens_list, F.greatest)
+        return let(ends(F.octet_length), lambda byte_ends: let(heads, partial(spans, byte_ends)))
 
     def located(matches: Column) -> Column:
-        return F.when(F.size(matches) > 0, _let(F.split(text, recogniser.pattern), lambda gaps: locate(matches, gaps)))
+        def among(gaps: Column) -> Column:
+            return let(text.cast("binary"), partial(locate, matches, gaps))
 
-    return F.when(text.rlike(recogniser.hint), _let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), located))
+        return F.when(F.exists(matches, recogniser.is_valid), let(F.split(text, recogniser.pattern), among))
 
+    return F.when(text.rlike(recogniser.hint), let(F.regexp_extract_all(text, F.lit(recogniser.pattern), 0), located))
 
-def _score(recogniser: Recogniser, before: Column, match: Column, after: Column) -> Column:
-    nearby = F.concat_ws(" ", F.right(before, F.lit(CONTEXT_BEFORE)), F.left(after, F.lit(CONTEXT_AFTER)))
 
+def _score(recogniser: Recogniser, match: Column, nearby: Column) -> Column:
     def mentions(words: str) -> Column:
         return nearby.rlike(rf"(?i)(?<!\p{{L}})(?:{words})(?!\p{{L}})").cast("int")
 
@@ -309,19 +317,20 @@ def redact(text: Column | str, spans: Column) -> Column:
 
     def apply(cuts: Column) -> Column:
         # Bytes are cut in constant time, where code points would have to be counted from the start.
-        rewritten = _let(
+        rewritten = let(
             whole_text(text).cast("binary"),
-            lambda content: _let(_running(cuts["end"], F.greatest), lambda reaches: rewrite(content, cuts, reaches)),
+            lambda content: let(_running(cuts["end"], F.greatest), lambda reaches: rewrite(content, cuts, reaches)),
         )
         return F.coalesce(F.when(F.size(cuts) > 0, rewritten), text)
 
-    return _let(F.sort_array(cuts.cast("array<struct<start: int, end: int, kind: string>>")), apply)
+    return let(F.sort_array(cuts.cast("array<struct<start: int, end: int, kind: string>>")), apply)
 
 
 def redact_documents(documents: DataFrame, min_score: int = MIN_SCORE) -> DataFrame:
     """Every row, with the personal data in ``text`` redacted and ``n_chars``, if there is one, to match.
 
-    A text without personal data, a NULL text and all other columns stay as they are.
+    A text without personal data, a NULL text and all other columns stay as they are. Texts of any
+    length are searched whole, repeated rows are redacted alike, and an empty table stays empty.
     """
     redacted = documents.withColumn("text", redact("text", find_spans("text", min_score=min_score)))
     return redacted.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in documents.columns else redacted

@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from courselake.llm.pii import IBAN_COUNTRIES, find_spans, personal_data_report, redact_documents
 from tests.llm.corpora import ODD_TEXTS, documents, sample_texts, saved, with_clashing_columns
 from tests.support import physical_plan, rows_of
@@ -110,3 +112,23 @@ def test_rows_and_columns_are_kept(spark):
     assert redact_documents(table).columns == table.columns
     assert rows_of(redact_documents(table), "doc_id", "text") == [(None, "[EMAIL]")] * 2
     assert redacted(spark) == []
+
+
+def test_other_matches_do_not_hide_a_context_word(spark):
+    key, ssn = "0a1b2c3d4e5f6a7b8c9d0e1f2a3b4c5d", "219-09-9999"
+    texts = {
+        f"AWS_SECRET_ACCESS_KEY={key}": "AWS_SECRET_ACCESS_KEY=[SECRET]",
+        f"DATABASE_ADMIN_PASSWORD={key[:24]}": "DATABASE_ADMIN_PASSWORD=[SECRET]",
+        f"SSN: {ssn}, 078-05-1120": "SSN: [SSN], [SSN]",
+        "call 555-0100 or 555-0101": "call [LOCAL_PHONE] or [LOCAL_PHONE]",
+        f"api key {key * 2} {key}": "api key [SECRET] [SECRET]",
+        f"{'é' * 30} SSN: {f'{ssn}, ' * 9}and {ssn}": f"{'é' * 30} SSN: {'[SSN], ' * 9}and [SSN]",
+        f"token {key * 2} was changed in commit {key}": f"token [SECRET] was changed in commit {key}",
+    }
+    assert redacted(spark, *texts) == list(texts.values())
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_the_report_has_a_row_for_each_row(spark, tmp_path, copies):
+    report = personal_data_report(spark, saved(documents(spark, [(1, "a@b.example")] * copies), tmp_path))
+    assert rows_of(report, "doc_id", "spans") == [(1, "email:0:11")] * copies
