@@ -2,10 +2,13 @@
 
 A host that mostly serves junk is distrusted as a whole, its passable pages included. The raw failure
 rate of a small host says little, so every rate is shrunk towards a beta prior fitted to all hosts.
+Hosts are told apart by their domain, since new subdomains cost their owner nothing.
 """
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -29,10 +32,17 @@ REPEAT_WINDOW = 5
 # The prior counts for at least and at most so many documents.
 WEAKEST_PRIOR, STRONGEST_PRIOR = 2.0, 1000.0
 
+# Endings under which unrelated owners register names: the usual second levels of country codes, and large site hosts.
+COUNTRY_SECOND_LEVELS = "ac|co|com|edu|go|gob|gov|ne|net|or|org"
+SHARED_DOMAINS = ("blogspot.com", "github.io", "substack.com", "tumblr.com", "wordpress.com")
+
 
 @dataclass(frozen=True)
 class Rules:
-    """Limits for a document, in words or percent, and for the shrunk failure rate of a host."""
+    """Limits for a document, in words or percent, and for the failure rate of a host.
+
+    The subdomains of ``shared_domains`` are judged apart.
+    """
 
     min_words: int = 10
     max_repeat_word_percent: int = 20
@@ -41,6 +51,7 @@ class Rules:
     min_mean_word_length: int = 2
     max_mean_word_length: int = 15
     max_host_failure_rate: float = 0.5
+    shared_domains: Sequence[str] = SHARED_DOMAINS
 
     def base_failures(self) -> dict[str, Column]:
         words = F.col("n_words")
@@ -73,14 +84,22 @@ def host_of(source: Column | str) -> Column:
     return F.nullif(F.regexp_extract(F.lower(F.trim(source)), host, 1), F.lit(""))
 
 
+def domain_of(source: Column | str, shared_domains: Sequence[str] = SHARED_DOMAINS) -> Column:
+    """The part of a host that its owner registered. An IP address or a single label stays whole."""
+    endings = "|".join([*map(re.escape, shared_domains), rf"(?:{COUNTRY_SECOND_LEVELS})\.[a-z]{{2}}", "[^.0-9][^.]*"])
+    return F.regexp_replace(host_of(source), rf"^.*?(?<![^.])([^.]++\.(?:{endings}))\.?$", "$1")
+
+
 def judge_documents(documents: DataFrame, rules: Rules = Rules(), *, source: str = "source") -> DataFrame:
     """Per document: its measures, the rules that it fails, its host's verdict, and whether it is ``kept``.
 
-    It is kept if it fails no rule and its host is not blocked. A NULL or empty text has no words
-    and is too short. A document without a host is judged alone. Repeated rows are each returned
-    and each count for their host. Columns other than ``doc_id``, ``text`` and ``source`` are ignored.
+    It is kept if it fails no rule and its host is not blocked. A NULL or empty text has no words and
+    is too short; a text of any length is measured whole. A document without a host is judged alone.
+    Repeated rows are each returned and each count for their host. An empty table has no verdicts.
+    Columns other than ``doc_id``, ``text`` and ``source`` are ignored.
     """
-    measured = stored(_measured(documents.select("doc_id", host_of(source).alias("host"), "text")))
+    host = domain_of(source, rules.shared_domains).alias("host")
+    measured = stored(_measured(documents.select("doc_id", host, "text")))
     hosts = judge_hosts(measured, rules).select("host", "host_failure_rate", "host_blocked")
     blocked = F.coalesce("host_blocked", F.lit(False))
     return skew_join(measured, hosts, "host", "left").select(
@@ -101,13 +120,17 @@ def drop_low_quality(documents: DataFrame, rules: Rules = Rules(), *, source: st
     Texts are measured once for their host's verdict and again for their own, which costs less
     than shuffling or storing them in between.
     """
-    measured = _measured(folded(documents, host=host_of(source), text=F.col("text")))
+    measured = _measured(folded(documents, host=domain_of(source, rules.shared_domains), text=F.col("text")))
     blocked = stored(judge_hosts(measured, rules).where("host_blocked").select("host"))
     return unfolded(skew_join(measured.where(~_any(rules.failures())), blocked, "host", "anti"))
 
 
 def judge_hosts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
-    """Per host: its ``documents``, their ``failures`` in all and by rule, the shrunk rate and the verdict."""
+    """Per host: its ``documents``, their ``failures`` in all and by rule, the shrunk rate and the verdict.
+
+    A host is blocked if both its own rate and the shrunk one exceed the limit: the prior can excuse
+    a host, but cannot condemn one for the failures of others.
+    """
     failures = rules.failures()
     counts = measured.where(F.col("host").isNotNull()).groupBy("host")
     counts = counts.agg(
@@ -119,8 +142,8 @@ def judge_hosts(measured: DataFrame, rules: Rules = Rules()) -> DataFrame:
         counts = store(counts)
         prior = fit_prior(counts)
         rate = (F.col("failures") + prior.mean * prior.weight) / (F.col("documents") + prior.weight)
-        verdict = {"host_failure_rate": rate, "host_blocked": rate > rules.max_host_failure_rate}
-        return stored(counts.withColumns(verdict))
+        blocked = F.least(rate, F.col("failures") / F.col("documents")) > rules.max_host_failure_rate
+        return stored(counts.withColumns({"host_failure_rate": rate, "host_blocked": blocked}))
 
 
 def fit_prior(counts: DataFrame) -> BetaPrior:

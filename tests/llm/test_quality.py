@@ -7,8 +7,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from courselake.llm.quality import MEASURES, STRONGEST_PRIOR, drop_low_quality, fit_prior, host_of, judge_documents
-from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, with_clashing_columns
+from courselake.llm.quality import (
+    MEASURES,
+    STRONGEST_PRIOR,
+    domain_of,
+    drop_low_quality,
+    fit_prior,
+    host_of,
+    judge_documents,
+    quality_verdicts,
+)
+from tests.llm.corpora import ODD_TEXTS, documents, prose, sample_texts, saved, with_clashing_columns
 from tests.support import frame, rows_of
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -76,5 +85,39 @@ def test_hosts_are_read_from_urls_and_bare_names(spark):
     assert rows_of(hosts) == [(None,)] * 3 + [("site.example",)] * 3
 
 
+def test_hosts_are_reduced_to_the_domain_that_someone_owns(spark):
+    domains = {
+        "https://a.b.site.example./page": "site.example",
+        "news.site.co.uk": "site.co.uk",
+        "someone.github.io": "someone.github.io",
+        "deep.someone.github.io": "someone.github.io",
+        "http://192.0.2.1:80/": "192.0.2.1",
+        "src1": "src1",
+    }
+    sources = frame(spark, "source string", [(source,) for source in domains])
+    assert dict(rows_of(sources.select("source", domain_of("source")))) == domains
+
+
+def test_a_host_without_failures_is_not_blocked_for_those_of_others(spark):
+    rows = [(at, prose(at, 40) if at < 200 else "junk", None, f"host{at}.example") for at in range(500)]
+    assert rows_of(drop_low_quality(documents(spark, rows)), "doc_id") == [(number,) for number in range(200)]
+
+
+def test_verdicts_equal_plain_empirical_bayes_over_domains(spark, tmp_path):
+    draw = np.random.default_rng(1)
+    outcomes = [(draw.random(draw.integers(1, 9)) < draw.beta(3, 6)).tolist() for _ in range(300)]
+    rates, chance = [np.mean(failed) for failed in outcomes], np.mean([1 / len(failed) for failed in outcomes])
+    mean = np.mean(rates)
+    weight = (1 - chance) / (np.var(rates, ddof=1) / (mean * (1 - mean)) - chance) - 1
+    shrunk = [(sum(failed) + mean * weight) / (len(failed) + weight) for failed in outcomes]
+    blocked = np.minimum(rates, shrunk) > 0.5
+    assert 0 < blocked.sum() < sum(rate > 0.5 for rate in rates)
+
+    pages = list(enumerate((site, failed) for site, failures in enumerate(outcomes) for failed in failures))
+    rows = [(at, "junk" if failed else prose(at, 40), None, f"p{at}.s{site}.example") for at, (site, failed) in pages]
+    verdicts = quality_verdicts(spark, saved(documents(spark, rows), tmp_path))
+    assert rows_of(verdicts, "doc_id", "kept") == [(at, not (failed or blocked[site])) for at, (site, failed) in pages]
+
+
 def test_an_empty_table_has_no_verdicts(spark):
     assert judge_documents(documents(spark, [])).count() == 0
