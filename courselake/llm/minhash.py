@@ -28,6 +28,7 @@ from courselake.llm.arrays import flat_values
 from courselake.llm.corpus import folded, read_documents, unfolded, whole_text
 from courselake.llm.sketches import Block, Similarity, as_lists, shingle_sets
 from courselake.llm.tasks import map_groups, sliced_udf
+from courselake.operators.bloom import sieved_join
 from courselake.operators.graphs import connected_components
 from courselake.operators.joins import broadcast_if_few, skew_join
 from courselake.operators.latest import first_per_key
@@ -45,7 +46,8 @@ def group_near_duplicates(
 
     A text that is NULL or has no words is linked with nothing. Repeated rows are each returned, alike.
     A row with a NULL id links others as usual, but names a group only if no member has an id.
-    Other columns are ignored. ``block_sets`` affects memory and not the result.
+    Texts of any length are compared whole, and an empty table has no groups. Other columns are ignored.
+    ``block_sets`` affects memory and not the result.
     """
     grouped = _with_survivors(documents, similarity, block_sets)
     kept = F.col("identity.doc_id").eqNullSafe(F.col("survivor.doc_id"))
@@ -60,9 +62,9 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     survives = F.col("identity") == F.col("survivor")
     surplus = stored(counted.where(~survives | (F.col("count") > 1)).select("identity", survives.alias("survives")))
     rows = folded(documents, identity=_identity())
-    unique = skew_join(rows, broadcast_if_few(surplus), "identity", "anti")
+    unique = sieved_join(rows, surplus, "identity", "left").where(F.isnull("survives"))
     if not surplus.where("survives").isEmpty():
-        repeated = skew_join(rows, broadcast_if_few(surplus.where("survives")), "identity", "semi")
+        repeated = sieved_join(rows, surplus.where("survives"), "identity")
         unique = unique.unionByName(first_per_key(repeated, ["identity"], [F.col("row").cast("string")]))
     return unfolded(unique)
 
@@ -177,7 +179,7 @@ def _whole_sets(texts: DataFrame, sets: DataFrame, similarity: Similarity, store
 
     needed = store(sets.select("identity", "set_id", "n_shingles"))
     hashes = sliced_udf(shingle_texts, "array<long>")(whole_text()).alias("hashes")
-    whole = store(skew_join(texts, broadcast_if_few(needed), "identity").select("set_id", "n_shingles", hashes))
+    whole = store(sieved_join(texts, needed, "identity").select("set_id", "n_shingles", hashes))
     has_repeated_rows = whole.count() > needed.count()
     return first_per_key(whole, ["set_id"], ["n_shingles"]) if has_repeated_rows else whole
 

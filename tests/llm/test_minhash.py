@@ -10,6 +10,7 @@ import pytest
 from courselake.llm import minhash
 from courselake.llm.minhash import drop_near_duplicates, group_near_duplicates, near_duplicate_groups
 from courselake.llm.sketches import Similarity, shingle_sets
+from courselake.operators.joins import BROADCAST_SETTING
 from tests.llm.corpora import ODD_TEXTS, assert_job_matches_sql, documents, prose, strings, with_clashing_columns
 from tests.support import in_order, rows_of
 
@@ -92,7 +93,9 @@ def test_the_work_on_a_hot_text_is_linear(spark, monkeypatch, own_words, groups)
     assert sum(handed_over) < 5 * len(texts)
 
 
-def test_repeated_and_missing_ids(spark):
+@pytest.mark.parametrize("broadcast_rows", ["0", "1000"])
+def test_repeated_and_missing_ids(spark, configure, many_partitions, broadcast_rows):
+    configure({BROADCAST_SETTING: broadcast_rows})
     one, other = prose(1, 50), prose(2, 50)
     rows = [(7, one), (7, one), (None, one), (7, other), (3, other), (None, prose(3, 50)), (9, None), (9, None)]
     table = with_clashing_columns(documents(spark, rows))
