@@ -1,8 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage is written as Parquet and read back by the next, so a lost executor repeats part of one
-stage at most, and what each stage kept can be inspected afterwards. The first four return the
-columns of the documents, extra ones included whatever their names, and packing ignores those.
+stage at most, a stopped run resumes, and what each stage kept can be inspected. The first four return
+the columns of the documents, extra ones included whatever their names, and packing ignores those.
 
 An empty table stays empty, and texts of any length are read whole. A NULL in another column than
 ``text`` is no reason to drop a row. Repeated rows are treated alike, except that one of them outlasts
@@ -11,22 +11,29 @@ the search for near duplicates.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.llm.corpus import read_documents
-from courselake.llm.language import drop_unidentified, learn_languages
+from courselake.llm.language import MAX_LANGUAGES, drop_unidentified, learn_languages
 from courselake.llm.minhash import drop_near_duplicates
 from courselake.llm.packing import cut_pieces, pack
 from courselake.llm.pii import redact_documents
 from courselake.llm.quality import drop_low_quality
-from courselake.sources.files import literal
-from courselake.sources.scratch import fresh_folder
+from courselake.sources.files import Location, literal
+from courselake.sources.scratch import fresh_folder, stored_temporarily
+
+Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, max_languages: int = MAX_LANGUAGES
+) -> DataFrame:
     """Drop texts that are NULL, have no letter, or are not clearly in one of the corpus's labelled languages."""
-    return drop_unidentified(docs, learn_languages(docs))
+    return drop_unidentified(docs, learn_languages(docs, max_languages=max_languages))
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -60,12 +67,34 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply all stages to the documents in ``sf_dir``, each writing a folder of its name in ``output_dir``."""
+def run(
+    spark: SparkSession, sf_dir: str, output_dir: str | None = None, stages: Sequence[tuple[str, Stage]] = STAGES
+) -> DataFrame:
+    """Apply the stages to the documents in ``sf_dir``, each writing a folder of its name in ``output_dir``.
+
+    Once a stage is whole, a file ``<name>.done`` names its folder and fingerprints its input. Running
+    again skips such stages, and refuses to go on if the input is no longer the same. What a crash
+    left unfinished stays, and the stage is written to ``<name>-2`` and so on. For other parameters,
+    pass ``stages`` that are bound to them.
+    """
     folder = output_dir or fresh_folder(spark, "corpus")
     docs = read_documents(spark, sf_dir)
-    for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(literal(f"{folder}/{name}"))
+    for name, stage in stages:
+        receipt, source = Location(spark, f"{folder}/{name}.done"), _fingerprint(docs)
+        if not receipt.exists():
+            attempts = (name if number == 1 else f"{name}-{number}" for number in count(1))
+            unused = next(attempt for attempt in attempts if not Location(spark, f"{folder}/{attempt}").exists())
+            with stored_temporarily(spark):
+                stage(spark, docs, sf_dir).write.parquet(f"{folder}/{unused}")
+            receipt.create_text(f"{unused}\n{source}")
+        written, made_from = receipt.read_text().splitlines()
+        if made_from != source:
+            raise ValueError(f"{folder}/{written} was made from other documents; choose a new output folder")
+        docs = spark.read.parquet(literal(f"{folder}/{written}"))
     return docs
+
+
+def _fingerprint(docs: DataFrame) -> str:
+    """Changes when any file behind the rows does. No column is read."""
+    version = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return str(docs.select(version.alias("version")).distinct().agg(F.bit_xor("version")).first()[0])

@@ -162,7 +162,10 @@ class BytePairVocabulary:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str, tokenizer: str = WORD_TOKENIZER) -> DataFrame:
-    """Encode and decode every document; give its token count and digests of the ids and of the decoded text."""
+    """Encode and decode every document; give its token count and digests of the ids and of the decoded text.
+
+    One row per row, so repeated rows repeat and an empty table stays empty. Other columns are ignored.
+    """
     both = BytePairCodec(spark, tokenizer).round_trip("text")
     coded = read_documents(spark, data_dir).select("doc_id", both.alias("coded")).select("doc_id", "coded.*")
     return coded.select(

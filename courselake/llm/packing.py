@@ -72,7 +72,8 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS, evolution: Evolutio
 
     Only lengths take part in the search; other columns are stored once and joined back. Repeated
     rows are each placed, and the same input gives the same sequences. A length that is NULL or not
-    from 1 to ``capacity`` gets NULL for both. Input columns with the two names are replaced.
+    from 1 to ``capacity`` gets NULL for both. An empty table has no sequences. Input columns with the
+    two names are replaced.
     """
     prepare_session(pieces.sparkSession)
     keyed = stored(

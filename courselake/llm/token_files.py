@@ -37,6 +37,8 @@ from courselake.sources.scratch import fresh_folder
 MANIFEST = "manifest.json"
 OFFSET_TYPE = np.dtype("<u8")
 
+# The file systems that both Spark and pyarrow know.
+_SCHEMES = ("file", "hdfs", "s3", "s3a", "gs", "abfs", "abfss")
 _DOC_IDS = pa.schema([("doc_id", pa.int64())])
 _TOKENS_PER_BATCH = 1 << 20
 
@@ -54,14 +56,17 @@ def write_token_files(documents: DataFrame, folder: str, *, tokenizer: str, end_
 
     A NULL or empty text is the end id alone. Rows that share an id are all written, ordered by a
     hash of their text, and NULL ids come last. An empty table gives a manifest without parts.
-    Other columns are ignored. A folder that already has a manifest is refused.
+    Other columns are ignored. A folder that already has a manifest is refused before any work is done,
+    and so is one on a file system that pyarrow does not know, since it writes the files.
     """
     spark = documents.sparkSession
-    manifest = Location(spark, f"{folder}/{MANIFEST}")
+    uri, manifest = Location(spark, folder).uri(), Location(spark, f"{folder}/{MANIFEST}")
+    if uri.partition(":")[0] not in _SCHEMES:
+        raise ValueError(f"Token files cannot be written to {uri}; use one of {', '.join(_SCHEMES)}")
     if manifest.exists():
         raise FileExistsError(manifest.uri())
     prepare_session(spark)
-    uri, encoder = Location(spark, folder).uri(), document_encoder(spark, tokenizer)
+    encoder = document_encoder(spark, tokenizer)
     largest_id = max(DocumentEncoder(read_tokenizer_file(tokenizer)).largest_id, end_id)
     token_type = "<u2" if largest_id < 1 << 16 else "<u4"
 

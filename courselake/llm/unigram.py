@@ -137,7 +137,7 @@ def count_tokens(
     For a unigram model that is its token count in ``tokenizers``, or with ``single_precision`` in
     ``sentencepiece``, which is slower as no word's count can be reused. A model of another type is
     read as a unigram vocabulary, and does not give its own count. A NULL or empty text has 0.
-    Values are counted one by one, so rows and other columns are untouched.
+    Values are counted one by one, so repeated rows, other columns and an empty table stay as they are.
     """
     build = partial(UnigramCounter.from_sentencepiece, single_precision=single_precision)
     counter = WorkerModel(spark, build, read_tokenizer_file(tokenizer))

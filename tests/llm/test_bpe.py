@@ -109,3 +109,9 @@ def test_two_tokenizers_work_side_by_side(spark):
     columns = [BytePairCodec(spark, name).encode("text").alias(name[:4]) for name in TOKENIZERS]
     expected = tuple(library_ids(library_tokenizer(name), "Side by side") for name in TOKENIZERS)
     assert rows_of(documents(spark, [(1, "Side by side")]).select(columns)) == [expected]
+
+
+@pytest.mark.parametrize("copies", [0, 2])
+def test_the_report_has_a_row_for_each_row(spark, tmp_path, copies):
+    report = bpe_round_trip(spark, saved(documents(spark, [(1, "a cat")] * copies), tmp_path))
+    assert rows_of(report, "doc_id", "n_tokens") == [(1, 2)] * copies

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+from functools import partial
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 import corpus_pipeline
 from courselake.cli import main
 from courselake.llm.__main__ import JOBS
+from courselake.sources.scratch import shared_folder, stored
 from tests.llm.corpora import ODD_TEXTS, documents, library_tokenizer, prose, saved, with_clashing_columns
 from tests.support import rows_of
 
@@ -49,6 +53,32 @@ def test_a_stage_takes_odd_rows_and_extra_columns(spark, name):
     assert {(1,), (2,)} <= set(rows_of(result, "doc_id"))
 
 
+def test_a_stopped_run_resumes_and_notices_other_input(spark, tmp_path):
+    started = []
+
+    def stage(name):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return stored(docs).where("raise_error('made to fail')::boolean" if started == ["one", "two"] else "true")
+
+        return name, apply
+
+    rows, output = documents(spark, [(1, "text")]), str(tmp_path / "out")
+    run = partial(corpus_pipeline.run, spark, saved(rows, tmp_path), output, [stage("one"), stage("two"), stage("end")])
+    # The first call settles which folder the session uses.
+    shared_folder(spark)
+    scratch = Path(shared_folder(spark).removeprefix("file:"), "courselake")
+    before = set(scratch.glob("*"))
+    with pytest.raises(Exception, match="made to fail"):
+        run()
+    assert rows_of(run()) == rows_of(run()) == rows_of(rows)
+    assert started == ["one", "two", "two", "end"] and set(scratch.glob("*")) == before
+
+    rows.write.mode("append").parquet(str(tmp_path / "documents.parquet"))
+    with pytest.raises(ValueError, match="other documents"):
+        run()
+
+
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert corpus_pipeline.run(spark, saved(documents(spark, []), tmp_path)).count() == 0
 

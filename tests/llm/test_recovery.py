@@ -1,24 +1,54 @@
-"""The operators that shuffle give the same rows if executors are lost on the way."""
+"""The operators that shuffle give the same rows if nothing may be broadcast and executors are lost on the way."""
 
 from __future__ import annotations
 
 import pytest
 
+import corpus_pipeline
+from courselake.llm.collocations import top_collocations
 from courselake.llm.minhash import near_duplicate_groups
 from courselake.llm.packing import packed_pieces
+from courselake.llm.quality import quality_verdicts
+from courselake.llm.search import nearest_embeddings
 from courselake.llm.sharding import document_shards
+from courselake.llm.substrings import repeated_passage_report
 from courselake.llm.token_files import token_file_index
+from courselake.llm.trie import conversation_prefixes
+from courselake.operators.joins import BROADCAST_SETTING
 from courselake.sources import scratch
 from tests.llm.corpora import documents, prose, saved
 from tests.support import rows_of
 from tests.test_recovery import lose_executors
 
+JOBS = [
+    near_duplicate_groups,
+    packed_pieces,
+    document_shards,
+    token_file_index,
+    nearest_embeddings,
+    quality_verdicts,
+    conversation_prefixes,
+    top_collocations,
+    repeated_passage_report,
+    corpus_pipeline.run,
+]
 
-@pytest.mark.parametrize("job", [near_duplicate_groups, packed_pieces, document_shards, token_file_index])
-def test_losing_all_shuffle_output_before_each_write_changes_nothing(spark, tmp_path, monkeypatch, job):
+
+@pytest.fixture(scope="module")
+def data_dir(spark, tmp_path_factory) -> str:
     rows = [(number, prose(number % 7, 300 + number), "en", f"source{number % 3}") for number in range(60)]
-    data_dir, write = saved(documents(spark, rows), tmp_path), scratch._written
-    undisturbed = rows_of(job(spark, data_dir))
+    table, folder = documents(spark, rows), tmp_path_factory.mktemp("corpus")
+    saved(table.selectExpr("doc_id AS vec_id", "array(sin(doc_id), cos(doc_id)) AS embedding"), folder, "embeddings")
+    # These chat turns are made up for the test.
+    turns = table.selectExpr("doc_id % 21 AS conv_id", "doc_id AS turn", "lang AS role", "left(text, 9) AS text")
+    saved(turns, folder, "conversations")
+    return saved(table, folder)
+
+
+@pytest.mark.parametrize("job", JOBS)
+def test_losing_all_shuffle_output_before_each_write_changes_nothing(spark, data_dir, monkeypatch, configure, job):
+    undisturbed, write = rows_of(job(spark, data_dir)), scratch._written
+    configure({BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
 
     def write_after_loss(*arguments):
         lose_executors(spark)
@@ -27,4 +57,4 @@ def test_losing_all_shuffle_output_before_each_write_changes_nothing(spark, tmp_
     monkeypatch.setattr(scratch, "_written", write_after_loss)
     result = job(spark, data_dir)
     lose_executors(spark)
-    assert rows_of(result) == undisturbed
+    assert rows_of(result) == undisturbed != []

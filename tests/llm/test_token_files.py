@@ -100,3 +100,10 @@ def test_only_the_manifest_says_which_files_count(spark, tmp_path):
 def test_an_empty_table_has_no_parts(spark, tmp_path):
     assert write_token_files(documents(spark, []), str(tmp_path), tokenizer=BYTE_TOKENIZER, end_id=2) == []
     assert read_token_files(spark, str(tmp_path)).count() == 0
+
+
+def test_a_folder_that_only_spark_can_write_is_refused_at_once(spark, tmp_path):
+    spark.sparkContext._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.tokens.link./shared", tmp_path.as_uri())
+    unreadable = documents(spark, [(1, "text")]).selectExpr("doc_id", "raise_error('read')::string AS text")
+    with pytest.raises(ValueError, match="viewfs"):
+        write_token_files(unreadable, "viewfs://tokens/shared/out", tokenizer="byte_bpe_50k.json", end_id=2)
