@@ -14,10 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from courselake.jobs import Job, all_jobs
 from courselake.plans.compaction import CompactionError
-from courselake.plans.fetch import crawl_listings, fetch_course_details
+from courselake.plans.fetch import fetch_course_details
+from courselake.plans.paging import FIRST_WAVE, crawl_listings, next_crawl_id
 from courselake.plans.refresh import InputCheckError
 from courselake.plans.worklists import BATCH_SIZE
-from courselake.schemas import LISTING_PAGES, PAGE_SIZE
+from courselake.schemas import PAGE_SIZE
 from courselake.session import build_session
 from courselake.sources.transports import Transport, http_get, live_transport
 from courselake.sources.warehouse import MissingTableError, Warehouse
@@ -43,7 +44,9 @@ _OPTION_HELP = {
     "resume_key": "start with this course reference",
     "batch_size": "courses in each batch; a crash loses only the batches under way",
     "refetch": "begin a new crawl, instead of fetching only what the last one has not",
-    "first_wave": "pages to request at first; each later wave is twice as large",
+    "first_wave": "pages to request at first; each later wave is as large as all before it",
+    "buckets": "file the warehouse's tables in so many buckets from now on, or whole if 0",
+    "rebuild": "build the models whole, instead of only the records that new rows reach",
     "concurrency": "requests in flight at once",
     "headers": 'request headers, each as "Name: value"',
     "interval": 'keep running and look for new files this often, such as "1 minute"',
@@ -58,15 +61,17 @@ def crawl_listing_endpoint(
     *,
     start_row: int = 0,
     page_size: int = PAGE_SIZE,
-    first_wave: int = 32,
+    first_wave: int = FIRST_WAVE,
     concurrency: int = 8,
     headers: Sequence[str] = (),
 ) -> DataFrame:
-    """Land a new crawl of a live listing endpoint. The URL has {page_offset} and may have {page_size}."""
-    warehouse = Warehouse(spark, warehouse_dir)
-    crawl_id = warehouse.next_id(LISTING_PAGES.full_name, "crawl_id")
-    start = spark.createDataFrame([(crawl_id, start_row, first_wave)], "crawl_id long, start_row long, first_wave long")
-    return crawl_listings(start, _http(url, headers, concurrency), warehouse, page_size=page_size)
+    """Land a crawl of a live listing endpoint, or finish one that was killed.
+
+    The URL has {page_offset} and may have {page_size}.
+    """
+    warehouse, transport = Warehouse(spark, warehouse_dir), _http(url, headers, concurrency)
+    start = spark.createDataFrame([(next_crawl_id(warehouse), start_row)], "crawl_id long, start_row long")
+    return crawl_listings(start, transport, warehouse, page_size=page_size, first_wave=first_wave)
 
 
 def crawl_detail_endpoint(

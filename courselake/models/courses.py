@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from courselake.functions.measures import sorted_set
 from courselake.functions.readers import with_types
@@ -24,7 +25,9 @@ from courselake.schemas import (
     INITIATIVE_TAGS,
     JOB_ROLES,
     LANGUAGE,
+    LISTING_TABLES,
     MODE,
+    MODE_OF_TRAININGS,
     PROVIDER_NAME,
     RATING,
     REF,
@@ -40,6 +43,12 @@ from courselake.sources.warehouse import Warehouse
 
 TABLE = "model.courses"
 
+SOURCE_TABLES = (*LISTING_TABLES, COURSE_DETAILS, JOB_ROLES, MODE_OF_TRAININGS)
+
+# What a row of the table does not show: the reference that it was made for, and whether it has a listing.
+SOURCE_KEY, IS_LISTED = "_reference", "_is_listed"
+TRACE = StructType().add(SOURCE_KEY, "string").add(IS_LISTED, "boolean")
+
 QUALIFICATION = ("qualification_attained_id", "qualification_attained_name")
 
 
@@ -76,7 +85,7 @@ def course_sources(catalogue: Catalogue) -> dict[str, DataFrame]:
 def wide_courses(sources: Mapping[str, DataFrame]) -> DataFrame:
     """One row per listed course, and one stray row per source for each reference that is not listed.
 
-    A stray row shows its reference only if it comes from the details.
+    A stray row shows its reference only if it comes from the details. The columns of the ``TRACE`` come last.
     """
     return star_outer_join("listing", sources, REF).select(
         F.when(F.col("listing").isNotNull() | F.col("details").isNotNull(), F.col(REF)).alias(REF),
@@ -103,17 +112,24 @@ def wide_courses(sources: Mapping[str, DataFrame]) -> DataFrame:
         f"listing.{UEN}",
         f"listing.{PROVIDER_NAME}",
         "tags.initiatives_tags",
+        F.col(REF).alias(SOURCE_KEY),
+        F.col("listing").isNotNull().alias(IS_LISTED),
     )
 
 
-def build(catalogue: Catalogue) -> DataFrame:
+def traceable(catalogue: Catalogue) -> DataFrame:
     return wide_courses(course_sources(catalogue))
 
 
+def build(catalogue: Catalogue) -> DataFrame:
+    return traceable(catalogue).drop(*TRACE.names)
+
+
 def model_courses(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Publish the wide course table and read it back.
 
     One row per listed reference, blank ones included, plus the stray rows described at
-    ``wide_courses``.
+    ``wide_courses``. Over a warehouse whose tables are compacted into buckets, no row is shuffled.
     """
-    return Warehouse(spark, warehouse_dir).replace(TABLE, build(Catalogue(spark, data_dir)))
+    with Catalogue(spark, data_dir).bucketed(SOURCE_TABLES) as catalogue:
+        return Warehouse(spark, warehouse_dir).replace(TABLE, build(catalogue))

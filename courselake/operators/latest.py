@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from courselake.schemas import STAMP, Table
 
+MERGE_ACTIONS = ("inserted", "updated", "refreshed", "kept")
+
 
 def top_per_key(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str
@@ -50,6 +52,30 @@ def current_rows(log: DataFrame, table: Table, columns: Sequence[str] | None = N
     return newest_per_key(_deciding_columns(log, table, columns), table.key).select(*columns)
 
 
+def merged_rows(stored: DataFrame | None, load: DataFrame, table: Table) -> DataFrame:
+    """The current rows after a load joins ``stored`` rows, if there are any, that hold each key once.
+
+    ``count_loaded`` is the number of the load's rows with the key. ``merge_action`` is NULL if that is 0,
+    and else "inserted", "kept", "refreshed" if only the stamp moved, or "updated".
+    """
+    row, is_loaded, old, new = newest_first(*table.value_columns), F.col("is_loaded"), F.col("old"), F.col("new")
+    rows, figures = load.withColumn("is_loaded", F.lit(True)), [F.min(row).alias("new")]
+    action = F.lit("inserted")
+    if stored is not None:
+        rows = rows.unionByName(stored.withColumn("is_loaded", F.lit(False)))
+        figures.append(F.min(F.when(~is_loaded, row)).alias("old"))
+        action = (
+            F.when(F.col("count_loaded") == 0, None)
+            .when(old.isNull(), "inserted")
+            .when(new == old, "kept")
+            .when(new == old.withField("_age", new["_age"]), "refreshed")
+            .otherwise("updated")
+        )
+    merged = rows.groupBy(*table.key).agg(*figures, F.count_if(is_loaded).alias("count_loaded"))
+    merged = merged.select("*", "new.*", F.timestamp_micros(-new["_age"]).alias(STAMP), action.alias("merge_action"))
+    return merged.select(*table.columns, "count_loaded", "merge_action")
+
+
 def snapshots(log: DataFrame, table: Table, columns: Sequence[str]) -> DataFrame:
     """The key, the given columns and the stamp of each record as each load saw it."""
     kept = newest_per_key(_deciding_columns(log, table, columns), [*table.key, STAMP])

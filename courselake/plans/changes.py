@@ -12,7 +12,8 @@ from courselake.functions.dates import or_today
 from courselake.functions.text import names_where
 from courselake.operators.joins import union_all
 from courselake.parallel import map_concurrently
-from courselake.plans.refresh import check_inputs, model_builders, refresh_catalogue
+from courselake.plans.refresh import check_inputs, refresh_catalogue
+from courselake.plans.updates import model_builders
 from courselake.schemas import PROVIDER_NAME, RAW_TABLES, REF, RUN, TRAINER, UEN
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.warehouse import Change, Warehouse

@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.functions.dates import load_stamp
-from courselake.operators.latest import current_rows
+from courselake.operators.joins import union_all
+from courselake.operators.latest import MERGE_ACTIONS, merged_rows
 from courselake.parallel import map_concurrently
 from courselake.schemas import RAW_TABLES, TRAINERS, Table
+from courselake.sources.buckets import bucket_setting, set_buckets, split_by_keys, stage_filed
 from courselake.sources.catalogue import Catalogue
-from courselake.sources.warehouse import Contents, Warehouse
+from courselake.sources.ledger import Intake
+from courselake.sources.upkeep import merge_recent
+from courselake.sources.warehouse import Change, Contents, MissingTableError, Warehouse
 
 log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "audit.compactions"
+ADOPTIONS_TABLE = "audit.adoptions"
 
 # A load is small if its key hashes, some 100 MB at most, can be broadcast, and if it leaves enough
 # of the table untouched to pay for a second scan.
@@ -28,39 +35,69 @@ SMALL_LOAD_SHARE = 0.1
 class CompactionError(RuntimeError):
     """Some tables could not be compacted. They are unchanged, and all the others are done."""
 
-    def __init__(self, failures: Mapping[str, Exception]):
-        super().__init__(f"Could not compact {', '.join(sorted(failures))}; see {AUDIT_TABLE}")
+    def __init__(self, failures: Mapping[str, Exception], report: str):
+        super().__init__(f"Could not compact {', '.join(sorted(failures))}; see {report}")
         self.failures = dict(failures)
 
 
-def compact_table(warehouse: Warehouse, table: Table) -> DataFrame:
-    """Replace a log by its current rows, unless it is compact already, and read it back."""
-    spark, contents = warehouse.spark, warehouse.contents(table.full_name)
-    if contents.compact:
-        return contents.read(spark)
-    if contents.compact_base and _has_small_load(spark, contents):
-        reduced = with_small_load(contents.base.read(spark), contents.appended.read(spark), table)
-    else:
-        reduced = current_rows(contents.read(spark), table)
-    warehouse.rewrite(table.full_name, contents, reduced)
-    return warehouse.read(table.full_name)
+class Effect(NamedTuple):
+    """The rows that a compaction merged into a table, what became of their keys, and the table's rows after it."""
+
+    count_new_rows: int = 0
+    count_inserted: int = 0
+    count_updated: int = 0
+    count_refreshed: int = 0
+    count_kept: int = 0
+    rows_after: int = 0
+
+
+def stage_compaction(warehouse: Warehouse, table: Table, contents: Contents) -> tuple[Change | None, Effect]:
+    """Write the current rows of a table's contents, unless they are compact and filed as the warehouse wants.
+
+    Of a table with buckets, only those that the appended rows fall into are read and written. The effect
+    is observed in the writing tasks, which count once each even if an executor is lost, so it costs no job.
+    """
+    spark, key = warehouse.spark, table.key[0]
+    base = contents.base if contents.compact_base else Contents(table.schema, base_rows=0)
+    base_rows = base.read(spark).count() if base.base_rows is None else base.base_rows
+    keeps_layout = contents.buckets == bucket_setting(warehouse)
+    if not contents.segments or (contents.compact and keeps_layout):
+        return None, Effect(rows_after=base_rows)
 
+    load = Contents(table.schema, contents.segments[contents.compact_base :]).read(spark)
+    touched, spared = split_by_keys(base, load, key) if keeps_layout else (base, ())
+    is_small = base_rows and load.count() <= min(SMALL_LOAD_ROWS, SMALL_LOAD_SHARE * base_rows)
+    merged = (with_small_load if is_small else merged_rows)(touched.read(spark) if base_rows else None, load, table)
 
-def _has_small_load(spark: SparkSession, contents: Contents) -> bool:
-    appended = contents.appended.read(spark).count()
-    return appended <= SMALL_LOAD_ROWS and appended <= SMALL_LOAD_SHARE * contents.base.read(spark).count()
+    observation, new_rows = Observation(), F.zeroifnull(F.sum("count_loaded")).alias("count_new_rows")
+    actions = [F.count_if(F.col("merge_action") == action).alias(f"count_{action}") for action in MERGE_ACTIONS]
+
+    def observed(rows: DataFrame) -> DataFrame:
+        return rows.observe(observation, new_rows, *actions).drop("count_loaded", "merge_action")
+
+    written = stage_filed(warehouse, table.full_name, merged, key, spared, observed)
+    counts = observation.get
+    effect = Effect(**counts, rows_after=base_rows + counts["count_inserted"])
+    compacted = replace(written, schema=table.schema, base_rows=effect.rows_after)
+    return Change(table.full_name, compacted, contents.segments, is_rewrite=True), effect
 
 
 def with_small_load(base: DataFrame, load: DataFrame, table: Table) -> DataFrame:
-    """The current rows of a compact table plus at most ``SMALL_LOAD_ROWS`` new ones.
+    """The ``merged_rows`` of a compact table and at most ``SMALL_LOAD_ROWS`` new ones.
 
     The hashes of the new keys are broadcast, and the rows that match none pass through unshuffled.
     A row that matches by a hash collision is merely compacted when it need not have been.
     """
     loaded = F.broadcast(load.select(F.xxhash64(*table.key).alias("_loaded")).distinct())
     is_touched = F.xxhash64(*table.key) == F.col("_loaded")
-    contested = base.join(loaded, is_touched, "semi").unionByName(load)
-    return base.join(loaded, is_touched, "anti").unionByName(current_rows(contested, table))
+    contested = merged_rows(base.join(loaded, is_touched, "semi"), load, table)
+    return union_all([contested, base.join(loaded, is_touched, "anti")])
+
+
+def compact_table(warehouse: Warehouse, table: Table) -> DataFrame:
+    """Replace a log by its current rows, unless it is compact already, and read it back."""
+    _compact(warehouse, table)
+    return warehouse.read(table.full_name)
 
 
 def compact_tables(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
@@ -69,38 +106,54 @@ def compact_tables(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     A table that fails keeps its previous version and does not stop the others. Its error goes into
     the audit table, and ``CompactionError`` is raised once they have all finished.
     """
+    effects, failures = _side_by_side(warehouse.spark, lambda table: _compact(warehouse, table), tables)
+    before = (F.col("rows_after") - F.col("count_inserted") + F.col("count_new_rows")).alias("rows_before")
+    entries = effects.select("table_name", before, "rows_after", "error_message", load_stamp().alias("compacted_at"))
+    report = warehouse.append(AUDIT_TABLE, entries)
+    if failures:
+        raise CompactionError(failures, AUDIT_TABLE) from next(iter(failures.values()))
+    return report.select("table_name", "rows_before", "rows_after")
+
+
+def _compact(warehouse: Warehouse, table: Table) -> Effect:
+    change, effect = stage_compaction(warehouse, table, warehouse.contents(table.full_name))
+    if change:
+        warehouse.commit([change])
+    return effect
+
+
+def _side_by_side(
+    spark: SparkSession, compact: Callable[[Table], Effect], tables: Sequence[Table]
+) -> tuple[DataFrame, dict[str, Exception]]:
+    """A row per table with its effect or its ``error_message``, and the errors by table."""
     failures: dict[str, Exception] = {}
 
-    def compact(table: Table) -> Column:
-        before = after = error_message = None
+    def attempt(table: Table) -> Column:
         try:
-            before = warehouse.read(table.full_name).count()
-            after = compact_table(warehouse, table).count()
-            log.info("Compacted %s from %d to %d rows", table.name, before, after)
+            counts, error_message = compact(table)._asdict(), None
+            log.info("Compacted %s: %s", table.name, counts)
         except Exception as error:
             log.error("Could not compact %s: %s", table.name, error)
-            failures[table.name], error_message = error, str(error)
+            failures[table.name], counts, error_message = error, dict.fromkeys(Effect._fields, "NULL"), str(error)
         return F.struct(
             F.lit(table.name).alias("table_name"),
-            F.lit(before).cast("long").alias("rows_before"),
-            F.lit(after).cast("long").alias("rows_after"),
+            *[F.expr(f"bigint({count}) AS {name}") for name, count in counts.items()],
             F.lit(error_message).cast("string").alias("error_message"),
         )
 
-    entries = F.array(*map_concurrently(warehouse.spark, compact, tables))
-    report = warehouse.append(AUDIT_TABLE, warehouse.spark.tvf.inline(entries).withColumn("compacted_at", load_stamp()))
-    if failures:
-        raise CompactionError(failures) from next(iter(failures.values()))
-    return report.select("table_name", "rows_before", "rows_after")
+    return spark.tvf.inline(F.array(*map_concurrently(spark, attempt, tables))), failures
 
 
-def compact_raw_tables(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def compact_raw_tables(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, buckets: int | None = None
+) -> DataFrame:
     """Compact all nine logs and report their row counts before and after.
 
     One row per log, even an empty one. The count after is its number of distinct keys. A log that
     neither ``data_dir`` nor the warehouse has is that table's failure.
     """
     source, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
+    set_buckets(warehouse, buckets)
     source.seed(warehouse, filter(source.exists, RAW_TABLES))
     return compact_tables(warehouse, RAW_TABLES)
 
@@ -110,3 +163,40 @@ def compact_trainers(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     source, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
     source.seed(warehouse, filter(source.exists, [TRAINERS]))
     return compact_table(warehouse, TRAINERS)
+
+
+def adopt_new_files(
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, buckets: int | None = None
+) -> DataFrame:
+    """Merge into the nine raw tables exactly the files of their logs that no earlier run took, and tell their effect.
+
+    One row per table and run so far: the rows taken in, how many of their keys were inserted, updated,
+    refreshed (only the stamp moved) or kept, and the table's rows. The tables, the ledger of files and
+    this report change in one commit, so a stopped run leaves no trace. A table whose log is missing or
+    unreadable stays as it was, its files wait for the next run, and ``CompactionError`` is raised
+    once the others are published.
+    """
+    source, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
+    if source.root == warehouse.root:
+        raise ValueError("A warehouse cannot take in its own files")
+    set_buckets(warehouse, buckets)
+    logs = {table.full_name: source.contents(table) for table in RAW_TABLES if source.exists(table)}
+    intake, held, staged = Intake(warehouse, logs), warehouse.tables(), {}
+
+    def adopt(table: Table) -> Effect:
+        if table.full_name not in logs:
+            raise MissingTableError(f"{table.name} is missing in {source.root}")
+        adoption = intake.adoption(table.full_name)
+        grown = adoption.applied_to(held.get(table.full_name, Contents(table.schema)))
+        compaction, effect = stage_compaction(warehouse, table, grown)
+        staged[table.full_name] = [adoption, compaction] if compaction else [adoption]
+        return effect
+
+    effects, failures = _side_by_side(spark, adopt, RAW_TABLES)
+    entries = effects.withColumns({"run_number": F.lit(intake.run_number), "adopted_at": load_stamp()})
+    changes = [change for both in staged.values() for change in both]
+    intake.commit([*changes, warehouse.stage(ADOPTIONS_TABLE, entries)], staged)
+    merge_recent(warehouse, [ADOPTIONS_TABLE], intake.run_number)
+    if failures:
+        raise CompactionError(failures, ADOPTIONS_TABLE) from next(iter(failures.values()))
+    return warehouse.read(ADOPTIONS_TABLE).select("table_name", "run_number", *Effect._fields)

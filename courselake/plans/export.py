@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from courselake.operators.joins import union_all
 from courselake.parallel import map_concurrently
-from courselake.plans.refresh import model_builders
+from courselake.plans.updates import model_builders
 from courselake.schemas import ID_NUMBER, TRAINER_NAME
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.files import Location, literal

@@ -1,19 +1,99 @@
-"""The whole detail crawl, from requests to the five compacted detail tables."""
+"""The two whole crawls, from requests to compacted raw tables."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.normalise.responses import is_accepted, parse_documents
-from courselake.plans.fetch import crawl_details, recorded_details
-from courselake.plans.ingest import DETAIL_CHILDREN, load_details, with_row_counts
+from courselake.normalise.listings import listing_tables, result_groups
+from courselake.normalise.responses import is_accepted, parse_documents, parse_pages, parsed_once, rejects
+from courselake.operators.bloom import sieved_join
+from courselake.operators.joins import skew_join
+from courselake.plans.compaction import compact_tables
+from courselake.plans.fetch import crawl_details, fetch_listing_pages, recorded_details
+from courselake.plans.ingest import DETAIL_CHILDREN, LISTING_CHILDREN, load_details, stage_load, with_row_counts
+from courselake.plans.paging import CRAWLED_PAGES, FIRST_WAVE
 from courselake.plans.worklists import BATCH_SIZE, course_keys
-from courselake.schemas import COURSE_DETAILS, COURSES, DETAIL_RESPONSES, DETAIL_TABLES, REF, STAMP
+from courselake.schemas import (
+    COURSE_DETAILS,
+    COURSES,
+    DETAIL_RESPONSES,
+    DETAIL_TABLES,
+    FEE,
+    LISTING_PAGES,
+    LISTING_TABLES,
+    PAGE_SIZE,
+    REF,
+    STAMP,
+    TITLE,
+)
 from courselake.sources.catalogue import Catalogue
+from courselake.sources.scratch import scratch_space
 from courselake.sources.transports import Transport
 from courselake.sources.warehouse import Warehouse
 
+# The references that each loaded crawl listed. ``first_response`` tells a crawl from an earlier one with its id.
+CRAWLED_COURSES = "audit.crawled_courses"
+
+
+def extract_listings(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    transport: Transport | None = None,
+    start_row: int | None = None,
+    page_size: int = PAGE_SIZE,
+    first_wave: int = FIRST_WAVE,
+    refetch: bool = False,
+) -> DataFrame:
+    """Crawl the listing endpoints in committed waves, load the pages before each stop, and compact the listing tables.
+
+    The crawls are those of ``fetch_listing_pages``. A killed run resumes by itself, and neither requests
+    nor loads anything twice; ``refetch`` begins anew. A crawl's rows all carry ``loaded_at``, its last
+    fetch time up to the stop. Row counts before and after compaction go to ``audit.compactions``. One
+    row per crawl and reference that it listed, with what the tables now hold under that reference.
+    """
+    source, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
+    source.seed(warehouse, LISTING_TABLES)
+    paging = {"start_row": start_row, "page_size": page_size, "first_wave": first_wave, "refetch": refetch}
+    fetch_listing_pages(spark, data_dir, warehouse.root, transport=transport, **paging)
+    Catalogue(spark, warehouse.root).seed(warehouse, [LISTING_PAGES])
+
+    pages = warehouse.read(CRAWLED_PAGES).dropna(subset="response_id")
+    first_response, loaded_at = F.min("response_id").alias("first_response"), F.max(STAMP).alias("loaded_at")
+    crawls = pages.groupBy("crawl_id").agg(first_response, loaded_at)
+    _load_crawls(warehouse, pages, crawls)
+    compact_tables(warehouse, LISTING_TABLES)
+
+    listed = skew_join(warehouse.read(CRAWLED_COURSES), crawls.select("first_response"), "first_response", "semi")
+    courses = warehouse.read(COURSES.full_name).select(REF, F.col(STAMP).alias("listed_at"), TITLE, FEE)
+    children = {name: warehouse.read(table.full_name) for name, table in LISTING_CHILDREN.items()}
+    return with_row_counts(skew_join(listed.drop("first_response"), courses, REF, "left"), children, REF)
+
+
+def _load_crawls(warehouse: Warehouse, pages: DataFrame, crawls: DataFrame) -> None:
+    """The page at which a crawl stopped has no groups, so it adds at most a reject."""
+    if warehouse.exists(CRAWLED_COURSES):
+        loaded = warehouse.read(CRAWLED_COURSES).select("first_response").distinct()
+        crawls = crawls.join(loaded, "first_response", "anti")
+    with scratch_space(warehouse.spark) as store:
+        pending = store(skew_join(pages.select("response_id", "crawl_id"), crawls, "crawl_id").drop("crawl_id"))
+        answers = sieved_join(warehouse.read(LISTING_PAGES.full_name), pending, "response_id")
+        with parsed_once(parse_pages(answers)) as parsed:
+            tables = listing_tables(parsed.withColumn(STAMP, F.col("loaded_at")))
+            warehouse.commit(stage_load(warehouse, tables, rejects(parsed), **{CRAWLED_COURSES: _listed(parsed)}))
+
+
+def _listed(parsed: DataFrame) -> DataFrame:
+    pages = parsed.select("response_id", "first_response", "crawl_id", "page_offset", "loaded_at")
+    groups = result_groups(parsed).select("response_id", REF).join(pages, "response_id")
+    return groups.groupBy("first_response", "crawl_id", REF).agg(
+        F.min("page_offset").alias("first_offset"),
+        F.count("*").alias("count_groups"),
+        F.max("loaded_at").alias("loaded_at"),
+    )
+
 
 def extract_details(
     spark: SparkSession,

@@ -7,89 +7,36 @@ each evaluation would otherwise send the requests again.
 from __future__ import annotations
 
 import logging
-import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from courselake.functions.dates import load_stamp
-from courselake.normalise.responses import is_accepted, parse_documents, parse_pages
-from courselake.operators.joins import skew_join, union_all
+from courselake.normalise.responses import is_accepted, parse_documents
 from courselake.operators.latest import first_per_key
+from courselake.plans.paging import FIRST_WAVE, crawl_listings
 from courselake.plans.worklists import BATCH_SIZE, course_keys, in_batches
-from courselake.schemas import COURSES, DETAIL_RESPONSES, LISTING_PAGES, PAGE_SIZE, STAMP, Table
+from courselake.schemas import COURSES, DETAIL_RESPONSES, LISTING_PAGES, PAGE_SIZE, STAMP
 from courselake.sources.catalogue import Catalogue
-from courselake.sources.scratch import checkpoint, scratch_space, stored
-from courselake.sources.transports import Transport, replay_transport
+from courselake.sources.files import Location
+from courselake.sources.scratch import scratch_space, stored
+from courselake.sources.transports import BatchTransport, Transport, replay_transport, stamped
 from courselake.sources.warehouse import Change, Contents, Warehouse
 
 log = logging.getLogger(__name__)
 
+# The batch and response id of every key of the current detail crawl, and the answers that it has so far.
+DETAIL_PLAN = "state.detail_plan"
 DETAIL_CRAWL = "state.detail_crawl"
 
-# The most pages that one wave asks of an endpoint.
-LARGEST_WAVE = 1 << 20
+# No endpoint has to be spared when recorded answers are replayed.
+REPLAYED_AT_ONCE = 1000
 
-_PAGE = ["crawl_id", "page_offset"]
+_OPEN_FOLDER = "crawl.details"
+_PLAN_SCHEMA = StructType().add("request_key", "string").add("batch_id", "long").add("response_id", "long")
 _CRAWL_SCHEMA = StructType([*DETAIL_RESPONSES.schema]).add("batch_id", "long").add("fetched_at", "timestamp")
-
-
-def land(answers: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
-    """Append answers to a landing table under unused response ids, and read them back."""
-    first_id = warehouse.next_id(table.full_name, "response_id")
-    responses = answers.withColumn("response_id", F.monotonically_increasing_id() + first_id).to(table.schema)
-    return warehouse.append(table.full_name, _stamped(responses))
-
-
-def _stamped(responses: DataFrame) -> DataFrame:
-    """An answer without a time of its own gets the time at which it lands."""
-    return responses.withColumn(STAMP, F.coalesce(STAMP, load_stamp()))
-
-
-def crawl_listings(
-    starts: DataFrame, transport: Transport, warehouse: Warehouse, *, page_size: int = PAGE_SIZE
-) -> DataFrame:
-    """Page through each ``crawl_id`` from its ``start_row`` to its first empty, failed or unanswered page.
-
-    An endpoint does not say how long it is, so pages are fetched in parallel waves: the crawl's
-    ``first_wave`` of pages, and then twice as many each time. A crawl of n pages takes about log n
-    waves, and the pages fetched past its end are landed but not reported. Returns each page's
-    ``outcome`` up to and including the stop.
-    """
-    if page_size < 1:
-        raise ValueError("page_size must be at least 1")
-    first_page = F.col("start_row").cast("long") - F.pmod("start_row", F.lit(page_size))
-    open_crawls = checkpoint(
-        starts.select(F.col("crawl_id").cast("long"), first_page.alias("next"), F.col("first_wave").alias("wave"))
-    )
-    wave = F.least(F.greatest("wave", F.lit(1)), F.lit(LARGEST_WAVE)).cast("long")
-    offsets = F.sequence("next", F.col("next") + (wave - 1) * page_size, F.lit(page_size))
-    is_stop = F.col("outcome") != "loaded"
-    waves: list[DataFrame] = []
-    while not waves or not open_crawls.isEmpty():
-        requests = open_crawls.select("crawl_id", F.explode(offsets).alias("page_offset"))
-        landed = land(transport(requests.withColumn("page_size", F.lit(page_size))), warehouse, LISTING_PAGES)
-        waves.append(checkpoint(_page_outcomes(requests, landed)))
-        open_crawls = (
-            waves[-1]
-            .groupBy("crawl_id")
-            .agg(
-                (F.max("page_offset") + page_size).alias("next"),
-                (2 * F.count("*")).alias("wave"),
-                F.bool_or(is_stop).alias("stopped"),
-            )
-            .where(~F.col("stopped"))
-        )
-    pages = union_all(waves)
-    stops = pages.where(is_stop).groupBy("crawl_id").agg(F.min("page_offset").alias("stop"))
-    return skew_join(pages, stops, "crawl_id", "semi", condition=F.col("page_offset") <= F.col("stop"))
-
-
-def _page_outcomes(requests: DataFrame, landed: DataFrame) -> DataFrame:
-    outcome = F.when(~is_accepted(), "failed").when(F.col("count_groups") == 0, "empty").otherwise("loaded")
-    answered = parse_pages(landed).select(*_PAGE, outcome.alias("outcome"), "count_groups")
-    return requests.join(answered, _PAGE, "left").fillna({"outcome": "unanswered"})
+# With this committer a task's file is in place as soon as the task ends, and stays if the job fails.
+_COMMIT_BY_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2", "maxRecordsPerFile": "0"}
 
 
 def fetch_listing_pages(
@@ -100,17 +47,23 @@ def fetch_listing_pages(
     transport: Transport | None = None,
     start_row: int | None = None,
     page_size: int = PAGE_SIZE,
+    first_wave: int = FIRST_WAVE,
+    refetch: bool = False,
 ) -> DataFrame:
     """Repeat every recorded crawl, land its pages and tell where it stopped.
 
     A crawl starts where it did before unless ``start_row`` is given, and is answered from its
-    recorded pages unless a ``transport`` is. Its first wave is as long as it was before.
+    recorded pages unless a ``transport`` is. Where none is recorded, a transport is crawled once, as
+    crawl 1. Run again in the same warehouse, it asks only for what is missing, unless ``refetch`` is set.
     """
-    recorded = Catalogue(spark, data_dir).read(LISTING_PAGES)
-    start = F.min("page_offset") if start_row is None else F.lit(start_row)
-    starts = recorded.groupBy("crawl_id").agg(start.alias("start_row"), (F.count("*") + 1).alias("first_wave"))
-    transport = transport or replay_transport(recorded)
-    return crawl_listings(starts, transport, Warehouse(spark, warehouse_dir), page_size=page_size)
+    catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
+    if transport and (not catalogue.exists(LISTING_PAGES) or catalogue.read(LISTING_PAGES).isEmpty()):
+        starts = spark.range(1, 2).select(F.col("id").alias("crawl_id"), F.lit(start_row or 0).alias("start_row"))
+    else:
+        recorded, start = catalogue.read(LISTING_PAGES), F.col("page_offset") if start_row is None else F.lit(start_row)
+        starts = recorded.select("crawl_id", start.alias("start_row"))
+        transport = transport or replay_transport(recorded)
+    return crawl_listings(starts, transport, warehouse, page_size=page_size, first_wave=first_wave, refetch=refetch)
 
 
 def crawl_details(
@@ -118,39 +71,63 @@ def crawl_details(
 ) -> DataFrame:
     """Fetch the keys that the warehouse's current crawl lacks, and return all of that crawl's answers.
 
-    Keys go in ascending batches. Each batch's answers join the landing table and the crawl in one
-    commit, so a crash loses one batch at most. ``refetch`` begins a new crawl. Besides the landed
-    columns, an answer has its ``batch_id`` and ``fetched_at``, the time that the transport gave.
+    Keys are planned into ascending batches, and keep theirs through restarts. Many batches share a
+    Spark job, and each task lands its own as one file in the run's folder, so a crash loses only the
+    batches under way. The folder joins the landing table in one commit when the run ends, or when the
+    next begins if it was killed. ``refetch`` begins a new crawl. Besides the landed columns, an answer
+    has its ``batch_id`` and ``fetched_at``, the time that the transport gave.
     """
-    if refetch or not warehouse.exists(DETAIL_CRAWL):
-        superseded = warehouse.tables().get(DETAIL_CRAWL, Contents(_CRAWL_SCHEMA)).segments
-        warehouse.commit([Change(DETAIL_CRAWL, Contents(_CRAWL_SCHEMA), superseded)])
-    done = warehouse.read(DETAIL_CRAWL)
-    first_batch = done.agg(F.zeroifnull(F.max("batch_id") + 1)).first()[0]
-    first_id = warehouse.next_id(DETAIL_RESPONSES.full_name, "response_id")
-    numbered = in_batches(keys.join(done, "request_key", "anti"), "request_key", batch_size).select(
+    _close_folder(warehouse)
+    if refetch or not warehouse.exists(DETAIL_PLAN):
+        warehouse.commit([warehouse.emptied(DETAIL_PLAN, _PLAN_SCHEMA), warehouse.emptied(DETAIL_CRAWL, _CRAWL_SCHEMA)])
+    _plan_batches(keys, warehouse, batch_size)
+    unanswered = warehouse.read(DETAIL_PLAN).join(warehouse.read(DETAIL_CRAWL), "request_key", "anti")
+    folder = warehouse.new_segment(DETAIL_CRAWL)
+    warehouse.commit([], {_OPEN_FOLDER: folder})
+    try:
+        with scratch_space(warehouse.spark) as store:
+            pending = store(unanswered.join(keys, "request_key", "semi").orderBy("batch_id"))
+            _land_batches(pending, BatchTransport.of(transport), folder)
+    finally:
+        _close_folder(warehouse)
+    return warehouse.read(DETAIL_CRAWL)
+
+
+def _plan_batches(keys: DataFrame, warehouse: Warehouse, batch_size: int) -> None:
+    plan = warehouse.read(DETAIL_PLAN)
+    first_batch, first_id = plan.agg(*[F.zeroifnull(F.max(name) + 1) for name in ("batch_id", "response_id")]).first()
+    first_id = max(first_id, warehouse.next_id(DETAIL_RESPONSES.full_name, "response_id"))
+    planned = in_batches(keys.join(plan, "request_key", "anti"), "request_key", batch_size).select(
         "request_key",
         (F.col("batch_id") + first_batch).alias("batch_id"),
         (F.col("fetch_order") + first_id).alias("response_id"),
     )
-    with scratch_space(warehouse.spark) as store:
-        pending = store(numbered)
-        for batch_id in range(first_batch, first_batch + math.ceil(pending.count() / batch_size)):
-            batch = pending.where(F.col("batch_id") == batch_id)
-            # On the left, the answers cannot be broadcast; Spark would take them to be as small as the requests.
-            answers = transport(batch.select("request_key")).join(batch, "request_key", "left").to(_CRAWL_SCHEMA)
-            staged = warehouse.stage(DETAIL_CRAWL, _stamped(answers.withColumn("fetched_at", F.col(STAMP))))
-            # The landing table reads the same files, without the last two columns.
-            landed = Change(DETAIL_RESPONSES.full_name, Contents(DETAIL_RESPONSES.schema, staged.added.segments))
-            warehouse.commit([staged, landed])
-            log.info("Landed batch %d of the detail crawl", batch_id)
-    return warehouse.read(DETAIL_CRAWL)
+    warehouse.append(DETAIL_PLAN, planned)
+
+
+def _land_batches(pending: DataFrame, transport: BatchTransport, folder: str) -> None:
+    first, end = pending.agg(F.zeroifnull(F.min("batch_id")), F.zeroifnull(F.max("batch_id") + 1)).first()
+    for start in range(first, end, transport.batches_at_once):
+        count = min(transport.batches_at_once, end - start)
+        answers = transport.answer_batches(pending.where(F.col("batch_id").between(start, start + count - 1)), count)
+        responses = stamped(answers.to(_CRAWL_SCHEMA).withColumn("fetched_at", F.col(STAMP)))
+        responses.write.options(**_COMMIT_BY_TASK).parquet(folder, mode="append")
+        log.info("Landed %d of %d batches of the detail crawl", start + count, end)
+
+
+def _close_folder(warehouse: Warehouse) -> None:
+    """The landing table reads the same files as the crawl, without the last two columns."""
+    if folder := warehouse.mark(_OPEN_FOLDER):
+        landed = (folder,) if Location(warehouse.spark, folder).exists() else ()
+        schemas = {DETAIL_CRAWL: _CRAWL_SCHEMA, DETAIL_RESPONSES.full_name: DETAIL_RESPONSES.schema}
+        changes = [Change(table, Contents(schema, landed)) for table, schema in schemas.items()]
+        warehouse.commit(changes, {_OPEN_FOLDER: None})
 
 
 def recorded_details(catalogue: Catalogue) -> Transport:
     """Answer from the catalogue's landed documents, with status 404 for a key that they lack.
 
-    The newest answers are sorted by key once, so that each batch reads only its own range of them.
+    The newest answers are sorted by key once, so that each job reads only its own range of them.
     """
     newest = first_per_key(catalogue.read(DETAIL_RESPONSES), ["request_key"], [F.desc(STAMP), F.desc("response_id")])
     recorded = stored(newest.orderBy("request_key"))
@@ -159,7 +136,7 @@ def recorded_details(catalogue: Catalogue) -> Transport:
         in_range = F.col("request_key").between(*requests.agg(F.min("request_key"), F.max("request_key")).first())
         return replay_transport(recorded.where(in_range), missing_status=404)(requests)
 
-    return transport
+    return BatchTransport(transport, REPLAYED_AT_ONCE)
 
 
 def fetch_course_details(

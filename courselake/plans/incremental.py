@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from courselake.models.locations import at_venues, usage_by_venue
 from courselake.normalise.details import flatten_runs, landed_documents
 from courselake.operators.joins import skew_join, union_all
-from courselake.operators.latest import current_rows, newest_first
+from courselake.operators.latest import current_rows, merged_rows
 from courselake.plans.compaction import compact_table
-from courselake.schemas import ADDRESS, COURSE_RUNS, RUN, STAMP, Table
+from courselake.schemas import ADDRESS, COURSE_RUNS, RUN, Table
 from courselake.sources.catalogue import Catalogue
+from courselake.sources.ledger import Intake
 from courselake.sources.scratch import stored
 from courselake.sources.warehouse import Change, Contents, Warehouse
 
@@ -30,32 +31,15 @@ def merge_newest(target: DataFrame, source: DataFrame, table: Table) -> DataFram
     stamp moved, or "updated". Target rows that the source does not mention pass straight through,
     without a shuffle when the source is small.
     """
-    row = F.struct(*table.value_columns, STAMP)
-    candidates = union_all(
-        [
-            skew_join(target, source.select(*table.key), table.key, "semi", nulls_match=True).withColumn("old", row),
-            source,
-        ]
-    )
-    old, new = F.col("old"), F.col("new")
-    action = (
-        F.when(old.isNull(), "inserted")
-        .when(new == old, "kept")
-        .when(new.dropFields(STAMP) == old.dropFields(STAMP), "refreshed")
-        .otherwise("updated")
-    )
-    decided = (
-        candidates.groupBy(*table.key)
-        .agg(F.min_by(row, newest_first(*table.value_columns)).alias("new"), F.any_value("old", True).alias("old"))
-        .select(*table.key, "new.*", action.alias("merge_action"))
-    )
+    contested = skew_join(target, source.select(*table.key), table.key, "semi", nulls_match=True)
+    decided = merged_rows(contested, source, table).drop("count_loaded")
     untouched = skew_join(target, source.select(*table.key), table.key, "anti", nulls_match=True)
     return untouched.withColumn("merge_action", F.lit("kept")).unionByName(decided)
 
 
-def landed_runs(catalogue: Catalogue) -> DataFrame:
-    """The newest row of each run in the landed documents."""
-    return stored(current_rows(flatten_runs(landed_documents(catalogue)), COURSE_RUNS))
+def landed_runs(catalogue: Catalogue, *more: DataFrame) -> DataFrame:
+    """The newest row of each run in the landed documents and any ``more`` rows."""
+    return stored(current_rows(union_all([flatten_runs(landed_documents(catalogue)), *more]), COURSE_RUNS))
 
 
 def upsert_course_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -70,7 +54,7 @@ def upsert_course_runs(spark: SparkSession, data_dir: str, warehouse_dir: str |
     outcome = merge_newest(target.current(COURSE_RUNS), landed_runs(catalogue), COURSE_RUNS)
     report = warehouse.stage(MERGE_REPORT, outcome, replace=True)
     # The table is the report without its last column, so both read the same files.
-    merged = Contents(COURSE_RUNS.schema, report.added.segments, compact_base=True)
+    merged = Contents(COURSE_RUNS.schema, report.added.segments, compact_base=1)
     warehouse.commit([Change(COURSE_RUNS.full_name, merged, target.contents(COURSE_RUNS).segments), report])
     return warehouse.read(MERGE_REPORT)
 
@@ -107,17 +91,22 @@ def incremental_venue_refresh(spark: SparkSession, data_dir: str, warehouse_dir:
     """Bring the stored venue usage up to date with the landed runs; return the venues that changed.
 
     One row per exact address whose number of courses or runs differs, with both before and after. The
-    first run in a warehouse builds the usage table from the run log.
+    first run in a warehouse builds the usage table from the run log, and later ones also take in what that has gained.
     """
     catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
-    if not warehouse.exists(VENUE_USAGE):
-        runs = warehouse.stage(COUNTED_RUNS, catalogue.current(COURSE_RUNS))
-        warehouse.commit([runs, warehouse.stage(VENUE_USAGE, usage_by_venue(warehouse.read_staged(runs)))])
+    is_first = not warehouse.exists(VENUE_USAGE)
+    log = catalogue.contents(COURSE_RUNS) if is_first or catalogue.exists(COURSE_RUNS) else Contents(COURSE_RUNS.schema)
+    if is_first:
+        intake = Intake(warehouse, {COUNTED_RUNS: log})
+        runs = warehouse.stage(COUNTED_RUNS, current_rows(intake.new_rows(COUNTED_RUNS).read(spark), COURSE_RUNS))
+        intake.commit([runs, warehouse.stage(VENUE_USAGE, usage_by_venue(warehouse.read_staged(runs)))], [COUNTED_RUNS])
     usage, before = warehouse.read(VENUE_USAGE), warehouse.read(COUNTED_RUNS).select(*COURSE_RUNS.columns)
 
-    merged = warehouse.stage(COUNTED_RUNS, merge_newest(before, landed_runs(catalogue), COURSE_RUNS), replace=True)
+    intake = Intake(warehouse, {COUNTED_RUNS: log})
+    arrived = landed_runs(catalogue, intake.new_rows(COUNTED_RUNS).read(spark))
+    merged = warehouse.stage(COUNTED_RUNS, merge_newest(before, arrived, COURSE_RUNS), replace=True)
     recount = stored(recount_venues(usage, before, warehouse.read_staged(merged)))
-    warehouse.commit([merged, warehouse.stage(VENUE_USAGE, apply_recount(usage, recount), replace=True)])
+    intake.commit([merged, warehouse.stage(VENUE_USAGE, apply_recount(usage, recount), replace=True)], [COUNTED_RUNS])
 
     unchanged = (F.col("courses_before") == F.col("courses_after")) & (F.col("runs_before") == F.col("runs_after"))
     return recount.where(~unchanged).drop("in_use")

@@ -8,12 +8,12 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.normalise.details import detail_tables
 from courselake.normalise.listings import landed_pages, listing_tables
-from courselake.normalise.responses import is_accepted, parse_documents, parsed_once, rejects
+from courselake.normalise.responses import is_accepted, parse_documents, parse_pages, parsed_once, rejects
 from courselake.operators.joins import skew_join, union_all
 from courselake.plans.compaction import compact_tables
 from courselake.plans.rejects import REJECTS_TABLE, unrecorded
@@ -27,6 +27,7 @@ from courselake.schemas import (
     DETAIL_TABLES,
     INITIATIVE_TAGS,
     JOB_ROLES,
+    LISTING_PAGES,
     LISTING_TABLES,
     MODE_OF_TRAININGS,
     PAGE_SIZE,
@@ -38,8 +39,9 @@ from courselake.schemas import (
 )
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.scratch import stored
-from courselake.sources.warehouse import Warehouse
+from courselake.sources.warehouse import Change, Warehouse
 
+LOADED_CRAWLS = "state.loaded_crawls"
 LOADED_RESPONSES = "state.loaded_responses"
 
 # Ids alone are unique only within one landing table.
@@ -60,22 +62,49 @@ def loadable_pages(pages: DataFrame, start_row: int | None = None) -> DataFrame:
     A crawl is one snapshot of the catalogue, so all its rows carry the time of its last page.
     Pages before the one that holds ``start_row`` neither load nor end the crawl.
     """
-    offset = F.col("page_offset")
-    in_range = F.lit(True) if start_row is None else offset >= start_row - start_row % PAGE_SIZE
-    ends_crawl = in_range & (~is_accepted() | (F.col("count_groups") == 0))
-    crawls = pages.groupBy("crawl_id").agg(F.min(F.when(ends_crawl, offset)).alias("stop"), F.max(STAMP).alias(STAMP))
-    before_stop = F.col("stop").isNull() | (offset < F.col("stop"))
-    return skew_join(pages.where(in_range).drop(STAMP), stored(crawls), "crawl_id", condition=before_stop)
+    return _before_stops(pages, stored(_crawls(pages, start_row)), start_row)
+
+
+def _in_range(start_row: int | None) -> Column:
+    return F.lit(True) if start_row is None else F.col("page_offset") >= start_row - start_row % PAGE_SIZE
+
+
+def _fingerprint(start_row: int | None) -> Column:
+    """Of a crawl's pages, each once. It changes when a page lands, and with it maybe the stop or the stamp."""
+    return F.bit_xor(F.xxhash64("response_id", STAMP, _in_range(start_row))).alias("fingerprint")
+
+
+def _crawls(pages: DataFrame, start_row: int | None) -> DataFrame:
+    ends_crawl = _in_range(start_row) & (~is_accepted() | (F.col("count_groups") == 0))
+    stop = F.min(F.when(ends_crawl, F.col("page_offset"))).alias("stop")
+    return pages.groupBy("crawl_id").agg(stop, F.max(STAMP).alias(STAMP), _fingerprint(start_row))
+
+
+def _before_stops(pages: DataFrame, crawls: DataFrame, start_row: int | None) -> DataFrame:
+    before_stop = F.col("stop").isNull() | (F.col("page_offset") < F.col("stop"))
+    return skew_join(pages.where(_in_range(start_row)).drop(STAMP), crawls, "crawl_id", condition=before_stop)
 
 
 def load_listings(source: Catalogue, warehouse: Warehouse, start_row: int | None = None) -> None:
-    """Load landed pages into the four listing tables and compact those."""
+    """Load the crawls that are new or have gained pages into the four listing tables, and compact those."""
     source.seed(warehouse, LISTING_TABLES)
-    with parsed_once(landed_pages(source)) as parsed:
-        _append(warehouse, listing_tables(loadable_pages(parsed, start_row)), rejects(parsed))
+    with parsed_once(_pending_pages(source, warehouse, start_row)) as parsed:
+        crawls = warehouse.stage(LOADED_CRAWLS, _crawls(parsed, start_row))
+        loadable = _before_stops(parsed, warehouse.read_staged(crawls), start_row)
+        warehouse.commit([crawls, *stage_load(warehouse, listing_tables(loadable), rejects(parsed))])
     compact_tables(warehouse, LISTING_TABLES)
 
 
+def _pending_pages(source: Catalogue, warehouse: Warehouse, start_row: int | None) -> DataFrame:
+    if not warehouse.exists(LOADED_CRAWLS):
+        return landed_pages(source)
+    deliveries = source.deliveries(LISTING_PAGES, "crawl_id", "page_offset", STAMP)
+    crawls = deliveries.groupBy("crawl_id").agg(_fingerprint(start_row))
+    changed = crawls.join(warehouse.read(LOADED_CRAWLS), crawls.columns, "anti")
+    pending = skew_join(deliveries, changed, "crawl_id", "semi").select("response_id", "first")
+    return parse_pages(source.responses(LISTING_PAGES, pending, "inner"))
+
+
 def answers_to(responses: DataFrame, worklist: DataFrame) -> DataFrame:
     """The distinct ids of the responses to keys on a worklist, with the worklist's other columns.
 
@@ -98,7 +127,7 @@ def load_details(source: Catalogue, warehouse: Warehouse, resume_key: str | None
         worklist = course_keys(known.read(COURSES), resume_key)
         with parsed_once(_pending_documents(source, warehouse, worklist)) as parsed:
             loaded = {LOADED_RESPONSES: parsed.where(is_accepted()).select(*_DELIVERY)}
-            _append(warehouse, detail_tables(parsed), rejects(parsed), **loaded)
+            warehouse.commit(stage_load(warehouse, detail_tables(parsed), rejects(parsed), **loaded))
     finally:
         compact_tables(warehouse, DETAIL_TABLES)
 
@@ -106,19 +135,26 @@ def load_details(source: Catalogue, warehouse: Warehouse, resume_key: str | None
 def _pending_documents(source: Catalogue, warehouse: Warehouse, worklist: DataFrame) -> DataFrame:
     """Of the responses that no earlier load took, the rejected ones and the answers to the worklist, parsed.
 
-    Which those are is decided without the bodies, and sent to where the bodies lie.
+    Which those are is decided without the bodies, and sent to where the bodies lie as one table of ids:
+    the exceptions in a first load, which takes nearly everything, and the pending ones in later loads.
     """
+    deliveries = source.deliveries(DETAIL_RESPONSES, "request_key", STAMP)
+    deliveries = skew_join(deliveries, worklist.withColumn("wanted", F.lit(True)), "request_key", "left")
+    deliveries = deliveries.withColumn("unwanted", F.isnull("wanted"))
+    if warehouse.exists(LOADED_RESPONSES):
+        noted, how = deliveries.join(warehouse.read(LOADED_RESPONSES), _DELIVERY, "anti"), "inner"
+    else:
+        noted, how = deliveries.where(F.col("unwanted") | (F.col("copies") > 1)), "left"
+    parsed = parse_documents(source.responses(DETAIL_RESPONSES, noted.select("response_id", "first", "unwanted"), how))
+    return parsed.where(~(F.col("unwanted").eqNullSafe(True) & is_accepted())).drop("unwanted")
 
-    def ids(rows: DataFrame) -> DataFrame:
-        return source.sent_to(DETAIL_RESPONSES, rows.select(F.col("response_id").alias("listed")).distinct())
 
-    responses, deliveries = source.responses(DETAIL_RESPONSES), source.read(DETAIL_RESPONSES).select(*_DELIVERY)
-    is_listed = F.col("response_id") == F.col("listed")
-    if warehouse.exists(LOADED_RESPONSES):
-        deliveries = deliveries.join(warehouse.read(LOADED_RESPONSES), _DELIVERY, "anti")
-        responses = responses.join(ids(deliveries), is_listed, "semi")
-    unwanted = ids(skew_join(deliveries, worklist, "request_key", "anti"))
-    return parse_documents(responses).join(unwanted, is_listed & is_accepted(), "anti")
+def stage_load(
+    warehouse: Warehouse, tables: Mapping[Table, DataFrame], rejected: DataFrame, **others: DataFrame
+) -> list[Change]:
+    """The appends of a load to its raw tables, to the rejects and to any other tables."""
+    frames = {table.full_name: rows for table, rows in tables.items()}
+    return warehouse.stage_all({**frames, **others, REJECTS_TABLE: unrecorded(rejected, warehouse)})
 
 
 def with_row_counts(parents: DataFrame, children: Mapping[str, DataFrame], key: str) -> DataFrame:
@@ -146,11 +182,6 @@ def ingest_details(
     return _summary(warehouse, COURSE_DETAILS, DETAIL_CHILDREN)
 
 
-def _append(warehouse: Warehouse, tables: Mapping[Table, DataFrame], rejected: DataFrame, **others: DataFrame) -> None:
-    frames = {table.full_name: rows for table, rows in tables.items()}
-    warehouse.commit(warehouse.stage_all({**frames, **others, REJECTS_TABLE: unrecorded(rejected, warehouse)}))
-
-
 def _summary(warehouse: Warehouse, parent: Table, children: Mapping[str, Table]) -> DataFrame:
     frames = {name: warehouse.read(table.full_name) for name, table in children.items()}
     return with_row_counts(warehouse.read(parent.full_name), frames, REF)

@@ -2,24 +2,30 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from datetime import date
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.functions.dates import or_today
 from courselake.models import courses, locations, providers, runs, trainers
-from courselake.operators.joins import union_all
+from courselake.operators.joins import skew_join, union_all
 from courselake.parallel import map_concurrently
+from courselake.plans.compaction import compact_tables
 from courselake.plans.ingest import load_details, load_listings
-from courselake.schemas import ADDRESSES, LANDING_TABLES, RAW_TABLES, STAMP, Table
+from courselake.plans.reach import VENUE
+from courselake.plans.updates import RUN_CHANGES_TABLE, update_models
+from courselake.schemas import ADDRESSES, ATTENDEES, LANDING_TABLES, RAW_TABLES, REF, RUN, STAMP, TRAINER, Table
+from courselake.sources.buckets import set_buckets
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.files import literal
-from courselake.sources.warehouse import Change, Warehouse
+from courselake.sources.warehouse import Warehouse
 
 STAGES = ("extract", "model", "all")
+LOADS = ("listings", "details")
+
+_LOAD_UNDER_WAY = "refresh.load_under_way"
 
 
 class InputCheckError(RuntimeError):
@@ -48,7 +54,7 @@ def check_inputs(source: Catalogue, published: Catalogue, stage: str) -> dict[st
         if not table.key:
             return f"{table.name} has no key"
         # A declared schema reads a missing column as NULL, and compaction would then merge all rows.
-        paths = [literal(segment) for segment in homes[table].contents(table).segments]
+        paths = list(map(literal, (source if source.exists(table) else published).contents(table).segments))
         lacking = {*table.key, STAMP} - set(source.spark.read.parquet(*paths).columns) if paths else None
         return f"{table.name} lacks {', '.join(sorted(lacking))}" if lacking else None
 
@@ -58,23 +64,6 @@ def check_inputs(source: Catalogue, published: Catalogue, stage: str) -> dict[st
     return {table.full_name: home.read(table) for table, home in homes.items()}
 
 
-def model_builders(as_of: date | None = None) -> dict[str, Callable[[Catalogue], DataFrame]]:
-    """How to build each of the five models, by the name of its table."""
-    builders = {model.TABLE: model.build for model in (courses, runs, providers, locations)}
-    return {**builders, trainers.TABLE: partial(trainers.build, as_of=or_today(as_of))}
-
-
-def publish_models(warehouse: Warehouse, as_of: date | None = None) -> list[str]:
-    """Build the five models side by side, switch to all of them at once and return their names."""
-    catalogue, builders = Catalogue(warehouse.spark, warehouse.root), model_builders(as_of)
-
-    def stage_model(table: str) -> Change:
-        return warehouse.stage(table, builders[table](catalogue), replace=True)
-
-    warehouse.commit(map_concurrently(warehouse.spark, stage_model, builders))
-    return list(builders)
-
-
 def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """The ``row_count`` of each ``layer.table_name``, empty tables included."""
 
@@ -97,12 +86,15 @@ def refresh_catalogue(
     start_row: int | None = None,
     resume_key: str | None = None,
     as_of: date | None = None,
+    buckets: int | None = None,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Run the "extract" stage, the "model" stage or "all", and count the rows of what was published.
 
     Listings load first, so that a course listed for the first time gets its details in the same
     refresh. A step that fails stops the later ones and leaves every table readable; running again
-    finishes the work. With ``check_only`` nothing is written and the inputs are counted instead.
+    finishes the work. Of models that exist, only the records that new rows reach are made again, unless
+    ``rebuild`` is set. With ``check_only`` nothing is written and the inputs are counted instead.
     """
     if stage not in STAGES:
         raise ValueError(f"stage must be one of {', '.join(STAGES)}")
@@ -111,6 +103,7 @@ def refresh_catalogue(
     if check_only:
         return row_counts(inputs)
 
+    set_buckets(warehouse, buckets)
     source.seed(warehouse, RAW_TABLES)
     source.share(warehouse, ADDRESSES)
     published = []
@@ -119,5 +112,61 @@ def refresh_catalogue(
         load_details(source, warehouse, resume_key)
         published += [table.full_name for table in RAW_TABLES]
     if stage != "extract":
-        published += publish_models(warehouse, as_of)
+        published += update_models(warehouse, as_of, rebuild=rebuild)
     return row_counts({name: warehouse.read(name) for name in published})
+
+
+def incremental_model_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse_dir: str | None = None,
+    *,
+    as_of: date | None = None,
+    buckets: int | None = None,
+) -> DataFrame:
+    """Publish the five models over the stored logs, and update them after the listing load and after the detail load.
+
+    Each update rebuilds only the records that its load can affect; ``audit.model_updates`` tells how many.
+    A failed one leaves the previous models, and a rerun finishes it. One row per run, as ``traced_runs`` describes.
+    """
+    source, warehouse, as_of = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir), or_today(as_of)
+    check_inputs(source, Catalogue(spark, warehouse.root), "all")
+    if interrupted := warehouse.mark(_LOAD_UNDER_WAY):
+        update_models(warehouse, as_of, load=interrupted)
+        warehouse.commit([], {_LOAD_UNDER_WAY: None})
+
+    set_buckets(warehouse, buckets)
+    source.share(warehouse, ADDRESSES)
+    if grown := source.seed(warehouse, RAW_TABLES):
+        compact_tables(warehouse, grown)
+    update_models(warehouse, as_of, load="logs")
+    for name, load in zip(LOADS, (load_listings, load_details)):
+        warehouse.commit([], {_LOAD_UNDER_WAY: name})
+        load(source, warehouse)
+        update_models(warehouse, as_of, load=name)
+    warehouse.commit([], {_LOAD_UNDER_WAY: None})
+    return traced_runs(warehouse)
+
+
+def traced_runs(warehouse: Warehouse) -> DataFrame:
+    """The run model, with the loads that ever added or changed each run and one figure from each other model.
+
+    Those are its course's fee, its provider's attendees, the runs at its venue, and the sum of its
+    trainers' numbers of partners; each is NULL without a match.
+    """
+    published = warehouse.read(runs.TABLE)
+    loads = warehouse.read(RUN_CHANGES_TABLE).groupBy(RUN).agg(F.collect_set("load").alias("changed_by"))
+    in_load_order = F.array_intersect(F.lit(list(LOADS)), F.coalesce("changed_by", F.array()))
+    traced = skew_join(published, loads, RUN, "left", nulls_match=True).withColumn("changed_by", in_load_order)
+
+    staffed = published.select(RUN, F.explode("trainer_uuids").alias(TRAINER))
+    partners = skew_join(staffed, warehouse.read(trainers.TABLE).select(TRAINER, "count_training_partners"), TRAINER)
+    figures = [
+        warehouse.read(courses.TABLE).select(REF, "course_fees_sgd"),
+        warehouse.read(providers.TABLE).select(*providers.PROVIDER, F.col(ATTENDEES).alias("provider_attendees")),
+        warehouse.read(locations.TABLE).groupBy(VENUE).agg(F.max("count_course_runs").alias("venue_runs")),
+        partners.groupBy(RUN).agg(F.sum("count_training_partners").alias("trainer_partners")),
+    ]
+    for figure in figures:
+        traced = skew_join(traced, figure, figure.columns[:-1], "left")
+    return traced

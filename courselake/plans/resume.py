@@ -17,6 +17,7 @@ from courselake.plans.worklists import BATCH_SIZE, course_keys, in_batches
 from courselake.schemas import COURSE_DETAILS, COURSES, DETAIL_RESPONSES
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.scratch import scratch_space
+from courselake.sources.upkeep import merge_recent
 from courselake.sources.warehouse import Change, Contents, Warehouse
 
 log = logging.getLogger(__name__)
@@ -77,6 +78,7 @@ def load_in_batches(
         with closing(map_ahead(warehouse.spark, stage, range(commits), COMMITS_UNDER_WAY)) as staged:
             for commit, changes in enumerate(staged):
                 warehouse.commit(changes)
+                merge_recent(warehouse, [change.table for change in changes], commit + 1)
                 log.info("Committed part %d of %d of the detail load", commit + 1, commits)
     return warehouse.read(ledger)
 

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack, contextmanager
+from copy import copy
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +12,8 @@ from pyspark.sql import functions as F
 
 from courselake.functions.readers import with_types
 from courselake.functions.text import has_text
-from courselake.operators.joins import BROADCAST_IDS, broadcast_if_few, union_all
+from courselake.operators.bloom import sieved_join
+from courselake.operators.joins import BROADCAST_IDS, having_keys, union_all
 from courselake.operators.latest import current_rows, newest_per_key
 from courselake.schemas import (
     ADDRESSES,
@@ -31,7 +34,9 @@ from courselake.schemas import (
     TRAINING_AREAS,
     Table,
 )
+from courselake.sources.buckets import read_bucketed, split_by_keys
 from courselake.sources.files import Location, file_stream, literal
+from courselake.sources.ledger import Intake
 from courselake.sources.warehouse import Change, Contents, MissingTableError, Warehouse
 
 # A stream works off a backlog in batches of at most this many files.
@@ -44,6 +49,17 @@ class Arrivals(NamedTuple):
     stream: DataFrame
     tables: Sequence[Table]
     rows_of: Callable[[Table, DataFrame], DataFrame]
+    has_state: bool = False
+
+    def once_each(self, key: str) -> Arrivals:
+        """Let only the first row with each value of ``key`` through, in whichever batch or run the others come.
+
+        Spark's state store keeps the values. There is no watermark, since a late row must not be taken
+        for an expired one. A stream that follows a warehouse carries commits and not rows, so it stays as it is.
+        """
+        if key not in self.stream.columns:
+            return self
+        return self._replace(stream=self.stream.dropDuplicates(["table", key]), has_state=True)
 
 
 class Catalogue:
@@ -58,7 +74,7 @@ class Catalogue:
         self._warehouse = Warehouse(spark, data_dir)
         self._published = self._warehouse.tables()
         self.root = self._warehouse.root
-        self._counts: dict[Table, int] = {}
+        self._given: dict[Table, DataFrame] = {}
 
     def exists(self, table: Table) -> bool:
         return table.full_name in self._published or Location(self.spark, self._plain_path(table)).exists()
@@ -75,26 +91,53 @@ class Catalogue:
 
     def read(self, table: Table) -> DataFrame:
         """All rows of a table, old and repeated ones included, with its declared schema."""
-        return self.contents(table).read(self.spark)
-
-    def responses(self, table: Table) -> DataFrame:
+        return self._given[table] if table in self._given else self.contents(table).read(self.spark)
+
+    def with_rows(self, current: Mapping[Table, DataFrame]) -> Catalogue:
+        """This catalogue with some of its tables replaced by rows that hold each key once."""
+        changed = copy(self)
+        changed._given = {**self._given, **current}
+        return changed
+
+    @contextmanager
+    def bucketed(self, tables: Iterable[Table]) -> Iterator[Catalogue]:
+        """This catalogue with Spark knowing, within the block, the buckets of those tables that are compact in some."""
+        with ExitStack() as declared:
+            yield self.with_rows(
+                {
+                    table: declared.enter_context(read_bucketed(self.spark, contents, table.key[0]))
+                    for table in tables
+                    if (contents := self.contents(table)).buckets and contents.segments and contents.compact
+                }
+            )
+
+    def look_up(self, table: Table, keys: DataFrame) -> DataFrame:
+        """The current rows that agree with some row of ``keys``. Buckets that can hold none are not read."""
+        if not set(keys.columns) <= set(table.key):
+            return having_keys(self.current(table), keys)
+        contents = self.contents(table)
+        part = split_by_keys(contents, keys, table.key[0])[0] if table.key[0] in keys.columns else contents
+        rows = having_keys(part.read(self.spark), keys)
+        return rows if contents.compact else current_rows(rows, table)
+
+    def deliveries(self, table: Table, *columns: str) -> DataFrame:
+        """Each response's id and some narrow columns, its number of ``copies``, and where the ``first`` lies."""
+        copies, first = F.count("*").alias("copies"), F.min("place").alias("first")
+        return self._placed(table).groupBy("response_id", *columns).agg(copies, first)
+
+    def responses(self, table: Table, deliveries: DataFrame | None = None, how: str = "left") -> DataFrame:
         """The rows of a landing table, each response once.
 
-        Redeliveries are found from the id column and dropped by their place in the files. Unless
-        there are too many of them to broadcast, no body is shuffled.
+        Redeliveries are found from the id column and dropped by their place in the files. No body is
+        shuffled, or if there are too many to broadcast, only those that a Bloom filter suspects. A caller
+        may pass the ``deliveries`` to join: all that have copies and any others, with columns of its own,
+        or if ``how`` is "inner" just those that it wants.
         """
-        rows = self.read(table)
-        if not self.contents(table).segments:
-            return rows
-        placed = rows.withColumn("place", F.xxhash64("_metadata.file_path", "_metadata.row_index"))
-        deliveries = placed.groupBy("response_id").agg(F.count("*").alias("copies"), F.min("place").alias("first"))
-        redelivered = self.sent_to(table, deliveries.where(F.col("copies") > 1).drop("copies"))
-        is_copy = (rows["response_id"] == F.col("redelivered")) & (F.col("place") != F.col("first"))
-        return placed.join(redelivered.toDF("redelivered", "first"), is_copy, "anti").drop("place")
-
-    def sent_to(self, table: Table, ids: DataFrame) -> DataFrame:
-        """Distinct ids of a landing table, marked for broadcast to its rows if the table is small or they are few."""
-        return F.broadcast(ids) if self._count(table) <= BROADCAST_IDS else broadcast_if_few(ids, BROADCAST_IDS)
+        if deliveries is None:
+            deliveries = self.deliveries(table).where(F.col("copies") > 1).drop("copies")
+        rows = self._placed(table)
+        joined = sieved_join(rows, deliveries, "response_id", how, at_most=BROADCAST_IDS, known_bound=rows.count())
+        return joined.where(F.col("place") == F.nvl("first", "place")).drop("place", "first")
 
     def stream(self, tables: Sequence[Table], files_per_batch: int = FILES_PER_BATCH) -> Arrivals:
         """The rows of some tables as they arrive, with their declared schemas.
@@ -124,20 +167,22 @@ class Catalogue:
         return Arrivals(union_all(map(tracked, tables)), tables, arrived)
 
     def seed(self, warehouse: Warehouse, tables: Iterable[Table]) -> list[Table]:
-        """Add this catalogue's files to the tables of ``warehouse``, once, and return the tables that changed.
+        """Add the files that the tables of ``warehouse`` have not taken in yet, and return the tables that changed.
 
-        Nothing is copied. A mark remembers which catalogues a table has taken in, so it does not
+        Nothing is copied. The ledger remembers each file, so a log may go on growing, and it does not
         matter whether another job made the table first. A table that both lack starts empty.
         """
-        present, changes, marks = warehouse.tables(), {}, {}
+        tables, present, changes = list(tables), warehouse.tables(), {}
+        found = filter(self.exists, tables) if self.root != warehouse.root else ()
+        logs = {table.full_name: self.contents(table) for table in found}
+        intake = Intake(warehouse, logs)
         for table in tables:
-            mark = f"adopted.{table.full_name}"
-            if self.root not in (warehouse.root, *(adopted := warehouse.mark(mark, []))) and self.exists(table):
-                changes[table], marks[mark] = Change(table.full_name, self.contents(table)), [*adopted, self.root]
-            elif table.full_name not in present:
-                changes[table] = Change(table.full_name, Contents(table.schema))
+            name = table.full_name
+            change = intake.adoption(name) if name in logs else Change(name, Contents(table.schema))
+            if change.added.segments or change.superseded or name not in present:
+                changes[table] = change
         if changes:
-            warehouse.commit(changes.values(), marks)
+            intake.commit(changes.values(), logs)
         return list(changes)
 
     def share(self, warehouse: Warehouse, table: Table) -> None:
@@ -148,9 +193,9 @@ class Catalogue:
 
     def current(self, table: Table, *columns: str) -> DataFrame:
         """The newest row per key as raw text, blank keys included; all columns unless some are named."""
-        contents, columns = self.contents(table), columns or table.columns
-        rows = contents.read(self.spark)
-        return rows.select(*columns) if contents.compact else current_rows(rows, table, columns)
+        rows, columns = self.read(table), columns or table.columns
+        is_compact = table in self._given or self.contents(table).compact
+        return rows.select(*columns) if is_compact else current_rows(rows, table, columns)
 
     def courses(self, *columns: str) -> DataFrame:
         """One typed row per course: its non-blank reference and the named listing columns."""
@@ -201,10 +246,9 @@ class Catalogue:
             .select("postal_code", "position.*")
         )
 
-    def _count(self, table: Table) -> int:
-        if table not in self._counts:
-            self._counts[table] = self.read(table).count()
-        return self._counts[table]
+    def _placed(self, table: Table) -> DataFrame:
+        place = ("_metadata.file_path", "_metadata.row_index") if self.contents(table).segments else table.key
+        return self.read(table).withColumn("place", F.xxhash64(*place))
 
     def _plain_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import time
 from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 from datetime import datetime, timezone
 from urllib.error import HTTPError
 from urllib.parse import quote
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from courselake.functions.dates import load_stamp
 from courselake.operators.latest import first_per_key
 from courselake.schemas import DETAIL_RESPONSES, STAMP
 
@@ -32,6 +34,53 @@ ANSWER = ("status", "body", "error_message", STAMP)
 # Statuses that say "not now" rather than "no".
 TRANSIENT_STATUSES = frozenset({429, 500, 502, 503, 504})
 
+# What a crawl notes beside each request for its own use.
+_PLANNED = ("batch_id", "response_id")
+
+
+def stamped(answers: DataFrame) -> DataFrame:
+    """An answer without a time of its own gets the time at which it lands."""
+    return answers.withColumn(STAMP, F.coalesce(STAMP, load_stamp()))
+
+
+@dataclass(frozen=True)
+class BatchTransport:
+    """A transport that may be handed ``batches_at_once`` batches of keys in one Spark job.
+
+    Its answers are gathered by batch once it has given them all. A plain function is therefore handed
+    one batch at a time; wrap it in this if asking it again after a crash costs little.
+    """
+
+    answer: Transport
+    batches_at_once: int = 1
+
+    @classmethod
+    def of(cls, transport: Transport) -> BatchTransport:
+        return transport if isinstance(transport, cls) else cls(transport)
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        return self.answer(requests)
+
+    def answer_batches(self, planned: DataFrame, count: int) -> DataFrame:
+        """The answers to ``count`` consecutive batches, each batch in a partition of its own."""
+        requests = planned.drop(*_PLANNED)
+        # On the left, the answers cannot be broadcast; Spark would take them to be as small as the requests.
+        return _task_per_batch(self(requests).join(planned, requests.columns, "left"), count)
+
+
+class _LiveTransport(BatchTransport):
+    """Answers requests in the task that holds them, so a batch is finished whatever becomes of the others."""
+
+    def __call__(self, requests: DataFrame) -> DataFrame:
+        return self.answer(requests.repartition(self.batches_at_once, *requests.columns))
+
+    def answer_batches(self, planned: DataFrame, count: int) -> DataFrame:
+        return self.answer(_task_per_batch(planned, count).sortWithinPartitions("response_id"))
+
+
+def _task_per_batch(rows: DataFrame, count: int) -> DataFrame:
+    return rows.repartitionById(count, (F.col("batch_id") % count).cast("int"))
+
 
 def live_transport(send: Sender, *, concurrency: int = 8, attempts: int = 3, backoff_seconds: float = 1.0) -> Transport:
     """Call ``send`` for each request on the executors, at most ``concurrency`` at a time.
@@ -60,16 +109,17 @@ def live_transport(send: Sender, *, concurrency: int = 8, attempts: int = 3, bac
         for batch in batches:
             for start in range(0, batch.num_rows, step):
                 answered = batch.slice(start, step)
-                columns = zip(*[answer(request) for request in answered.to_pylist()])
+                requests = answered.select([name for name in answered.schema.names if name not in _PLANNED])
+                columns = zip(*[answer(request) for request in requests.to_pylist()])
                 for name, values, data_type in zip(ANSWER, columns, types):
                     answered = answered.append_column(name, pa.array(values, data_type))
                 yield answered
 
     def transport(requests: DataFrame) -> DataFrame:
         schema = StructType([*requests.schema, *[DETAIL_RESPONSES.schema[name] for name in ANSWER]])
-        return requests.repartition(concurrency, *requests.columns).mapInArrow(answer_all, schema)
+        return requests.mapInArrow(answer_all, schema)
 
-    return transport
+    return _LiveTransport(transport, concurrency)
 
 
 def http_get(url_template: str, *, headers: Mapping[str, str] | None = None, timeout_seconds: float = 30) -> Sender:

@@ -2,7 +2,8 @@
 
 A batch appends its own newest row per key to each table. ``Catalogue.current`` merges those in as it
 reads, and a table is rewritten only once enough has built up, so a small batch stays cheap however
-large the tables are. A late row needs no special care: its older stamp loses.
+large the tables are. A late row needs no special care: its older stamp loses. A response that
+is delivered again is dropped before it is parsed, by the ids that Spark's state store keeps.
 """
 
 from __future__ import annotations
@@ -35,9 +36,10 @@ def merge_responses(
     interval: str | None,
 ) -> None:
     """Feed a stream of responses into ``tables``, and its unusable ones into the rejects table."""
+    responses = responses.once_each("response_id")
 
     def stage_batch(batch: DataFrame) -> list[Change]:
-        with parsed_once(parse(without_copies(batch))) as parsed:
+        with parsed_once(parse(batch if responses.has_state else without_copies(batch))) as parsed:
             frames = {table.full_name: current_rows(rows, table) for table, rows in flatten(parsed).items()}
             frames[REJECTS_TABLE] = unrecorded(rejects(parsed), warehouse)
             return warehouse.stage_all(frames, compact=True)

@@ -8,8 +8,11 @@ from functools import lru_cache
 from pyspark.sql import DataFrame, SparkSession
 
 from courselake.parallel import map_concurrently
+from courselake.plans.compaction import compact_table
+from courselake.schemas import RAW_TABLES
 from courselake.sources.catalogue import Arrivals
 from courselake.sources.files import Location
+from courselake.sources.scratch import persisted
 from courselake.sources.warehouse import Change, Warehouse
 
 # Reduces a table's rows to an equivalent, smaller form. Applying it twice changes nothing more.
@@ -20,6 +23,8 @@ FOLD_SHARE = 0.25
 # Until then, they are merged with each other whenever there are more than this many.
 FOLD_SEGMENTS = 32
 
+_LOGS = {table.full_name: table for table in RAW_TABLES}
+
 
 def run_stream(
     name: str,
@@ -49,8 +54,13 @@ def run_stream(
             warehouse.commit(stage_batch(*new_rows), {mark: batch_id})
         map_concurrently(warehouse.spark, lambda table: fold_if_due(warehouse, table, reducers[table]), reducers)
 
+    def process_whole(batch: DataFrame, batch_id: int) -> None:
+        """Spark saves a partition's state only when all its rows have been read, also in a repeated batch."""
+        with persisted(batch) as held:
+            process(held, batch_id)
+
     query = (
-        arrivals.stream.writeStream.foreachBatch(process)
+        arrivals.stream.writeStream.foreachBatch(process_whole if arrivals.has_state else process)
         .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
         .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
         .start()
@@ -68,9 +78,14 @@ def fold_if_due(warehouse: Warehouse, table: str, reducer: Reducer) -> None:
     appended rows are a fixed share of it keeps the cost in proportion to what arrives.
     """
     contents = warehouse.contents(table)
-    sizes = [_segment_size(warehouse.spark, segment) for segment in contents.segments]
-    is_overgrown = len(sizes) > 1 and sum(sizes[1:]) >= FOLD_SHARE * sizes[0]
-    if is_overgrown or len(sizes) > 1 + FOLD_SEGMENTS:
+    base, appended = (
+        [_segment_size(warehouse.spark, segment) for segment in part.segments]
+        for part in (contents.base, contents.appended)
+    )
+    is_overgrown = appended and sum(appended) >= FOLD_SHARE * sum(base)
+    if is_overgrown and table in _LOGS:
+        compact_table(warehouse, _LOGS[table])
+    elif is_overgrown or len(appended) > FOLD_SEGMENTS:
         part = contents if is_overgrown else contents.appended
         warehouse.rewrite(table, part, reducer(part.read(warehouse.spark)))
 

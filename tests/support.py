@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -86,6 +89,22 @@ def physical_plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def spark_work(spark: SparkSession) -> Iterator[Counter]:
+    """Once the block ends, its ``jobs`` and the rows that they ``read``, ``shuffled`` and ``wrote``."""
+    context, group, work = spark.sparkContext, uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield work
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup(group)]
+    work["jobs"] = len(jobs)
+    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, {each for job in jobs for each in job.stageIds}):
+        work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
+
+
 def fail_on_call(monkeypatch, owner: object, name: str, nth: int = 1, when: Callable | None = None) -> None:
     """Make one call of a function fail: the ``nth`` of those whose arguments satisfy ``when``."""
     original, calls = getattr(owner, name), itertools.count(1)

@@ -12,7 +12,8 @@ from uuid import uuid4
 import pytest
 
 from courselake.plans.extract import extract_details
-from courselake.plans.fetch import crawl_listings, fetch_course_details, fetch_listing_pages
+from courselake.plans.fetch import fetch_course_details, fetch_listing_pages
+from courselake.plans.paging import crawl_listings
 from courselake.schemas import DETAIL_RESPONSES, LISTING_PAGES, REF
 from courselake.sources import transports
 from courselake.sources.transports import http_get, live_transport
@@ -30,8 +31,9 @@ def test_crawls_of_different_lengths_each_stop_at_their_first_bad_page(spark, wa
         return 200, full if page_offset < 9 * page_size else empty
 
     warehouse = Warehouse(spark, warehouse_dir)
-    starts = frame(spark, "crawl_id int, start_row int, first_wave int", [(1, 25, 2), (2, 0, 2)])
-    result = crawl_listings(starts, live_transport(send, attempts=1, concurrency=2), warehouse, page_size=10)
+    starts = frame(spark, "crawl_id int, start_row int", [(1, 25), (2, 0)])
+    transport = live_transport(send, attempts=1, concurrency=2)
+    result = crawl_listings(starts, transport, warehouse, page_size=10, first_wave=2)
     assert rows_of(result) == [
         (1, 20, "loaded", 1),
         (1, 30, "loaded", 1),

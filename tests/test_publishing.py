@@ -14,7 +14,8 @@ from courselake.plans import export
 from courselake.plans.changes import RECORD_KEYS, model_change_feed, record_changes
 from courselake.plans.export import CURRENT_RELEASE, export_open_dataset, read_release, write_release
 from courselake.plans.pruning import ARCHIVE_TABLE, prune_detail_responses
-from courselake.plans.refresh import model_builders, refresh_catalogue
+from courselake.plans.refresh import refresh_catalogue
+from courselake.plans.updates import model_builders
 from courselake.schemas import DETAIL_RESPONSES, LISTING_PAGES, REF
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.warehouse import Warehouse
