@@ -5,8 +5,8 @@ step. A longer phrase joins in as soon as the running counts of both its subphra
 threshold, so one scan counts several lengths. It leaves when it has seen every shard once, and stays
 in the result if it is frequent. Phrases with a rare part are never spelled out or shuffled.
 
-The running counts are a table, summed by Spark and written after each step. Tasks only receive the
-``Schedule``, whose size is bounded.
+The running counts are a table of hash buckets, shuffled together with each shard's counts and written
+after each step. Scanning tasks only receive the ``Schedule``, whose size is bounded.
 """
 
 from __future__ import annotations
@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from courselake.llm.arrays import list_array, offsets_of
 from courselake.llm.corpus import read_documents, whole_text
+from courselake.llm.phrase_blocks import BLOCK_SCHEMA, packed, summed
 from courselake.llm.phrase_scan import Schedule, count_phrases, phrase_slots
 from courselake.llm.tasks import Columns, map_slices
 from courselake.operators.joins import skew_join, union_all
 from courselake.operators.latest import top_per_key
-from courselake.sources.scratch import Store, scratch_space, stored
+from courselake.sources.scratch import scratch_space, stored
 
 UNLABELLED = "und"
 SHARDS = 4
@@ -33,9 +35,12 @@ SHARDS = 4
 # spares fewer phrases their counting; the counts stay exact.
 BYTES_PER_SLOT = 64
 MAX_SLOTS = 1 << 26
+# The counts have a bucket for so many bytes of text, which keeps a bucket to a few million phrases.
+BYTES_PER_BUCKET = 8 << 20
 SCORE_SCALE = 1_000_000
 
 _PHRASE = ["lang", "phrase"]
+_COUNTS_PER_BLOCK = 256
 _SLOTS_PER_BITMAP = 32_768
 _RANKINGS_PER_TASK = 32
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -60,41 +65,59 @@ def frequent_phrases(
         F.octet_length("text").alias("size"),
         F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(shards)).alias("shard"),
     )
-    is_frequent = F.col("count") >= min_count
     with scratch_space(spark) as store, _short_lived_shuffles(spark), ExitStack() as latest_counts:
         texts = store(texts, "shard")
         size = texts.agg(F.sum("size")).first()[0] or 0
         schedule = Schedule(shards, max_words, min(size // BYTES_PER_SLOT + 1024, max_slots))
+        buckets = max(size // BYTES_PER_BUCKET, int(spark.conf.get("spark.sql.shuffle.partitions")))
         under_way, finished = [], []
         for step in takewhile(schedule.lengths_at, count()):
             # The last step's counts are removed as soon as this step's are written.
-            with latest_counts.pop_all():
+            with latest_counts.pop_all(), _scanned(texts, schedule, step, buckets) as new_counts:
                 keep = latest_counts.enter_context(scratch_space(spark))
-                counts = _after_step(under_way, texts.where(F.col("shard") == step % shards), schedule, step, keep)
-            _record_reached(counts.where(is_frequent & (F.col("before") < max(min_count, 1))), schedule, step)
-            under_way = [counts.where(F.col("last_step") > step)]
+                counts = keep(_running_counts(union_all([new_counts, *under_way]), step, min_count))
+            under_way = [counts.drop("frequent").where(F.length("counts") > 0)]
+            frequent = counts.select("lang", F.inline("frequent"))
+            _record_reached(frequent, schedule, step)
             if step >= shards - 1:
-                finished.append(store(counts.where(is_frequent & (F.col("last_step") == step))))
-        return stored(union_all(finished).select(*_PHRASE, "count"))
+                finished.append(store(frequent.where(F.col("last_step") == step)))
+        return stored(union_all(finished).select(*_PHRASE, "count").hint("rebalance"))
 
 
-def _after_step(under_way: list[DataFrame], shard: DataFrame, schedule: Schedule, step: int, store: Store) -> DataFrame:
-    """The running ``count`` of each phrase after one more shard, and what it was ``before``."""
-    shared = shard.sparkSession.sparkContext.broadcast(schedule)
+@contextmanager
+def _scanned(texts: DataFrame, schedule: Schedule, step: int, buckets: int) -> Iterator[DataFrame]:
+    """Blocks with the counts in this step's shard. The schedule stays on the executors until the block ends."""
+    shared = texts.sparkSession.sparkContext.broadcast(schedule)
 
     def scan_shard(texts: pa.Array, langs: pa.Array) -> Iterator[Columns]:
-        return count_phrases(texts, langs, shared.value, step)
+        return count_phrases(texts, langs, shared.value, step, buckets)
 
-    schema = "lang string, phrase string, last_step int, count long"
-    scanned = map_slices(shard.select("text", "lang"), scan_shard, schema).withColumn("before", F.lit(0))
-    both = union_all([scanned, *[counts.withColumn("before", F.col("count")) for counts in under_way]])
-    sums = [F.sum(name).alias(name) for name in ("count", "before")]
+    shard = texts.where(F.col("shard") == step % schedule.shards)
     try:
-        return store(both.groupBy(*_PHRASE, "last_step").agg(*sums))
+        yield map_slices(shard.select("text", "lang"), scan_shard, BLOCK_SCHEMA)
     finally:
         shared.destroy()
 
 
+def _running_counts(blocks: DataFrame, step: int, min_count: int) -> DataFrame:
+    """Blocks with the sums of the phrases that go on, and beside them all that are ``frequent`` so far."""
+
+    def sum_bucket(key: tuple[pa.Scalar, ...], arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = summed(arrived)
+        bounds = np.append(np.arange(0, len(sums), _COUNTS_PER_BLOCK), len(sums))
+        goes_on, is_frequent = sums["last_step"].to_numpy() > step, sums["count"].to_numpy() >= min_count
+        columns = [
+            *[pa.repeat(part, len(bounds) - 1) for part in key],
+            *packed(sums.filter(goes_on), offsets_of(goes_on)[bounds]),
+            list_array(sums.filter(is_frequent).to_struct_array(), offsets_of(is_frequent)[bounds]),
+        ]
+        yield pa.record_batch(columns, names)
+
+    names = [*blocks.columns, "frequent"]
+    schema = f"{BLOCK_SCHEMA}, frequent array<struct<phrase: string, last_step: short, count: long>>"
+    return blocks.groupBy("bucket", "lang").applyInArrow(sum_bucket, schema)
+
+
 def _record_reached(phrases: DataFrame, schedule: Schedule, step: int) -> None:
     """Slots are collected as bitmaps, an eighth of the schedule's size at most however many the phrases are."""
     if min(schedule.lengths_at(step)) == schedule.max_words:

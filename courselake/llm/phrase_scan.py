@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 
 from courselake.llm.arrays import Words, binary_array, flat_bytes, owners, split_words
 from courselake.llm.hashing import phrase_hashes, string_hashes, word_hashes
+from courselake.llm.phrase_blocks import COUNTS, packed
 from courselake.llm.tasks import Columns
 
 NEVER = 255
@@ -61,26 +62,38 @@ class Schedule:
         return np.maximum(reached[:-1], reached[1:]).astype(np.int16) + self.shards
 
 
-def count_phrases(texts: pa.Array, langs: pa.Array, schedule: Schedule, step: int) -> Iterator[Columns]:
-    """Language, spelling, last step and count of the phrases under way. The empty phrase counts all words."""
+def count_phrases(texts: pa.Array, langs: pa.Array, schedule: Schedule, step: int, buckets: int) -> Iterator[Columns]:
+    """Blocks with the counts of the phrases under way. The empty phrase counts all words."""
     languages = langs.dictionary_encode()
     words, piece, language, hashes = _hashed_words(texts, languages)
+
+    def blocks(addresses: np.ndarray, *counts: np.ndarray | pa.Array) -> Columns:
+        """``addresses`` are sorted, and each is a language's number times ``buckets`` plus a bucket."""
+        starts = np.flatnonzero(np.diff(addresses, prepend=-1))
+        numbers, bucket = np.divmod(addresses[starts], buckets)
+        contents = packed(pa.record_batch(list(counts), schema=COUNTS), np.append(starts, len(addresses)))
+        return bucket, languages.dictionary.take(numbers), *contents
+
     for length in schedule.lengths_at(step):
         last_steps = schedule.last_steps(hashes, length)
         in_one_piece = piece[: len(last_steps)] == piece[length - 1 :]
         places = np.flatnonzero(in_one_piece & (step <= last_steps) & (last_steps < step + schedule.shards))
-        phrases = language[places].astype(np.int64)
+        phrases = language[places]
         for word in range(length):
             phrases, _ = pd.factorize(phrases * len(words.vocabulary) + words.codes[places + word])
         counts = np.bincount(phrases)
         examples = np.empty_like(counts)
         examples[phrases] = places
-        parts = [words.vocabulary.take(words.codes[examples + word]) for word in range(length)]
+
+        addresses = language[examples] * buckets + (phrase_hashes(hashes, length)[examples] % buckets).view(np.int64)
+        order = np.argsort(addresses)
+        parts = [words.vocabulary.take(words.codes[examples[order] + word]) for word in range(length)]
         spellings = pc.binary_join_element_wise(*parts, " ")
-        yield languages.dictionary.take(language[examples]), spellings, last_steps[examples], counts
+        yield blocks(addresses[order], spellings, last_steps[examples[order]], counts[order])
     if step < schedule.shards:
-        totals = np.bincount(language, minlength=len(languages.dictionary))
-        yield languages.dictionary, pa.repeat("", len(totals)), np.full(len(totals), schedule.shards - 1), totals
+        totals = np.bincount(language)
+        last_steps = np.full(len(totals), schedule.shards - 1)
+        yield blocks(np.arange(len(totals)) * buckets, pa.repeat("", len(totals)), last_steps, totals)
 
 
 def phrase_slots(phrases: pa.Array, langs: pa.Array, slots: int) -> Iterator[Columns]:
@@ -97,7 +110,7 @@ def _hashed_words(texts: pa.Array, languages: pa.DictionaryArray) -> tuple[Words
     data, offsets = flat_bytes(texts)
     pieces = pc.split_pattern(binary_array(_NORMAL_BYTE.take(data), offsets).view(pa.string()), "\n")
     words = split_words(pieces.values)
-    language = np.repeat(languages.indices.to_numpy(), np.diff(words.offsets[pieces.offsets.to_numpy()]))
+    language = languages.indices.to_numpy().astype(np.int64)[owners(words.offsets[pieces.offsets.to_numpy()])]
     return words, owners(words.offsets), language, word_hashes(words) ^ string_hashes(languages.dictionary)[language]
 
 

@@ -4,9 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from courselake.llm import collocations
+from courselake.llm import collocations, phrase_blocks
 from courselake.llm.collocations import best_per_language, frequent_phrases, score_collocations, top_collocations
 from tests.llm.corpora import ODD_TEXTS, assert_job_matches_sql, documents, prose, saved, with_clashing_columns
 from tests.support import frame, in_order, rows_of
@@ -64,22 +66,29 @@ def test_counts_are_exact_however_crowded_the_schedule_is(spark, max_words, shar
 
 
 def test_lengths_are_interleaved_and_phrases_with_a_rare_word_are_not_counted(spark, monkeypatch):
-    after_step, lengths, counted = collocations._after_step, [], set()
+    running_counts, lengths, counted = collocations._running_counts, [], set()
 
-    def watched(*arguments):
-        counts = after_step(*arguments)
-        phrases = {phrase for (phrase,) in rows_of(counts, "phrase")}
+    def watched(blocks, *arguments):
+        phrases = {phrase for (block,) in rows_of(blocks, "phrases") for phrase in block.split("\n")}
         lengths.append({len(phrase.split()) for phrase in phrases})
         counted.update(phrase for phrase in phrases if " " in phrase)
-        return counts
+        return running_counts(blocks, *arguments)
 
-    monkeypatch.setattr(collocations, "_after_step", watched)
+    monkeypatch.setattr(collocations, "_running_counts", watched)
     rows = [(number, f"rare{number} in new york", "en") for number in range(200)]
     assert as_counts(frequent_phrases(documents(spark, rows))) == plain_counts(rows, 10, 3)
     assert lengths == [{0, 1}, {0, 1, 2}, {0, 1, 2, 3}, {0, 1, 2, 3}, {2, 3}, {3}]
     assert counted == {"in new", "new york", "in new york"}
 
 
+def test_a_bucket_is_summed_in_instalments(monkeypatch):
+    monkeypatch.setattr(phrase_blocks, "_UNSUMMED_COUNTS", 4)
+    counts = pa.record_batch([["", "a b", "é"], [1, 2, 3], [2**53 + 1, 1, 5]], schema=phrase_blocks.COUNTS)
+    blocks = pa.record_batch(phrase_blocks.packed(counts, np.array([0, 1, 3])), ["phrases", "last_steps", "counts"])
+    sums = pa.Table.from_batches([phrase_blocks.summed([blocks] * 7)])
+    assert rows_of(sums) == [("", 1, 7 * 2**53 + 7), ("a b", 2, 7), ("é", 3, 35)]
+
+
 def test_one_very_long_text_is_counted_to_its_end(spark):
     rows = [(1, f"{prose(0, 400_000)}{' the very end' * 10}", "en")]
     assert as_counts(frequent_phrases(documents(spark, rows), shards=2)) == plain_counts(rows, 10, 3)
