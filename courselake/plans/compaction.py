@@ -115,6 +115,15 @@ def compact_tables(warehouse: Warehouse, tables: Sequence[Table]) -> DataFrame:
     return report.select("table_name", "rows_before", "rows_after")
 
 
+def compacted_copy(source: Catalogue, tables: Sequence[Table], buckets: int) -> Catalogue:
+    """Some logs compacted into buckets in a throwaway warehouse, to try a layout without touching any table."""
+    warehouse = Warehouse(source.spark)
+    set_buckets(warehouse, buckets)
+    source.seed(warehouse, filter(source.exists, tables))
+    compact_tables(warehouse, tables)
+    return Catalogue(source.spark, warehouse.root)
+
+
 def _compact(warehouse: Warehouse, table: Table) -> Effect:
     change, effect = stage_compaction(warehouse, table, warehouse.contents(table.full_name))
     if change:

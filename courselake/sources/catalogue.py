@@ -49,17 +49,8 @@ class Arrivals(NamedTuple):
     stream: DataFrame
     tables: Sequence[Table]
     rows_of: Callable[[Table, DataFrame], DataFrame]
-    has_state: bool = False
-
-    def once_each(self, key: str) -> Arrivals:
-        """Let only the first row with each value of ``key`` through, in whichever batch or run the others come.
-
-        Spark's state store keeps the values. There is no watermark, since a late row must not be taken
-        for an expired one. A stream that follows a warehouse carries commits and not rows, so it stays as it is.
-        """
-        if key not in self.stream.columns:
-            return self
-        return self._replace(stream=self.stream.dropDuplicates(["table", key]), has_state=True)
+    # Whether the stream has the rows themselves, so that ``rows_of`` applies to it as it does to a batch.
+    carries_rows: bool
 
 
 class Catalogue:
@@ -164,7 +155,8 @@ class Catalogue:
                 segments = self._warehouse.contents(table.full_name).segments
             return Contents(table.schema, segments).read(batch.sparkSession)
 
-        return Arrivals(union_all(map(tracked, tables)), tables, arrived)
+        carries_rows = not any(table.full_name in self._published for table in tables)
+        return Arrivals(union_all(map(tracked, tables)), tables, arrived, carries_rows)
 
     def seed(self, warehouse: Warehouse, tables: Iterable[Table]) -> list[Table]:
         """Add the files that the tables of ``warehouse`` have not taken in yet, and return the tables that changed.

@@ -58,14 +58,14 @@ def stored(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     if store := _temporary_store.get():
         return store(rows, *partition_by)
-    return _written(rows, fresh_folder(rows.sparkSession, "rows"), partition_by)
+    return _written(rows.sparkSession, rows, fresh_folder(rows.sparkSession, "rows"), partition_by)
 
 
 @contextmanager
 def scratch_space(spark: SparkSession) -> Iterator[Store]:
     """A function like ``stored`` whose files are removed when the block ends."""
     with Location(spark, f"{shared_folder(spark)}/courselake").temporary_folder() as folder:
-        yield lambda rows, *partition_by: _written(rows, f"{folder}/{uuid4().hex}", partition_by)
+        yield lambda rows, *partition_by: _written(spark, rows, f"{folder}/{uuid4().hex}", partition_by)
 
 
 @contextmanager
@@ -79,9 +79,9 @@ def stored_temporarily(spark: SparkSession) -> Iterator[None]:
             _temporary_store.reset(outer)
 
 
-def _written(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
+def _written(spark: SparkSession, rows: DataFrame, folder: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(literal(folder))
+    return spark.read.schema(rows.schema).parquet(literal(folder))
 
 
 @contextmanager

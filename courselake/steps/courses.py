@@ -7,9 +7,17 @@ from pyspark.sql import functions as F
 
 from courselake.functions.readers import READERS
 from courselake.models import providers
-from courselake.models.courses import QUALIFICATION, course_sources, typed_description, typed_listing, values_per_course
+from courselake.models.courses import (
+    QUALIFICATION,
+    SOURCE_TABLES,
+    course_sources,
+    typed_description,
+    typed_listing,
+    values_per_course,
+)
 from courselake.models.trainers import complete_partners
 from courselake.operators.joins import star_outer_join
+from courselake.plans.compaction import compacted_copy
 from courselake.schemas import (
     AREA_TEXT,
     COURSE_DETAILS,
@@ -26,6 +34,7 @@ from courselake.schemas import (
     TAG,
 )
 from courselake.sources.catalogue import Catalogue
+from courselake.sources.scratch import stored
 
 
 def typed_courses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,11 +85,15 @@ def course_language_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return sets.withColumn("count_languages", F.size("languages_of_instruction").cast("long"))
 
 
-def course_row_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each row of the course table: its true reference, even on a stray row, and which sources fill it."""
-    sources = course_sources(Catalogue(spark, data_dir))
-    joined = star_outer_join("listing", sources, REF)
-    return joined.select(REF, *[F.col(name).isNotNull().alias(f"has_{name}") for name in sources])
+def course_row_sources(spark: SparkSession, data_dir: str, *, buckets: int = 8) -> DataFrame:
+    """For each row of the course table: its true reference, even on a stray row, and which sources fill it.
+
+    The sources are joined as in a warehouse with buckets: bucket by bucket, without a shuffle.
+    """
+    with compacted_copy(Catalogue(spark, data_dir), SOURCE_TABLES, buckets).bucketed(SOURCE_TABLES) as catalogue:
+        sources = course_sources(catalogue)
+        joined = star_outer_join("listing", sources, REF)
+        return stored(joined.select(REF, *[F.col(name).isNotNull().alias(f"has_{name}") for name in sources]))
 
 
 def course_provider_pairs(spark: SparkSession, data_dir: str) -> DataFrame:

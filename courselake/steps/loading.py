@@ -12,7 +12,7 @@ from courselake.normalise.details import flatten_modes, flatten_roles, landed_do
 from courselake.normalise.listings import landed_pages
 from courselake.normalise.responses import is_accepted, parse_documents
 from courselake.operators.joins import union_all
-from courselake.plans.compaction import compact_table
+from courselake.plans.compaction import compact_table, compacted_copy
 from courselake.plans.fetch import fetch_course_details, fetch_listing_pages
 from courselake.plans.ingest import loadable_pages
 from courselake.plans.refresh import row_counts
@@ -120,9 +120,9 @@ def compaction_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def surviving_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The run rows that compaction would keep."""
-    return Catalogue(spark, data_dir).current(COURSE_RUNS)
+def surviving_runs(spark: SparkSession, data_dir: str, *, buckets: int = 8) -> DataFrame:
+    """The run rows that compaction keeps, read from a trial copy that is filed by the hash of their key."""
+    return compacted_copy(Catalogue(spark, data_dir), [COURSE_RUNS], buckets).read(COURSE_RUNS)
 
 
 def compacted_courses(spark: SparkSession, data_dir: str) -> DataFrame:

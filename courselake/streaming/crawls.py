@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from courselake.functions.dates import SECONDS_PER_HOUR, time_slot
 from courselake.functions.text import has_text
 from courselake.normalise.listings import result_groups
-from courselake.normalise.responses import is_accepted, parse_documents, parse_pages
+from courselake.normalise.responses import is_accepted, parse_documents, parse_pages, without_copies
 from courselake.operators.joins import union_all
 from courselake.operators.sequences import with_running
 from courselake.schemas import DETAIL_RESPONSES, LANDING_TABLES, REF, STAMP
 from courselake.sources.catalogue import FILES_PER_BATCH, Catalogue
 from courselake.sources.warehouse import Warehouse
-from courselake.streaming.live import LiveTable
+from courselake.streaming.live import LiveTable, LiveTotals
 
 # A longer pause between two fetches of a course starts a new session.
 SESSION_GAP_SECONDS = 600
@@ -23,32 +23,35 @@ MAX_LAG_SECONDS = 72 * SECONDS_PER_HOUR
 
 _MICROS = 1_000_000
 _HOUR_KEY = ("endpoint", "window_start")
+_HEALTH_COUNTS = ("count_responses", "count_rejected", "count_throttled", "count_unanswered")
 
 
 def judged_responses(pages: DataFrame, documents: DataFrame) -> DataFrame:
-    """The responses of both endpoints, each with its hour, its status and the reason for rejecting it."""
+    """The responses of both endpoints, each with its hour and with a 1 in each count that it belongs to."""
     hour = F.timestamp_seconds(time_slot(STAMP, SECONDS_PER_HOUR) * SECONDS_PER_HOUR).alias("window_start")
+    belongs = (F.lit(True), ~is_accepted(), F.col("status").eqNullSafe(429), F.col("status").isNull())
+    ones = [condition.cast("long").alias(name) for name, condition in zip(_HEALTH_COUNTS, belongs)]
     parsed = (parse_pages(pages), parse_documents(documents))
-    return union_all(rows.select("endpoint", hour, "response_id", "status", "reason") for rows in parsed)
+    return union_all(rows.select("endpoint", hour, "response_id", *ones) for rows in parsed)
 
 
-def each_once(responses: DataFrame) -> DataFrame:
-    """The journal keeps every response, so a copy is recognised however late it arrives."""
-    return responses.distinct()
+def hourly_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(*_HOUR_KEY).agg(*[F.sum(name).alias(name) for name in _HEALTH_COUNTS])
 
 
-def hourly_health(responses: DataFrame) -> DataFrame:
-    rejected = F.count_if(~is_accepted())
-    return responses.groupBy(*_HOUR_KEY).agg(
-        F.count("*").alias("count_responses"),
-        rejected.alias("count_rejected"),
-        F.count_if(F.col("status") == 429).alias("count_throttled"),
-        F.count_if(F.col("status").isNull()).alias("count_unanswered"),
-        (rejected / F.count("*")).alias("reject_rate"),
-    )
+def hourly_health(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("reject_rate", F.col("count_rejected") / F.col("count_responses"))
+
+
+class _Health(LiveTotals):
+    def remember(self, stream: DataFrame) -> DataFrame:
+        return stream.dropDuplicates(["endpoint", "response_id"])
+
+    def journalled(self, batch: DataFrame) -> DataFrame:
+        return batch
 
 
-FETCH_HEALTH = LiveTable("fetch_health", LANDING_TABLES, _HOUR_KEY, judged_responses, each_once, hourly_health)
+FETCH_HEALTH = _Health("fetch_health", LANDING_TABLES, _HOUR_KEY, judged_responses, hourly_counts, hourly_health)
 
 
 def stream_fetch_health(
@@ -104,7 +107,9 @@ def _merged(sessions: DataFrame) -> DataFrame:
     return merged.drop("part")
 
 
-RETRY_SESSIONS = LiveTable("retry_sessions", [DETAIL_RESPONSES], ["request_key"], attempts, each_once, retry_sessions)
+RETRY_SESSIONS = LiveTable(
+    "retry_sessions", [DETAIL_RESPONSES], ["request_key"], attempts, without_copies, retry_sessions
+)
 
 
 def stream_retry_sessions(

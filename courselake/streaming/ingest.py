@@ -35,17 +35,22 @@ def merge_responses(
     warehouse: Warehouse,
     interval: str | None,
 ) -> None:
-    """Feed a stream of responses into ``tables``, and its unusable ones into the rejects table."""
-    responses = responses.once_each("response_id")
+    """Feed a stream of responses into ``tables``, and its unusable ones into the rejects table.
+
+    The ids are kept without a watermark, since a late response must not be taken for an expired one. A
+    warehouse hands on each commit once, so there only the copies within a batch are looked for.
+    """
 
     def stage_batch(batch: DataFrame) -> list[Change]:
-        with parsed_once(parse(batch if responses.has_state else without_copies(batch))) as parsed:
+        arrived = responses.rows_of(*responses.tables, batch)
+        with parsed_once(parse(arrived if responses.carries_rows else without_copies(arrived))) as parsed:
             frames = {table.full_name: current_rows(rows, table) for table, rows in flatten(parsed).items()}
             frames[REJECTS_TABLE] = unrecorded(rejects(parsed), warehouse)
             return warehouse.stage_all(frames, compact=True)
 
     reducers = {table.full_name: partial(current_rows, table=table) for table in tables}
-    run_stream(name, responses, warehouse, stage_batch, reducers, interval)
+    stream = without_copies(responses.stream) if responses.carries_rows else responses.stream
+    run_stream(name, stream, warehouse, stage_batch, reducers, interval)
 
 
 def stream_ingest_listings(

@@ -1,11 +1,13 @@
 """Result tables that follow a stream, and are corrected when a row comes late.
 
 A watermark would drop late rows, and Spark's complete mode would rewrite a whole result for each
-batch. Instead each batch is reduced and added to a journal. The result is derived again for the
-keys that the batch touched, and only the difference is written, as rows signed +1 and -1.
+batch. Instead Spark's state store keeps each key's rows. The result of the keys that a batch changed
+is derived before and after, and only the difference is written, as rows signed +1 and -1. So a batch
+costs the same however many other keys the stream has seen.
 
-The files of both are sorted by a hash of their keys, the slot. A batch filters on its own slots, and
-Parquet's statistics then skip the row groups and pages of all others.
+Running totals, and the few keys with too many rows for the state store, are kept in a journal table.
+Its files and the result's are sorted by a hash of their keys, the slot. A batch filters on its own
+slots, and Parquet's statistics then skip the row groups and pages of all others.
 """
 
 from __future__ import annotations
@@ -16,22 +18,27 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from courselake.operators.joins import having_keys
+from courselake.operators.joins import having_keys, union_all
 from courselake.schemas import Table
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.scratch import Store, scratch_space
 from courselake.sources.warehouse import Change, Warehouse, empty_frame
-from courselake.streaming.runner import Reducer, run_stream
+from courselake.streaming.runner import Reducer, extracted, run_stream
+from courselake.streaming.state import part_of, with_history
 
 SIGN = "_sign"
 SLOT = "_slot"
 SLOTS = 4096
 
 
-def net(signed: DataFrame) -> DataFrame:
+def signed(rows: DataFrame, sign: int) -> DataFrame:
+    return rows.withColumn(SIGN, F.lit(sign))
+
+
+def net(rows: DataFrame) -> DataFrame:
     """Cancel added rows against withdrawn ones."""
-    columns = [column for column in signed.columns if column != SIGN]
-    return signed.groupBy(*columns).agg(F.sum(SIGN).cast("int").alias(SIGN)).where(F.col(SIGN) != 0)
+    columns = [column for column in rows.columns if column != SIGN]
+    return rows.groupBy(*columns).agg(F.sum(SIGN).cast("int").alias(SIGN)).where(F.col(SIGN) != 0)
 
 
 def read_settled(warehouse: Warehouse, table: str) -> DataFrame:
@@ -41,10 +48,9 @@ def read_settled(warehouse: Warehouse, table: str) -> DataFrame:
     return (rows if contents.compact or SIGN not in rows.columns else net(rows)).drop(SIGN, SLOT)
 
 
-def filed(rows: DataFrame, *lookups: Sequence[str]) -> DataFrame:
-    """Rows ready to be written: in slot order, and once for each of some ways to look them up."""
-    slots = F.array_distinct(F.array(*map(_slot, lookups)))
-    return rows.withColumn(SLOT, F.explode(slots)).sortWithinPartitions(SLOT)
+def filed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows ready to be written, in the order of their keys' slots."""
+    return rows.withColumn(SLOT, _slot(keys)).sortWithinPartitions(SLOT)
 
 
 def look_up(rows: DataFrame, keys: DataFrame) -> DataFrame:
@@ -61,8 +67,8 @@ def _slot(keys: Sequence[str]) -> Column:
 class LiveTable:
     """How to keep the table ``live.<name>`` up to date.
 
-    ``extract`` takes what matters from the new rows of the ``sources``. ``summarise`` reduces that,
-    or earlier summaries, to what the result needs. ``derive`` turns the whole summary of some
+    ``extract`` takes what matters from the rows of the ``sources``, one by one. ``summarise`` reduces
+    that, or earlier summaries, to what the result needs. ``derive`` turns the whole summary of some
     ``keys`` into those keys' result rows.
     """
 
@@ -81,39 +87,66 @@ class LiveTable:
     def journal(self) -> str:
         return f"state.{self.name}"
 
-    def journal_entry(self, rows: DataFrame) -> DataFrame:
-        return filed(self.summarise(rows.drop(SLOT)), self.keys)
+    def remember(self, stream: DataFrame) -> DataFrame:
+        """The stateful step, whose output the other methods get as a ``batch``."""
+        return with_history(stream, self.keys)
 
-    def table_entry(self, signed: DataFrame) -> DataFrame:
-        return filed(net(signed.drop(SLOT)), self.keys)
+    def revisions(self, batch: DataFrame, warehouse: Warehouse) -> list[DataFrame]:
+        """The signed result rows that follow from the batch alone."""
+        signs = {"after": 1, "before": -1}
+        return [signed(self.derive(self.summarise(part_of(batch, part))), sign) for part, sign in signs.items()]
 
-    def affected(self, journal: DataFrame, arrived: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-        """The keys whose result may have changed, and their whole summary."""
-        keys = arrived.select(*self.keys)
-        return keys, self.summarise(look_up(journal, keys))
+    def journalled(self, batch: DataFrame) -> DataFrame:
+        """The rows whose keys have their summary in the journal."""
+        return part_of(batch, "overflow")
+
+    def withdrawals(self, keys: DataFrame, warehouse: Warehouse) -> list[DataFrame]:
+        """What cancels all that the table holds for some keys."""
+        if not warehouse.exists(self.table):
+            return []
+        return [look_up(warehouse.read(self.table), keys.select(*self.keys)).withColumn(SIGN, -F.col(SIGN))]
 
     def follow(
         self, catalogue: Catalogue, warehouse: Warehouse, files_per_batch: int, interval: str | None = None
     ) -> DataFrame:
         """Bring the table up to date with a catalogue's tables, and read it."""
 
-        def stage_batch(*new_rows: DataFrame) -> list[Change]:
-            entry = warehouse.stage(self.journal, self.journal_entry(self.extract(*new_rows)))
+        def stage_batch(batch: DataFrame) -> list[Change]:
             # Read back, the batch has a known size and is planned with adaptive execution.
-            arrived = warehouse.read_staged(entry)
-            if not warehouse.exists(self.journal):
-                first_rows = self.derive(self.summarise(arrived.drop(SLOT))).withColumn(SIGN, F.lit(1))
-                return [entry, warehouse.stage(self.table, filed(first_rows, self.keys), compact=True)]
             with scratch_space(warehouse.spark) as store:
-                keys, summary = self.affected(warehouse.read(self.journal).unionByName(arrived), arrived, store)
-                added = self.derive(store(summary)).withColumn(SIGN, F.lit(1))
-                withdrawn = look_up(warehouse.read(self.table), keys).withColumn(SIGN, -F.col(SIGN))
-                return [entry, warehouse.stage(self.table, self.table_entry(added.unionByName(withdrawn)))]
+                return self._stage(store(batch), warehouse, store)
 
-        reducers = {self.journal: self.journal_entry, self.table: self.table_entry}
+        reducers = {self.journal: self._journal_entry, self.table: self._table_entry}
         arrivals = catalogue.stream(self.sources, files_per_batch)
-        run_stream(self.name, arrivals, warehouse, stage_batch, reducers, interval)
+        with extracted(self.name, arrivals, self.extract, warehouse, interval) as (stream, feeder):
+            remembered = self.remember(stream)
+            run_stream(self.name, remembered, warehouse, stage_batch, reducers, interval, feeder)
         if not warehouse.exists(self.table):
-            nothing = [empty_frame(warehouse.spark, source.schema) for source in self.sources]
-            return self.derive(self.summarise(self.extract(*nothing)))
+            return self.derive(self.summarise(self.journalled(empty_frame(warehouse.spark, remembered.schema))))
         return read_settled(warehouse, self.table)
+
+    def _stage(self, batch: DataFrame, warehouse: Warehouse, store: Store) -> list[Change]:
+        changes, revisions, entries = [], self.revisions(batch, warehouse), self.journalled(batch)
+        if not entries.isEmpty():
+            changes.append(warehouse.stage(self.journal, self._journal_entry(entries)))
+            arrived = journal = warehouse.read_staged(changes[0])
+            if warehouse.exists(self.journal):
+                journal = warehouse.read(self.journal).unionByName(arrived)
+            summary = store(self.summarise(look_up(journal, arrived.select(*self.keys))))
+            revisions += [signed(self.derive(summary), 1), *self.withdrawals(arrived, warehouse)]
+        if revisions:
+            changes.append(warehouse.stage(self.table, self._table_entry(union_all(revisions)), compact=True))
+        return changes
+
+    def _journal_entry(self, rows: DataFrame) -> DataFrame:
+        return filed(self.summarise(rows.drop(SLOT)), self.keys)
+
+    def _table_entry(self, rows: DataFrame) -> DataFrame:
+        return filed(net(rows.drop(SLOT)), self.keys)
+
+
+class LiveTotals(LiveTable):
+    """A table of sums over large groups. A batch adds its share to the journal, which holds only the sums."""
+
+    def revisions(self, batch: DataFrame, warehouse: Warehouse) -> list[DataFrame]:
+        return []

@@ -4,52 +4,95 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.functions.readers import with_types
 from courselake.functions.text import has_text
-from courselake.models.providers import PROVIDER, provider_scorecard
+from courselake.models.providers import PROVIDER
 from courselake.normalise.details import flatten_runs
 from courselake.normalise.responses import parse_documents
 from courselake.operators.joins import having_keys, skew_join
-from courselake.operators.latest import first_per_key, newest_per_key
+from courselake.operators.latest import first_per_key, newest_first
 from courselake.operators.sequences import with_previous
-from courselake.schemas import COURSE_RUNS, COURSES, DETAIL_RESPONSES, FEE, POSTAL_CODE, REF, RUN, RUN_START, STAMP, UEN
+from courselake.schemas import (
+    COURSE_RUNS,
+    COURSES,
+    DETAIL_RESPONSES,
+    FEE,
+    POSTAL_CODE,
+    RATING,
+    REF,
+    RESPONDENTS,
+    RUN,
+    RUN_START,
+    STAMP,
+    UEN,
+)
 from courselake.sources.catalogue import FILES_PER_BATCH, Catalogue
-from courselake.sources.scratch import Store, stored
+from courselake.sources.scratch import stored
 from courselake.sources.warehouse import Warehouse
-from courselake.streaming.live import SLOT, LiveTable, filed, look_up
+from courselake.streaming.live import SIGN, LiveTable, LiveTotals, signed
+from courselake.streaming.state import part_of, with_history
+
+
+class _Scorecard(LiveTotals):
+    def remember(self, stream: DataFrame) -> DataFrame:
+        ordered = stream.select(newest_first(*COURSES.value_columns, REF).alias("snapshot")).select("snapshot.*")
+        return with_history(ordered, [REF], smallest_only=True)
+
+    def journalled(self, batch: DataFrame) -> DataFrame:
+        """Each changed course's new figures, and its old ones negated, under whichever provider had it."""
+        courses = with_types(signed(part_of(batch, "after"), 1).unionByName(signed(part_of(batch, "before"), -1)))
+        terms = [
+            _term("courses", F.lit(1), F.lit(0)),
+            _term("respondents", F.col(RESPONDENTS), F.lit(0)),
+            _float_term("stars", F.col(RESPONDENTS) * F.col(RATING)),
+            _float_term("fees", F.col(FEE)),
+        ]
+        known = courses.select(*PROVIDER, F.col(SIGN).alias("count"), F.inline(F.array(*terms))).dropna(subset="units")
+        return known.withColumn("units", F.col("units") * F.col("count"))
 
 
-class _Scorecard(LiveTable):
-    def journal_entry(self, rows: DataFrame) -> DataFrame:
-        return filed(self.summarise(rows.drop(SLOT)), [REF], PROVIDER)
+def _term(measure: str, units: Column, exponent: Column) -> Column:
+    """A number as whole ``units`` of a power of two. Those add up exactly, so taking one out again leaves no trace."""
+    return F.struct(F.lit(measure), exponent, units).cast("struct<measure: string, exponent: int, units: decimal(20)>")
 
-    def affected(self, journal: DataFrame, arrived: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
-        """A course can change hands, so it affects every provider that the journal has it under.
 
-        Those providers are summed afresh, because subtracting old figures from a running sum of
-        floats would let rounding errors pile up.
-        """
-        providers = store(look_up(journal, arrived.select(REF)).select(*PROVIDER).distinct())
-        references = store(look_up(journal, providers).select(REF))
-        return providers, having_keys(self.summarise(look_up(journal, references)), providers)
+def _float_term(measure: str, value: Column) -> Column:
+    """A double has 53 bits, the lowest worth 2 ** -1074. Infinity is one unit of a power that no double reaches."""
+    is_infinite = F.abs(value) == float("inf")
+    exponent = F.when(is_infinite, 1024).otherwise(F.greatest(F.floor(F.log2(F.abs(value))) - 54, F.lit(-1074)))
+    units = F.when(is_infinite, F.signum(value)).otherwise(value / F.pow(2, exponent))
+    return _term(measure, units.cast("long"), exponent)
 
 
 def course_snapshots(courses: DataFrame) -> DataFrame:
     return courses.where(has_text(REF))
 
 
-def live_totals(courses: DataFrame) -> DataFrame:
+def summed_terms(terms: DataFrame) -> DataFrame:
+    """A few rows per provider, however many courses it has, and none once it has lost them all."""
+    sums = [F.sum(name).alias(name) for name in ("units", "count")]
+    return terms.groupBy(*PROVIDER, "measure", "exponent").agg(*sums).where("units != 0 OR count != 0")
+
+
+def live_totals(terms: DataFrame) -> DataFrame:
     """The part of the provider scorecard that current listing rows alone determine."""
-    measures = ("count_courses", "count_quality_respondents", "average_rating_out_of_5", "average_course_fees_sgd")
-    return provider_scorecard(with_types(courses), *measures)
+    amount = F.col("units") * F.pow(2, "exponent")
 
+    def total(measure: str, of: Column = amount) -> Column:
+        return F.sum(F.when(F.col("measure") == measure, of))
 
-PROVIDER_SCORECARD = _Scorecard(
-    "provider_scorecard", [COURSES], PROVIDER, course_snapshots, partial(newest_per_key, keys=[REF]), live_totals
-)
+    return terms.groupBy(*PROVIDER).agg(
+        total("courses", F.col("count")).alias("count_courses"),
+        total("respondents", F.col("units")).try_cast("long").alias("count_quality_respondents"),
+        F.try_divide(total("stars"), total("respondents")).alias("average_rating_out_of_5"),
+        (total("fees") / total("fees", F.col("count"))).alias("average_course_fees_sgd"),
+    )
+
+
+PROVIDER_SCORECARD = _Scorecard("provider_scorecard", [COURSES], PROVIDER, course_snapshots, summed_terms, live_totals)
 
 
 def stream_provider_scorecard(
@@ -134,6 +177,16 @@ def announcements(sightings: DataFrame, known: DataFrame, courses: DataFrame, po
     )
 
 
+class _NewRuns(LiveTable):
+    def remember(self, stream: DataFrame) -> DataFrame:
+        return with_history(stream.select(STAMP, *COURSE_RUNS.value_columns, RUN), [RUN], smallest_only=True)
+
+    def revisions(self, batch: DataFrame, warehouse: Warehouse) -> list[DataFrame]:
+        """The stored tables may have changed since a run was announced, so the rare replaced row is looked up."""
+        announced = signed(self.derive(part_of(batch, "after")), 1)
+        return [announced, *self.withdrawals(part_of(batch, "before"), warehouse)]
+
+
 def stream_new_runs(
     spark: SparkSession,
     data_dir: str,
@@ -153,5 +206,5 @@ def stream_new_runs(
         courses=stored(catalogue.courses(UEN)),
         positions=catalogue.positions(),
     )
-    new_runs = LiveTable("new_runs", [DETAIL_RESPONSES], [RUN], sighted_runs, first_sightings, announce)
+    new_runs = _NewRuns("new_runs", [DETAIL_RESPONSES], [RUN], sighted_runs, first_sightings, announce)
     return new_runs.follow(catalogue, Warehouse(spark, warehouse_dir), files_per_batch, interval)

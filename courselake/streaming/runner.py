@@ -2,18 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery
 
 from courselake.parallel import map_concurrently
 from courselake.plans.compaction import compact_table
 from courselake.schemas import RAW_TABLES
-from courselake.sources.catalogue import Arrivals
-from courselake.sources.files import Location
+from courselake.sources.catalogue import FILES_PER_BATCH, Arrivals
+from courselake.sources.files import Location, file_stream, literal
 from courselake.sources.scratch import persisted
-from courselake.sources.warehouse import Change, Warehouse
+from courselake.sources.warehouse import Change, Warehouse, empty_frame
 
 # Reduces a table's rows to an equivalent, smaller form. Applying it twice changes nothing more.
 Reducer = Callable[[DataFrame], DataFrame]
@@ -28,17 +30,18 @@ _LOGS = {table.full_name: table for table in RAW_TABLES}
 
 def run_stream(
     name: str,
-    arrivals: Arrivals,
+    stream: DataFrame,
     warehouse: Warehouse,
-    stage_batch: Callable[..., Iterable[Change]],
+    stage_batch: Callable[[DataFrame], Iterable[Change]],
     reducers: Mapping[str, Reducer],
     interval: str | None = None,
+    feeder: StreamingQuery | None = None,
 ) -> None:
     """Process what has landed so far or, given an ``interval`` such as "1 minute", keep running.
 
-    ``stage_batch`` gets the new rows of each table, and its changes are committed together with the
-    batch's number. Spark repeats the last batch after a crash; that number tells whether its changes
-    are in already. After each batch, the tables in ``reducers`` are folded if they are due.
+    The changes of ``stage_batch`` are committed together with the batch's number. Spark repeats the
+    last batch after a crash; that number tells whether its changes are in already. After each batch,
+    the tables in ``reducers`` are folded if they are due. The stream ends if its ``feeder`` does.
     """
     mark = f"stream.{name}"
 
@@ -46,27 +49,56 @@ def run_stream(
         committed = warehouse.mark(mark, -1)
         if batch_id < committed:
             raise RuntimeError(f"The checkpoint of {name} is at batch {batch_id}, behind its tables at {committed}")
-        # A stream that follows its own warehouse sees its own commits, and must not answer each with another.
-        if batch.isEmpty():
-            return
-        if batch_id > committed:
-            new_rows = [arrivals.rows_of(table, batch) for table in arrivals.tables]
-            warehouse.commit(stage_batch(*new_rows), {mark: batch_id})
-        map_concurrently(warehouse.spark, lambda table: fold_if_due(warehouse, table, reducers[table]), reducers)
-
-    def process_whole(batch: DataFrame, batch_id: int) -> None:
-        """Spark saves a partition's state only when all its rows have been read, also in a repeated batch."""
-        with persisted(batch) as held:
-            process(held, batch_id)
-
-    query = (
-        arrivals.stream.writeStream.foreachBatch(process_whole if arrivals.has_state else process)
-        .option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
-        .trigger(**({"processingTime": interval} if interval else {"availableNow": True}))
-        .start()
-    )
+        # Spark saves a partition's state only when all its rows have been read, also in a repeated batch.
+        with persisted(batch) as whole:
+            # A stream that follows its own warehouse sees its own commits, and must not answer each with another.
+            if whole.isEmpty():
+                return
+            if batch_id > committed:
+                warehouse.commit(stage_batch(whole), {mark: batch_id})
+        tables = filter(warehouse.exists, reducers)
+        map_concurrently(warehouse.spark, lambda table: fold_if_due(warehouse, table, reducers[table]), tables)
+
+    with _running(stream, process, f"{warehouse.root}/_streams/{name}", interval) as query:
+        while not query.awaitTermination(1) and not (feeder and feeder.awaitTermination(0.001)):
+            continue
+
+
+@contextmanager
+def extracted(
+    name: str, arrivals: Arrivals, extract: Callable[..., DataFrame], warehouse: Warehouse, interval: str | None
+) -> Iterator[tuple[DataFrame, StreamingQuery | None]]:
+    """A stream of what ``extract`` takes from the new rows of each table, and any query that keeps feeding it.
+
+    A stream that follows a warehouse carries commits, on which no state can be kept by row. So a feeder
+    writes the extracted rows to a folder, which is streamed in turn. After a crash it may repeat some.
+    """
+
+    def rows(batch: DataFrame) -> DataFrame:
+        return extract(*[arrivals.rows_of(table, batch) for table in arrivals.tables])
+
+    def relay(batch: DataFrame, _: int) -> None:
+        if not batch.isEmpty():
+            rows(batch).write.parquet(f"{folder}/rows", mode="append")
+
+    if arrivals.carries_rows:
+        yield rows(arrivals.stream), None
+        return
+    folder, spark = f"{warehouse.root}/_streams/{name}.feeder", warehouse.spark
+    schema = extract(*[empty_frame(spark, table.schema) for table in arrivals.tables]).schema
+    with _running(arrivals.stream, relay, f"{folder}/checkpoint", interval) as feeder:
+        if not interval:
+            feeder.awaitTermination()
+        relayed = file_stream(spark, schema, FILES_PER_BATCH).parquet(f"{literal(folder)}/rows/*.parquet")
+        yield relayed, feeder if interval else None
+
+
+@contextmanager
+def _running(stream: DataFrame, process: Callable, checkpoint: str, interval: str | None) -> Iterator[StreamingQuery]:
+    writer = stream.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
+    query = writer.trigger(**({"processingTime": interval} if interval else {"availableNow": True})).start()
     try:
-        query.awaitTermination()
+        yield query
     finally:
         query.stop()
 

@@ -9,7 +9,6 @@ from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
-from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -92,16 +91,16 @@ def physical_plan(rows: DataFrame) -> str:
 @contextmanager
 def spark_work(spark: SparkSession) -> Iterator[Counter]:
     """Once the block ends, its ``jobs`` and the rows that they ``read``, ``shuffled`` and ``wrote``."""
-    context, group, work = spark.sparkContext, uuid4().hex, Counter()
-    context.setLocalProperty("spark.jobGroup.id", group)
-    try:
-        yield work
-    finally:
-        context.setLocalProperty("spark.jobGroup.id", None)
+    context, work = spark.sparkContext, Counter()
+    scheduler = context._jsc.sc().dagScheduler()
+    first_job = scheduler.numTotalJobs()
+    yield work
     context._jsc.sc().listenerBus().waitUntilEmpty()
-    jobs = [context.statusTracker().getJobInfo(job) for job in context.statusTracker().getJobIdsForGroup(group)]
+    jobs = [context.statusTracker().getJobInfo(job) for job in range(first_job, scheduler.numTotalJobs())]
     work["jobs"] = len(jobs)
-    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, {each for job in jobs for each in job.stageIds}):
+    # Spark forgets skipped stages first.
+    stages = filter(context.statusTracker().getStageInfo, {stage for job in jobs for stage in job.stageIds})
+    for stage in map(context._jsc.sc().statusStore().lastStageAttempt, stages):
         work.update(read=stage.inputRecords(), shuffled=stage.shuffleWriteRecords(), wrote=stage.outputRecords())
 
 

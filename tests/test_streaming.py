@@ -14,7 +14,7 @@ from courselake.sources.catalogue import Catalogue
 from courselake.sources.scratch import shared_folder
 from courselake.sources.warehouse import Warehouse
 from courselake.steps.loading import streamed_table_sizes
-from courselake.streaming import runner
+from courselake.streaming import runner, state
 from courselake.streaming.crawls import stream_fetch_health, stream_listing_detail_lag, stream_retry_sessions
 from courselake.streaming.ingest import stream_ingest_details, stream_ingest_listings
 from courselake.streaming.live import SIGN, filed, look_up, net, read_settled
@@ -22,7 +22,17 @@ from courselake.streaming.market import FEE_CHANGES, stream_fee_changes, stream_
 from courselake.views import register_views
 from tests.messy import messy_tables
 from tests.payloads import document
-from tests.support import add_file, arrow_table, assert_matches_sql, at, fail_on_call, frame, rows_of, write_catalogue
+from tests.support import (
+    add_file,
+    arrow_table,
+    assert_matches_sql,
+    at,
+    fail_on_call,
+    frame,
+    rows_of,
+    spark_work,
+    write_catalogue,
+)
 
 STREAMS = {
     stream_ingest_listings: [LISTING_PAGES],
@@ -233,3 +243,40 @@ def test_batches_leave_no_scratch_folders_behind(spark, catalogue, warehouse_dir
     before = set(scratch.glob("*"))
     assert rows_of(stream_provider_scorecard(spark, data_dir, warehouse_dir, files_per_batch=1), UEN) == [("U2",)]
     assert scratch.is_dir() and set(scratch.glob("*")) == before
+
+
+@pytest.mark.usefixtures("no_folding")
+@pytest.mark.parametrize("job", [stream_fee_changes, stream_provider_scorecard])
+def test_a_batch_reads_no_more_after_ten_times_the_history(spark, tmp_path, warehouse_dir, job):
+    def rows_read(numbers: range, *days: int) -> int:
+        rows = [{REF: f"C{each}", UEN: "U", FEE: f"{100 + day}", STAMP: at(day)} for each in numbers for day in days]
+        add_file(tmp_path / "in", COURSES, rows)
+        with spark_work(spark) as work:
+            job(spark, str(tmp_path / "in"), warehouse_dir)
+        return work["read"]
+
+    rows_read(range(1000), 1, 2)
+    early = rows_read(range(500), 3)
+    rows_read(range(1000, 10_000), 1, 2)
+    assert rows_read(range(500, 1000), 3) < 1.05 * early
+
+
+def test_a_key_that_outgrows_the_state_store_is_still_corrected(spark, catalogue, warehouse_dir, monkeypatch):
+    monkeypatch.setattr(state, "LARGEST_HISTORY", 3)
+    readings = [{REF: key, STAMP: at(day), FEE: str(day)} for key in ("hot", "cold") for day in (1, 9)]
+    data_dir = catalogue(courses=readings)
+    for days in [(3, 5), (4, 9)]:
+        add_file(data_dir, COURSES, [{REF: "hot", STAMP: at(day), FEE: "9"} for day in days])
+    result = stream_fee_changes(spark, data_dir, warehouse_dir, files_per_batch=1)
+    assert_matches_sql(result, data_dir, expected_sql(stream_fee_changes))
+    assert set(rows_of(Warehouse(spark, warehouse_dir).read(FEE_CHANGES.journal), REF)) == {("hot",)}
+
+
+def test_a_running_stream_ends_when_its_feeder_fails(spark, catalogue, warehouse_dir):
+    data_dir = catalogue(courses=[{REF: "A", FEE: "1"}])
+    Catalogue(spark, data_dir).seed(Warehouse(spark, warehouse_dir), [COURSES])
+    # This file is deliberately corrupted.
+    Path(data_dir, "courses.parquet", "part-0000.parquet").write_text("not a Parquet file")
+    with pytest.raises(Exception, match="part-0000"):
+        stream_fee_changes(spark, warehouse_dir, interval="100 milliseconds")
+    assert not spark.streams.active

@@ -129,8 +129,8 @@ def test_folder_names_are_taken_literally(spark, tmp_path, folder):
 def test_seeding_copies_nothing_and_starts_missing_tables_empty(spark, tmp_path, warehouse):
     add_file(tmp_path / "in", COURSES, [{REF: "C1"}])
     Catalogue(spark, str(tmp_path / "in")).seed(warehouse, [COURSES, JOB_ROLES])
-    assert not list((tmp_path / "warehouse").rglob("*.parquet"))
-    assert register_views(warehouse) == ["raw_courses", "raw_job_roles"]
+    assert [file.parent.parent.name for file in (tmp_path / "warehouse").rglob("*.parquet")] == ["adopted_files"]
+    assert register_views(warehouse) == ["raw_courses", "raw_job_roles", "state_adopted_files"]
     assert rows_of(spark.sql(f"SELECT {REF}, job_role FROM raw_courses LEFT JOIN raw_job_roles USING ({REF})")) == [
         ("C1", None)
     ]
