@@ -96,5 +96,6 @@ def run(
 
 def _fingerprint(docs: DataFrame) -> str:
     """Changes when any file behind the rows does. No column is read."""
-    version = F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    file = docs.metadataColumn("_metadata")
+    version = F.xxhash64(file["file_path"], file["file_size"], file["file_modification_time"])
     return str(docs.select(version.alias("version")).distinct().agg(F.bit_xor("version")).first()[0])
