@@ -120,7 +120,7 @@ def test_each_run_reports_what_its_files_did_and_the_ledger_names_it(spark, cata
     report = adopt_new_files(spark, data_dir, warehouse_dir)
     assert effects(report, COURSES) == [(1, 6, 5, 0, 0, 0, 5), (2, 7, 1, 1, 1, 3, 6), (3, 0, 0, 0, 0, 0, 6)]
     assert report.count() == 3 * len(RAW_TABLES)
-    ledger = rows_of(Warehouse(spark, warehouse_dir).read(LEDGER).where("table_name = 'courses'"))
+    ledger = rows_of(Warehouse(spark, warehouse_dir).read(LEDGER).where("table_name = 'raw.courses'"))
     assert [(row[1][-12:], row[-1]) for row in ledger] == [("0000.parquet", 1), ("0001.parquet", 2)]
     assert {path: path.read_bytes() for path in Path(data_dir).rglob("part-*")} == files
 
