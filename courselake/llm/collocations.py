@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from courselake.llm.arrays import list_array, offsets_of
 from courselake.llm.corpus import read_documents, whole_text
-from courselake.llm.phrase_blocks import BLOCK_SCHEMA, packed, summed
+from courselake.llm.phrase_blocks import BLOCK_SCHEMA, FAN_OUT, packed, subdivided, summed
 from courselake.llm.phrase_scan import Schedule, count_phrases, phrase_slots
 from courselake.llm.tasks import Columns, map_slices
 from courselake.operators.joins import skew_join, union_all
@@ -35,7 +35,7 @@ SHARDS = 4
 # spares fewer phrases their counting; the counts stay exact.
 BYTES_PER_SLOT = 64
 MAX_SLOTS = 1 << 26
-# The counts have a bucket for so many bytes of text, which keeps a bucket to a few million phrases.
+# The counts have a bucket for at most so many bytes of text, which keeps a bucket to a few million phrases.
 BYTES_PER_BUCKET = 8 << 20
 SCORE_SCALE = 1_000_000
 
@@ -69,13 +69,13 @@ def frequent_phrases(
         texts = store(texts, "shard")
         size = texts.agg(F.sum("size")).first()[0] or 0
         schedule = Schedule(shards, max_words, min(size // BYTES_PER_SLOT + 1024, max_slots))
-        buckets = max(size // BYTES_PER_BUCKET, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        parts = size // (FAN_OUT * BYTES_PER_BUCKET) + 1
         under_way, finished = [], []
         for step in takewhile(schedule.lengths_at, count()):
             # The last step's counts are removed as soon as this step's are written.
-            with latest_counts.pop_all(), _scanned(texts, schedule, step, buckets) as new_counts:
+            with latest_counts.pop_all(), _scanned(texts, schedule, step) as new_counts:
                 keep = latest_counts.enter_context(scratch_space(spark))
-                counts = keep(_running_counts(union_all([new_counts, *under_way]), step, min_count))
+                counts = keep(_running_counts(union_all([subdivided(new_counts, parts), *under_way]), step, min_count))
             under_way = [counts.drop("frequent").where(F.length("counts") > 0)]
             frequent = counts.select("lang", F.inline("frequent"))
             _record_reached(frequent, schedule, step)
@@ -85,12 +85,12 @@ def frequent_phrases(
 
 
 @contextmanager
-def _scanned(texts: DataFrame, schedule: Schedule, step: int, buckets: int) -> Iterator[DataFrame]:
+def _scanned(texts: DataFrame, schedule: Schedule, step: int) -> Iterator[DataFrame]:
     """Blocks with the counts in this step's shard. The schedule stays on the executors until the block ends."""
     shared = texts.sparkSession.sparkContext.broadcast(schedule)
 
     def scan_shard(texts: pa.Array, langs: pa.Array) -> Iterator[Columns]:
-        return count_phrases(texts, langs, shared.value, step, buckets)
+        return count_phrases(texts, langs, shared.value, step)
 
     shard = texts.where(F.col("shard") == step % schedule.shards)
     try:

@@ -3,18 +3,25 @@
 Most phrases under way have been seen once or twice, so there are nearly as many as a shard has words,
 and Spark's cost for a row each would outweigh everything else. A block has the counts of one ``lang``
 and one hash ``bucket`` in three flat columns. Spark shuffles the blocks, and a task sums each bucket.
+
+A task deals its counts into at most ``FAN_OUT`` buckets, or blocks would shrink as the corpus grows.
+Where more buckets are needed, each further shuffle sums what it receives and splits it again.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from courselake.llm.arrays import binary_array, flat_bytes, list_array
+from courselake.llm.hashing import scrambled, string_hashes
 
+FAN_OUT = 256
 BLOCK_SCHEMA = "bucket long, lang string, phrases string, last_steps binary, counts binary"
 COUNTS = pa.schema([("phrase", pa.string()), ("last_step", pa.int16()), ("count", pa.int64())])
 
@@ -29,6 +36,33 @@ def packed(counts: pa.RecordBatch, offsets: np.ndarray) -> list[pa.Array]:
     return [joined, *[binary_array(column.to_numpy(), offsets) for column in numbers]]
 
 
+def run_offsets(addresses: np.ndarray) -> np.ndarray:
+    """The offsets of the runs of equal values among sorted, non-negative ones."""
+    return np.flatnonzero(np.diff(addresses, prepend=-1, append=-2))
+
+
+def subdivided(blocks: DataFrame, parts: int) -> DataFrame:
+    """The same counts with every bucket split into at least so many. No task sums more than one part's share."""
+    while parts > 1:
+        ways = min(parts, FAN_OUT)
+        blocks, parts = _split(blocks, parts, ways), -(-parts // ways)
+    return blocks
+
+
+def _split(blocks: DataFrame, shares: int, ways: int) -> DataFrame:
+    def split_share(key: tuple[pa.Scalar, ...], arrived: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (bucket, lang, _), sums = key, summed(arrived)
+        # Adding the number of shares makes the hash another one in each shuffle.
+        digits = (scrambled(string_hashes(sums["phrase"]) + shares) % ways).astype(np.int64)
+        order = np.argsort(digits)
+        offsets = run_offsets(digits[order])
+        buckets = bucket.as_py() * ways + digits[order[offsets[:-1]]]
+        yield pa.record_batch([buckets, pa.repeat(lang, len(buckets)), *packed(sums.take(order), offsets)], names)
+
+    names, dealt = blocks.columns, blocks.withColumn("share", F.pmod(F.xxhash64("phrases", "counts"), F.lit(shares)))
+    return dealt.groupBy("bucket", "lang", "share").applyInArrow(split_share, BLOCK_SCHEMA)
+
+
 def summed(blocks: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
     """Each phrase of some blocks, none of them empty, with its total. Memory follows the distinct phrases."""
     sums, waiting, unsummed = pa.RecordBatch.from_pylist([], COUNTS), [], 0

@@ -12,7 +12,7 @@ import pyarrow.compute as pc
 
 from courselake.llm.arrays import Words, binary_array, flat_bytes, owners, split_words
 from courselake.llm.hashing import phrase_hashes, string_hashes, word_hashes
-from courselake.llm.phrase_blocks import COUNTS, packed
+from courselake.llm.phrase_blocks import COUNTS, FAN_OUT, packed, run_offsets
 from courselake.llm.tasks import Columns
 
 NEVER = 255
@@ -62,16 +62,16 @@ class Schedule:
         return np.maximum(reached[:-1], reached[1:]).astype(np.int16) + self.shards
 
 
-def count_phrases(texts: pa.Array, langs: pa.Array, schedule: Schedule, step: int, buckets: int) -> Iterator[Columns]:
+def count_phrases(texts: pa.Array, langs: pa.Array, schedule: Schedule, step: int) -> Iterator[Columns]:
     """Blocks with the counts of the phrases under way. The empty phrase counts all words."""
     languages = langs.dictionary_encode()
     words, piece, language, hashes = _hashed_words(texts, languages)
 
     def blocks(addresses: np.ndarray, *counts: np.ndarray | pa.Array) -> Columns:
-        """``addresses`` are sorted, and each is a language's number times ``buckets`` plus a bucket."""
-        starts = np.flatnonzero(np.diff(addresses, prepend=-1))
-        numbers, bucket = np.divmod(addresses[starts], buckets)
-        contents = packed(pa.record_batch(list(counts), schema=COUNTS), np.append(starts, len(addresses)))
+        """``addresses`` are sorted, and each is a language's number times ``FAN_OUT`` plus a bucket."""
+        offsets = run_offsets(addresses)
+        numbers, bucket = np.divmod(addresses[offsets[:-1]], FAN_OUT)
+        contents = packed(pa.record_batch(list(counts), schema=COUNTS), offsets)
         return bucket, languages.dictionary.take(numbers), *contents
 
     for length in schedule.lengths_at(step):
@@ -85,7 +85,7 @@ def count_phrases(texts: pa.Array, langs: pa.Array, schedule: Schedule, step: in
         examples = np.empty_like(counts)
         examples[phrases] = places
 
-        addresses = language[examples] * buckets + (phrase_hashes(hashes, length)[examples] % buckets).view(np.int64)
+        addresses = language[examples] * FAN_OUT + (phrase_hashes(hashes, length)[examples] % FAN_OUT).view(np.int64)
         order = np.argsort(addresses)
         parts = [words.vocabulary.take(words.codes[examples[order] + word]) for word in range(length)]
         spellings = pc.binary_join_element_wise(*parts, " ")
@@ -93,7 +93,7 @@ def count_phrases(texts: pa.Array, langs: pa.Array, schedule: Schedule, step: in
     if step < schedule.shards:
         totals = np.bincount(language)
         last_steps = np.full(len(totals), schedule.shards - 1)
-        yield blocks(np.arange(len(totals)) * buckets, pa.repeat("", len(totals)), last_steps, totals)
+        yield blocks(np.arange(len(totals)) * FAN_OUT, pa.repeat("", len(totals)), last_steps, totals)
 
 
 def phrase_slots(phrases: pa.Array, langs: pa.Array, slots: int) -> Iterator[Columns]:

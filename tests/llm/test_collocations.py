@@ -10,6 +10,7 @@ import pytest
 
 from courselake.llm import collocations, phrase_blocks
 from courselake.llm.collocations import best_per_language, frequent_phrases, score_collocations, top_collocations
+from courselake.sources.scratch import stored
 from tests.llm.corpora import ODD_TEXTS, assert_job_matches_sql, documents, prose, saved, with_clashing_columns
 from tests.support import frame, in_order, rows_of
 
@@ -89,6 +90,22 @@ def test_a_bucket_is_summed_in_instalments(monkeypatch):
     assert rows_of(sums) == [("", 1, 7 * 2**53 + 7), ("a b", 2, 7), ("é", 3, 35)]
 
 
+def test_buckets_that_are_split_in_further_shuffles_give_the_same_counts(spark, monkeypatch):
+    rows = [(number, prose(number, 100), "en") for number in range(30)]
+    running_counts, sizes = collocations._running_counts, Counter()
+
+    def watched(blocks, *arguments):
+        counts = stored(running_counts(blocks, *arguments))
+        sizes.update(rows_of(counts.selectExpr("bucket", "explode(frequent)"), "bucket"))
+        return counts
+
+    monkeypatch.setattr(collocations, "_running_counts", watched)
+    monkeypatch.setattr(collocations, "BYTES_PER_BUCKET", 20)
+    monkeypatch.setattr(phrase_blocks, "FAN_OUT", 2)
+    assert as_counts(frequent_phrases(documents(spark, rows), 1, 1, shards=2)) == plain_counts(rows, 1, 1)
+    assert 512 < len(sizes) <= 1024
+
+
 def test_one_very_long_text_is_counted_to_its_end(spark):
     rows = [(1, f"{prose(0, 400_000)}{' the very end' * 10}", "en")]
     assert as_counts(frequent_phrases(documents(spark, rows), shards=2)) == plain_counts(rows, 10, 3)
