@@ -16,7 +16,13 @@ JOBS = all_jobs()
 STATED = [name for name, job in JOBS.items() if expected_sql(job)]
 WHOLE_JOBS = [name for name in STATED if ".steps." not in JOBS[name].__module__]
 # These stop with an error when there are no courses.
-NEED_COURSES = {"extract_details", "fetch_course_details", "ingest_details", "refresh_catalogue"}
+NEED_COURSES = {
+    "extract_details",
+    "fetch_course_details",
+    "incremental_model_refresh",
+    "ingest_details",
+    "refresh_catalogue",
+}
 # The arguments that the statements assume.
 ARGUMENTS = {
     **{name: {"as_of": date(2025, 6, 30)} for name in STATED if "as_of" in signature(JOBS[name]).parameters},
