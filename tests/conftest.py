@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import os
+import sys
 from functools import partial
 from pathlib import Path
 
@@ -19,6 +20,11 @@ def spark(tmp_path_factory):
             "spark.sql.shuffle.partitions": "8",
             "spark.driver.memory": "4g",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("spark-warehouse")),
+            # Without its native library, Hadoop starts processes for each local file; these make that cheaper.
+            "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" * (sys.platform == "linux"),
+            "spark.sql.streaming.checkpointFileManagerClass": (
+                "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+            ),
         },
     )
     session.sparkContext.setLogLevel("ERROR")

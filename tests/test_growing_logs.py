@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -51,8 +52,7 @@ def effects(report, table) -> list[tuple]:
     return rows_of(report.where(f"table_name = '{table.name}'"), "run_number", *EFFECT)
 
 
-@pytest.mark.parametrize("job", GROWING, ids=lambda job: job.__name__)
-def test_a_rerun_over_grown_folders_equals_a_fresh_run(spark, tmp_path, job):
+def half_rerun_and_fresh(spark, tmp_path: Path, job) -> tuple[list[tuple], ...]:
     rows, later = messy_tables(seed=3), {}
     for table in GROWING[job]:
         rows[table.name], later[table] = rows[table.name][::2], rows[table.name][1::2]
@@ -66,7 +66,20 @@ def test_a_rerun_over_grown_folders_equals_a_fresh_run(spark, tmp_path, job):
     half = run("kept")
     for table, added in later.items():
         add_file(data_dir, table, added)
-    assert run("kept") == run("fresh") != half
+    return half, run("kept"), run("fresh")
+
+
+@pytest.fixture(scope="module")
+def reruns(spark, tmp_path_factory):
+    """The runs of all jobs, a few at a time: on small inputs a job mostly waits for planning."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {job: pool.submit(half_rerun_and_fresh, spark, tmp_path_factory.mktemp("grown"), job) for job in GROWING}
+
+
+@pytest.mark.parametrize("job", GROWING, ids=lambda job: job.__name__)
+def test_a_rerun_over_grown_folders_equals_a_fresh_run(reruns, job):
+    half, rerun, fresh = reruns[job].result()
+    assert rerun == fresh != half
 
 
 def test_only_crawls_that_gained_pages_are_loaded_again(spark, catalogue, warehouse_dir):
