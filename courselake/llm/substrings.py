@@ -171,8 +171,8 @@ def _cut_passages(rows: pa.StructArray) -> pa.StructArray:
 
 
 def repeated_passage_report(spark: SparkSession, data_dir: str, window_words: int = 35) -> DataFrame:
-    """How many words each document loses as repeated passages, and a digest of those that it keeps."""
+    """How many words each document loses as repeated passages, and a digest of those it keeps. NULL has none."""
     windows = Windows(window_words, min(window_words, Windows.minimiser_words))
     cleaned = remove_repeated_passages(read_documents(spark, data_dir).select("doc_id", "text"), windows)
-    kept_words = F.trim(F.regexp_replace("text", r"[\t-\r][\t-\r ]*+| [\t-\r ]++", " "))
+    kept_words = F.trim(F.regexp_replace(F.coalesce("text", F.lit("")), r"[\t-\r][\t-\r ]*+| [\t-\r ]++", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import hashlib
 import random
 import re
 from collections import Counter
@@ -102,6 +103,12 @@ def test_odd_rows_long_texts_and_extra_columns(spark):
     assert set(rows_of(cleaned, "row", "a.b", "version", "ranges")) == {("extra", "extra", 7, 7)}
 
 
+def test_odd_texts_have_the_digest_of_their_kept_words(spark, tmp_path):
+    rows = list(enumerate(ODD_TEXTS))
+    digests = [(*row[:3], hashlib.sha256(" ".join(row[3]).encode()).hexdigest()) for row in brute_force(rows, 35)]
+    assert rows_of(repeated_passage_report(spark, saved(documents(spark, rows), tmp_path))) == digests
+
+
 def test_a_group_of_copies_is_spread_over_many_buckets(spark):
     copies = documents(spark, [(number, prose(0, 35)) for number in range(3000)]).withColumn("version", F.lit(0))
     routes = substrings._shared_super_kmers(copies, Windows(), 100).select(F.inline("ranges"))
