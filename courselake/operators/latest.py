@@ -52,18 +52,29 @@ def current_rows(log: DataFrame, table: Table, columns: Sequence[str] | None = N
     return newest_per_key(_deciding_columns(log, table, columns), table.key).select(*columns)
 
 
-def merged_rows(stored: DataFrame | None, load: DataFrame, table: Table) -> DataFrame:
+def merged_rows(stored: DataFrame | None, load: DataFrame, table: Table, *, deal_first: bool = False) -> DataFrame:
     """The current rows after a load joins ``stored`` rows, if there are any, that hold each key once.
 
     ``count_loaded`` is the number of the load's rows with the key. ``merge_action`` is NULL if that is 0,
     and else "inserted", "kept", "refreshed" if only the stamp moved, or "updated".
+
+    Rows are reduced before the shuffle, so that a hot key never gathers in one task. ``deal_first``
+    is for rows known to fit in one task: it shares out the sorting that this task would do alone.
     """
     row, is_loaded, old, new = newest_first(*table.value_columns), F.col("is_loaded"), F.col("old"), F.col("new")
-    rows, figures = load.withColumn("is_loaded", F.lit(True)), [F.min(row).alias("new")]
+
+    def newest(candidate: Column) -> Column:
+        """The minimum of structs needs a sort. That of bare stamps is found in a hash table."""
+        if table.value_columns:
+            return F.min(candidate)
+        age = F.min(candidate["_age"])
+        return F.when(age.isNotNull(), F.struct(age.alias("_age")))
+
+    rows, figures = load.withColumn("is_loaded", F.lit(True)), [newest(row).alias("new")]
     action = F.lit("inserted")
     if stored is not None:
         rows = rows.unionByName(stored.withColumn("is_loaded", F.lit(False)))
-        figures.append(F.min(F.when(~is_loaded, row)).alias("old"))
+        figures.append(newest(F.when(~is_loaded, row)).alias("old"))
         action = (
             F.when(F.col("count_loaded") == 0, None)
             .when(old.isNull(), "inserted")
@@ -71,6 +82,7 @@ def merged_rows(stored: DataFrame | None, load: DataFrame, table: Table) -> Data
             .when(new == old.withField("_age", new["_age"]), "refreshed")
             .otherwise("updated")
         )
+    rows = rows.repartition(*table.key) if deal_first else rows
     merged = rows.groupBy(*table.key).agg(*figures, F.count_if(is_loaded).alias("count_loaded"))
     merged = merged.select("*", "new.*", F.timestamp_micros(-new["_age"]).alias(STAMP), action.alias("merge_action"))
     return merged.select(*table.columns, "count_loaded", "merge_action")

@@ -17,6 +17,7 @@ from courselake.parallel import map_concurrently
 from courselake.schemas import RAW_TABLES, TRAINERS, Table
 from courselake.sources.buckets import bucket_setting, set_buckets, split_by_keys, stage_filed
 from courselake.sources.catalogue import Catalogue
+from courselake.sources.files import Location
 from courselake.sources.ledger import Intake
 from courselake.sources.upkeep import merge_recent
 from courselake.sources.warehouse import Change, Contents, MissingTableError, Warehouse
@@ -30,6 +31,9 @@ ADOPTIONS_TABLE = "audit.adoptions"
 # of the table untouched to pay for a second scan.
 SMALL_LOAD_ROWS = 2_000_000
 SMALL_LOAD_SHARE = 0.1
+# Fewer bytes than a Parquet row group holds, in so few files that one task may be left to scan nearly all.
+ONE_TASK_BYTES = 32 << 20
+ONE_TASK_SEGMENTS = 4
 
 
 class CompactionError(RuntimeError):
@@ -64,10 +68,14 @@ def stage_compaction(warehouse: Warehouse, table: Table, contents: Contents) ->
     if not contents.segments or (contents.compact and keeps_layout):
         return None, Effect(rows_after=base_rows)
 
-    load = Contents(table.schema, contents.segments[contents.compact_base :]).read(spark)
+    appended = contents.segments[contents.compact_base :]
+    load = Contents(table.schema, appended).read(spark)
     touched, spared = split_by_keys(base, load, key) if keeps_layout else (base, ())
-    is_small = base_rows and load.count() <= min(SMALL_LOAD_ROWS, SMALL_LOAD_SHARE * base_rows)
-    merged = (with_small_load if is_small else merged_rows)(touched.read(spark) if base_rows else None, load, table)
+    held = touched.read(spark) if base_rows else None
+    if base_rows and load.count() <= min(SMALL_LOAD_ROWS, SMALL_LOAD_SHARE * base_rows):
+        merged = with_small_load(held, load, table)
+    else:
+        merged = merged_rows(held, load, table, deal_first=_fits_one_task(spark, touched.segments + appended))
 
     observation, new_rows = Observation(), F.zeroifnull(F.sum("count_loaded")).alias("count_new_rows")
     actions = [F.count_if(F.col("merge_action") == action).alias(f"count_{action}") for action in MERGE_ACTIONS]
@@ -82,6 +90,11 @@ def stage_compaction(warehouse: Warehouse, table: Table, contents: Contents) ->
     return Change(table.full_name, compacted, contents.segments, is_rewrite=True), effect
 
 
+def _fits_one_task(spark: SparkSession, segments: Sequence[str]) -> bool:
+    sizes = (Location(spark, segment).size() for segment in segments)
+    return len(segments) <= ONE_TASK_SEGMENTS and sum(sizes) <= ONE_TASK_BYTES
+
+
 def with_small_load(base: DataFrame, load: DataFrame, table: Table) -> DataFrame:
     """The ``merged_rows`` of a compact table and at most ``SMALL_LOAD_ROWS`` new ones.
 

@@ -9,18 +9,19 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from courselake.operators.joins import union_all
-from courselake.sources.files import literal
+from courselake.sources.files import Location, literal
 from courselake.sources.upkeep import merge_recent
 from courselake.sources.warehouse import Change, Contents, Warehouse
 
 LEDGER = "state.adopted_files"
 
 _LAST_RUN = "ledger.last_run"
-_FILE = ["table_name", "file_path", "file_size", "file_modification_time"]
+_FILE = ["file_path", "file_size", "file_modification_time"]
 
 
 class Intake:
@@ -29,19 +30,19 @@ class Intake:
     def __init__(self, warehouse: Warehouse, logs: Mapping[str, Contents]):
         self.run_number = warehouse.mark(_LAST_RUN, 0) + 1
         self._warehouse, self._logs = warehouse, logs
-        self._listings = {table: _listing(warehouse.spark, log) for table, log in logs.items() if log.segments}
         # Per table and path, whether the file is new.
         self._files: dict[str, dict[str, bool]] = {table: {} for table in logs}
-        if not self._listings:
+        self._folder_columns: dict[str, set[str]] = {table: set() for table in logs}
+        owners = {Location(warehouse.spark, path).uri(): table for table, log in logs.items() for path in log.segments}
+        if not owners:
             return
-        described = ("path", "_metadata.file_size", "_metadata.file_modification_time")
-        listed = union_all(files.select(F.lit(name), *described).toDF(*_FILE) for name, files in self._listings.items())
-        run_number = F.lit(self.run_number)
+        listed, run_number = _listing(warehouse.spark, owners), F.lit(self.run_number)
         if warehouse.exists(LEDGER):
             listed, run_number = listed.join(warehouse.read(LEDGER), _FILE, "left"), F.nvl("run_number", run_number)
-        self._entries = listed.withColumn("run_number", run_number)
-        for entry in self._entries.collect():
-            self._files[entry.table_name][entry.file_path] = entry.run_number == self.run_number
+        entries = listed.select(*_FILE, run_number.alias("run_number")).toArrow()
+        runs = zip(entries["file_path"].to_pylist(), entries["run_number"].to_pylist())
+        tables = [self._assign(path, run == self.run_number, owners) for path, run in runs]
+        self._entries = entries.add_column(0, "table_name", pa.array(tables, pa.string()))
 
     def adoption(self, table: str) -> Change:
         """The change that brings a table in step with its log. It points at the new files, and copies nothing.
@@ -58,7 +59,7 @@ class Intake:
         """The new files of a table's log, or a copy of their rows if folder names hold some of its columns."""
         log = self._logs[table]
         paths = tuple(sorted(path for path, is_new in self._files[table].items() if is_new))
-        if not paths or not set(log.schema.names) & set(self._listings[table].columns):
+        if not paths or not set(log.schema.names) & self._folder_columns[table]:
             return Contents(log.schema, paths)
         reader = self._warehouse.spark.read.schema(log.schema).option("basePath", log.segments[0])
         return self._warehouse.stage(table, reader.parquet(*map(literal, paths)).select(*log.schema.names)).added
@@ -67,12 +68,26 @@ class Intake:
         """Make the changes, and in the same step record that this run took in the new files of some tables."""
         taken = [table for table in tables if any(self._files[table].values())]
         if taken:
-            entries = self._entries.where((F.col("run_number") == self.run_number) & F.col("table_name").isin(taken))
+            is_taken = (pc.field("run_number") == self.run_number) & pc.field("table_name").isin(taken)
+            entries = self._warehouse.spark.createDataFrame(self._entries.filter(is_taken).combine_chunks())
             changes = [*changes, self._warehouse.stage(LEDGER, entries.coalesce(1))]
         self._warehouse.commit(changes, {_LAST_RUN: self.run_number})
         merge_recent(self._warehouse, [LEDGER], self.run_number)
 
+    def _assign(self, path: str, is_new: bool, owners: Mapping[str, str]) -> str | None:
+        """The table whose log holds a file. As for Spark's reader, only partition folders are part of a log."""
+        segment = path
+        while segment and segment not in owners:
+            segment = segment.rpartition("/")[0]
+        table, folders = owners[segment], path.removeprefix(segment).split("/")[1:-1]
+        if not all("=" in folder for folder in folders):
+            return None
+        self._files[table][path] = is_new
+        self._folder_columns[table].update(folder.partition("=")[0] for folder in folders)
+        return table
 
-def _listing(spark: SparkSession, log: Contents) -> DataFrame:
+
+def _listing(spark: SparkSession, segments: Iterable[str]) -> DataFrame:
     """A row per file. A Parquet scan would have to open each, and would not show one that is empty or broken."""
-    return spark.read.format("binaryFile").load([literal(segment) for segment in log.segments])
+    files = spark.read.load(list(map(literal, segments)), "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("path AS file_path", "_metadata.file_size", "_metadata.file_modification_time")

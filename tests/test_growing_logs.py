@@ -119,6 +119,18 @@ def test_a_log_may_keep_a_column_in_its_folder_names(spark, tmp_path, warehouse_
     assert rows_of(warehouse.read(INITIATIVE_TAGS.full_name), "tag_source") == [("featured",), ("programme",)]
 
 
+def test_one_listing_tells_the_logs_apart_and_takes_what_a_plain_read_sees(spark, tmp_path, warehouse_dir):
+    data_dir, warehouse = tmp_path / "crawl=1 [50%]", Warehouse(spark, warehouse_dir)
+    add_file(data_dir, COURSES, [{REF: "A"}])
+    add_file(data_dir, JOB_ROLES, [{REF: "B", ROLE: "Baker"}])
+    add_file(data_dir / "courses.parquet" / "drafts", COURSES, [{REF: "set aside"}])
+    source, tables = Catalogue(spark, str(data_dir)), [COURSES, JOB_ROLES]
+    assert (source.seed(warehouse, tables), source.seed(warehouse, tables)) == (tables, [])
+    for table, reference in zip(tables, "AB"):
+        assert rows_of(warehouse.read(table.full_name), REF) == rows_of(source.read(table), REF) == [(reference,)]
+    assert rows_of(warehouse.read(LEDGER), "table_name") == [("raw.courses",), ("raw.job_roles",)]
+
+
 def test_each_run_reports_what_its_files_did_and_the_ledger_names_it(spark, catalogue, warehouse_dir):
     def course(reference, day, title=None):
         return {REF: reference, STAMP: at(day), TITLE: title}
