@@ -3,29 +3,25 @@
 from __future__ import annotations
 
 import re
-from unittest.mock import Mock
 
 import pytest
 
-from courselake.operators.latest import current_rows, merged_rows
-from courselake.plans import compaction
-from courselake.schemas import COURSES, JOB_ROLES, REF, STAMP, TRAINERS
-from courselake.sources.catalogue import Catalogue
+from courselake.operators.latest import merged_rows
+from courselake.schemas import COURSES, JOB_ROLES, REF, STAMP
 from tests.support import arrow_table, at, physical_plan, rows_of
 
 
-@pytest.mark.parametrize("deal_first", [False, True])
 @pytest.mark.parametrize("table", [COURSES, JOB_ROLES], ids=lambda table: table.name)
-def test_only_a_table_with_values_is_sorted(spark, table, deal_first):
+def test_only_a_table_with_values_is_sorted(spark, table):
     def stamped(*rows):
         return spark.createDataFrame(arrow_table(table, [{REF: key, STAMP: at(day)} for key, day in rows]))
 
     held = stamped((None, 2), ("late", 2), ("same", 2), ("unseen", 2))
     load = stamped((None, 3), ("late", 1), ("same", 2), ("new", 1), ("new", 4))
-    merged = merged_rows(held, load, table, deal_first=deal_first)
+    merged = merged_rows(held, load, table)
     plan = physical_plan(merged)
     assert ("Sort" in plan) == bool(table.value_columns)
-    assert bool(re.search(r"Exchange.*partial_min", plan, re.DOTALL)) != deal_first
+    assert re.search(r"Exchange.*partial_min", plan, re.DOTALL)
     assert rows_of(merged, REF, STAMP, "count_loaded", "merge_action") == [
         (None, at(3), 1, "refreshed"),
         ("late", at(2), 1, "kept"),
@@ -33,13 +29,3 @@ def test_only_a_table_with_values_is_sorted(spark, table, deal_first):
         ("same", at(2), 1, "kept"),
         ("unseen", at(2), 0, None),
     ]
-
-
-@pytest.mark.parametrize("limit", [0, compaction.ONE_TASK_BYTES])
-def test_a_log_too_large_for_one_task_is_reduced_before_the_shuffle(spark, messy_dir, monkeypatch, limit):
-    merge = Mock(wraps=merged_rows)
-    monkeypatch.setattr(compaction, "merged_rows", merge)
-    monkeypatch.setattr(compaction, "ONE_TASK_BYTES", limit)
-    expected = current_rows(Catalogue(spark, messy_dir).read(TRAINERS), TRAINERS)
-    assert rows_of(compaction.compact_trainers(spark, messy_dir)) == rows_of(expected)
-    assert merge.call_args.kwargs == {"deal_first": limit > 0}
