@@ -2,6 +2,7 @@
 
 Each body is parsed once for all the tables it feeds, and the appends of a load are one commit.
 Loading the same responses again, or older ones late, leaves the compacted tables as they are.
+A later load tells from the narrow columns what is left to do, and reads bodies only from the files that hold it.
 """
 
 from __future__ import annotations
@@ -42,7 +43,8 @@ from courselake.sources.scratch import stored
 from courselake.sources.warehouse import Change, Warehouse
 
 LOADED_CRAWLS = "state.loaded_crawls"
-LOADED_RESPONSES = "state.loaded_responses"
+# Every detail response that a load has parsed, and whether it was left ``waiting`` for its course to be listed.
+JUDGED_RESPONSES = "state.judged_responses"
 
 # Ids alone are unique only within one landing table.
 _DELIVERY = ["response_id", "request_key", STAMP]
@@ -126,27 +128,31 @@ def load_details(source: Catalogue, warehouse: Warehouse, resume_key: str | None
     try:
         worklist = course_keys(known.read(COURSES), resume_key)
         with parsed_once(_pending_documents(source, warehouse, worklist)) as parsed:
-            loaded = {LOADED_RESPONSES: parsed.where(is_accepted()).select(*_DELIVERY)}
-            warehouse.commit(stage_load(warehouse, detail_tables(parsed), rejects(parsed), **loaded))
+            tables = detail_tables(parsed.where(~F.col("waiting")))
+            judged = {JUDGED_RESPONSES: parsed.select(*_DELIVERY, "waiting")}
+            warehouse.commit(stage_load(warehouse, tables, rejects(parsed), **judged))
     finally:
         compact_tables(warehouse, DETAIL_TABLES)
 
 
 def _pending_documents(source: Catalogue, warehouse: Warehouse, worklist: DataFrame) -> DataFrame:
-    """Of the responses that no earlier load took, the rejected ones and the answers to the worklist, parsed.
+    """The responses that no load has parsed yet, and the ``waiting`` ones that the worklist now asks for, parsed.
 
     Which those are is decided without the bodies, and sent to where the bodies lie as one table of ids:
     the exceptions in a first load, which takes nearly everything, and the pending ones in later loads.
+    An accepted answer to a key that is not on the worklist waits, and its document is not kept.
     """
     deliveries = source.deliveries(DETAIL_RESPONSES, "request_key", STAMP)
     deliveries = skew_join(deliveries, worklist.withColumn("wanted", F.lit(True)), "request_key", "left")
     deliveries = deliveries.withColumn("unwanted", F.isnull("wanted"))
-    if warehouse.exists(LOADED_RESPONSES):
-        noted, how = deliveries.join(warehouse.read(LOADED_RESPONSES), _DELIVERY, "anti"), "inner"
+    if warehouse.exists(JUDGED_RESPONSES):
+        judged, stands = warehouse.read(JUDGED_RESPONSES), ~F.col("waiting") | F.col("unwanted")
+        noted, how = skew_join(deliveries, judged, _DELIVERY, "anti", nulls_match=True, condition=stands), "inner"
     else:
         noted, how = deliveries.where(F.col("unwanted") | (F.col("copies") > 1)), "left"
     parsed = parse_documents(source.responses(DETAIL_RESPONSES, noted.select("response_id", "first", "unwanted"), how))
-    return parsed.where(~(F.col("unwanted").eqNullSafe(True) & is_accepted())).drop("unwanted")
+    waiting = F.col("unwanted").eqNullSafe(True) & is_accepted()
+    return parsed.withColumns({"waiting": waiting, "document": F.when(~waiting, F.col("document"))}).drop("unwanted")
 
 
 def stage_load(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from courselake.functions.readers import with_types
 from courselake.functions.text import has_text
 from courselake.operators.bloom import sieved_join
-from courselake.operators.joins import BROADCAST_IDS, having_keys, union_all
+from courselake.operators.joins import BROADCAST_IDS, having_keys, skew_join, union_all
 from courselake.operators.latest import current_rows, newest_per_key
 from courselake.schemas import (
     ADDRESSES,
@@ -37,6 +37,7 @@ from courselake.schemas import (
 from courselake.sources.buckets import read_bucketed, split_by_keys
 from courselake.sources.files import Location, file_stream, literal
 from courselake.sources.ledger import Intake
+from courselake.sources.scratch import stored
 from courselake.sources.warehouse import Change, Contents, MissingTableError, Warehouse
 
 # A stream works off a backlog in batches of at most this many files.
@@ -122,11 +123,14 @@ class Catalogue:
         Redeliveries are found from the id column and dropped by their place in the files. No body is
         shuffled, or if there are too many to broadcast, only those that a Bloom filter suspects. A caller
         may pass the ``deliveries`` to join: all that have copies and any others, with columns of its own,
-        or if ``how`` is "inner" just those that it wants.
+        or if ``how`` is "inner" just those that it wants. Then no body is read from a file without any.
         """
         if deliveries is None:
             deliveries = self.deliveries(table).where(F.col("copies") > 1).drop("copies")
         rows = self._placed(table)
+        if how == "inner" and self.contents(table).segments:
+            deliveries = stored(deliveries)
+            rows = _in_files_of(rows, deliveries)
         joined = sieved_join(rows, deliveries, "response_id", how, at_most=BROADCAST_IDS, known_bound=rows.count())
         return joined.where(F.col("place") == F.nvl("first", "place")).drop("place", "first")
 
@@ -244,3 +248,10 @@ class Catalogue:
 
     def _plain_path(self, table: Table) -> str:
         return f"{self.root}/{table.name}.parquet"
+
+
+def _in_files_of(placed: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """Spark applies a filter on the path to its list of files, so the other files are not opened."""
+    path = F.col("_metadata.file_path")
+    holders = skew_join(placed.select(F.col("place").alias("first"), path), deliveries, "first", "semi")
+    return placed.where(path.isin([row.file_path for row in holders.select("file_path").distinct().collect()]))

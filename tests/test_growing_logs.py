@@ -8,10 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
+from courselake.plans import ingest
 from courselake.plans.compaction import ADOPTIONS_TABLE, CompactionError, adopt_new_files, compact_trainers
 from courselake.plans.incremental import VENUE_USAGE, incremental_venue_refresh, upsert_course_runs
 from courselake.plans.ingest import ingest_details, ingest_listings
 from courselake.plans.pruning import prune_detail_responses
+from courselake.plans.rejects import REJECTS_TABLE
 from courselake.schemas import (
     COURSE_RUNS,
     COURSES,
@@ -33,8 +35,8 @@ from courselake.sources.ledger import LEDGER
 from courselake.sources.warehouse import Warehouse
 from courselake.streaming.ingest import stream_ingest_listings
 from tests.messy import messy_tables
-from tests.payloads import group, page
-from tests.support import add_file, arrow_table, at, fail_on_call, rows_of, write_catalogue
+from tests.payloads import document, group, page
+from tests.support import add_file, arrow_table, at, fail_on_call, rows_of, spark_work, write_catalogue
 
 GROWING = {
     compact_trainers: [TRAINERS],
@@ -94,6 +96,49 @@ def test_only_crawls_that_gained_pages_are_loaded_again(spark, catalogue, wareho
     assert rows_of(appended.read(spark), REF) == [("B",), ("C",)]
 
 
+def watched_parsing(monkeypatch, parser: str, key: str) -> list[tuple[list, int]]:
+    """For each load from now on, the keys of the responses that it parses, and the rows read to get their bodies."""
+    parse, loads = getattr(ingest, parser), []
+
+    def noting(responses):
+        with spark_work(responses.sparkSession) as work:
+            keys = [value for (value,) in rows_of(responses, key)]
+        loads.append((keys, work["read"]))
+        return parse(responses)
+
+    monkeypatch.setattr(ingest, parser, noting)
+    return loads
+
+
+def test_a_later_detail_load_opens_only_the_files_with_work_left(spark, tmp_path, warehouse_dir, monkeypatch):
+    loaded, failed = [document("A") for _ in range(500)], document("A", status=503)
+    landed = [*loaded, failed, document(None), document("unlisted")]
+    data_dir = write_catalogue(tmp_path / "in [50%]", courses=[{REF: "A"}, {REF: "B"}], detail_responses=landed)
+
+    def references() -> list[str]:
+        return [reference for (reference,) in rows_of(ingest_details(spark, data_dir, warehouse_dir), REF)]
+
+    assert references() == ["A"]
+    loads = watched_parsing(monkeypatch, "parse_documents", "request_key")
+    add_file(data_dir, DETAIL_RESPONSES, [*[document("B")] * 2, loaded[0], failed])
+    assert references() == ["A", "B"]
+    add_file(data_dir, COURSES, [{REF: "unlisted"}])
+    assert references() == references() == ["A", "B", "unlisted"]
+    assert [(keys, read > len(loaded)) for keys, read in loads] == [(["B"], False), (["unlisted"], True), ([], False)]
+    assert rows_of(Warehouse(spark, warehouse_dir).read(REJECTS_TABLE), "status") == [(503,)]
+
+
+def test_a_later_listing_load_opens_only_the_files_of_changed_crawls(spark, catalogue, warehouse_dir, monkeypatch):
+    data_dir = catalogue(listing_pages=[page(group("A"), offset=24 * number) for number in range(500)])
+    add_file(data_dir, LISTING_PAGES, [page(group("B"), crawl=2)])
+    ingest_listings(spark, data_dir, warehouse_dir)
+    loads = watched_parsing(monkeypatch, "parse_pages", "crawl_id")
+    add_file(data_dir, LISTING_PAGES, [page(group("C"), crawl=2, offset=24)])
+    assert rows_of(ingest_listings(spark, data_dir, warehouse_dir), REF) == [("A",), ("B",), ("C",)]
+    ((crawls, read),) = loads
+    assert crawls == [2, 2] and read < 10
+
+
 def test_a_file_that_is_written_anew_is_taken_in_again_and_one_that_is_gone_is_let_go(spark, tmp_path, warehouse_dir):
     warehouse, log = Warehouse(spark, warehouse_dir), tmp_path / "in" / "courses.parquet"
 
