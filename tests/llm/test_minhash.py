@@ -8,10 +8,19 @@ import numpy as np
 import pytest
 
 from courselake.llm import minhash
+from courselake.llm.corpus import read_documents
 from courselake.llm.minhash import drop_near_duplicates, group_near_duplicates, near_duplicate_groups
 from courselake.llm.sketches import Similarity, shingle_sets
 from courselake.operators.joins import BROADCAST_SETTING
-from tests.llm.corpora import ODD_TEXTS, assert_job_matches_sql, documents, prose, strings, with_clashing_columns
+from tests.llm.corpora import (
+    ODD_TEXTS,
+    assert_job_matches_sql,
+    documents,
+    prose,
+    sample_texts,
+    strings,
+    with_clashing_columns,
+)
 from tests.support import in_order, rows_of
 
 
@@ -23,7 +32,7 @@ def shingles(text: str | None, size: int) -> set[tuple[bytes, ...]]:
 def brute_force(texts: list[str | None], size: int) -> list[tuple]:
     sets, groups = [shingles(text, size) for text in texts], np.arange(len(texts))
     for one, other in combinations(range(len(texts)), 2):
-        if sets[one] and 100 * len(sets[one] & sets[other]) >= 80 * len(sets[one] | sets[other]):
+        if (common := len(sets[one] & sets[other])) and 100 * common >= 80 * len(sets[one] | sets[other]):
             groups[groups == max(groups[one], groups[other])] = min(groups[one], groups[other])
     return [(number, len(sets[number]), group, number == group) for number, group in enumerate(groups.tolist())]
 
@@ -55,6 +64,14 @@ def test_the_sample_matches_sql(spark, sample_dir):
     assert_job_matches_sql(spark, near_duplicate_groups, sample_dir, "documents")
 
 
+def test_the_sample_keeps_what_brute_force_does_when_nothing_is_broadcast(spark, sample_dir, configure):
+    configure({BROADCAST_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    ids, texts = zip(*sorted(sample_texts(sample_dir).items()))
+    expected = [(ids[number],) for number, *_, kept in brute_force(list(texts), 5) if kept]
+    assert len(expected) < len(ids)
+    assert rows_of(drop_near_duplicates(read_documents(spark, sample_dir)), "doc_id") == expected
+
+
 def test_blocks_lose_no_link_in_a_large_ragged_group(spark, many_partitions):
     draw, base, banner = random.Random(1), prose("base", 120), prose("banner", 14)
     cloud = [edited(base, draw.randrange(10), draw) for _ in range(150)]
