@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import logging
+import math
+from collections.abc import Callable
 from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,8 @@ DEFAULT_LEDGER = "audit.detail_batches"
 
 # One small batch would leave a cluster idle, so the next few are written while it is.
 COMMITS_UNDER_WAY = 4
+# A commit costs several Spark jobs and files however little it holds, so the batches of a long load share so many.
+COMMITS_PER_RUN = 12
 
 _COUNTED = {"count_documents": COURSE_DETAILS, **DETAIL_CHILDREN}
 
@@ -36,18 +40,21 @@ def load_in_batches(
     warehouse: Warehouse,
     *,
     batch_size: int = BATCH_SIZE,
-    batches_per_commit: int = 1,
+    batches_per_commit: int | None = None,
     max_batches: int | None = None,
     ledger: str = DEFAULT_LEDGER,
 ) -> DataFrame:
     """Append the documents of ``keys`` to the detail tables, batch by batch, and return the ledger.
 
-    A batch's rows and its ledger entry are one commit, and batches commit in key order. A restart
+    A batch's rows and its ledger entry commit together, and batches commit in key order. A restart
     therefore takes up exactly the keys after the ledger's last. ``max_batches`` ends this run early;
-    a separate load over the same keys needs a ``ledger`` of its own. A commit costs a few Spark jobs,
-    so give millions of courses a larger ``batch_size``, or several ``batches_per_commit``.
+    a separate load over the same keys needs a ``ledger`` of its own.
+
+    In a long load, consecutive batches are written by the same Spark jobs, and so finish and commit
+    at the same moment; ``batches_per_commit`` fixes how many. If a batch fails, all before it are
+    committed before the error is raised. A killed run loses only the batches that were being written.
     """
-    if batches_per_commit < 1:
+    if batches_per_commit is not None and batches_per_commit < 1:
         raise ValueError("batches_per_commit must be at least 1")
     committed, last_key = 0, None
     if warehouse.exists(ledger):
@@ -58,31 +65,53 @@ def load_in_batches(
     pending = in_batches(keys, "request_key", batch_size)
     if max_batches is not None:
         pending = pending.where(F.col("batch_id") < max_batches)
+    count = (pending.agg(F.max("batch_id")).first()[0] or 0) + 1
+    together = batches_per_commit or math.ceil(count / COMMITS_PER_RUN)
+    parts = [range(committed, committed + count)[start : start + together] for start in range(0, count, together)]
     pending = pending.select(
         "request_key",
         (F.col("batch_id") + committed).alias("batch_id"),
-        F.floor(F.col("batch_id") / batches_per_commit).alias("commit"),
+        F.floor(F.col("batch_id") / together).alias("commit"),
     )
-    commits = (pending.agg(F.max("commit")).first()[0] or 0) + 1
 
     wanted = without_copies(responses).join(answers_to(responses, pending), "response_id")
 
-    def stage(commit: int) -> list[Change]:
-        in_commit = F.col("commit") == commit
-        return _stage_batches(pending.where(in_commit), wanted.where(in_commit), warehouse, ledger)
+    def stage(batches: range) -> list[Change]:
+        in_commit = F.col("commit") == (batches[0] - committed) // together
+        chosen = in_commit & F.col("batch_id").between(batches[0], batches[-1])
+        return _stage_batches(pending.where(chosen), wanted.where(chosen), warehouse, ledger)
 
     with scratch_space(warehouse.spark) as store:
-        if commits > 1:
+        if len(parts) > 1:
             # Filed by commit, the responses are scanned once in all instead of once per commit.
             pending, wanted = store(pending), store(wanted.hint("rebalance", "commit"), "commit")
-        with closing(map_ahead(warehouse.spark, stage, range(commits), COMMITS_UNDER_WAY)) as staged:
-            for commit, changes in enumerate(staged):
+        with closing(map_ahead(warehouse.spark, stage, parts, COMMITS_UNDER_WAY)) as staged:
+            for number, batches in enumerate(parts, 1):
+                try:
+                    changes = next(staged)
+                except Exception:
+                    _commit_up_to_failure(batches, stage, warehouse)
+                    raise
                 warehouse.commit(changes)
-                merge_recent(warehouse, [change.table for change in changes], commit + 1)
-                log.info("Committed part %d of %d of the detail load", commit + 1, commits)
+                merge_recent(warehouse, [change.table for change in changes], number)
+                log.info("Committed part %d of %d of the detail load", number, len(parts))
     return warehouse.read(ledger)
 
 
+def _commit_up_to_failure(batches: range, stage: Callable[[range], list[Change]], warehouse: Warehouse) -> None:
+    """Of some batches that failed together, find the first bad one by halving, and commit those before it."""
+    while len(batches) > 1:
+        half = batches[: len(batches) // 2]
+        try:
+            changes = stage(half)
+        except Exception as error:
+            log.warning("Could not write batches %d to %d: %s", half[0], half[-1], error)
+            batches = half
+        else:
+            warehouse.commit(changes)
+            batches = batches[len(half) :]
+
+
 def _stage_batches(keys: DataFrame, responses: DataFrame, warehouse: Warehouse, ledger: str) -> list[Change]:
     with parsed_once(parse_documents(responses)) as documents:
         frames = {table.full_name: rows for table, rows in detail_tables(documents, ["batch_id"]).items()}
@@ -111,7 +140,7 @@ def resume_detail_ingest(
     *,
     resume_key: str | None = None,
     batch_size: int = BATCH_SIZE,
-    batches_per_commit: int = 1,
+    batches_per_commit: int | None = None,
     max_batches: int | None = None,
     ledger: str = DEFAULT_LEDGER,
 ) -> DataFrame:
