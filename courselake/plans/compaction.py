@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from courselake.functions.dates import load_stamp
 from courselake.operators.joins import union_all
-from courselake.operators.latest import MERGE_ACTIONS, merged_rows
+from courselake.operators.latest import MERGE_ACTIONS, merged_in_ranges, merged_rows
 from courselake.parallel import map_concurrently
 from courselake.schemas import RAW_TABLES, TRAINERS, Table
 from courselake.sources.buckets import bucket_setting, set_buckets, split_by_keys, stage_filed
@@ -67,7 +67,8 @@ def stage_compaction(warehouse: Warehouse, table: Table, contents: Contents) ->
     load = Contents(table.schema, contents.segments[contents.compact_base :]).read(spark)
     touched, spared = split_by_keys(base, load, key) if keeps_layout else (base, ())
     is_small = base_rows and load.count() <= min(SMALL_LOAD_ROWS, SMALL_LOAD_SHARE * base_rows)
-    merged = (with_small_load if is_small else merged_rows)(touched.read(spark) if base_rows else None, load, table)
+    merge = merged_in_ranges if table.value_columns and contents.is_large(spark) else merged_rows
+    merged = (with_small_load if is_small else merge)(touched.read(spark) if base_rows else None, load, table)
 
     observation, new_rows = Observation(), F.zeroifnull(F.sum("count_loaded")).alias("count_new_rows")
     actions = [F.count_if(F.col("merge_action") == action).alias(f"count_{action}") for action in MERGE_ACTIONS]

@@ -5,9 +5,12 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
-from courselake.operators.latest import merged_rows
-from courselake.schemas import COURSES, JOB_ROLES, REF, STAMP
+from courselake.operators import latest
+from courselake.operators.latest import merged_in_ranges, merged_rows
+from courselake.schemas import COURSES, JOB_ROLES, REF, STAMP, TITLE, TRAINERS
+from courselake.sources.catalogue import Catalogue
 from tests.support import arrow_table, at, physical_plan, rows_of
 
 
@@ -29,3 +32,23 @@ def test_only_a_table_with_values_is_sorted(spark, table):
         ("same", at(2), 1, "kept"),
         ("unseen", at(2), 0, None),
     ]
+
+
+@pytest.mark.parametrize("table", [COURSES, TRAINERS], ids=lambda table: table.name)
+def test_ranges_merge_alike_and_sort_nothing_before_their_shuffle(spark, messy_dir, table):
+    earlier, load = Catalogue(spark, messy_dir).read(table).randomSplit([0.5, 0.5], seed=1)
+    held, load = merged_rows(None, earlier, table).select(*table.columns).localCheckpoint(), load.localCheckpoint()
+    merged = merged_in_ranges(held, load, table)
+    _, before_shuffle = physical_plan(merged).split("Exchange")
+    assert "Sort" not in before_shuffle
+    assert rows_of(merged) == rows_of(merged_rows(held, load, table))
+
+
+def test_ranges_are_bounded_and_a_hot_key_is_reduced_where_it_is_read(spark, monkeypatch):
+    monkeypatch.setattr(latest, "ROWS_PER_RANGE", 100)
+    rows = [{REF: f"C{number}" if number % 3 else None, TITLE: str(number)} for number in range(3000)]
+    load = spark.createDataFrame(arrow_table(COURSES, rows))
+    merged = merged_in_ranges(None, load, COURSES)
+    assert re.search(r"Exchange hashpartitioning.*partial_min", physical_plan(merged), re.DOTALL)
+    assert max(rows_of(merged.groupBy(F.spark_partition_id()).count(), "count")) < (150,)
+    assert rows_of(merged) == rows_of(merged_rows(None, load, COURSES))
