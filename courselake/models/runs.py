@@ -7,9 +7,7 @@ from pyspark.sql import functions as F
 
 from courselake.functions.dates import days_between
 from courselake.functions.geo import venue_key
-from courselake.functions.measures import sorted_set
 from courselake.functions.readers import read_date
-from courselake.functions.text import null_to_empty
 from courselake.models.context import with_course_context
 from courselake.schemas import (
     ADDRESS,
@@ -55,17 +53,13 @@ def rosters(trainers: DataFrame) -> DataFrame:
     """Each run's distinct trainer UUIDs and their number.
 
     A NULL UUID is listed as "" but not counted, while a UUID of "" is both. Run and UUID are part
-    of the log's key, so it need not be compacted first. Repeats are dropped across the cluster, so
-    the task that builds a list receives no more than goes into it.
+    of the log's key, so it need not be compacted first. Each task sends a run's UUIDs as one set,
+    so they cross a single shuffle, without the repeats.
     """
-    return (
-        trainers.select(RUN, TRAINER)
-        .distinct()
-        .groupBy(RUN)
-        .agg(
-            sorted_set(null_to_empty(TRAINER)).alias("trainer_uuids"),
-            F.count(TRAINER).alias("count_trainers_with_info"),
-        )
+    known = F.collect_set(TRAINER)
+    listed = F.when(F.bool_or(F.isnull(TRAINER)), F.array_union(known, F.array(F.lit("")))).otherwise(known)
+    return trainers.groupBy(RUN).agg(
+        F.sort_array(listed).alias("trainer_uuids"), F.size(known).cast("long").alias("count_trainers_with_info")
     )
 
 

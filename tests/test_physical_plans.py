@@ -7,14 +7,15 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from courselake.models import courses
+from courselake.models import courses, runs
 from courselake.normalise.details import detail_trainers
 from courselake.normalise.listings import listing_areas
 from courselake.operators.joins import skew_join, spread
 from courselake.operators.latest import first_per_key
-from courselake.schemas import REF, RUN, RUN_START, STAMP, TRAINERS
+from courselake.schemas import REF, RUN, RUN_START, STAMP, TRAINER, TRAINERS
 from courselake.sources.catalogue import Catalogue
-from tests.support import physical_plan
+from courselake.sources.warehouse import Warehouse
+from tests.support import frame, physical_plan, rows_of
 
 
 def test_compaction_drops_old_rows_before_its_only_shuffle(spark, messy_dir):
@@ -80,3 +81,20 @@ def test_redeliveries_are_dropped_without_shuffling_a_body(spark, messy_dir, job
     with_bodies, ids_only = physical_plan(job(spark, messy_dir)).split("BroadcastExchange")
     assert "Exchange" not in with_bodies and "body" not in ids_only
     assert "EqualTo(status,200)" in with_bodies
+
+
+def test_rosters_cross_one_shuffle(spark):
+    links = [("R1", "b"), ("R1", "a"), ("R1", "b"), ("R2", None), ("R3", None), ("R3", ""), (None, "a")]
+    rosters = runs.rosters(frame(spark, f"{RUN} string, {TRAINER} string", links))
+    assert physical_plan(rosters).count("Exchange hashpartitioning") == 1
+    assert rows_of(rosters) == [(None, ["a"], 1), ("R1", ["a", "b"], 2), ("R2", [""], 0), ("R3", [""], 1)]
+
+
+def test_tables_are_written_with_zstandard_unless_the_session_has_a_codec(spark, warehouse_dir, configure):
+    def codecs() -> set[str]:
+        written = Warehouse(spark, warehouse_dir).replace("raw.numbers", spark.range(3))
+        return {file.split(".")[-2] for file in written.inputFiles()}
+
+    assert codecs() == {"zstd"}
+    configure({"spark.sql.parquet.compression.codec": "snappy"})
+    assert codecs() == {"snappy"}
