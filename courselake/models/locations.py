@@ -54,9 +54,12 @@ def geocoded(venues: DataFrame, addresses: DataFrame) -> DataFrame:
     )
 
 
+def records(catalogue: Catalogue) -> DataFrame:
+    return geocoded(usage_by_venue(catalogue.current(COURSE_RUNS)), catalogue.addresses())
+
+
 def build(catalogue: Catalogue) -> DataFrame:
-    venues = geocoded(usage_by_venue(catalogue.current(COURSE_RUNS)), catalogue.addresses())
-    return venues.orderBy(POSTAL_CODE, "address_room", "address_room_uuid")
+    return records(catalogue).orderBy(POSTAL_CODE, "address_room", "address_room_uuid")
 
 
 def model_locations(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -50,8 +50,12 @@ def busiest_first(scorecard: DataFrame) -> DataFrame:
     return scorecard.orderBy(F.desc_nulls_last(ATTENDEES), *PROVIDER)
 
 
+def records(catalogue: Catalogue) -> DataFrame:
+    return provider_scorecard(courses_with_attendance(catalogue))
+
+
 def build(catalogue: Catalogue) -> DataFrame:
-    return busiest_first(provider_scorecard(courses_with_attendance(catalogue)))
+    return busiest_first(records(catalogue))
 
 
 def model_providers(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

@@ -91,14 +91,17 @@ def in_published_order(runs: DataFrame) -> DataFrame:
     return runs.orderBy(F.desc(REF), RUN)
 
 
-def build(catalogue: Catalogue) -> DataFrame:
-    runs = run_table(
+def records(catalogue: Catalogue) -> DataFrame:
+    return run_table(
         catalogue.current(COURSE_RUNS),
         catalogue.current(COURSES, REF, UEN, PROVIDER_NAME),
         catalogue.areas(AREA_TEXT),
         catalogue.read(TRAINERS),
     )
-    return in_published_order(runs)
+
+
+def build(catalogue: Catalogue) -> DataFrame:
+    return in_published_order(records(catalogue))
 
 
 def model_course_runs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:

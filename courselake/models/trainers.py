@@ -113,7 +113,7 @@ def portfolios(links: DataFrame) -> DataFrame:
 
 
 def trainer_table(described: DataFrame, runs: DataFrame, taught: DataFrame, as_of: date) -> DataFrame:
-    """Combine profiles, run counts and portfolios into one row per trainer, those with the most areas first."""
+    """Combine profiles, run counts and portfolios into one row per trainer."""
     return (
         described.join(runs, TRAINER)
         .join(taught, TRAINER)
@@ -135,16 +135,19 @@ def trainer_table(described: DataFrame, runs: DataFrame, taught: DataFrame, as_o
             birth_year(F.col(ID_NUMBER)).cast("string").alias("year_of_birth"),
             age_label(F.col(ID_NUMBER), as_of).alias("age"),
         )
-        .orderBy(F.desc("count_areas_of_training"), TRAINER)
     )
 
 
-def build(catalogue: Catalogue, as_of: date | None = None) -> DataFrame:
+def records(catalogue: Catalogue, as_of: date | None = None) -> DataFrame:
     rows = identified_rows(catalogue)
     links = bridge(rows, complete_partners(catalogue), catalogue.areas(AREA_TEXT))
     return trainer_table(profiles(rows), run_counts(rows), portfolios(links), or_today(as_of))
 
 
+def build(catalogue: Catalogue, as_of: date | None = None) -> DataFrame:
+    return records(catalogue, as_of).orderBy(F.desc("count_areas_of_training"), TRAINER)
+
+
 def model_trainers(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date | None = None
 ) -> DataFrame:

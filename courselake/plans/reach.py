@@ -23,6 +23,7 @@ from courselake.functions.geo import venue_key
 from courselake.functions.text import has_text
 from courselake.models.courses import IS_LISTED, SOURCE_KEY, SOURCE_TABLES
 from courselake.models.providers import PROVIDER
+from courselake.operators.bloom import sieved_to_keys
 from courselake.operators.joins import having_keys, union_all
 from courselake.schemas import (
     AREA,
@@ -105,7 +106,7 @@ class Reach:
         """Two addresses can share a venue key, so a loaded run may have moved although its key is the same."""
         loaded = having_keys(union_all(runs), self.loaded[COURSE_RUNS].select(RUN))
         keys = self._distinct(VENUE, loaded).dropna()
-        held_there = having_keys(self.catalogue.current(COURSE_RUNS).select("*", venue_key()), keys).drop(VENUE)
+        held_there = sieved_to_keys(self.catalogue.current(COURSE_RUNS).select("*", venue_key()), keys).drop(VENUE)
         return Scope(keys, self.catalogue.with_rows({COURSE_RUNS: held_there}))
 
     def _distinct(self, key: str, *frames: DataFrame) -> DataFrame:
@@ -115,5 +116,6 @@ class Reach:
     def _with_context(self, table: Table, keys: DataFrame, *of_their_courses: Table) -> Catalogue:
         """One table's rows with the keys, and of some other tables the rows about the same courses."""
         rows = self.store(self.catalogue.look_up(table, keys))
-        context = {other: self.catalogue.look_up(other, rows.select(REF)) for other in of_their_courses}
+        references = self._distinct(REF, rows)
+        context = {other: self.catalogue.look_up(other, references) for other in of_their_courses}
         return self.catalogue.with_rows({table: rows, **context})

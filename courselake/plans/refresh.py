@@ -152,21 +152,24 @@ def traced_runs(warehouse: Warehouse) -> DataFrame:
     """The run model, with the loads that ever added or changed each run and one figure from each other model.
 
     Those are its course's fee, its provider's attendees, the runs at its venue, and the sum of its
-    trainers' numbers of partners; each is NULL without a match.
+    trainers' numbers of partners; each is NULL without a match. They are looked up for the run ids
+    alone and gathered, so that the wide rows cross one shuffle.
     """
     published = warehouse.read(runs.TABLE)
-    loads = warehouse.read(RUN_CHANGES_TABLE).groupBy(RUN).agg(F.collect_set("load").alias("changed_by"))
-    in_load_order = F.array_intersect(F.lit(list(LOADS)), F.coalesce("changed_by", F.array()))
-    traced = skew_join(published, loads, RUN, "left", nulls_match=True).withColumn("changed_by", in_load_order)
-
     staffed = published.select(RUN, F.explode("trainer_uuids").alias(TRAINER))
     partners = skew_join(staffed, warehouse.read(trainers.TABLE).select(TRAINER, "count_training_partners"), TRAINER)
     figures = [
         warehouse.read(courses.TABLE).select(REF, "course_fees_sgd"),
         warehouse.read(providers.TABLE).select(*providers.PROVIDER, F.col(ATTENDEES).alias("provider_attendees")),
         warehouse.read(locations.TABLE).groupBy(VENUE).agg(F.max("count_course_runs").alias("venue_runs")),
-        partners.groupBy(RUN).agg(F.sum("count_training_partners").alias("trainer_partners")),
     ]
-    for figure in figures:
-        traced = skew_join(traced, figure, figure.columns[:-1], "left")
-    return traced
+    found = [skew_join(published.select(RUN, *figure.columns[:-1]), figure, figure.columns[:-1]) for figure in figures]
+    in_load_order = F.array(*[F.when(F.bool_or(F.col("load") == load), load) for load in LOADS])
+    facts = union_all([warehouse.read(RUN_CHANGES_TABLE), *found, partners])
+    traces = facts.groupBy(RUN).agg(
+        F.array_compact(in_load_order).alias("changed_by"),
+        *[F.max(figure.columns[-1]).alias(figure.columns[-1]) for figure in figures],
+        F.sum("count_training_partners").alias("trainer_partners"),
+    )
+    traced = skew_join(published, traces, RUN, "left", nulls_match=True)
+    return traced.withColumn("changed_by", F.coalesce("changed_by", F.array()))

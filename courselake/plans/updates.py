@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from courselake.functions.dates import load_stamp, or_today
+from courselake.functions.measures import row_digest
 from courselake.models import courses, locations, providers, runs, trainers
-from courselake.operators.joins import having_keys, skew_join
+from courselake.operators.bloom import is_worth_sieving, sieve_by_keys
+from courselake.operators.joins import having_keys, skew_join, union_all
 from courselake.parallel import map_concurrently
 from courselake.plans.reach import VENUE, Reach, Revision, Scope
 from courselake.schemas import ADDRESSES, RAW_TABLES, RUN, TRAINER, UEN
@@ -51,6 +53,12 @@ def model_builders(as_of: date | None = None) -> dict[str, Callable[[Catalogue],
     return {**builders, trainers.TABLE: partial(trainers.build, as_of=or_today(as_of))}
 
 
+def record_builders(as_of: date | None = None) -> dict[str, Callable[[Catalogue], DataFrame]]:
+    """Like ``model_builders`` without the final sort, for rows that are only compared with others or put among them."""
+    builders = {model.TABLE: model.records for model in (runs, providers, locations)}
+    return {courses.TABLE: courses.build, **builders, trainers.TABLE: partial(trainers.records, as_of=or_today(as_of))}
+
+
 def update_models(
     warehouse: Warehouse, as_of: date | None = None, *, load: str = "refresh", rebuild: bool = False
 ) -> list[str]:
@@ -77,7 +85,8 @@ def update_models(
 
     with scratch_space(spark) as store:
         builders = {**model_builders(as_of), courses.TABLE: courses.traceable}
-        update = _Update(warehouse, builders, store, built["number"] + 1, load)
+        revisers = {**record_builders(as_of), courses.TABLE: courses.traceable}
+        update = _Update(warehouse, builders, revisers, store, built["number"] + 1, load)
         stale = [model for model in builders if not arrived or model not in intact]
         map_concurrently(spark, partial(update.build_whole, catalogue), stale)
         if arrived and any(contents.segments for contents in arrived.values()):
@@ -97,6 +106,7 @@ class _Update:
 
     warehouse: Warehouse
     builders: dict[str, Callable[[Catalogue], DataFrame]]
+    revisers: dict[str, Callable[[Catalogue], DataFrame]]
     store: Store
     number: int
     load: str
@@ -115,7 +125,8 @@ class _Update:
         moved = reach.moved_courses(revised)
 
         def runs_and_venues() -> None:
-            old, new = revision = self._revise(runs.TABLE, partial(reach.runs, moved))
+            revision = self._revise(runs.TABLE, partial(reach.runs, moved))
+            old, new = (rows.select(RUN, row_digest()) for rows in revision)
             self.changes.append(self.warehouse.stage(RUN_CHANGES_TABLE, new.subtract(old).select(RUN, *self._label())))
             self._revise(locations.TABLE, partial(reach.venues, revision))
 
@@ -153,12 +164,22 @@ class _Update:
         rows = touched.read(self.warehouse.spark)
         if keys.isEmpty():
             return Revision(rows.limit(0), rows.limit(0))
-        revision = Revision(self.store(having_keys(rows, keys)), self.store(self.builders[model](catalogue)))
-        carried = skew_join(rows, keys, keys.columns, "anti", nulls_match=True)
+        withdrawn, carried = self._split(rows, keys)
+        revision = Revision(withdrawn, self.store(self.revisers[model](catalogue)))
         self._stage(model, carried.unionByName(revision.new), spared)
         self.counts[model] = (revision.old.count(), revision.new.count())
         return revision
 
+    def _split(self, rows: DataFrame, keys: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows with the keys, stored, and all others. Of those, only the few that fool the sieve are shuffled."""
+        if not is_worth_sieving(keys):
+            return self.store(having_keys(rows, keys)), skew_join(rows, keys, keys.columns, "anti", nulls_match=True)
+        suspects, others = sieve_by_keys(rows, keys)
+        reached = keys.withColumn("_reached", F.lit(True))
+        judged = self.store(skew_join(suspects, reached, keys.columns, "left", nulls_match=True))
+        cleared = judged.where(F.isnull("_reached")).drop("_reached")
+        return judged.where("_reached").drop("_reached"), union_all([others, cleared])
+
     def _stage(self, model: str, rows: DataFrame, spared: tuple[str, ...] = ()) -> Contents:
         """The course table reads the same files as its updates do, without the columns of the trace."""
         written = stage_filed(self.warehouse, model, rows, _FILED_BY[model], spared)
