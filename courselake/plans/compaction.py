@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.functions.dates import load_stamp
+from courselake.operators.bloom import sieve_by_keys
 from courselake.operators.joins import union_all
 from courselake.operators.latest import MERGE_ACTIONS, merged_in_ranges, merged_rows
 from courselake.parallel import map_concurrently
@@ -30,6 +31,8 @@ ADOPTIONS_TABLE = "audit.adoptions"
 # of the table untouched to pay for a second scan.
 SMALL_LOAD_ROWS = 2_000_000
 SMALL_LOAD_SHARE = 0.1
+# Up to this share of a large table, a load leaves enough of it untouched to pay for a Bloom filter of its keys.
+SIEVED_LOAD_SHARE = 0.5
 
 
 class CompactionError(RuntimeError):
@@ -66,9 +69,16 @@ def stage_compaction(warehouse: Warehouse, table: Table, contents: Contents) ->
 
     load = Contents(table.schema, contents.segments[contents.compact_base :]).read(spark)
     touched, spared = split_by_keys(base, load, key) if keeps_layout else (base, ())
-    is_small = base_rows and load.count() <= min(SMALL_LOAD_ROWS, SMALL_LOAD_SHARE * base_rows)
-    merge = merged_in_ranges if table.value_columns and contents.is_large(spark) else merged_rows
-    merged = (with_small_load if is_small else merge)(touched.read(spark) if base_rows else None, load, table)
+    held, load_rows = (touched.read(spark), load.count()) if base_rows else (None, None)
+    if base_rows and load_rows <= min(SMALL_LOAD_ROWS, SMALL_LOAD_SHARE * base_rows):
+        merged = with_small_load(held, load, table)
+    elif not (table.value_columns and contents.is_large(spark)):
+        merged = merged_rows(held, load, table)
+    elif base_rows and load_rows <= SIEVED_LOAD_SHARE * base_rows:
+        contested, untouched = sieve_by_keys(held, load.select(*table.key))
+        merged = union_all([merged_in_ranges(contested, load, table), untouched])
+    else:
+        merged = merged_in_ranges(held, load, table)
 
     observation, new_rows = Observation(), F.zeroifnull(F.sum("count_loaded")).alias("count_new_rows")
     actions = [F.count_if(F.col("merge_action") == action).alias(f"count_{action}") for action in MERGE_ACTIONS]
