@@ -9,13 +9,17 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.functions.dates import or_today
+from courselake.functions.measures import row_digest
 from courselake.functions.text import names_where
+from courselake.operators.bloom import sieve_by_keys
 from courselake.operators.joins import union_all
 from courselake.parallel import map_concurrently
+from courselake.plans.compaction import compact_tables
 from courselake.plans.refresh import check_inputs, refresh_catalogue
-from courselake.plans.updates import model_builders
+from courselake.plans.updates import SHARED_LOGS, record_builders
 from courselake.schemas import PROVIDER_NAME, RAW_TABLES, REF, RUN, TRAINER, UEN
 from courselake.sources.catalogue import Catalogue
+from courselake.sources.scratch import Store, scratch_space
 from courselake.sources.warehouse import Change, Warehouse
 
 RECORD_KEYS = {
@@ -62,8 +66,26 @@ def record_changes(
     )
 
 
+def _contested(before: DataFrame, after: DataFrame, keys: Sequence[str], store: Store) -> list[DataFrame]:
+    """Both sides without nearly all of the records that are the same in both. Only digests are shuffled for that.
+
+    The sieve goes by the key, so it keeps or drops a record on both sides alike.
+    """
+    sides = union_all(rows.select(*keys, row_digest()) for rows in (before, after))
+    differing = store(sides.groupBy(*sides.columns).count().where(F.col("count") == 1).select(*keys))
+    return [sieve_by_keys(rows, differing)[0] for rows in (before, after)]
+
+
+def _stage_changes(warehouse: Warehouse, records: Change, refresh_id: int) -> Change:
+    keys = RECORD_KEYS[records.table.removeprefix("feed.")]
+    with scratch_space(warehouse.spark) as store:
+        before, after = _contested(warehouse.read(records.table), warehouse.read_staged(records), keys, store)
+        changed = record_changes(before, after, keys, AVERAGES)
+        return warehouse.stage(f"{records.table}_changes", changed.withColumn("refresh_id", F.lit(refresh_id)))
+
+
 def _stage_records(warehouse: Warehouse, as_of: date) -> list[Change]:
-    catalogue, builders = Catalogue(warehouse.spark, warehouse.root), model_builders(as_of)
+    catalogue, builders = Catalogue(warehouse.spark, warehouse.root), record_builders(as_of)
 
     def stage(name: str) -> Change:
         rows = builders[f"model.{name}"](catalogue)
@@ -86,15 +108,12 @@ def model_change_feed(
     if warehouse.mark(_LAST_REFRESH) is None:
         check_inputs(source, Catalogue(spark, warehouse.root), "extract")
         source.seed(warehouse, RAW_TABLES)
+        compact_tables(warehouse, SHARED_LOGS)
         warehouse.commit(_stage_records(warehouse, as_of), {_LAST_REFRESH: 0})
     refresh_catalogue(spark, data_dir, warehouse.root, stage="extract")
 
     last, records = warehouse.mark(_LAST_REFRESH), _stage_records(warehouse, as_of)
-    differences = {}
-    for staged, keys in zip(records, RECORD_KEYS.values()):
-        changed = record_changes(warehouse.read(staged.table), warehouse.read_staged(staged), keys, AVERAGES)
-        differences[f"{staged.table}_changes"] = changed.withColumn("refresh_id", F.lit(last + 1))
-    changes = warehouse.stage_all(differences)
+    changes = map_concurrently(spark, lambda staged: _stage_changes(warehouse, staged, last + 1), records)
     last += any(not warehouse.read_staged(change).isEmpty() for change in changes)
     warehouse.commit([*records, *changes], {_LAST_REFRESH: last})
 

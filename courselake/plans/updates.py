@@ -25,7 +25,7 @@ from courselake.operators.bloom import is_worth_sieving, sieve_by_keys
 from courselake.operators.joins import having_keys, skew_join, union_all
 from courselake.parallel import map_concurrently
 from courselake.plans.reach import VENUE, Reach, Revision, Scope
-from courselake.schemas import ADDRESSES, RAW_TABLES, RUN, TRAINER, UEN
+from courselake.schemas import ADDRESSES, COURSE_DETAILS, COURSE_RUNS, COURSES, RAW_TABLES, RUN, TRAINER, TRAINERS, UEN
 from courselake.sources.buckets import bucket_setting, split_by_keys, stage_filed
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.scratch import Store, scratch_space
@@ -36,6 +36,9 @@ from courselake.sources.warehouse import Change, Contents, Warehouse
 UPDATES_TABLE = "audit.model_updates"
 RUN_CHANGES_TABLE = "audit.run_changes"
 
+# The models need the current rows of these several times over, so they are best compacted first.
+SHARED_LOGS = (COURSES, COURSE_DETAILS, COURSE_RUNS, TRAINERS)
+
 _BUILT = "models.built"
 _FILED_BY = {
     courses.TABLE: courses.SOURCE_KEY,
