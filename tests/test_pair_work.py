@@ -12,7 +12,7 @@ from courselake.operators.itemsets import suffixes
 from courselake.operators.joins import explode_range
 from courselake.reports import roles
 from courselake.schemas import REF, ROLE
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, spark_work
 
 
 def counted_results(monkeypatch, module: object, name: str) -> list[int]:
@@ -58,6 +58,15 @@ def test_doubling_the_wide_courses_about_doubles_the_candidates(spark, monkeypat
     assert candidates[1] < 2.5 * candidates[0]
 
 
+def test_candidates_are_judged_before_any_is_shuffled(spark, monkeypatch, many_partitions):
+    candidates, draw = counted_results(monkeypatch, similarity, "candidates"), random.Random(0)
+    rows = [(item, item, sorted(draw.sample(range(60), 2 + item % 2))) for item in range(600)]
+    matches = similarity.similar_items(frame(spark, "item int, owner int, tokens array<int>", rows), 20)
+    with spark_work(spark) as work:
+        assert rows_of(matches)
+    assert work["shuffled"] < candidates[0]
+
+
 def test_a_long_range_is_exploded_by_many_tasks(spark):
     rows = frame(spark, "first long, last long", [(5, 100_004), (7, 7)])
     exploded = explode_range(rows, F.col("first"), F.col("last"), "value")
