@@ -15,11 +15,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from courselake.operators.joins import union_all
+from courselake.operators.latest import merged_in_ranges
 from courselake.parallel import map_concurrently
-from courselake.plans.updates import model_builders
-from courselake.schemas import ID_NUMBER, TRAINER_NAME
+from courselake.plans.updates import SHARED_LOGS, model_builders
+from courselake.schemas import ID_NUMBER, TRAINER_NAME, Table
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.files import Location, literal
+from courselake.sources.scratch import Store, scratch_space
 from courselake.sources.warehouse import Warehouse
 
 # The progress mark that names the folder of a warehouse's current release.
@@ -77,6 +79,17 @@ def read_release(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     return {name: spark.read.json(literal(f"{folder}/{name}"), schemas[name], mode="FAILFAST") for name in schemas}
 
 
+def _compacted(catalogue: Catalogue, store: Store) -> Catalogue:
+    """The catalogue with its large logs reduced once, which each model would otherwise do for itself."""
+
+    def current(table: Table) -> DataFrame:
+        return store(merged_in_ranges(None, catalogue.read(table), table).select(*table.columns))
+
+    logs = {table: catalogue.contents(table) for table in SHARED_LOGS}
+    large = [table for table, log in logs.items() if not log.compact and log.is_large(catalogue.spark)]
+    return catalogue.with_rows(dict(zip(large, map_concurrently(catalogue.spark, current, large))))
+
+
 def export_open_dataset(
     spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, *, as_of: date | None = None
 ) -> DataFrame:
@@ -87,8 +100,10 @@ def export_open_dataset(
     """
     catalogue, warehouse = Catalogue(spark, data_dir), Warehouse(spark, warehouse_dir)
     builders = {table.removeprefix("model."): build for table, build in model_builders(as_of).items()}
-    tables = {name: build(catalogue).drop(*WITHHELD.get(name, ())) for name, build in builders.items()}
     folder = f"{warehouse.root}/releases/{uuid4().hex}"
-    dictionary = write_release(spark, tables, folder)
+    with scratch_space(spark) as store:
+        current = _compacted(catalogue, store)
+        tables = {name: build(current).drop(*WITHHELD.get(name, ())) for name, build in builders.items()}
+        dictionary = write_release(spark, tables, folder)
     warehouse.commit([], {CURRENT_RELEASE: folder})
     return dictionary

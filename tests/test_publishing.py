@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 from datetime import date
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 
@@ -15,7 +16,7 @@ from courselake.plans.changes import RECORD_KEYS, model_change_feed, record_chan
 from courselake.plans.export import CURRENT_RELEASE, export_open_dataset, read_release, write_release
 from courselake.plans.pruning import ARCHIVE_TABLE, prune_detail_responses
 from courselake.plans.refresh import refresh_catalogue
-from courselake.plans.updates import model_builders
+from courselake.plans.updates import SHARED_LOGS, model_builders
 from courselake.schemas import DETAIL_RESPONSES, LISTING_PAGES, REF
 from courselake.sources.catalogue import Catalogue
 from courselake.sources.warehouse import Warehouse
@@ -55,6 +56,16 @@ def test_the_export_is_the_models_without_personal_details(spark, messy_dir, war
     assert "trainer_uuid" in members and not members & withheld
 
 
+def test_no_model_of_an_export_reduces_a_large_log_again(spark, messy_dir, monkeypatch):
+    from_logs = rows_of(export_open_dataset(spark, messy_dir, as_of=AS_OF))
+    monkeypatch.setattr("courselake.sources.warehouse.LARGE_BYTES", 0)
+    monkeypatch.setattr(export, "write_release", Mock(wraps=write_release))
+    assert rows_of(export_open_dataset(spark, messy_dir, as_of=AS_OF)) == from_logs
+    _, models, _ = export.write_release.call_args.args
+    read = {Path(file).parent.stem for rows in models.values() for file in rows.inputFiles()}
+    assert "job_roles" in read and not read & {table.name for table in SHARED_LOGS}
+
+
 def test_records_change_exactly_but_averages_within_a_tolerance(spark):
     schema = "key string, name string, average double"
     before = [(None, None, 1.0), ("", "same", 1.0), ("gone", "x", 1.0), ("rated", "x", None), ("moved", "x", 1.0)]
